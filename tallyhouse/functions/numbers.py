@@ -43,7 +43,7 @@ def read_dollars(text: ColumnOrName, symbol: str = "$") -> Column:
     return F.regexp_extract(F.replace(text, F.lit(symbol)), WHOLE_UNITS, 1).try_cast("int")
 
 
-def floor_divide(number: ColumnOrName, divisor: int) -> Column:
+def floor_divide(number: ColumnOrName, divisor: int | Column) -> Column:
     """Divide an integer by a positive one and round down, so that -1 gives -1 and not 0."""
     number = as_column(number).cast("long")
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

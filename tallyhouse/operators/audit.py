@@ -42,6 +42,12 @@ def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def with_all_names(counts: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Value counts with a blank row per column, so that a summary by column has them all even without rows."""
+    names = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return counts.unionByName(names, allowMissingColumns=True)
+
+
 def commonest(value: ColumnOrName, where: Column) -> Column:
     """Over value counts: the most frequent value that meets a condition, the first in byte order on ties."""
     ranking = F.struct((-F.col("row_count")).alias("rank"), as_column(value).alias("value"))

@@ -24,6 +24,10 @@ class Groups:
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together now, so that a finer grouping and the steps after it share one shuffle."""
+        return rows.repartition(*self.keys)
+
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the row's whole group."""
         whole = Window.partitionBy(*self.keys)
@@ -56,6 +60,9 @@ class Groups:
 class HotGroups(Groups):
     """The same calculations for a bounded number of groups that are each spread over many tasks."""
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         results = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
         return self._with_group_results(rows, results)

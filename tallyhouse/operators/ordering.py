@@ -78,6 +78,31 @@ def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     return scanned.select(*rows.columns, *[value.alias(name) for name, value in results.items()])
 
 
+def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """The runs ``gap_start`` to ``gap_end`` of integers that are missing between a column's values.
+
+    Values are packed into 64-bit words of presence bits before the shuffle, so a dense sequence shrinks
+    64-fold. A gap then ends at each set bit that has no set bit just below it.
+    """
+    one, bits = F.lit(1).cast("long"), F.col("bits")
+    words = (
+        rows.where(F.isnotnull(column))
+        .groupBy(F.shiftright(column, 6).cast("long").alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", one, F.col(column).bitwiseAND(63).cast("int"))).alias("bits"))
+    )
+
+    def numbers_at(marked: Column) -> Column:
+        positions = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit(marked, at) == 1)
+        return F.transform(positions, lambda at: F.shiftleft("word", 6) + at)
+
+    firsts = numbers_at(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
+    lasts = numbers_at(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
+    runs = words.select(F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))))
+    neighbours = scan_in_slices(runs, [], ["first"], Scan(previous={"last_before": F.col("last")}))
+    gaps = neighbours.where(F.col("first") - 1 > F.col("last_before"))
+    return gaps.select((F.col("last_before") + 1).alias("gap_start"), (F.col("first") - 1).alias("gap_end"))
+
+
 def _neighbour(in_slice: Column, name: str) -> Column:
     """The neighbouring row's value. It is wrapped in a struct to tell a null value from a slice's edge."""
     return F.when(in_slice.isNull(), F.col(f"_inherited_{name}")).otherwise(in_slice["value"])
