@@ -41,6 +41,7 @@ class Groups:
         return rows.withColumns(
             {name: F.lag(value).over(ordered) for name, value in scan.previous.items()}
             | {name: F.lead(value).over(ordered) for name, value in scan.following.items()}
+            | {name: F.last(value, ignorenulls=True).over(so_far) for name, value in scan.last_seen.items()}
             | {name: F.sum(value).over(so_far) for name, value in scan.running.items()}
             | {name: F.sum(value).over(whole) for name, value in scan.totals.items()}
         )

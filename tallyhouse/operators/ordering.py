@@ -19,10 +19,15 @@ from tallyhouse.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Scan:
-    """Columns to compute along a group's order, each as a name and the value that it is taken from."""
+    """Columns to compute along a group's order, each as a name and the value that it is taken from.
+
+    They hold the value in the row before or after, the last non-null value up to this row, the sum up to
+    this row, or the sum over the whole group.
+    """
 
     previous: Mapping[str, Column] = field(default_factory=dict)
     following: Mapping[str, Column] = field(default_factory=dict)
+    last_seen: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
     totals: Mapping[str, Column] = field(default_factory=dict)
 
@@ -40,7 +45,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
 def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scan: Scan) -> DataFrame:
     """Add the columns of ``scan`` per group of ``keys``, or over all rows if there are no keys.
 
-    Running sums include the current row. ``order`` should leave no ties within a group.
+    Rows that tie in ``order`` stay in one slice, in any order, so it should leave few ties or none.
     """
     group = F.struct(*keys) if keys else F.lit(0)
     sliced = _ordered_slices(rows.withColumn("_group", group), [*keys, *order])
@@ -59,6 +64,10 @@ def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
         summaries[name] = F.min_by(value, "_position")
         inherited[name] = F.lead(name).over(across)
         results[name] = _neighbour(F.lead(F.struct(value.alias("value"))).over(inside), name)
+    for name, value in scan.last_seen.items():
+        summaries[name] = F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
+        inherited[name] = F.last(name, ignorenulls=True).over(earlier)
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(so_far), f"_inherited_{name}")
     for name, value in scan.running.items():
         summaries[name] = F.sum(value)
         inherited[name] = F.sum(name).over(earlier)

@@ -1 +1,6 @@
-"""Continuous jobs on the arriving feed and change log."""
+"""Continuous jobs on the arriving feed, deletion requests and campaign changes.
+
+Rows may arrive in any order and none is too late, so no job uses a watermark. A job can be stopped at any
+point and started again without losing or repeating input. Each is a ``StreamJob`` to start on real
+streams, and has a named job that replays a snapshot through it.
+"""
