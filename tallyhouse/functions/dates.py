@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,19 +24,19 @@ def parse_day_first(text: ColumnOrName) -> Column:
     bare = F.trim(text)
     day = F.substring_index(bare, "/", 1)
     month = F.substring_index(F.substring_index(bare, "/", 2), "/", -1)
-    year = F.lpad(F.substring_index(bare, "/", -1), 4, "20")
-    return F.when(as_column(text).rlike(DAY_FIRST_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
+    iso = F.concat_ws("-", _year_text(text), month, day)
+    return F.when(as_column(text).rlike(DAY_FIRST_DATE), iso.try_cast("date"))
 
 
 def roll_back_century(day: ColumnOrName, latest_year: int = LATEST_YEAR) -> Column:
     """Move a date after ``latest_year`` back 100 years, once; a lost 29 February becomes the 28th."""
-    centuries = (as_column(day) > F.lit(date(latest_year, 12, 31))).cast("int")
-    return F.add_months(day, centuries * (-100 * 12))
+    return _century_earlier_if(F.year(day) > latest_year, day)
 
 
 def read_date(text: ColumnOrName, latest_year: int = LATEST_YEAR) -> Column:
     """The feed's date rule: ``21/6/65`` is 1965-06-21, ``2/8/16`` is 2016-08-02 and ``31/2/16`` is null."""
-    return roll_back_century(parse_day_first(text), latest_year)
+    # Testing the year's text instead of the parsed date keeps Spark from parsing twice.
+    return _century_earlier_if(_year_text(text) > f"{latest_year:04d}", parse_day_first(text))
 
 
 def clock_time(packed: ColumnOrName) -> Column:
@@ -80,6 +80,14 @@ def completed_years(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.year(end) - F.year(start) - before_anniversary.cast("int")
 
 
+def _year_text(text: ColumnOrName) -> Column:
+    return F.lpad(F.substring_index(F.rtrim(text), "/", -1), 4, "20")
+
+
+def _century_earlier_if(condition: Column, day: ColumnOrName) -> Column:
+    return F.add_months(day, F.when(condition, -100 * 12).otherwise(0))
+
+
 def _second_of_day(text: ColumnOrName, positions: tuple[int, int, int]) -> Column:
     hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in positions)
     return hours * 3600 + minutes * 60 + seconds

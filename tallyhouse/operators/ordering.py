@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.sources.scratch import materialize
 
+# A scan works in slices of 2^14 rows: enough of them to spread evenly, and few enough to summarise.
+SLICE_BITS = 14
+# Spark's increasing ids hold the partition above this many bits, and the row's place within it below.
+PARTITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -34,7 +39,7 @@ class Scan:
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps. Rows that tie in ``order`` are numbered in any order."""
-    sliced = _ordered_slices(rows, order)
+    sliced = _with_positions(rows, order).withColumn("_slice", F.shiftright("_position", PARTITION_BITS))
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_position").alias("first"))
     rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
     # One row per shuffle partition.
@@ -45,10 +50,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
 def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scan: Scan) -> DataFrame:
     """Add the columns of ``scan`` per group of ``keys``, or over all rows if there are no keys.
 
-    Rows that tie in ``order`` stay in one slice, in any order, so it should leave few ties or none.
+    Rows that tie in ``order`` are sorted by one task, in any order, so it should leave few ties or none.
     """
     group = F.struct(*keys) if keys else F.lit(0)
-    sliced = _ordered_slices(rows.withColumn("_group", group), [*keys, *order])
+    positioned = _with_positions(rows.withColumn("_group", group), [*keys, *order])
+    sliced = positioned.withColumn("_slice", F.shiftright("_position", SLICE_BITS))
     inside = Window.partitionBy("_group", "_slice").orderBy("_position")
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -117,10 +123,10 @@ def _neighbour(in_slice: Column, name: str) -> Column:
     return F.when(in_slice.isNull(), F.col(f"_inherited_{name}")).otherwise(in_slice["value"])
 
 
-def _ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``_slice`` and ``_position``, which rise with ``order``; positions are consecutive in a slice.
+def _with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_position``, which rises with ``order`` and is consecutive within each range partition.
 
-    Spark samples the range bounds anew for every job, so the slices are written out to fix them.
+    Spark samples the range bounds anew for every job, so the rows are written out to fix their positions.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    return materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))

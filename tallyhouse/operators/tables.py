@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -97,6 +97,16 @@ def apply_mapping(rows: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataF
     return rows.select(*[source.alias(target) for target, source in zip(mapping, sources)])
 
 
+def with_required(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add computed columns and keep the rows in which none of them is null.
+
+    Spark would push a plain filter below the projection and so compute every column twice. It does not
+    push one below a generator, here of exactly one row.
+    """
+    computed = F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return rows.select("*", computed).dropna(subset=list(columns))
+
+
 def cut_to_limits(rows: DataFrame, table: Table) -> DataFrame:
     """Drop trailing spaces past each length limit. Other excess stays, for the checks to find."""
     limited = [field for field in table.fields if field.max_length and field.name in rows.columns]

@@ -14,7 +14,7 @@ from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.ordering import Scan
-from tallyhouse.operators.tables import apply_mapping
+from tallyhouse.operators.tables import apply_mapping, with_required
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.store import TableStore
 
@@ -28,7 +28,7 @@ def customer_versions(feed: DataFrame) -> DataFrame:
     ``valid_to`` is the next version's ``valid_from``, and null for the current one.
     """
     known = feed.where(F.isnotnull("customerid"))
-    timed = known.select("customerid", feed_moment().alias("moment"), *CUSTOMER_ROW_ORDER).where(F.isnotnull("moment"))
+    timed = with_required(known, moment=feed_moment()).select("customerid", "moment", *CUSTOMER_ROW_ORDER)
 
     def versions(rows: DataFrame, customers: Groups) -> DataFrame:
         firsts = keep_first(customers.gathered(rows), ["customerid", "moment"], CUSTOMER_ROW_ORDER)
@@ -52,11 +52,9 @@ def balances_at(feed: DataFrame, customers: DataFrame, days: Sequence[date]) ->
 
     Reports and stored balances meet in one aggregate with a column per day, so no join or window is needed.
     """
-    reports = feed.select(
-        F.col("customerid").alias("customer_id"),
-        feed_moment().alias("reported_at"),
-        read_money("custaccountbalance").alias("balance"),
-    ).dropna()
+    known = feed.where(F.isnotnull("customerid"))
+    readable = with_required(known, reported_at=feed_moment(), balance=read_money("custaccountbalance"))
+    reports = readable.select(F.col("customerid").alias("customer_id"), "reported_at", "balance")
     stored = customers.select("customer_id", stored_money("account_balance").alias("balance"))
 
     def last_known(day: date):

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from tallyhouse.functions.numbers import WHOLE_UNITS
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.parallel import run_together
 from tallyhouse.plans.learning.cross_fit import fit_other_folds, predict_own_fold
-from tallyhouse.sources.scratch import output_folder
+from tallyhouse.plans.learning.logistic import fit_logistic
+from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import TableStore
 
 FOLDS = 5
@@ -98,16 +99,11 @@ def explain_deposits(campaign: DataFrame, penalty: float = 0.0005) -> DataFrame:
     counts = decided.groupBy(
         F.col("subscribed_deposit").cast("double").alias("label"), *[value.alias(name) for name, value in features.items()]
     ).count()
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(counts).persist()
-    try:
-        rows_per_label = dict(examples.groupBy("label").sum("count").collect())
-        ratios = [None] * (1 + len(features))
-        if len(rows_per_label) == 2:
-            learner = LogisticRegression(weightCol="count", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-15)
-            model = learner.fit(examples)
-            ratios = [math.exp(weight) for weight in (model.intercept, *model.coefficients)]
-    finally:
-        examples.unpersist()
+    examples = materialize(counts)
+    rows_per_label = dict(examples.groupBy("label").sum("count").collect())
+    ratios = [None] * (1 + len(features))
+    if len(rows_per_label) == 2:
+        ratios = [math.exp(weight) for weight in fit_logistic(examples, list(features), penalty)]
 
     rows = [
         F.struct(F.lit(name).alias("feature"), F.lit(ratio).cast("double").alias("odds_ratio"))

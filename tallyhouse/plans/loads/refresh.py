@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import LATEST_YEAR
 from tallyhouse.model.feed import read_feed
-from tallyhouse.model.mappings import FEED, SOURCE_ROWS, map_table
+from tallyhouse.model.mappings import FEED, SOURCE_OF, SOURCE_ROWS, map_table
 from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TABLES
 from tallyhouse.model.warehouse import Warehouse
 from tallyhouse.operators.audit import stack
@@ -61,17 +61,21 @@ class ConstraintViolation(Exception):
 def read_sources(
     spark: SparkSession, marketing: Database | str, feed_folder: str, *, schema: str | None = None, **csv_options: str
 ) -> dict[str, DataFrame]:
-    """The four sources: three marketing tables from a database or a Parquet folder, and the CSV feed."""
+    """The four sources: three marketing tables from a database or a Parquet folder, and the CSV feed.
+
+    Database tables are copied to shared storage, so the database is read once and cannot change midway.
+    """
 
     def marketing_table(table: Table) -> DataFrame:
         if isinstance(marketing, str):
             return spark.read.parquet(f"{marketing}/{table.name}.parquet")
         name = f"{schema}.{table.name}" if schema else table.name
-        return marketing.read(spark, name, split_by=table.key if table == CAMPAIGN else None)
+        return materialize(marketing.read(spark, name, split_by=table.key if table == CAMPAIGN else None))
 
     with _stage("read the sources"):
-        tables = {table.name: marketing_table(table) for table in (EDUCATION, MARITAL, CAMPAIGN)}
-        return tables | {FEED: read_feed(spark, feed_folder, **csv_options)}
+        tables = [EDUCATION, MARITAL, CAMPAIGN]
+        extracted = dict(zip([table.name for table in tables], run_together(spark, marketing_table, tables)))
+        return extracted | {FEED: read_feed(spark, feed_folder, **csv_options)}
 
 
 def judge(
@@ -86,12 +90,13 @@ def judge(
 
     A reference must find an accepted parent row, or a ``stored`` one if the parent is not being loaded.
     ``strict`` judges the rows as a database would judge the inserts: repeats are kept, and all count as
-    faults. Each source is read once per table, into staging files that all the checks share.
+    faults. The feed is parsed once per table, into staging files that all the checks share.
     """
     spark = next(iter(sources.values())).sparkSession
     with _stage("map and stage the rows"):
-        planned = [map_table(table, sources, latest_year=latest_year, keep_repeats=strict) for table in tables]
-        mapped = dict(zip(tables, run_together(spark, materialize, planned)))
+        mapped = {table: map_table(table, sources, latest_year=latest_year, keep_repeats=strict) for table in tables}
+        from_feed = [table for table in tables if SOURCE_OF[table] == FEED]
+        mapped.update(zip(from_feed, run_together(spark, lambda table: materialize(mapped[table]), from_feed)))
 
     loads: dict[Table, Load] = {}
 

@@ -153,6 +153,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(Snapshot(spark, data_dir).feed)
 
 
+def missing_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of days between the first and the last delivery on which no file arrived."""
+    days = Snapshot(spark, data_dir).feed.select(F.unix_date("delivery_date").alias("day"))
+    return missing_ranges(days, "day").select(
+        F.date_from_unix_date(F.col("gap_start").cast("int")).alias("first_day"),
+        F.date_from_unix_date(F.col("gap_end").cast("int")).alias("last_day"),
+        (F.col("gap_end") - F.col("gap_start") + 1).alias("missing_days"),
+    )
+
+
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in the running transaction numbers of warehouse and feed, which point to lost rows."""
     snapshot = Snapshot(spark, data_dir)

@@ -9,6 +9,7 @@ from tallyhouse.functions import floor_divide, read_dollars, share
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.ordering import Scan, scan_in_slices
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.tables import with_required
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.store import TableStore
 
@@ -55,9 +56,9 @@ def contact_fatigue(campaign: DataFrame) -> DataFrame:
 def balance_bands(campaign: DataFrame, bands: int = 10) -> DataFrame:
     """Subscription and default rates in exact, equally filled bands of balance. Equal balances share a band."""
     per_balance = (
-        campaign.groupBy(read_dollars("balance").alias("balance"))
+        with_required(campaign, dollars=read_dollars("balance"))
+        .groupBy(F.col("dollars").alias("balance"))
         .agg(*outcome_counts(), F.count("credit_default").alias("rated"), F.count_if("credit_default").alias("defaulted"))
-        .where(F.isnotnull("balance"))
     )
     contacts = F.col("contacts")
     ranked = scan_in_slices(per_balance, [], ["balance"], Scan(running={"up_to": contacts}, totals={"all": contacts}))

@@ -14,6 +14,7 @@ from tallyhouse.model.schema import UNKNOWN_BIRTH_DATE
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.groups import exact_medians
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.tables import with_required
 from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import TableStore
 
@@ -58,8 +59,8 @@ def rollup_by_location(customers: DataFrame, transactions: DataFrame) -> DataFra
 
 def spend_by_demographics(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Total and exact median amount per gender and ten-year band of the age on the day of the transaction."""
-    payments = transactions.select("customer_id", "transaction_date", stored_money("transaction_amount").alias("amount"))
-    joined = lookup_join(payments.where(F.isnotnull("amount")), customers.select("customer_id", "birth_date", "gender"), "customer_id", "inner")
+    payments = with_required(transactions, amount=stored_money("transaction_amount"))
+    joined = lookup_join(payments, customers.select("customer_id", "birth_date", "gender"), "customer_id", "inner")
     born = F.col("birth_date")
     age = F.when((born != UNKNOWN_BIRTH_DATE) & (born <= F.col("transaction_date")), completed_years(born, "transaction_date"))
     # The totals and the medians both read these rows, so the join runs once.

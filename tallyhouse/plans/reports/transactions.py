@@ -10,18 +10,16 @@ from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.ordering import Scan
+from tallyhouse.operators.tables import with_required
 
 SECONDS_PER_DAY = 86_400
 
 
-def customer_payments(transactions: DataFrame) -> DataFrame:
-    """The transactions that have a customer, with their ``amount`` as money and their ``moment``."""
-    return transactions.where(F.isnotnull("customer_id")).select(
-        "transaction_id",
-        "customer_id",
-        stored_money("transaction_amount").alias("amount"),
-        clock_moment("transaction_date", "transaction_time").alias("moment"),
-    )
+def customer_payments(transactions: DataFrame, *required: str) -> DataFrame:
+    """The transactions that have a customer and the ``required`` ones of ``amount``, as money, and ``moment``."""
+    readings = {"amount": stored_money("transaction_amount"), "moment": clock_moment("transaction_date", "transaction_time")}
+    rows = with_required(transactions.where(F.isnotnull("customer_id")), **{name: readings.pop(name) for name in required})
+    return rows.withColumns(readings).select("transaction_id", "customer_id", "amount", "moment")
 
 
 def daily_trend(transactions: DataFrame, days: int = 7) -> DataFrame:
@@ -60,7 +58,7 @@ def running_spend(transactions: DataFrame, window_seconds: int = SECONDS_PER_DAY
     A sliding frame would add up its rows anew for every transaction. Instead each one enters the window
     at its moment and leaves it a day later, which makes all three figures running sums.
     """
-    payments = customer_payments(transactions).where(F.isnotnull("moment"))
+    payments = customer_payments(transactions, "moment")
     sign, amount = F.col("sign"), F.coalesce("amount", F.lit(0))
     enters = sign == 1
     events = payments.withColumn("sign", F.explode(F.lit([1, -1]))).select(
@@ -82,14 +80,14 @@ def running_spend(transactions: DataFrame, window_seconds: int = SECONDS_PER_DAY
 
 def double_charges(transactions: DataFrame, within_seconds: int = 120) -> DataFrame:
     """The charges that follow one of the same customer and amount within ``within_seconds``."""
-    payments = customer_payments(transactions)
-    charges = payments.where((F.col("amount") > 0) & F.isnotnull("moment")).withColumn("second", epoch_seconds("moment")).drop("moment")
+    payments = customer_payments(transactions, "amount", "moment")
+    charges = payments.where(F.col("amount") > 0).withColumn("second", epoch_seconds("moment")).drop("moment")
     scan = Scan(previous={"before": F.struct("transaction_id", "second")})
     paired = per_group(
         charges,
         ["customer_id", "amount"],
         lambda rows, equal_charges: equal_charges.with_scan(rows, ["second", "transaction_id"], scan),
-        keys_from=payments,
+        keys_from=transactions.select("customer_id", stored_money("transaction_amount").alias("amount")),
     )
     gap = F.col("second") - F.col("before.second")
     return paired.where(gap <= within_seconds).select(
@@ -102,7 +100,7 @@ def outlying_amounts(transactions: DataFrame, min_transactions: int = 5, spreads
 
     Both medians are exact. Customers with few transactions, or whose amounts hardly vary, give nothing.
     """
-    amounts = customer_payments(transactions).drop("moment").where(F.isnotnull("amount"))
+    amounts = customer_payments(transactions, "amount").drop("moment")
 
     def with_spread(rows: DataFrame, customers: Groups) -> DataFrame:
         counted = customers.with_aggregates(rows, {"transactions": F.count("*")})

@@ -1,8 +1,9 @@
-"""Compare a job's result with its SQL statement, as bags of rows."""
+"""Compare results, as bags of rows, with SQL statements and brute-force versions."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,22 @@ def assert_matches_spec(result: DataFrame | pa.Table, job: str, data_dir: str) -
     assert_same_rows(result, run_sql(data_dir, sql_spec(job)))
 
 
+def components_by_search(links) -> dict:
+    """Each linked node with the smallest node that it can reach, found one node at a time."""
+    neighbours = defaultdict(set)
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    roots = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in roots:
+                roots[node] = start
+                waiting += neighbours[node]
+    return {node: root for node, root in roots.items() if node != root}
+
+
 def _sortable(value) -> tuple:
     return (0,) if value is None else (2,) if value != value else (1, value)
 
