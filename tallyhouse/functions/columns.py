@@ -12,6 +12,10 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def quoted(name: str) -> Column:
-    """The top-level column with exactly this name, even if it holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def backticked(name: str) -> str:
+    """A column's name as SQL text, even if it holds dots, spaces or backticks.
+
+    Steps that touch every column of a table use text, because each operation on a ``Column`` costs
+    several round trips to the JVM.
+    """
+    return "`" + name.replace("`", "``") + "`"

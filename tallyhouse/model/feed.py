@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import (
     LATEST_YEAR,
     clock_time,
-    empty_as_null,
     packed_moment,
     read_date,
     read_money,
@@ -57,7 +57,7 @@ def write_feed(feed: DataFrame, path: str) -> None:
 
 def without_empty_text(feed: DataFrame) -> DataFrame:
     """Turn empty fields into nulls, as reading them from CSV does."""
-    return feed.withColumns({name: empty_as_null(name) for name in FIELDS if name in feed.columns})
+    return feed.withColumns({name: F.expr(f"nullif({name}, '')") for name in FIELDS if name in feed.columns})
 
 
 def customer_columns(latest_year: int = LATEST_YEAR) -> dict[str, ColumnOrName]:

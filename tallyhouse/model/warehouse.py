@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse(ABC):
+    # Whether a replacement that fails midway leaves the old tables as they were.
+    atomic = False
+
     def __init__(self, spark: SparkSession, tables: Sequence[Table]):
         self.spark = spark
         self.tables = tuple(tables)
@@ -55,6 +58,8 @@ class Warehouse(ABC):
 class FolderWarehouse(Warehouse):
     """Parquet tables under one folder. Every change becomes visible at once, or not at all."""
 
+    atomic = True
+
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES):
         super().__init__(spark, tables)
         self.store = TableStore(spark, folder)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import exceeds, names_where
-from tallyhouse.operators.skew import fits_broadcast, lookup_join, measured
+from tallyhouse.operators.skew import lookup_join, measured
 from tallyhouse.operators.tables import Table, generations
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import fits_broadcast
 
 REASONS = "reasons"
 
@@ -78,18 +79,18 @@ def with_reasons(
     found = run_together(rows.sparkSession, lambda offender: measured(offender[1]), offenders.values())
     marked = rows
     for (column, _), values in zip(offenders.values(), found):
-        marked = lookup_join(marked, values, column)
+        marked = lookup_join(marked, values, column, keys_from=rows)
     judged = marked.select(*rows.columns, names_where(faults).alias(REASONS))
     # Callers read the sound and the faulty rows separately; a shuffled join should not run twice.
     return judged if all(map(fits_broadcast, found)) else materialize(judged)
 
 
 def sound_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASONS) == "").drop(REASONS)
+    return judged.where(f"{REASONS} = ''").drop(REASONS)
 
 
 def faulty_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASONS) != "")
+    return judged.where(f"{REASONS} <> ''")
 
 
 def delete_cascading(tables: Mapping[Table, DataFrame], doomed: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -110,7 +111,7 @@ def delete_cascading(tables: Mapping[Table, DataFrame], doomed: Mapping[Table, D
         kept, gone = rows, None
         for column, keys in causes:
             keys = keys.toDF(column)
-            kept = lookup_join(kept, keys, column, "left_anti")
+            kept = lookup_join(kept, keys, column, "left_anti", keys_from=rows)
             if table in referenced:
                 hit = lookup_join(rows, keys, column, "left_semi").select(table.key)
                 gone = hit if gone is None else gone.union(hit).distinct()

@@ -5,24 +5,25 @@ These are aggregates, so each task reduces a key to one row before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import backticked
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Per key, the row that sorts first by ``order`` with nulls last. The other columns break any tie.
 
     ``count_as`` names an added column with the number of rows that the key had.
     """
-    nulls_last = [part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))]
-    return _pick(rows, keys, order, nulls_last, F.min, count_as)
+    return _pick(rows, keys, order, "min(struct({}))", "isnull({0}), {0}", count_as)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by ``order`` with null lowest. The other columns break any tie."""
-    return _pick(rows, keys, order, [F.col(name) for name in order], F.max)
+    return _pick(rows, keys, order, "max(struct({}))", "{0}")
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -31,16 +32,11 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 
 
 def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    ranking: Sequence[Column],
-    extreme: Callable[[Column], Column],
-    count_as: str | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str, ranked: str, count_as: str | None = None
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in order]
-    counts = [count_as] if count_as else []
-    picked = rows.groupBy(*keys).agg(
-        extreme(F.struct(*ranking, *others)).alias("_row"), *[F.count("*").alias(name) for name in counts]
-    )
-    return picked.select(*[name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns], *counts)
+    """Take the ``extreme`` of a struct that starts with each order column, as ``ranked``, and holds the rest."""
+    fields = [ranked.format(backticked(name)) for name in order]
+    fields += [backticked(name) for name in rows.columns if name not in keys and name not in order]
+    picked = rows.groupBy(*keys).agg(F.expr(extreme.format(", ".join(fields)) + " AS _row"), F.expr("count(*) AS _rows"))
+    columns = [("" if name in keys else "_row.") + backticked(name) for name in rows.columns]
+    return picked.selectExpr(columns + ([f"_rows AS {backticked(count_as)}"] if count_as else []))

@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointing_down = links.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     current = materialize(pointing_down.distinct())
     while True:
-        moved = materialize(_hang_under_smallest(_skip_ahead(current)))
+        moved = materialize(_hang_under_smallest(_skip_ahead(current), current))
         current = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return current
@@ -53,7 +53,7 @@ def _skip_ahead(links: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("smallest", "root").alias("root"), F.isnotnull("smallest").alias("moved"))
 
 
-def _hang_under_smallest(links: DataFrame) -> DataFrame:
+def _hang_under_smallest(links: DataFrame, keys_from: DataFrame) -> DataFrame:
     def rehang(part: DataFrame, nodes: Groups) -> DataFrame:
         stays = F.col("root") == F.col("smallest")
         return nodes.with_aggregates(part, {"smallest": F.min("root")}).select(
@@ -62,4 +62,5 @@ def _hang_under_smallest(links: DataFrame) -> DataFrame:
             (F.col("moved") | ~stays).alias("moved"),
         )
 
-    return per_group(links, ["node"], rehang).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    rehung = per_group(links, ["node"], rehang, keys_from=keys_from)
+    return rehung.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))

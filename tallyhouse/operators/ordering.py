@@ -7,6 +7,7 @@ summary with one row per slice.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -39,12 +40,13 @@ class Scan:
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps. Rows that tie in ``order`` are numbered in any order."""
-    sliced = _with_positions(rows, order).withColumn("_slice", F.shiftright("_position", PARTITION_BITS))
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_position").alias("first"))
-    rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
-    # One row per shuffle partition.
-    shifts = F.broadcast(slices.select("_slice", (rows_before + start - F.col("first")).alias("_shift")))
-    return sliced.join(shifts, "_slice").select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+    positioned, partition = _with_positions(rows, order), F.shiftright("_position", PARTITION_BITS)
+    # One count per shuffle partition.
+    sizes = dict(positioned.groupBy(partition).count().collect())
+    firsts = itertools.accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
+    first_numbers = F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")
+    place = F.col("_position").bitwiseAND((1 << PARTITION_BITS) - 1)
+    return positioned.withColumn(name, F.get(first_numbers, partition.cast("int")) + place).drop("_position")
 
 
 def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scan: Scan) -> DataFrame:

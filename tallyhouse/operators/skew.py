@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.skew.minHotRows"
@@ -16,16 +17,6 @@ MIN_HOT_ROWS = 20_000
 SAMPLED_PER_HOT_KEY = 200
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows with a size that the planner can trust.
 
@@ -55,16 +46,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join a large, possibly skewed table to one that has few rows per key.
 
     A lookup that passes the size check is left to Spark's broadcast join. Otherwise the rows of hot keys
     are salted by their input partition and only those keys' lookup rows are repeated for every salt.
+    ``keys_from`` is a cheaper frame than ``facts`` with the same key columns, in which to look for hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps or drops rows of its left side; it cannot be {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if fits_broadcast(lookup) else hot_key_test(facts, keys)
+    is_hot = None if fits_broadcast(lookup) else hot_key_test(facts if keys_from is None else keys_from, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tallyhouse.functions import cut_padding, timestamp_literal
-from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
+from tallyhouse.functions import cut_padding
+from tallyhouse.functions.columns import ColumnOrName, backticked
 from tallyhouse.operators.ordering import number_rows
 
 
@@ -93,8 +93,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
 
 def apply_mapping(rows: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
     """Project, rename and derive in one step: a name copies that source column, an expression computes one."""
-    sources = [quoted(source) if isinstance(source, str) else as_column(source) for source in mapping.values()]
-    return rows.select(*[source.alias(target) for target, source in zip(mapping, sources)])
+    return rows.select(
+        [
+            F.expr(f"{backticked(source)} AS {backticked(target)}") if isinstance(source, str) else source.alias(target)
+            for target, source in mapping.items()
+        ]
+    )
 
 
 def with_required(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -128,11 +132,10 @@ def conform(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """
     if unknown := [name for name in rows.columns if name not in table.columns]:
         raise ColumnMismatch(f"{table.name} has no columns {unknown}")
-    supplied = set(rows.columns)
 
-    def value(field: Field):
-        if field.name in supplied:
-            return F.col(field.name)
-        return timestamp_literal(load_time) if field.defaults_to_load_time else F.lit(None)
+    def value(field: Field) -> str:
+        if field.name in rows.columns:
+            return backticked(field.name)
+        return f"'{load_time.isoformat()}'" if field.defaults_to_load_time else "NULL"
 
-    return rows.select(*[value(field).cast(field.type).alias(field.name) for field in table.fields])
+    return rows.selectExpr([f"CAST({value(f)} AS {f.type.simpleString()}) AS {backticked(f.name)}" for f in table.fields])

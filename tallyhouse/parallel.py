@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def run_steps(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for steps that differ from each other."""
+    return run_together(spark, lambda step: step(), steps)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item from its own thread and return the results in order.
 

@@ -17,7 +17,7 @@ from tallyhouse.operators.constraints import REASONS, faulty_rows, sound_rows
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.merge import compare, upsert
 from tallyhouse.operators.tables import Table, apply_mapping
-from tallyhouse.parallel import run_together
+from tallyhouse.parallel import run_steps
 from tallyhouse.plans.loads.verification import accepted_customers, judged_customers
 from tallyhouse.plans.loads.warehouse import open_target, start_from
 from tallyhouse.sources.scratch import materialize, output_folder
@@ -61,11 +61,12 @@ def upsert_customers(
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS)
     judged = materialize(judged_customers(snapshot.feed))
-    steps = [
+    merged, _ = run_steps(
+        spark,
         lambda: merge_into(warehouse, CUSTOMERS, sound_rows(judged).drop(SOURCE_ROWS), load_time),
         lambda: rejects.replace({CUSTOMERS.name: faulty_rows(judged)}),
-    ]
-    return run_together(spark, lambda step: step(), steps)[0]
+    )
+    return merged
 
 
 def merge_transactions(
@@ -75,11 +76,12 @@ def merge_transactions(
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, TRANSACTIONS)
     without_id = snapshot.feed.where(F.isnull("transactionid")).withColumn(REASONS, F.lit(f"null_{TRANSACTIONS.key}"))
-    steps = [
+    merged, _ = run_steps(
+        spark,
         lambda: merge_into(warehouse, TRANSACTIONS, latest_transactions(snapshot.feed), load_time),
         lambda: rejects.replace({TRANSACTIONS.name: without_id}),
-    ]
-    return run_together(spark, lambda step: step(), steps)[0].drop("created_at", "updated_at")
+    )
+    return merged.drop("created_at", "updated_at")
 
 
 def diff_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

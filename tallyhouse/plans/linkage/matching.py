@@ -21,7 +21,7 @@ from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.ordering import Scan, number_rows
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.parallel import run_together
+from tallyhouse.parallel import run_steps, run_together
 from tallyhouse.plans.linkage.identities import without_character
 from tallyhouse.plans.loads.verification import accepted_customers
 from tallyhouse.sources.scratch import materialize
@@ -44,10 +44,10 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     incoming, stored = run_together(incoming.sparkSession, materialize, [_profiles(incoming), _numbered(_profiles(stored))])
     population = stored.count()
     newcomers = incoming.join(stored, "customer_id", "left_anti")
-    (same_person, strangers), candidates = run_together(
+    (same_person, strangers), candidates = run_steps(
         incoming.sparkSession,
-        lambda step: step(),
-        [lambda: _agreement_rates(incoming, stored, population), lambda: materialize(_candidates(newcomers, stored))],
+        lambda: _agreement_rates(incoming, stored, population),
+        lambda: materialize(_candidates(newcomers, stored)),
     )
 
     pairs = lookup_join(

@@ -1,6 +1,6 @@
 """The full refresh: map the sources, judge every row, and replace the warehouse's tables.
 
-Nothing in the warehouse is touched until all tables are mapped and judged, so a missing column, an
+Nothing in the warehouse changes until all tables are mapped and judged, so a missing column, an
 unreadable source or a strict violation leaves it as it was. A stopped refresh is simply run again.
 """
 
@@ -24,7 +24,7 @@ from tallyhouse.model.warehouse import Warehouse
 from tallyhouse.operators.audit import stack
 from tallyhouse.operators.constraints import REASONS, faulty_rows, sound_rows, with_reasons
 from tallyhouse.operators.tables import Table, conform, generations
-from tallyhouse.parallel import run_together
+from tallyhouse.parallel import run_steps, run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -135,14 +135,23 @@ def refresh(
     """
     load_time = load_time or datetime.now()
     loads = judge(sources, tables, strict=strict, latest_year=latest_year, stored=warehouse)
-    with _stage("set the faulty rows aside"):
-        rejects.replace({table.name: load.rejected for table, load in loads.items()})
-    if strict:
-        with _stage("enforce the constraints"):
-            if violations := count_violations(rejects, tables):
+
+    def set_faulty_rows_aside() -> None:
+        with _stage("set the faulty rows aside"):
+            rejects.replace({table.name: load.rejected for table, load in loads.items()})
+            if strict and (violations := count_violations(rejects, tables)):
                 raise ConstraintViolation(violations, loads)
-    with _stage("replace the tables"):
-        warehouse.replace({table: conform(load.accepted, table, load_time) for table, load in loads.items()})
+
+    def replace_tables() -> None:
+        with _stage("replace the tables"):
+            warehouse.replace({table: conform(load.accepted, table, load_time) for table, load in loads.items()})
+
+    if warehouse.atomic and not strict:
+        run_steps(warehouse.spark, replace_tables, set_faulty_rows_aside)
+    else:
+        # Setting rows aside judges them all, so a bad source fails here, before any table is emptied.
+        set_faulty_rows_aside()
+        replace_tables()
     return loads
 
 

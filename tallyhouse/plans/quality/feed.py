@@ -12,12 +12,12 @@ from tallyhouse.model.feed import FIELDS, customer_columns, feed_amount, feed_mo
 from tallyhouse.model.schema import CUSTOMERS
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.audit import commonest, rows_where, stack, value_counts, with_all_names
-from tallyhouse.operators.constraints import REASONS, faulty_rows, sound_rows
+from tallyhouse.operators.constraints import REASONS
 from tallyhouse.operators.dedup import count_copies
 from tallyhouse.operators.ordering import missing_ranges
 from tallyhouse.operators.tables import apply_mapping
 from tallyhouse.plans.quality.readings import FEED_READINGS
-from tallyhouse.sources.scratch import materialize, output_folder
+from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.store import TableStore
 
 # The fault of a field that has text which its rule cannot read.
@@ -137,9 +137,9 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the feed into a table of clean rows and a quarantine, and return the latter with its reasons."""
-    judged = materialize(with_feed_faults(Snapshot(spark, data_dir).feed))
     store = TableStore(spark, output_folder(spark, target))
-    store.replace({"clean_feed": sound_rows(judged), "quarantine": faulty_rows(judged)})
+    clean, faulty = store.stage_split("clean_feed", with_feed_faults(Snapshot(spark, data_dir).feed), F.col(REASONS) == "")
+    store.publish({"clean_feed": clean.without(REASONS), "quarantine": faulty})
     return store.read("quarantine")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import backticked
+from tallyhouse.sources.sizes import rows_per_file
 
 # Options under which any text survives a write and a read, line breaks included. Empty text becomes null.
 LOSSLESS = {
@@ -20,6 +21,7 @@ LOSSLESS = {
 }
 
 LINES_PER_PART = 250_000
+PART = "part_of"
 
 
 class HeaderMismatch(ValueError):
@@ -43,7 +45,7 @@ def read_by_header(spark: SparkSession, path: str, names: Sequence[str], **optio
     # With a column to skip, Spark compares just the selected names and so tolerates extra trailing ones.
     spare = [] if options.get("multiLine") == "true" else ["_spare"]
     reader = spark.read.options(enforceSchema="false", **options).schema(text_schema([*header, *spare]))
-    return reader.csv(path).select(*map(quoted, names))
+    return reader.csv(path).selectExpr(*map(backticked, names))
 
 
 def read_by_position(spark: SparkSession, path: str, names: Sequence[str], **options: str) -> DataFrame:
@@ -52,14 +54,15 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str], **opt
     Blank lines are skipped, short lines are padded with nulls and surplus fields are dropped.
     """
     rows = spark.read.options(header="true", **options).schema(text_schema(names)).csv(path)
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    file_name = F.decode(F.unhex(F.substring("part_of", 2, 1 << 20)), "UTF-8") if "part_of" in rows.columns else own_name
-    return rows.select(file_name.alias("file_name"), *map(quoted, names))
+    # File names come percent-encoded, from Spark's metadata or from the folders of restored files.
+    own_name = "replace(_metadata.file_name, '+', '%2B')"
+    encoded = f"substring_index({PART}, '@', 1)" if PART in rows.columns else own_name
+    return rows.selectExpr(f"url_decode({encoded}) AS file_name", *map(backticked, names))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of headered files, to be read with the ``LOSSLESS`` options."""
-    rows.write.options(**LOSSLESS).csv(path)
+    rows.write.options(**LOSSLESS, maxRecordsPerFile=rows_per_file(rows)).csv(path)
 
 
 def is_blank(line: Column) -> Column:
@@ -76,7 +79,7 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_P
     """Write (``file_name``, ``line_no``, ``line_text``) rows out as CSV files for ``read_by_position``.
 
     A long file is cut into parts that each start with its header, so no task writes a whole large file.
-    The parts' folder carries the file's name in hexadecimal, which any file system accepts.
+    Each part's folder is named after its file and its number.
     """
     text = F.col("line_text")
     filled = lines.where(~is_blank(text)).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
@@ -91,11 +94,11 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_P
     kept_text = F.when(text.rlike(r"^[\x00-\x20]*\z"), F.concat(text, F.lit(","))).otherwise(text)
     (
         filled.unionByName(repeated_headers)
-        .select(F.concat(F.lit("x"), F.hex("file_name")).alias("part_of"), "part", "line_no", kept_text.alias("line"))
-        .repartition("part_of", "part")
-        .sortWithinPartitions("part_of", "part", "line_no")
+        .select(F.concat_ws("@", F.url_encode("file_name"), "part").alias(PART), "line_no", kept_text.alias("line"))
+        .repartition(PART)
+        .sortWithinPartitions(PART, "line_no")
         .drop("line_no")
-        .write.partitionBy("part_of", "part")
+        .write.partitionBy(PART)
         .option("maxRecordsPerFile", 0)
         .text(path)
     )

@@ -20,10 +20,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import backticked
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.files import Files
 
@@ -84,7 +85,8 @@ class TableStore:
     def read_version(self, version: Version) -> DataFrame:
         layout = version.layout
         if not version.folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema])
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {backticked(f.name)}" for f in version.schema]
+            return self.spark.range(0).selectExpr(nulls)
 
         def reader():
             return self.spark.read.format(layout.format).options(**layout.options).schema(version.schema)
@@ -97,7 +99,7 @@ class TableStore:
 
     def stage(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> Version:
         """Write rows to a new folder. No reader sees them until the returned version is published."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         column = layout.partition_by
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
@@ -113,6 +115,14 @@ class TableStore:
         added = self.stage(name, rows.to(current.schema), current.layout)
         return current.with_folders(current.folders + added.folders)
 
+    def stage_split(self, name: str, rows: DataFrame, condition: Column) -> tuple[Version, Version]:
+        """Write rows in one pass as two versions: those for which ``condition`` is true, and all others."""
+        folder = self._new_folder(name)
+        rows.withColumn("side", F.when(condition, "in").otherwise("out")).write.partitionBy("side").parquet(folder)
+        written = self._files.names_in(folder)
+        inside, outside = ([f"{folder}/{side}"] if side in written else [] for side in ("side=in", "side=out"))
+        return Version(rows.schema, tuple(inside)), Version(rows.schema, tuple(outside))
+
     def publish(self, versions: Mapping[str, Version], marks: Mapping[str, str | int] | None = None) -> None:
         """Make the given versions and marks current, all at once."""
         with self._publishing:
@@ -174,6 +184,9 @@ class TableStore:
 
         return [folder for name in sorted(tables) for folder in unused_in(f"{self.root}/{name}")]
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def _manifest(self) -> dict:
         names = self._files.names_in(f"{self.root}/_manifests")
         if not names:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.sizes import rows_per_file
 from tallyhouse.sources.store import TableStore, Version
 
 BATCH = "batch_id"
@@ -111,7 +112,8 @@ def replay(job: StreamJob, *inputs: DataFrame) -> DataFrame:
         def deliver(inbox: str) -> None:
             rows, folder = inboxes[inbox], f"{inbox}/{delivery}"
             if not files.exists(f"{folder}/_SUCCESS"):
-                rows.where((F.xxhash64(*rows.columns) < 0) == (delivery == "first")).write.mode("append").parquet(folder)
+                due = rows.where((F.xxhash64(*rows.columns) < 0) == (delivery == "first"))
+                due.write.option("maxRecordsPerFile", rows_per_file(due)).mode("append").parquet(folder)
 
         run_together(spark, deliver, inboxes)
         streams = [arriving_files(spark, f"{inbox}/*", rows.schema) for inbox, rows in inboxes.items()]
