@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def money_sum(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(as_column(amount).cast(MONEY_TOTAL)), F.lit(0).cast(MONEY_TOTAL))
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, made in one call however long it is."""
+    return F.expr("array(" + ", ".join(f"{value:.17e}" for value in values) + ")")
+
+
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double; null if the whole is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock_moment, epoch_seconds, stored_money
+from tallyhouse.functions.numbers import double_array
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.audit import value_counts
 from tallyhouse.operators.groups import Groups, per_group
@@ -106,5 +107,4 @@ def _surprise(signal: str, histogram: Mapping[int, int]) -> Column:
     for step in histogram:
         as_extreme = sum(count for other, count in histogram.items() if extremity(other) >= extremity(step))
         by_step[step - lowest] = math.log(rows / as_extreme)
-    table = F.from_json(F.lit(repr(by_step)), "array<double>")
-    return F.coalesce(F.get(table, F.col(signal) - lowest), F.lit(0.0))
+    return F.coalesce(F.get(double_array(by_step), F.col(signal) - lowest), F.lit(0.0))

@@ -61,7 +61,7 @@ def score_deposits(campaign: DataFrame, store: TableStore, folds: int = FOLDS) -
         F.col("subscribed_deposit").cast("double").alias("label"),
         "features",
     )
-    learner = LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-4)
     models = fit_other_folds(examples, learner, folds)
 
     folder = f"{store.root}/models/{uuid.uuid4().hex}"

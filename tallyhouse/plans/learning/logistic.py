@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import double_array
+
 MAX_PASSES = 100
 TOLERANCE = 1e-7
 
@@ -19,29 +21,35 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float) -
     stands for. MLlib's optimiser takes dozens of passes and stops at about six digits. Newton's method
     takes under ten: Spark sums the gradient and the curvature, and only that small system is solved here.
     """
-    terms = ["1", *features]
-    upper = np.triu_indices(len(terms))
-    gradient = ", ".join(f"sum(count * (chance - label) * {term})" for term in terms)
-    curvature = ", ".join(f"sum(count * chance * (1 - chance) * {terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    loss = "sum(count * (greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))))"
-    sums = [F.expr(text) for text in ("sum(count)", loss, f"array({gradient})", f"array({curvature})")]
+    size = 1 + len(features)
+    points = examples.selectExpr("label", "count", f"array(1.0D, {', '.join(features)}) AS x")
     ridge = np.diag([0.0] + [2 * penalty] * len(features))
 
-    weights, step, last_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+    weights, step, last_loss = np.zeros(size), np.zeros(size), np.inf
     for _ in range(MAX_PASSES):
-        margin = F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms)))
-        scored = examples.withColumn("margin", margin).withColumn("chance", F.expr("1 / (1 + exp(-margin))"))
-        rows, total_loss, slopes, bends = scored.agg(*sums).first()
-        mean_loss = total_loss / rows + weights @ ridge @ weights / 2
+        loss, gradient, hessian = _loss_with_derivatives(points, weights)
+        mean_loss = loss + weights @ ridge @ weights / 2
         if mean_loss > last_loss + 1e-12:
             # The last step overshot; take half of it back.
             step /= 2
             weights += step
             continue
-        hessian = np.zeros_like(ridge)
-        hessian[upper] = hessian.T[upper] = np.array(bends) / rows
-        step, last_loss = np.linalg.solve(hessian + ridge, np.array(slopes) / rows + ridge @ weights), mean_loss
+        step, last_loss = np.linalg.solve(hessian + ridge, gradient + ridge @ weights), mean_loss
         weights -= step
         if np.abs(step).max() < TOLERANCE:
             return weights
     raise ArithmeticError(f"the logistic model did not settle in {MAX_PASSES} passes")
+
+
+def _loss_with_derivatives(points: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss, its gradient and its Hessian, summed in one pass as the entries of one array."""
+    margin = F.aggregate(F.zip_with("x", double_array(weights), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    entries = """concat(
+        array(1.0D, greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))),
+        transform(x, a -> (chance - label) * a),
+        flatten(transform(x, a -> transform(x, b -> chance * (1 - chance) * a * b))))"""
+    scored = points.withColumn("margin", margin).selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
+    sums = scored.selectExpr("count", f"posexplode({entries})").groupBy("pos").agg(F.expr("sum(count * col)")).collect()
+    rows, loss, *derivatives = (value for _, value in sorted(sums))
+    gradient, hessian = np.split(np.array(derivatives) / rows, [len(weights)])
+    return loss / rows, gradient, hessian.reshape(len(weights), -1)
