@@ -34,11 +34,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> int:
     spark = _session()
     marketing = _database(options.marketing, "MARKETING") or options.marketing
-    sources = read_sources(spark, marketing, options.feed, schema=options.schema, multiLine=str(options.multi_line).lower())
+    sources = read_sources(
+        spark, marketing, options.feed, schema=options.schema, multiLine=str(options.multi_line).lower()
+    )
     warehouse, rejects = _warehouse(spark, options), TableStore(spark, options.rejects)
     try:
         loads = refresh(
-            sources, warehouse, rejects, strict=options.strict, load_time=options.load_time, latest_year=options.latest_year
+            sources,
+            warehouse,
+            rejects,
+            strict=options.strict,
+            load_time=options.load_time,
+            latest_year=options.latest_year,
         )
     except ConstraintViolation:
         return 1

@@ -23,4 +23,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    leading = list(inspect.signature(function).parameters)[:2]
+    return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")

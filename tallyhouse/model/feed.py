@@ -31,6 +31,8 @@ HEADER_NAMES = {
 }
 FIELDS = list(HEADER_NAMES)
 HEADER_LINE = ",".join(HEADER_NAMES.values())
+MOMENT_FIELDS = ["transactiondate", "transactiontime"]
+TRANSACTION_FIELDS = ["transactionid", "customerid", *MOMENT_FIELDS, "transactionamount_inr"]
 
 # The feed's gender codes with their labels, and the label of any other code.
 GENDER_LABELS = {"M": "Male", "F": "Female"}

@@ -82,7 +82,7 @@ def map_customers(feed: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
 
 def map_transactions(feed: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
     """One row per feed row, with its date, time and amount read."""
-    require_columns(feed, ["transactionid", "customerid", "transactiondate", "transactiontime", "transactionamount_inr"], FEED)
+    require_columns(feed, feed_model.TRANSACTION_FIELDS, FEED)
     return apply_mapping(feed, feed_model.transaction_columns(latest_year))
 
 

@@ -13,7 +13,15 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tallyhouse.model.schema import TABLES
 from tallyhouse.operators.constraints import delete_cascading
-from tallyhouse.operators.tables import Field, Table, conform, cut_to_limits, generations, with_dependents, with_serial_key
+from tallyhouse.operators.tables import (
+    Field,
+    Table,
+    conform,
+    cut_to_limits,
+    generations,
+    with_dependents,
+    with_serial_key,
+)
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.database import Database, quote, quote_table
 from tallyhouse.sources.store import TableStore, Version
@@ -97,7 +105,9 @@ class DatabaseWarehouse(Warehouse):
 
     ATTEMPTS = 3
 
-    def __init__(self, spark: SparkSession, database: Database, tables: Sequence[Table] = TABLES, schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, database: Database, tables: Sequence[Table] = TABLES, schema: str | None = None
+    ):
         super().__init__(spark, tables)
         self.database = database
         self._prefix = f"{schema}." if schema else ""
@@ -116,7 +126,9 @@ class DatabaseWarehouse(Warehouse):
         the second copy. The replacement then starts over, so no row is lost or stored twice.
         """
         children_first = [self._name(table) for table in reversed(with_dependents([*contents, *emptied], self.tables))]
-        referenced = [self._name(parent) for table in self.tables for parent in table.ancestors if parent in self.tables]
+        referenced = [
+            self._name(parent) for table in self.tables for parent in table.ancestors if parent in self.tables
+        ]
         for attempt in range(1, self.ATTEMPTS + 1):
             self.database.empty(self.spark, children_first, referenced)
             try:
@@ -156,5 +168,7 @@ class DatabaseWarehouse(Warehouse):
             values = ", ".join("'" + value.replace("'", "''") + "'" for value in field.allowed)
             found.append(f"CHECK ({column} IN ({values}))")
         if field.references in self.tables:
-            found.append(f"FOREIGN KEY ({column}) REFERENCES {quote_table(self._name(field.references))} ON DELETE CASCADE")
+            found.append(
+                f"FOREIGN KEY ({column}) REFERENCES {quote_table(self._name(field.references))} ON DELETE CASCADE"
+            )
         return found

@@ -13,12 +13,13 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 
 
 def stack(reports: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, reports)
+    """All rows of the given frames, matched by column name; a column that one of them lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), reports)
 
 
 def side_by_side(reports: Iterable[DataFrame], *keys: str) -> DataFrame:
     """Combine reports that each hold some figures for some keys. A figure that none gives is 0."""
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), reports)
+    stacked = stack(reports)
     figures = [name for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures])
 

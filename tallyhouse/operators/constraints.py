@@ -103,7 +103,9 @@ def delete_cascading(tables: Mapping[Table, DataFrame], doomed: Mapping[Table, D
     remaining: dict[Table, DataFrame] = {}
     for table in (table for generation in generations(tables) for table in generation):
         rows = tables[table]
-        causes = [(field.name, deleted[field.references]) for field in table.foreign_keys if field.references in deleted]
+        causes = [
+            (field.name, deleted[field.references]) for field in table.foreign_keys if field.references in deleted
+        ]
         if table in doomed:
             causes.append((table.key, measured(doomed[table].select(table.key).distinct())))
         if not causes:

@@ -37,6 +37,7 @@ def _pick(
     """Take the ``extreme`` of a struct that starts with each order column, as ``ranked``, and holds the rest."""
     fields = [ranked.format(backticked(name)) for name in order]
     fields += [backticked(name) for name in rows.columns if name not in keys and name not in order]
-    picked = rows.groupBy(*keys).agg(F.expr(extreme.format(", ".join(fields)) + " AS _row"), F.expr("count(*) AS _rows"))
+    row = extreme.format(", ".join(fields))
+    picked = rows.groupBy(*keys).agg(F.expr(f"{row} AS _row"), F.expr("count(*) AS _rows"))
     columns = [("" if name in keys else "_row.") + backticked(name) for name in rows.columns]
     return picked.selectExpr(columns + ([f"_rows AS {backticked(count_as)}"] if count_as else []))

@@ -35,7 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to shared storage, so a lost executor costs one task and not the whole history.
     """
     ends = [F.col(name) for name in links.columns]
-    pointing_down = links.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    pointing_down = links.where(ends[0] != ends[1]).select(
+        F.greatest(*ends).alias("node"), F.least(*ends).alias("root")
+    )
     current = materialize(pointing_down.distinct())
     while True:
         moved = materialize(_hang_under_smallest(_skip_ahead(current), current))

@@ -13,7 +13,9 @@ from tallyhouse.functions import names_where, timestamp_literal
 Readings = Mapping[str, Callable[[Column], Column]]
 
 
-def compare(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], readings: Readings | None = None) -> DataFrame:
+def compare(
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], readings: Readings | None = None
+) -> DataFrame:
     """One row per key on either side: the ``old`` and ``new`` rows as structs, and ``changed_columns``.
 
     Null equals null. A column named in ``readings`` is compared through that function, for example to
@@ -31,7 +33,9 @@ def compare(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], re
     return pairs.withColumn("changed_columns", F.when(F.isnotnull("old") & F.isnotnull("new"), changed))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str, load_time: datetime, readings: Readings | None = None) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: str, load_time: datetime, readings: Readings | None = None
+) -> DataFrame:
     """The stored table with a batch merged in, and each row's ``action``: inserted, updated or kept.
 
     ``created_at`` records the insert and ``updated_at`` the last real change, so a batch that is merged

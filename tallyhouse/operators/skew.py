@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.sizes import fits_broadcast, shuffle_partitions
+from tallyhouse.sources.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.skew.minHotRows"
 MIN_HOT_ROWS = 20_000
 # Keys are counted in a sample that holds about this many rows of the smallest hot key.
 SAMPLED_PER_HOT_KEY = 200
+# A table is not sampled if, at this size per row, it is too small to hold a hot key.
+MIN_BYTES_PER_ROW = 8
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -34,20 +36,27 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    if estimated_bytes(rows) < min_rows * MIN_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
     most_keys = 2 * shuffle_partitions(spark)
     fingerprint = F.xxhash64(*keys)
 
-    sample = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0)
-    counts = sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(most_keys + 1)
-    sampled = max((row["count"] for row in counts), default=0)
-    least = max(sampled / most_keys, min_rows * fraction)
-    hot = [row.fingerprint for row in counts if row.fingerprint is not None and row["count"] >= least]
+    # The rollup's total, which has no fingerprint, comes along with the largest counts.
+    counts = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0).rollup("fingerprint").count()
+    largest = dict(counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most_keys + 1))
+    sampled = largest.pop(None, 0)
+    hot = [key for key, count in largest.items() if count * most_keys >= sampled]
     return fingerprint.isin(hot) if hot else None
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed table to one that has few rows per key.
 

@@ -138,4 +138,6 @@ def conform(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
             return backticked(field.name)
         return f"'{load_time.isoformat()}'" if field.defaults_to_load_time else "NULL"
 
-    return rows.selectExpr([f"CAST({value(f)} AS {f.type.simpleString()}) AS {backticked(f.name)}" for f in table.fields])
+    return rows.selectExpr(
+        [f"CAST({value(f)} AS {f.type.simpleString()}) AS {backticked(f.name)}" for f in table.fields]
+    )

@@ -36,7 +36,9 @@ def customer_versions(feed: DataFrame) -> DataFrame:
         states = details.select("customerid", "valid_from", F.struct(*DETAILS).alias("state"))
         states = customers.with_scan(states, ["valid_from"], Scan(previous={"before": F.col("state")}))
         starts = states.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-        return customers.with_scan(starts, ["valid_from"], Scan(running={"number": F.lit(1)}, following={"valid_to": F.col("valid_from")}))
+        return customers.with_scan(
+            starts, ["valid_from"], Scan(running={"number": F.lit(1)}, following={"valid_to": F.col("valid_from")})
+        )
 
     return per_group(timed, ["customerid"], versions, keys_from=known).select(
         F.col("customerid").alias("customer_id"),
@@ -60,7 +62,9 @@ def balances_at(feed: DataFrame, customers: DataFrame, days: Sequence[date]) ->
     def last_known(day: date):
         # A stored balance has no moment, so it ranks below every report.
         applies = F.isnull("reported_at") | (F.col("reported_at").cast("date") <= day)
-        return F.struct(F.lit(day).alias("month_end"), F.max(F.when(applies, F.struct("reported_at", "balance"))).alias("last"))
+        return F.struct(
+            F.lit(day).alias("month_end"), F.max(F.when(applies, F.struct("reported_at", "balance"))).alias("last")
+        )
 
     per_day = (
         reports.unionByName(stored, allowMissingColumns=True)

@@ -59,7 +59,9 @@ def incremental_campaign_extract(
     spark: SparkSession, data_dir: str, target: str | None = None, first_mark: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
     """Extract and clean the campaign rows touched since the last run, and advance the stored mark."""
-    return extract_increment(Snapshot(spark, data_dir).campaign, TableStore(spark, output_folder(spark, target)), first_mark)
+    return extract_increment(
+        Snapshot(spark, data_dir).campaign, TableStore(spark, output_folder(spark, target)), first_mark
+    )
 
 
 def reload_deliveries(
@@ -80,4 +82,6 @@ def reload_deliveries(
     before = counts("rows_before")
     reload_range(store, first_day, last_day)
     reloaded = F.col("delivery_date").between(first_day, last_day).alias("reloaded")
-    return side_by_side([before, counts("rows_after")], "delivery_date").select("delivery_date", reloaded, "rows_before", "rows_after")
+    return side_by_side([before, counts("rows_after")], "delivery_date").select(
+        "delivery_date", reloaded, "rows_before", "rows_after"
+    )

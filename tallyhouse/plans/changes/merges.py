@@ -41,7 +41,9 @@ def merge_into(warehouse: FolderWarehouse, table: Table, batch: DataFrame, load_
 
 def latest_transactions(feed: DataFrame) -> DataFrame:
     """Per transaction id, the row of the latest delivery; the greatest values break a tie."""
-    rows = apply_mapping(feed.where(F.isnotnull("transactionid")), transaction_columns() | {"delivery_date": "delivery_date"})
+    rows = apply_mapping(
+        feed.where(F.isnotnull("transactionid")), transaction_columns() | {"delivery_date": "delivery_date"}
+    )
     order = ["delivery_date", "transaction_amount", "transaction_date", "transaction_time", "customer_id"]
     return keep_last(rows, [TRANSACTIONS.key], order).drop("delivery_date")
 
@@ -87,8 +89,14 @@ def merge_transactions(
 def diff_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a full refresh of the customers: which it would add, remove or change, and in which columns."""
     snapshot = Snapshot(spark, data_dir)
-    old = snapshot.customers.select(CUSTOMERS.key, *CUSTOMER_DETAILS).withColumn("account_balance", stored_money("account_balance"))
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(F.isnotnull("changed_columns"), "changed")
+    old = snapshot.customers.select(CUSTOMERS.key, *CUSTOMER_DETAILS).withColumn(
+        "account_balance", stored_money("account_balance")
+    )
+    kind = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.isnotnull("changed_columns"), "changed")
+    )
     return (
         compare(old, accepted_customers(snapshot.feed), CUSTOMERS.key, CUSTOMER_DETAILS)
         .select(

@@ -55,8 +55,15 @@ def transaction_signals(customers: DataFrame, transactions: DataFrame) -> DataFr
     size, second = F.col("size"), F.col("second")
 
     def with_habits(rows: DataFrame, groups: Groups) -> DataFrame:
-        habits = {"sizes": F.sum(size), "payments": F.count(size), "timed": F.count(second), "first": F.min(second), "last": F.max(second)}
-        return groups.with_scan(groups.with_aggregates(rows, habits), ["second", "transaction_id"], Scan(previous={"before": second}))
+        habits = {
+            "sizes": F.sum(size),
+            "payments": F.count(size),
+            "timed": F.count(second),
+            "first": F.min(second),
+            "last": F.max(second),
+        }
+        measured = groups.with_aggregates(groups.held(rows), habits)
+        return groups.with_scan(measured, ["second", "transaction_id"], Scan(previous={"before": second}))
 
     rows = per_group(payments, ["customer_id"], with_habits, keys_from=transactions)
     balances = customers.select("customer_id", stored_money("account_balance").alias("account_balance"))
@@ -69,7 +76,9 @@ def transaction_signals(customers: DataFrame, transactions: DataFrame) -> DataFr
         "balance": size - F.log1p(F.abs("account_balance")),
     }
     steps = [F.floor(value / STEP).cast("int").alias(name) for name, value in logarithmic.items()]
-    return lookup_join(rows, balances, "customer_id").select("transaction_id", "customer_id", "transaction_amount", "time", *steps)
+    return lookup_join(rows, balances, "customer_id").select(
+        "transaction_id", "customer_id", "transaction_amount", "time", *steps
+    )
 
 
 def rank_anomalies(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -79,7 +88,9 @@ def rank_anomalies(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     histograms = {name: {row.value: row.row_count for row in counts if row.column_name == name} for name in SIGNALS}
     surprises = {f"{name}_surprise": _surprise(name, histograms[name]) for name in SIGNALS}
 
-    greatest = F.greatest(*[F.struct(F.col(f"{name}_surprise").alias("surprise"), F.lit(name).alias("name")) for name in SIGNALS])
+    greatest = F.greatest(
+        *[F.struct(F.col(f"{name}_surprise").alias("surprise"), F.lit(name).alias("name")) for name in SIGNALS]
+    )
     scored = signals.withColumns(surprises).select(
         "transaction_id",
         "customer_id",

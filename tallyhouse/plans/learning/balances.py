@@ -28,7 +28,10 @@ def estimate_balances(customers: DataFrame, transactions: DataFrame, folds: int
     """
     size = F.log1p(F.abs(stored_money("transaction_amount").cast("double")))
     spending = transactions.groupBy("customer_id").agg(
-        F.count(size).alias("payments"), F.avg(size).alias("mean_size"), F.min(size).alias("least_size"), F.max(size).alias("top_size")
+        F.count(size).alias("payments"),
+        F.avg(size).alias("mean_size"),
+        F.min(size).alias("least_size"),
+        F.max(size).alias("top_size"),
     )
     known = stored_money("account_balance")
     payments, age = F.nullif("payments", F.lit(0)), LATEST_YEAR - F.year("birth_date")
@@ -58,7 +61,12 @@ def estimate_balances(customers: DataFrame, transactions: DataFrame, folds: int
 
     lowest, highest = map(F.lit, LOG_BALANCE_RANGE)
     estimate = F.exp(F.greatest(lowest, F.least(highest, F.nanvl("log_estimate", F.lit(0.0)))))
-    return estimates.select("customer_id", "known_balance", F.isnull("known_balance").alias("needs_estimate"), estimate.alias("estimated_balance"))
+    return estimates.select(
+        "customer_id",
+        "known_balance",
+        F.isnull("known_balance").alias("needs_estimate"),
+        estimate.alias("estimated_balance"),
+    )
 
 
 def impute_account_balance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

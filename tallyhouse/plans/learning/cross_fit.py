@@ -29,7 +29,9 @@ def fit_other_folds(examples: DataFrame, estimator: Estimator, folds: int) -> li
         labelled.unpersist()
 
 
-def predict_own_fold(examples: DataFrame, models: list[Model | None], output: Callable[[], Column], name: str, default: float) -> DataFrame:
+def predict_own_fold(
+    examples: DataFrame, models: list[Model | None], output: Callable[[], Column], name: str, default: float
+) -> DataFrame:
     """Add ``name``: the ``output`` of each row's own fold's model, or ``default`` where there is none."""
 
     def predicted(fold: int, model: Model | None) -> DataFrame:

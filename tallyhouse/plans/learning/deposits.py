@@ -66,7 +66,9 @@ def score_deposits(campaign: DataFrame, store: TableStore, folds: int = FOLDS) -
 
     folder = f"{store.root}/models/{uuid.uuid4().hex}"
     fitted = [fold for fold, model in enumerate(models) if model is not None]
-    run_together(store.spark, lambda fold: PipelineModel([*preparation, models[fold]]).save(f"{folder}/fold-{fold}"), fitted)
+    run_together(
+        store.spark, lambda fold: PipelineModel([*preparation, models[fold]]).save(f"{folder}/fold-{fold}"), fitted
+    )
     scores = predict_own_fold(examples, models, lambda: vector_to_array("probability")[1], "score", default=0.5)
     store.replace({"deposit_scores": scores.drop("label", "features")}, {MODELS_MARK: folder})
     return store.read("deposit_scores")
@@ -97,7 +99,8 @@ def explain_deposits(campaign: DataFrame, penalty: float = 0.0005) -> DataFrame:
     features = driver_features()
     decided = campaign.where(F.isnotnull("subscribed_deposit"))
     counts = decided.groupBy(
-        F.col("subscribed_deposit").cast("double").alias("label"), *[value.alias(name) for name, value in features.items()]
+        F.col("subscribed_deposit").cast("double").alias("label"),
+        *[value.alias(name) for name, value in features.items()],
     ).count()
     examples = materialize(counts)
     rows_per_label = dict(examples.groupBy("label").sum("count").collect())

@@ -20,14 +20,17 @@ HISTORY_DAYS = 364
 HALF_LIFE_DAYS = 56
 
 
-def forecast_locations(customers: DataFrame, transactions: DataFrame, cut_off: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_locations(
+    customers: DataFrame, transactions: DataFrame, cut_off: date, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """For each location and day from ``cut_off``: the forecast, the recent daily mean, and what happened.
 
     A forecast is the location's level times the weekday's factor. The factors come from all locations
     together, since most have too few transactions to show a weekly pattern of their own. The level is a
     fading average of the location's days. Nothing from ``cut_off`` on is used for either.
     """
-    dated = transactions.select("customer_id", F.datediff("transaction_date", F.lit(cut_off)).alias("day")).where(F.col("day") < horizon)
+    offset = F.datediff("transaction_date", F.lit(cut_off)).alias("day")
+    dated = transactions.select("customer_id", offset).where(F.col("day") < horizon)
     located = lookup_join(dated, customers.select("customer_id", "location").dropna(), "customer_id", "inner")
     daily = materialize(located.groupBy("location", "day").count())
 
@@ -55,7 +58,9 @@ def forecast_locations(customers: DataFrame, transactions: DataFrame, cut_off: d
         F.array(*map(outlook, range(horizon))).alias("days"),
     )
     days = locations.where(F.col("first_day") < 0).select("*", F.inline("days"))
-    return days.select("location", "forecast_date", "actual", "baseline", (F.col("level") * F.col("factor")).alias("forecast"))
+    return days.select(
+        "location", "forecast_date", "actual", "baseline", (F.col("level") * F.col("factor")).alias("forecast")
+    )
 
 
 def weekday_factors(totals: Mapping[int, int], history: range) -> list[float]:

@@ -29,7 +29,9 @@ Point = Sequence[float]
 def spending_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each customer with transactions, the logarithms of their number, their mean size and the balance."""
     spending = transactions.groupBy("customer_id").agg(
-        F.count("*").alias("transactions"), F.sum(F.abs(stored_money("transaction_amount"))).alias("spend"), F.count(stored_money("transaction_amount")).alias("amounts")
+        F.count("*").alias("transactions"),
+        F.sum(F.abs(stored_money("transaction_amount"))).alias("spend"),
+        F.count(stored_money("transaction_amount")).alias("amounts"),
     )
     return customers.join(spending, "customer_id").select(
         "customer_id",
@@ -58,7 +60,9 @@ def customer_segments(spark: SparkSession, data_dir: str, target: str | None = N
     """Group the customers with transactions into segments, and store the assignments and the segment means."""
     snapshot, store = Snapshot(spark, data_dir), TableStore(spark, output_folder(spark, target))
     assigned = with_segments(materialize(spending_features(snapshot.customers, snapshot.transactions)), segments)
-    means = assigned.groupBy("segment").agg(F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in FEATURES])
+    means = assigned.groupBy("segment").agg(
+        F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in FEATURES]
+    )
     store.replace({"customer_segments": assigned, "segment_means": means})
     return store.read("customer_segments")
 
@@ -68,7 +72,8 @@ def _grid_centres(points: DataFrame, segments: int) -> list[Point]:
     cells = points.groupBy(*[F.floor(F.col(axis) / CELL) for axis in points.columns]).agg(
         F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in points.columns]
     )
-    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(materialize(cells.select("weight", *points.columns)))
+    weighted = materialize(cells.select("weight", *points.columns))
+    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(weighted)
 
     def fit(seed: int):
         return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=25, tol=0.005).fit(vectors)

@@ -26,13 +26,19 @@ def link_people(feed: DataFrame) -> DataFrame:
     Ids belong together if each has a row with the same known birth date, location and balance, or through
     a chain of such ids. The smallest id of a group names the person.
     """
-    raw = feed.where(F.isnotnull("customerid")).select("customerid", "customerdob", "custlocation", "custaccountbalance")
+    raw = feed.where(F.isnotnull("customerid")).select(
+        "customerid", "customerdob", "custlocation", "custaccountbalance"
+    )
     columns = customer_columns()
     seen = materialize(apply_mapping(raw.distinct(), {name: columns[name] for name in ["customer_id", *SIGNATURE]}))
     usable = seen.dropna().where(F.col("birth_date") != UNKNOWN_BIRTH_DATE)
-    members = _members(links_by_shared_key(usable, "customer_id", SIGNATURE)).toDF("customer_id", "person_id", "id_count")
+    members = _members(links_by_shared_key(usable, "customer_id", SIGNATURE)).toDF(
+        "customer_id", "person_id", "id_count"
+    )
     return seen.select("customer_id").distinct().join(members, "customer_id", "left").select(
-        "customer_id", F.coalesce("person_id", "customer_id").alias("person_id"), F.coalesce("id_count", F.lit(1)).alias("id_count")
+        "customer_id",
+        F.coalesce("person_id", "customer_id").alias("person_id"),
+        F.coalesce("id_count", F.lit(1)).alias("id_count"),
     )
 
 
@@ -43,7 +49,11 @@ def cluster_spellings(rows: DataFrame, column: str, min_length: int = MIN_SPELLI
     numbered from the commonest, so that a cluster's smallest number is its standard spelling.
     """
     texts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
-    counted = texts.groupBy(standard_spelling(column).alias("spelling")).agg(F.sum("row_count").alias("row_count")).dropna()
+    counted = (
+        texts.groupBy(standard_spelling(column).alias("spelling"))
+        .agg(F.sum("row_count").alias("row_count"))
+        .dropna()
+    )
     spellings = materialize(number_rows(counted, [F.desc("row_count"), "spelling"], "node"))
 
     members = _members(one_edit_links(spellings, min_length))

@@ -8,7 +8,7 @@ known person is estimated from the data too, so the result is a probability.
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import standard_spelling, stored_money
+from tallyhouse.model.feed import OTHER_GENDER
 from tallyhouse.model.schema import UNKNOWN_BIRTH_DATE
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.ordering import Scan, number_rows
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.parallel import run_steps, run_together
+from tallyhouse.parallel import run_steps
 from tallyhouse.plans.linkage.identities import without_character
 from tallyhouse.plans.loads.verification import accepted_customers
 from tallyhouse.sources.scratch import materialize
@@ -29,9 +30,10 @@ from tallyhouse.sources.scratch import materialize
 DETAILS = ("birth_date", "town", "gender", "balance")
 # Details for which agreeing on a rare value says more than agreeing on a common one.
 FREQUENCY_WEIGHTED = ("birth_date", "town")
-# An id that differs only in case or spaces is the same id mistyped this often.
-SAME_ID_RATE = 0.01
+# The odds, before any detail is compared, that ids which differ only in case or spaces are one person's.
+SAME_ID_ODDS = 10_000.0
 
+# Per detail and level of agreement, the share of pairs that show it.
 Rates = Mapping[tuple[str, str], float]
 
 
@@ -41,25 +43,15 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     ``matched_by`` is ``same_id``, ``details`` if ``match_probability`` reaches ``threshold``, or null.
     ``evidence`` says how each detail agrees, for whoever reviews the match.
     """
-    incoming, stored = run_together(incoming.sparkSession, materialize, [_profiles(incoming), _numbered(_profiles(stored))])
-    population = stored.count()
-    newcomers = incoming.join(stored, "customer_id", "left_anti")
-    (same_person, strangers), candidates = run_steps(
-        incoming.sparkSession,
-        lambda: _agreement_rates(incoming, stored, population),
-        lambda: materialize(_candidates(newcomers, stored)),
-    )
+    spark = incoming.sparkSession
+    new, old = run_steps(spark, lambda: materialize(_profiles(incoming)), lambda: _stored_profiles(stored))
+    population = max(old.count(), 1)
+    newcomers = new.join(old, "customer_id", "left_anti")
 
-    pairs = lookup_join(
-        candidates.join(_side(newcomers, "new", "customer_id"), "customer_id"), _side(stored, "old", "stored_customer_id"), "stored_customer_id", "inner"
-    )
-    levels = _agreement_levels()
-    odds = _likelihood_ratio(same_person, strangers, population) / max(population, 1)
-    evidence = F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in levels])
-    weighed = pairs.withColumns(levels).select("customer_id", odds.alias("odds"), "stored_customer_id", evidence.alias("evidence"))
-    best = materialize(
-        weighed.groupBy("customer_id").agg(F.max(F.struct("odds", "stored_customer_id", "evidence")).alias("best"), F.sum("odds").alias("all_odds"))
+    (same_person, strangers), candidates = run_steps(
+        spark, lambda: _agreement_rates(new, old, population), lambda: materialize(_candidates(newcomers, old))
     )
+    best = materialize(_best_partners(candidates, new, old, _odds(same_person, strangers, population)))
 
     prior = _returning_share(best, newcomers.count())
     probability = prior * F.col("best.odds") / (1 - prior + prior * F.col("all_odds"))
@@ -70,8 +62,11 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
         F.when(probability >= threshold, "details").alias("matched_by"),
         "best.evidence",
     )
-    known = incoming.join(stored, "customer_id", "left_semi").select(
-        "customer_id", F.col("customer_id").alias("stored_customer_id"), F.lit(1.0).alias("match_probability"), F.lit("same_id").alias("matched_by")
+    known = new.join(old, "customer_id", "left_semi").select(
+        "customer_id",
+        F.col("customer_id").alias("stored_customer_id"),
+        F.lit(1.0).alias("match_probability"),
+        F.lit("same_id").alias("matched_by"),
     )
     return guessed.unionByName(known, allowMissingColumns=True)
 
@@ -88,59 +83,71 @@ def _profiles(customers: DataFrame) -> DataFrame:
         "customer_id",
         F.nullif("birth_date", F.lit(UNKNOWN_BIRTH_DATE)).alias("birth_date"),
         F.nullif(standard_spelling("location"), F.lit("NAN")).alias("town"),
-        F.nullif("gender", F.lit("Other")).alias("gender"),
+        F.nullif("gender", F.lit(OTHER_GENDER)).alias("gender"),
         F.nullif(stored_money("account_balance").cast("double"), F.lit(0.0)).alias("balance"),
     )
 
 
-def _numbered(profiles: DataFrame) -> DataFrame:
-    """Add each profile's number in a shuffled order, and how many profiles share its birth date and town."""
-    numbered = number_rows(profiles, [F.xxhash64("customer_id"), "customer_id"], "number", start=0)
+def _stored_profiles(customers: DataFrame) -> DataFrame:
+    """Profiles with their ``number`` in a shuffled order, and how many share their birth date and town."""
+    numbered = number_rows(_profiles(customers), [F.xxhash64("customer_id"), "customer_id"], "number", start=0)
     counted = numbered
     for name in FREQUENCY_WEIGHTED:
-        counted = lookup_join(counted, numbered.groupBy(name).agg(F.count("*").alias(f"{name}_holders")), name)
-    return counted
+        holders = numbered.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
+        counted = lookup_join(counted, holders, name, keys_from=numbered)
+    return materialize(counted)
 
 
-def _side(profiles: DataFrame, name: str, key: str) -> DataFrame:
+def _side(profiles: DataFrame, name: str, key: str = "customer_id") -> DataFrame:
     return profiles.select(F.col("customer_id").alias(key), F.struct("*").alias(name))
 
 
-def _candidates(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pairs worth weighing, in number linear in the customers.
+def _bare_id(customer_id: str) -> Column:
+    return F.upper(F.trim(customer_id))
 
-    Profiles fall into blocks that survive one slip: the same birth date and a town one edit away, or the
-    same town and a birth date with one part changed. Within a block, however large, the best partner is
-    the one with the nearest balance, so sorting by balance finds it on one side or the other.
-    """
+
+def _blocks() -> Column:
+    """A profile's blocks. Two records of one person still share some after a slip or a move."""
     born, town = F.col("birth_date"), F.col("town")
+    single = [F.when(value.isNotNull(), F.xxhash64(value)) for value in (_bare_id("customer_id"), born, town)]
+
+    # The position past the end drops nothing, and so gives the town as it is.
+    positions = F.sequence(F.lit(1), F.length(town) + 1)
+    town_slips = F.transform(positions, lambda at: F.xxhash64(born, without_character("town", at)))
+
     year, month, day = F.year(born), F.month(born), F.day(born)
-    slips = [(year, month), (year, day), (month, day), (year, F.least(month, day), F.greatest(month, day))]
-    near_towns = F.transform(F.sequence(F.lit(1), F.length(town) + 1), lambda at: F.xxhash64(born, without_character("town", at)))
-    blocks = F.concat(
-        F.array(F.xxhash64(F.lit("id"), _bare_id("customer_id")), *[F.when(c.isNotNull(), F.xxhash64(c)) for c in (born, town)]),
-        F.when(
-            born.isNotNull() & town.isNotNull(),
-            F.concat(near_towns, F.array(*[F.xxhash64(F.lit(kind), town, *parts) for kind, parts in enumerate(slips)])),
-        ).otherwise(F.array()),
+    unchanged = [(year, month), (year, day), (month, day), (year, F.least(month, day), F.greatest(month, day))]
+    date_slips = F.array(*[F.xxhash64(F.lit(kind), town, *parts) for kind, parts in enumerate(unchanged)])
+
+    combined = F.when(born.isNotNull() & town.isNotNull(), F.concat(town_slips, date_slips)).otherwise(F.array())
+    return F.array_distinct(F.array_compact(F.concat(F.array(*single), combined)))
+
+
+def _candidates(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pairs worth weighing: in each of a newcomer's blocks, the stored customers nearest in balance.
+
+    A block's members agree on its details, so the balance is what tells them apart. Sorting by it finds
+    the nearest one on either side in a block of any size, without forming the block's pairs.
+    """
+    sides = [
+        profiles.select(*newcomers.columns, F.lit(is_stored).alias("is_stored"))
+        for profiles, is_stored in ((newcomers, False), (stored, True))
+    ]
+    entries = sides[0].union(sides[1]).select(
+        F.explode(_blocks()).alias("block"), "balance", "is_stored", "customer_id"
     )
-    sides = newcomers.withColumn("is_stored", F.lit(False)).unionByName(stored.select(*newcomers.columns, F.lit(True).alias("is_stored")))
-    entries = sides.select(F.explode(F.array_distinct(F.array_compact(blocks))).alias("block"), "balance", "is_stored", "customer_id")
     stored_id = F.when(F.col("is_stored"), F.col("customer_id"))
+    ties = [F.desc("is_stored"), "customer_id"]
 
-    def neighbours(rows: DataFrame, groups: Groups) -> DataFrame:
-        ties = [F.desc("is_stored"), "customer_id"]
-        rows = groups.with_scan(rows, [F.asc("balance"), *ties], Scan(last_seen={"below": stored_id}))
-        rows = groups.with_scan(rows, [F.desc("balance"), *ties], Scan(last_seen={"above": stored_id}))
-        return rows.where(~F.col("is_stored")).select("customer_id", F.explode(F.array("below", "above")).alias("stored_customer_id"))
+    def neighbours(rows: DataFrame, blocks: Groups) -> DataFrame:
+        rows = blocks.with_scan(rows, [F.asc("balance"), *ties], Scan(last_seen={"below": stored_id}))
+        rows = blocks.with_scan(rows, [F.desc("balance"), *ties], Scan(last_seen={"above": stored_id}))
+        partner = F.explode(F.array("below", "above")).alias("stored_customer_id")
+        return rows.where(~F.col("is_stored")).select("customer_id", partner)
 
     return per_group(entries, ["block"], neighbours).dropna().distinct()
 
 
-def _bare_id(customer_id: str) -> Column:
-    return F.upper(F.trim(customer_id))
-
-
 def _agreement_levels() -> dict[str, Column]:
     """For a pair of profiles ``new`` and ``old``: how closely each detail agrees."""
 
@@ -151,14 +158,14 @@ def _agreement_levels() -> dict[str, Column]:
             graded = graded.when(holds, label)
         return graded.otherwise("different")
 
-    (new_year, new_month, new_day), (old_year, old_month, old_day) = (
-        [part(f"{side}.birth_date") for part in (F.year, F.month, F.day)] for side in ("new", "old")
-    )
-    parts_changed = sum((new != old).cast("int") for new, old in [(new_year, old_year), (new_month, old_month), (new_day, old_day)])
-    swapped = (new_year == old_year) & (new_month == old_day) & (new_day == old_month)
+    def same(new_part, old_part) -> Column:
+        return new_part("new.birth_date") == old_part("old.birth_date")
+
+    one_part_changed = sum(same(part, part).cast("int") for part in (F.year, F.month, F.day)) == 2
+    swapped = same(F.year, F.year) & same(F.month, F.day) & same(F.day, F.month)
     factor = F.exp(F.abs(F.log(F.try_divide("new.balance", "old.balance"))))
     return {
-        "birth_date": level("birth_date", mistyped=(parts_changed == 1) | swapped),
+        "birth_date": level("birth_date", mistyped=one_part_changed | swapped),
         "town": level("town", misspelt=F.levenshtein("new.town", "old.town", 2) >= 0),
         "gender": level("gender"),
         "balance": level("balance", close=factor <= 1.25, similar=factor <= 2, comparable=factor <= 4),
@@ -166,37 +173,53 @@ def _agreement_levels() -> dict[str, Column]:
 
 
 def _agreement_rates(incoming: DataFrame, stored: DataFrame, population: int) -> tuple[Rates, Rates]:
-    """The share of each level of agreement among pairs with the same id, and among random pairs."""
-    new = _side(incoming, "new", "customer_id")
-    same_id = new.join(_side(stored, "old", "customer_id"), "customer_id").select("new", "old", F.lit(True).alias("same"))
-    drawn = new.select("new", F.pmod(F.xxhash64(F.lit("partner"), "customer_id"), F.lit(max(population, 1))).alias("number"))
-    random = drawn.join(stored.select("number", F.struct("*").alias("old")), "number").select("new", "old", F.lit(False).alias("same"))
-
-    graded = same_id.unionByName(random).withColumns(_agreement_levels()).unpivot("same", list(DETAILS), "detail", "level")
+    """The rates among pairs with the same id, and among pairs of each incoming and a random stored customer."""
+    new, old = _side(incoming, "new"), _side(stored, "old")
+    drawn_number = F.pmod(F.xxhash64(F.lit("partner"), "customer_id"), F.lit(population))
+    same_id = new.join(old, "customer_id").select("new", "old", F.lit(True).alias("same"))
+    drawn = new.select("new", drawn_number.alias("number")).join(old.select("old", "old.number"), "number")
+    pairs = same_id.unionByName(drawn.select("new", "old", F.lit(False).alias("same")))
+
+    graded = pairs.withColumns(_agreement_levels()).unpivot("same", list(DETAILS), "detail", "level")
     counts = graded.where(F.col("level") != "unknown").groupBy("same", "detail", "level").count().collect()
-    observed = {(row.detail, row.level) for row in counts}
 
     def rates(same: bool) -> Rates:
         # One extra pair per level keeps a level that was never seen from ruling a match in or out.
-        smoothed = dict.fromkeys(observed, 1) | {(row.detail, row.level): row["count"] + 1 for row in counts if row.same == same}
-        return {key: pairs / sum(n for other, n in smoothed.items() if other[0] == key[0]) for key, pairs in smoothed.items()}
+        per_level = Counter({(row.detail, row.level) for row in counts})
+        per_level.update({(row.detail, row.level): row["count"] for row in counts if row.same == same})
+        per_detail = Counter()
+        for (detail, _), seen in per_level.items():
+            per_detail[detail] += seen
+        return {(detail, level): seen / per_detail[detail] for (detail, level), seen in per_level.items()}
 
     return rates(True), rates(False)
 
 
-def _likelihood_ratio(same_person: Rates, strangers: Rates, population: int) -> Column:
-    """How much likelier a graded pair is for one person than for two. An unknown detail counts for nothing."""
-    factors = [F.when(_bare_id("new.customer_id") == _bare_id("old.customer_id"), SAME_ID_RATE * population**2).otherwise(1.0)]
+def _odds(same_person: Rates, strangers: Rates, population: int) -> Column:
+    """For a graded pair, the odds that a returning customer is this stored one. Unknown details do not count."""
+    same_id = _bare_id("new.customer_id") == _bare_id("old.customer_id")
+    odds = F.when(same_id, SAME_ID_ODDS).otherwise(1 / population)
     for (name, level), rate in sorted(same_person.items()):
         by_chance = F.lit(strangers[name, level])
         if name in FREQUENCY_WEIGHTED and level == "equal":
             by_chance = F.col(f"old.{name}_holders") / population
-        factors.append(F.when(F.col(name) == level, rate / by_chance).otherwise(1.0))
-    return math.prod(factors[1:], start=factors[0])
+        odds *= F.when(F.col(name) == level, rate / by_chance).otherwise(1.0)
+    return odds
+
+
+def _best_partners(candidates: DataFrame, incoming: DataFrame, stored: DataFrame, odds: Column) -> DataFrame:
+    """Per incoming customer with candidates: the ``best`` of them, and the sum of all their odds."""
+    with_new = candidates.join(_side(incoming, "new"), "customer_id")
+    partners = _side(stored, "old", "stored_customer_id")
+    pairs = lookup_join(with_new, partners, "stored_customer_id", "inner", keys_from=candidates)
+    evidence = F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in DETAILS])
+    weighed = pairs.withColumns(_agreement_levels()).withColumns({"odds": odds, "evidence": evidence})
+    best = F.max(F.struct("odds", "stored_customer_id", "evidence"))
+    return weighed.groupBy("customer_id").agg(best.alias("best"), F.sum("odds").alias("all_odds"))
 
 
 def _returning_share(best: DataFrame, newcomers: int, iterations: int = 100) -> float:
-    """The share of newcomers who are stored customers, by expectation-maximisation on a histogram of their odds."""
+    """The share of newcomers who are stored customers, by expectation-maximisation on a histogram of odds."""
     histogram = best.groupBy(F.round(F.log("all_odds"), 1)).count().collect()
     odds, people = np.exp([row[0] for row in histogram]), np.array([row[1] for row in histogram])
     prior = 0.5

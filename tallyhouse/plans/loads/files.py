@@ -29,7 +29,9 @@ def audit_lines(lines: DataFrame, header: str = HEADER_LINE, fields: int = len(F
     afterwards, which spares a second pass to find it.
     """
     texts = lines.groupBy("file_name", "line_text").agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-    texts = texts.withColumns({"blank": csv.is_blank(F.col("line_text")), "fields": csv.field_count(F.col("line_text"))})
+    texts = texts.withColumns(
+        {"blank": csv.is_blank(F.col("line_text")), "fields": csv.field_count(F.col("line_text"))}
+    )
     filled = ~F.col("blank")
     as_header = F.struct("line_no", "lines", "fields", (F.col("line_text") == header).alias("ok"))
 
@@ -92,11 +94,15 @@ def load_csv_files(
     """Split the delivered files into customers and transactions, store both, and read them back joined."""
     warehouse, rejects = open_target(spark, target)
     refresh({FEED: scan_csv_feed(spark, data_dir)}, warehouse, rejects, [CUSTOMERS, TRANSACTIONS], load_time=load_time)
-    transactions, customers = (warehouse.read(table).drop("created_at", "updated_at") for table in (TRANSACTIONS, CUSTOMERS))
+    transactions, customers = (
+        warehouse.read(table).drop("created_at", "updated_at") for table in (TRANSACTIONS, CUSTOMERS)
+    )
     return lookup_join(transactions, customers, "customer_id").select(*transactions.columns, *customers.columns[1:])
 
 
 def export_transaction_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored transactions with customer details as CSV, one folder per month, and read it back."""
     snapshot, store = Snapshot(spark, data_dir), TableStore(spark, output_folder(spark, target))
-    return store.save("transaction_extract", transaction_extract(snapshot.transactions, snapshot.customers), MONTHLY_CSV)
+    return store.save(
+        "transaction_extract", transaction_extract(snapshot.transactions, snapshot.customers), MONTHLY_CSV
+    )

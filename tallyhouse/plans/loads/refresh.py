@@ -109,7 +109,9 @@ def judge(
 
     def check(table: Table) -> Load:
         parents = {field.references: parent_rows(field.references) for field in table.foreign_keys}
-        judged = with_reasons(mapped[table], table, parents, first_value_wins=not strict, keys_are_distinct=table == CUSTOMERS)
+        judged = with_reasons(
+            mapped[table], table, parents, first_value_wins=not strict, keys_are_distinct=table == CUSTOMERS
+        )
         return Load(mapped[table], judged)
 
     with _stage("check the constraints"):

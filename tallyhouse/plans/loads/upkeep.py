@@ -43,7 +43,8 @@ def truncate_cascade(
     warehouse = _stored_copy(Snapshot(spark, data_dir), target, *TABLES)
 
     def counts(step: int, name: str) -> DataFrame:
-        return row_counts({table.name: warehouse.read(table) for table in TABLES}, name=name).withColumn("step", F.lit(step))
+        stored = {table.name: warehouse.read(table) for table in TABLES}
+        return row_counts(stored, name=name).withColumn("step", F.lit(step))
 
     reports = []
     for step, table in enumerate(steps, start=1):
@@ -59,7 +60,9 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str, target: str | N
     warehouse = _stored_copy(snapshot, target, CUSTOMERS, TRANSACTIONS)
     warehouse.delete({CUSTOMERS: snapshot.deletion_requests})
     return stack(
-        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "customer_id")
+        warehouse.read(table).select(
+            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "customer_id"
+        )
         for table in (CUSTOMERS, TRANSACTIONS)
     )
 
@@ -93,7 +96,9 @@ def sample_warehouse(spark: SparkSession, data_dir: str, target: str | None = No
     drawn = in_sample("customer_id", rate)
     customers = snapshot.customers.where(drawn)
     # The same test on the transactions leaves only the sample's share of them to be joined.
-    transactions = lookup_join(snapshot.transactions.where(drawn), customers.select("customer_id"), "customer_id", "left_semi")
+    transactions = lookup_join(
+        snapshot.transactions.where(drawn), customers.select("customer_id"), "customer_id", "left_semi"
+    )
     sample.replace({CUSTOMERS: customers, TRANSACTIONS: transactions.select(*snapshot.transactions.columns)})
 
     spend = sample.read(TRANSACTIONS).groupBy("customer_id").agg(
@@ -105,5 +110,7 @@ def sample_warehouse(spark: SparkSession, data_dir: str, target: str | None = No
 def _stored_copy(snapshot: Snapshot, target: str | None, *tables: Table) -> FolderWarehouse:
     """The warehouse under ``target``, given a copy of those of the snapshot's tables that it lacks."""
     warehouse, _ = open_target(snapshot.spark, target)
-    warehouse.store.replace({table.name: snapshot.stored(table) for table in tables if table.name not in warehouse.store})
+    warehouse.store.replace(
+        {table.name: snapshot.stored(table) for table in tables if table.name not in warehouse.store}
+    )
     return warehouse

@@ -9,7 +9,7 @@ from tallyhouse.functions import LATEST_YEAR, is_clock_time, money_sum
 from tallyhouse.model.mappings import SOURCE_ROWS, map_customers
 from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, GENDERS, TABLES, TRANSACTIONS, UNKNOWN_BIRTH_DATE
 from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.operators.audit import row_counts
+from tallyhouse.operators.audit import row_counts, stack
 from tallyhouse.operators.constraints import REASONS, sound_rows, with_reasons
 from tallyhouse.plans.loads.refresh import judge
 
@@ -24,25 +24,30 @@ def accepted_customers(feed: DataFrame) -> DataFrame:
     return sound_rows(judged_customers(feed)).drop(SOURCE_ROWS)
 
 
-def spot_checks(campaign: DataFrame, customers: DataFrame, transactions: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
+def spot_checks(
+    campaign: DataFrame, customers: DataFrame, transactions: DataFrame, latest_year: int = LATEST_YEAR
+) -> DataFrame:
     """One row of ranges and counts that show at a glance whether the cleaning rules worked."""
 
     def bounds(column: str, name: str) -> list[Column]:
         return [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}")]
 
-    rows = (
-        campaign.select("balance", "duration_in_year")
-        .unionByName(customers.select("birth_date", "gender"), allowMissingColumns=True)
-        .unionByName(transactions.select("transaction_date", "transaction_time", F.lit(True).alias("paid")), allowMissingColumns=True)
+    rows = stack(
+        [
+            campaign.select("balance", "duration_in_year"),
+            customers.select("birth_date", "gender"),
+            transactions.select("transaction_date", "transaction_time", F.isnull("transaction_time").alias("untimed")),
+        ]
     )
+    too_late = F.year(F.coalesce("birth_date", "transaction_date")) > latest_year
     return rows.agg(
         *bounds("balance", "balance"),
         *bounds("duration_in_year", "years"),
         *bounds("birth_date", "birth_date"),
         *[F.count_if(F.col("gender") == gender).alias(gender.lower()) for gender in GENDERS],
         *bounds("transaction_date", "transaction_date"),
-        F.count_if(F.year(F.coalesce("birth_date", "transaction_date")) > latest_year).alias(f"dates_past_{latest_year}"),
-        F.count_if(F.col("paid") & F.isnull("transaction_time")).alias("missing_times"),
+        F.count_if(too_late).alias(f"dates_past_{latest_year}"),
+        F.count_if("untimed").alias("missing_times"),
         F.count_if(~is_clock_time("transaction_time")).alias("malformed_times"),
     )
 

@@ -93,7 +93,8 @@ def refresh_warehouse_strict(
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS, TRANSACTIONS)
     try:
-        loads, published = refresh(snapshot.sources(*TABLES), warehouse, rejects, strict=True, load_time=load_time), True
+        loads = refresh(snapshot.sources(*TABLES), warehouse, rejects, strict=True, load_time=load_time)
+        published = True
     except ConstraintViolation as violation:
         loads, published = violation.loads, False
 

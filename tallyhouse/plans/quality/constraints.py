@@ -26,7 +26,9 @@ def key_violations(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     ``variants`` counts the different rows behind a value, so 1 means that they are mere copies.
     """
     keyed = count_copies(rows).unpivot("copies", list(candidates), "column_name", "key_value")
-    counted = keyed.groupBy("column_name", "key_value").agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
+    counted = keyed.groupBy("column_name", "key_value").agg(
+        F.sum("copies").alias("row_count"), F.count("*").alias("variants")
+    )
     return counted.where(F.isnull("key_value") | (F.col("row_count") > 1))
 
 
@@ -70,7 +72,9 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         (snapshot.campaign, "contact_month", MONTH_CODES),
     ]
     return stack(
-        values_outside(rows, column, allowed).select(F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "row_count")
+        values_outside(rows, column, allowed).select(
+            F.lit(column).alias("column_name"), F.col(column).alias("bad_value"), "row_count"
+        )
         for rows, column, allowed in domains
     )
 
@@ -81,7 +85,9 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def limits(table: Table, source_names: Mapping[str, str]) -> dict[str, int]:
         coded = {field.name for field in table.fields if field.allowed}
-        return {source_names.get(f.name, f.name): f.max_length for f in table.fields if f.max_length and f.name not in coded}
+        return {
+            source_names.get(f.name, f.name): f.max_length for f in table.fields if f.max_length and f.name not in coded
+        }
 
     sources = {
         EDUCATION.name: (snapshot.education, limits(EDUCATION, {"value": "status_value"})),
@@ -89,7 +95,9 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         CAMPAIGN.name: (snapshot.campaign, limits(CAMPAIGN, CAMPAIGN_RENAMES)),
         FEED: (snapshot.feed, limits(CUSTOMERS, {"customer_id": "customerid", "location": "custlocation"})),
     }
-    return stack(length_report(*source).select(F.lit(name).alias("table_name"), "*") for name, source in sources.items())
+    return stack(
+        length_report(*source).select(F.lit(name).alias("table_name"), "*") for name, source in sources.items()
+    )
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def with_feed_faults(feed: DataFrame) -> DataFrame:
 
 def attribute_conflicts(feed: DataFrame) -> DataFrame:
     """The customers whose rows give more than one birth date, gender or location."""
-    raw = count_copies(feed.where(F.isnotnull("customerid")).select("customerid", "customerdob", "custgender", "custlocation"))
+    raw = count_copies(
+        feed.where(F.isnotnull("customerid")).select("customerid", "customerdob", "custgender", "custlocation")
+    )
     columns = {name: source for name, source in customer_columns().items() if name != "account_balance"}
     customers = apply_mapping(raw, columns | {"copies": "copies"}).groupBy("customer_id").agg(
         F.sum("copies").alias("feed_rows"),
@@ -116,7 +118,9 @@ def drift(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
     sides = [
         buckets(feed, feed_moment(), feed_amount(), True),
-        buckets(stored, clock_moment("transaction_date", "transaction_time"), stored_money("transaction_amount"), False),
+        buckets(
+            stored, clock_moment("transaction_date", "transaction_time"), stored_money("transaction_amount"), False
+        ),
     ]
     counts = (
         stack(sides)
@@ -125,7 +129,10 @@ def drift(feed: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(rows_where(F.col("in_feed")).alias("feed_rows"), rows_where(~F.col("in_feed")).alias("stored_rows"))
     )
     feature = Window.partitionBy("feature")
-    shares = {f"{side}_share": (F.col(f"{side}_rows") + 0.5) / F.sum(F.col(f"{side}_rows") + 0.5).over(feature) for side in ("feed", "stored")}
+    shares = {
+        f"{side}_share": (F.col(f"{side}_rows") + 0.5) / F.sum(F.col(f"{side}_rows") + 0.5).over(feature)
+        for side in ("feed", "stored")
+    }
     term = (F.col("feed_share") - F.col("stored_share")) * F.log(F.col("feed_share") / F.col("stored_share"))
     return counts.withColumns(shares).select(*counts.columns, F.sum(term).over(feature).alias("psi"))
 
@@ -138,7 +145,9 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_feed_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the feed into a table of clean rows and a quarantine, and return the latter with its reasons."""
     store = TableStore(spark, output_folder(spark, target))
-    clean, faulty = store.stage_split("clean_feed", with_feed_faults(Snapshot(spark, data_dir).feed), F.col(REASONS) == "")
+    clean, faulty = store.stage_split(
+        "clean_feed", with_feed_faults(Snapshot(spark, data_dir).feed), F.col(REASONS) == ""
+    )
     store.publish({"clean_feed": clean.without(REASONS), "quarantine": faulty})
     return store.read("quarantine")
 
@@ -168,7 +177,9 @@ def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     ids = snapshot.transactions.select("transaction_id").union(snapshot.feed.select("transactionid"))
     numbered = ids.where(F.col("transaction_id").rlike(NUMBERED_ID))
-    gaps = missing_ranges(numbered.select(F.substring("transaction_id", 2, 18).try_cast("long").alias("number")), "number")
+    gaps = missing_ranges(
+        numbered.select(F.substring("transaction_id", 2, 18).try_cast("long").alias("number")), "number"
+    )
     return gaps.withColumn("missing_ids", F.col("gap_end") - F.col("gap_start") + 1)
 
 

@@ -34,7 +34,9 @@ FEED_READINGS = {
 
 def conversion_losses(rows: DataFrame, readings: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Per column: its missing rows, those that its rule turns into null, and the commonest such text."""
-    unreadable = F.coalesce(*[F.when(F.col("column_name") == name, F.isnull(read("value"))) for name, read in readings.items()])
+    unreadable = F.coalesce(
+        *[F.when(F.col("column_name") == name, F.isnull(read("value"))) for name, read in readings.items()]
+    )
     missing = F.isnull("value") | (F.col("value") == "")
     texts = value_counts(rows, readings).withColumns({"missing": missing, "lost": ~missing & unreadable})
     return (
@@ -86,7 +88,12 @@ def parse_currency_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many source values each rule silently turns into null, with the commonest offender."""
     snapshot = Snapshot(spark, data_dir)
-    return stack([conversion_losses(snapshot.feed, FEED_READINGS), conversion_losses(snapshot.campaign, {"balance": read_dollars})])
+    return stack(
+        [
+            conversion_losses(snapshot.feed, FEED_READINGS),
+            conversion_losses(snapshot.campaign, {"balance": read_dollars}),
+        ]
+    )
 
 
 def _texts(rows: DataFrame, *columns: str) -> DataFrame:

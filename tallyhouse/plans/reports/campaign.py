@@ -36,21 +36,27 @@ def conversion_cube(campaign: DataFrame, education: DataFrame, marital: DataFram
     totals = campaign.groupBy("job", "education_id", "marital_id").agg(
         *outcome_counts(), F.sum(balance.cast("decimal(19,0)")).alias("balance_sum"), F.count(balance).alias("balances")
     )
-    return with_labels(totals, education, marital).cube("job", "education", "marital").agg(
+    dimensions = ["job", "education", "marital"]
+    labelled = with_labels(totals, education, marital)
+    cube = labelled.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rollup_level"),
         *[F.sum(name).alias(name) for name in ("contacts", "decided", "subscribed")],
         share(F.sum("subscribed"), F.sum("decided")).alias("conversion_rate"),
         share(F.sum("balance_sum"), F.sum("balances")).alias("mean_balance"),
-    ).select("rollup_level", "job", "education", "marital", "contacts", "decided", "subscribed", "conversion_rate", "mean_balance")
+    )
+    return cube.select("rollup_level", *[name for name in cube.columns if name != "rollup_level"])
 
 
 def contact_fatigue(campaign: DataFrame) -> DataFrame:
     """Per previous outcome and number of calls: the subscription rate, and the share won by that many calls."""
     decided = campaign.dropna(subset=["campaign", "subscribed_deposit"])
-    counts = decided.groupBy(F.col("poutcome").alias("previous_outcome"), F.col("campaign").alias("calls")).agg(*outcome_counts())
+    groups = decided.groupBy(F.col("poutcome").alias("previous_outcome"), F.col("campaign").alias("calls"))
+    counts = groups.agg(*outcome_counts())
     outcome = Window.partitionBy("previous_outcome")
     captured = share(F.sum("subscribed").over(outcome.orderBy("calls")), F.sum("subscribed").over(outcome))
-    return counts.drop("decided").withColumns({"conversion_rate": share("subscribed", "contacts"), "captured_share": captured})
+    return counts.drop("decided").withColumns(
+        {"conversion_rate": share("subscribed", "contacts"), "captured_share": captured}
+    )
 
 
 def balance_bands(campaign: DataFrame, bands: int = 10) -> DataFrame:
@@ -58,7 +64,9 @@ def balance_bands(campaign: DataFrame, bands: int = 10) -> DataFrame:
     per_balance = (
         with_required(campaign, dollars=read_dollars("balance"))
         .groupBy(F.col("dollars").alias("balance"))
-        .agg(*outcome_counts(), F.count("credit_default").alias("rated"), F.count_if("credit_default").alias("defaulted"))
+        .agg(
+            *outcome_counts(), F.count("credit_default").alias("rated"), F.count_if("credit_default").alias("defaulted")
+        )
     )
     contacts = F.col("contacts")
     ranked = scan_in_slices(per_balance, [], ["balance"], Scan(running={"up_to": contacts}, totals={"all": contacts}))

@@ -6,7 +6,7 @@ which shrinks the join and takes the skew out of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import completed_years, money_sum, share, stored_money
@@ -38,22 +38,24 @@ def rollup_by_location(customers: DataFrame, transactions: DataFrame) -> DataFra
 
     A customer has one location, so marking each customer's first month makes the distinct counts additive.
     """
-    months = transactions.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month_start")).agg(*_volume())
+    month = F.trunc("transaction_date", "month").alias("month_start")
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("month_start")) == 1
-    located = months.withColumn("is_first", is_first).join(customers.select("customer_id", "location"), "customer_id", "left")
+    months = transactions.groupBy("customer_id", month).agg(*_volume()).withColumn("is_first", is_first)
+    located = months.join(customers.select("customer_id", "location"), "customer_id", "left")
     cells = located.groupBy("location", "month_start").agg(
         *_summed_volume(),
         F.count("customer_id").alias("customers"),
         F.count_if(F.col("is_first") & F.isnotnull("customer_id")).alias("newcomers"),
     )
+    # A rollup of no rows has no grand total, so one blank cell is added and its finer levels are left out.
+    blank = cells.sparkSession.range(0, 1, 1, 1).select()
+    cells = cells.unionByName(blank, allowMissingColumns=True).fillna(0)
     levels = cells.rollup("location", "month_start").agg(
         F.grouping_id().cast("int").alias("rollup_level"),
         *_summed_volume(),
         F.when(F.grouping_id() == 0, F.sum("customers")).otherwise(F.sum("newcomers")).alias("customers"),
     )
-    # A rollup of no rows has no grand total of its own.
-    empty_total = transactions.limit(1).agg(F.lit(3).alias("rollup_level"), *_volume(), F.count("*").alias("customers"))
-    report = levels.unionByName(empty_total.where(F.col("transactions") == 0), allowMissingColumns=True)
+    report = levels.where((F.col("transactions") > 0) | (F.col("rollup_level") == 3))
     return report.select("rollup_level", "location", "month_start", "transactions", "customers", "total_amount")
 
 
@@ -62,7 +64,8 @@ def spend_by_demographics(customers: DataFrame, transactions: DataFrame) -> Data
     payments = with_required(transactions, amount=stored_money("transaction_amount"))
     joined = lookup_join(payments, customers.select("customer_id", "birth_date", "gender"), "customer_id", "inner")
     born = F.col("birth_date")
-    age = F.when((born != UNKNOWN_BIRTH_DATE) & (born <= F.col("transaction_date")), completed_years(born, "transaction_date"))
+    plausible = (born != UNKNOWN_BIRTH_DATE) & (born <= F.col("transaction_date"))
+    age = F.when(plausible, completed_years(born, "transaction_date"))
     # The totals and the medians both read these rows, so the join runs once.
     rows = materialize(joined.select((age - age % 10).alias("age_band"), "gender", "customer_id", "amount"))
 
@@ -89,7 +92,11 @@ def top_spenders(customers: DataFrame, transactions: DataFrame, places: int = 3)
     leaders = located.withColumn("place", place).where(F.col("place") <= places)
     towns = located.groupBy("location").agg(F.sum("total_amount").alias("location_amount"))
     return leaders.join(towns, "location").select(
-        "location", "place", "customer_id", "total_amount", share("total_amount", "location_amount").alias("location_share")
+        "location",
+        "place",
+        "customer_id",
+        "total_amount",
+        share("total_amount", "location_amount").alias("location_share"),
     )
 
 
@@ -99,7 +106,9 @@ def retention_by_cohort(transactions: DataFrame) -> DataFrame:
     months = known.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
     cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
-    active = cohorts.groupBy("cohort_month", months_since.alias("months_since")).agg(F.count("*").alias("active_customers"))
+    active = cohorts.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count("*").alias("active_customers")
+    )
     # Everyone is active in the cohort's own month, so no month has more customers.
     sized = active.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", share("active_customers", "cohort_size"))
@@ -134,9 +143,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_cohort(Snapshot(spark, data_dir).transactions)
 
 
-def _volume():
+def _volume() -> list[Column]:
     return [F.count("*").alias("transactions"), money_sum(stored_money("transaction_amount")).alias("total_amount")]
 
 
-def _summed_volume():
+def _summed_volume() -> list[Column]:
     return [F.sum("transactions").alias("transactions"), money_sum("total_amount").alias("total_amount")]

@@ -17,8 +17,12 @@ SECONDS_PER_DAY = 86_400
 
 def customer_payments(transactions: DataFrame, *required: str) -> DataFrame:
     """The transactions that have a customer and the ``required`` ones of ``amount``, as money, and ``moment``."""
-    readings = {"amount": stored_money("transaction_amount"), "moment": clock_moment("transaction_date", "transaction_time")}
-    rows = with_required(transactions.where(F.isnotnull("customer_id")), **{name: readings.pop(name) for name in required})
+    readings = {
+        "amount": stored_money("transaction_amount"),
+        "moment": clock_moment("transaction_date", "transaction_time"),
+    }
+    known = transactions.where(F.isnotnull("customer_id"))
+    rows = with_required(known, **{name: readings.pop(name) for name in required})
     return rows.withColumns(readings).select("transaction_id", "customer_id", "amount", "moment")
 
 
@@ -72,7 +76,10 @@ def running_spend(transactions: DataFrame, window_seconds: int = SECONDS_PER_DAY
     change = F.col("change").cast(MONEY_TOTAL)
     sums = {"running_amount": F.when(enters, change), "day_transactions": sign, "day_amount": change}
     summed = per_group(
-        events, ["customer_id"], lambda rows, customers: customers.with_sums_up_to(rows, "second", sums), keys_from=transactions
+        events,
+        ["customer_id"],
+        lambda rows, customers: customers.with_sums_up_to(rows, "second", sums),
+        keys_from=transactions,
     )
     totals = [F.col(name).cast("long" if name == "day_transactions" else MONEY_TOTAL) for name in sums]
     return summed.where(enters).select("transaction_id", "customer_id", "moment", *totals)
@@ -91,7 +98,11 @@ def double_charges(transactions: DataFrame, within_seconds: int = 120) -> DataFr
     )
     gap = F.col("second") - F.col("before.second")
     return paired.where(gap <= within_seconds).select(
-        "transaction_id", F.col("before.transaction_id").alias("previous_id"), "customer_id", "amount", gap.cast("int").alias("gap_seconds")
+        "transaction_id",
+        F.col("before.transaction_id").alias("previous_id"),
+        "customer_id",
+        "amount",
+        gap.cast("int").alias("gap_seconds"),
     )
 
 
@@ -103,8 +114,9 @@ def outlying_amounts(transactions: DataFrame, min_transactions: int = 5, spreads
     amounts = customer_payments(transactions, "amount").drop("moment")
 
     def with_spread(rows: DataFrame, customers: Groups) -> DataFrame:
-        counted = customers.with_aggregates(rows, {"transactions": F.count("*")})
-        centred = customers.with_median(counted.where(F.col("transactions") >= min_transactions), "amount", "median_amount")
+        counted = customers.with_aggregates(customers.held(rows), {"transactions": F.count("*")})
+        regular = counted.where(F.col("transactions") >= min_transactions)
+        centred = customers.with_median(regular, "amount", "median_amount")
         distances = centred.withColumn("distance", F.abs(F.col("amount") - F.col("median_amount")))
         return customers.with_median(distances, "distance", "spread")
 

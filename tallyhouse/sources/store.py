@@ -141,9 +141,12 @@ class TableStore:
         versions = run_together(self.spark, lambda name: self.stage(name, tables[name]), tables)
         self.publish(dict(zip(tables, versions)), marks)
 
-    def append(self, tables: Mapping[str, DataFrame], marks: Mapping[str, str | int] | None = None) -> None:
+    def stage_appends(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
         versions = run_together(self.spark, lambda name: self.stage_append(name, tables[name]), tables)
-        self.publish(dict(zip(tables, versions)), marks)
+        return dict(zip(tables, versions))
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        self.publish(self.stage_appends(tables))
 
     def save(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace one table and read it back."""

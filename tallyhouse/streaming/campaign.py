@@ -31,7 +31,9 @@ class CampaignConversion(StreamJob):
         """``campaign`` is the table that the log starts from; it is read only the first time."""
         super().__init__(store)
         if self.table not in store:
-            start = campaign.select(CAMPAIGN.key, F.lit(None).cast("long").alias("change_id"), _contribution().alias("adds"))
+            start = campaign.select(
+                CAMPAIGN.key, F.lit(None).cast("long").alias("change_id"), _contribution().alias("adds")
+            )
             contributions = store.stage(self.contributions_table, start)
             figures = _summed(store.read_version(contributions).select("adds.*"))
             store.publish({self.contributions_table: contributions, self.table: store.stage(self.table, figures)})
@@ -50,7 +52,9 @@ class CampaignConversion(StreamJob):
 
         effective = store.read_version(written)
         added = effective.where(F.isnotnull("adds")).select("adds.*")
-        undone = effective.where(F.isnotnull("undoes")).select("undoes.job", *[(-F.col("undoes")[name]).alias(name) for name in FIGURES])
+        undone = effective.where(F.isnotnull("undoes")).select(
+            "undoes.job", *[(-F.col("undoes")[name]).alias(name) for name in FIGURES]
+        )
         return {
             self.contributions_table: remembered.with_folders(remembered.folders + written.folders),
             self.table: store.stage(self.table, _summed(self.result().unionByName(added).unionByName(undone))),
@@ -66,7 +70,9 @@ def stream_campaign_conversion(spark: SparkSession, data_dir: str, target: str |
 def _contribution() -> Column:
     """What one campaign row adds to its job's figures."""
     amounts = [F.lit(1), F.isnotnull("subscribed_deposit"), F.col("subscribed_deposit"), read_dollars("balance")]
-    return F.struct("job", *[F.coalesce(amount.cast("long"), F.lit(0)).alias(name) for name, amount in zip(FIGURES, amounts)])
+    return F.struct(
+        "job", *[F.coalesce(amount.cast("long"), F.lit(0)).alias(name) for name, amount in zip(FIGURES, amounts)]
+    )
 
 
 def _summed(figures: DataFrame) -> DataFrame:

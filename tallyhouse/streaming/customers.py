@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import epoch_seconds, money_sum, read_date, timestamp_literal
-from tallyhouse.model.feed import CUSTOMER_ROW_ORDER, customer_columns, feed_amount, feed_moment, without_empty_text
+from tallyhouse.model.feed import (
+    CUSTOMER_ROW_ORDER,
+    MOMENT_FIELDS,
+    customer_columns,
+    feed_amount,
+    feed_moment,
+    without_empty_text,
+)
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.skew import lookup_join
@@ -30,7 +37,9 @@ class CurrentCustomers(KeyedJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         rows = _with_customer(feed).select("customerid", *CUSTOMER_ROW_ORDER, feed_moment().alias("as_of"))
-        latest = keep_first(rows.withColumn("age", -epoch_seconds("as_of")), ["customerid"], ["age", *CUSTOMER_ROW_ORDER])
+        latest = keep_first(
+            rows.withColumn("age", -epoch_seconds("as_of")), ["customerid"], ["age", *CUSTOMER_ROW_ORDER]
+        )
         details = apply_mapping(latest, customer_columns() | {"as_of": "as_of"})
         return details.withColumn("account_balance", F.col("account_balance").cast("double"))
 
@@ -48,7 +57,11 @@ class CustomerCheck(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _with_customer(feed).select(
-            F.col("transactionid").alias("transaction_id"), F.col("customerid").alias("customer_id"), "delivery_date", "customerdob", "custlocation"
+            F.col("transactionid").alias("transaction_id"),
+            F.col("customerid").alias("customer_id"),
+            "delivery_date",
+            "customerdob",
+            "custlocation",
         )
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
@@ -79,7 +92,9 @@ class CustomerSessions(KeyedJob):
         self.gap_seconds = int(gap.total_seconds())
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return _with_customer(feed).select(F.col("customerid").alias("customer_id"), feed_moment().alias("moment"), feed_amount().alias("amount"))
+        return _with_customer(feed).select(
+            F.col("customerid").alias("customer_id"), feed_moment().alias("moment"), feed_amount().alias("amount")
+        )
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         slot = F.floor(epoch_seconds("moment") / max(self.gap_seconds, 1)).alias("slot")
@@ -90,7 +105,9 @@ class CustomerSessions(KeyedJob):
             money_sum("amount").alias("total_amount"),
         ).drop("slot")
         if self.table in self.store:
-            touched = self.store.read(self.table).join(spans.select("customer_id").distinct(), "customer_id", "left_semi")
+            touched = self.store.read(self.table).join(
+                spans.select("customer_id").distinct(), "customer_id", "left_semi"
+            )
             spans = spans.unionByName(self.current(touched).drop(BATCH))
         return super().stage(merge_spans(spans, self.gap_seconds), batch_id)
 
@@ -126,7 +143,9 @@ class ActivityAfterDeletion(StreamJob):
 
     def transform(self, feed: DataFrame, requests: DataFrame) -> DataFrame:
         activity = _with_customer(feed).where(F.isnotnull("transactionid")).select(
-            F.col("customerid").alias("customer_id"), F.col("transactionid").alias("transaction_id"), feed_moment().alias("moment")
+            F.col("customerid").alias("customer_id"),
+            F.col("transactionid").alias("transaction_id"),
+            feed_moment().alias("moment"),
         )
         return activity.unionByName(requests.select("customer_id", "requested_at").dropna(), allowMissingColumns=True)
 
@@ -136,15 +155,21 @@ class ActivityAfterDeletion(StreamJob):
             self.activity_table: batch.select("customer_id", "transaction_id", "moment").where(F.isnotnull("moment")),
             self.requests_table: batch.select("customer_id", "requested_at").where(F.isnotnull("requested_at")),
         }
-        versions = self.stage_appends(arrived)
-        new_activity, new_requests = (store.read_version(version.with_folders(version.folders[-1:])) for version in versions.values())
+        versions = store.stage_appends(arrived)
+        new_activity, new_requests = (
+            store.read_version(version.with_folders(version.folders[-1:])) for version in versions.values()
+        )
 
         matches = self._matches(new_activity, store.read_version(versions[self.requests_table]))
         if self.table in store:
             first, last = new_requests.agg(F.min("requested_at"), F.max("requested_at")).first()
             if first is not None:
-                within_reach = F.col("moment").between(timestamp_literal(first), timestamp_literal(last) + self._reach())
-                matches = matches.unionByName(self._matches(store.read(self.activity_table).where(within_reach), new_requests))
+                within_reach = F.col("moment").between(
+                    timestamp_literal(first), timestamp_literal(last) + self._reach()
+                )
+                matches = matches.unionByName(
+                    self._matches(store.read(self.activity_table).where(within_reach), new_requests)
+                )
             matches = matches.distinct().join(store.read(self.table), matches.columns, "left_anti")
         return versions | {self.table: store.stage_append(self.table, matches.distinct())}
 
@@ -153,33 +178,41 @@ class ActivityAfterDeletion(StreamJob):
         requested = F.col("requested_at")
         days = F.sequence(requested.cast("date"), F.date_add(requested.cast("date"), self.days))
         watched = requests.distinct().withColumn("day", F.explode(days))
-        met = lookup_join(activity.withColumn("day", F.col("moment").cast("date")), watched, ["customer_id", "day"], "inner")
+        met = lookup_join(
+            activity.withColumn("day", F.col("moment").cast("date")), watched, ["customer_id", "day"], "inner"
+        )
         within = (F.col("moment") > requested) & (F.col("moment") <= requested + self._reach())
         return met.where(within).select("customer_id", "requested_at", "transaction_id", "moment")
 
-    def _reach(self):
+    def _reach(self) -> Column:
         return F.lit(timedelta(days=self.days))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a customers table current from the arriving feed, with the details of each one's latest moment."""
-    return replay(CurrentCustomers(open_store(spark, target)), Snapshot(spark, data_dir).feed)
+    feed = Snapshot(spark, data_dir).feed.select("customerid", *CUSTOMER_ROW_ORDER, *MOMENT_FIELDS)
+    return replay(CurrentCustomers(open_store(spark, target)), feed)
 
 
 def stream_check_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check each arriving row against the stored customers, and keep those that are unknown or differ."""
     snapshot = Snapshot(spark, data_dir)
-    return replay(CustomerCheck(open_store(spark, target), snapshot.customers), snapshot.feed)
+    feed = snapshot.feed.select("transactionid", "customerid", "customerdob", "custlocation", "delivery_date")
+    return replay(CustomerCheck(open_store(spark, target), snapshot.customers), feed)
 
 
 def stream_customer_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Group each customer's arriving transactions into bursts of activity; a late row may join two of them."""
-    return replay(CustomerSessions(open_store(spark, target), gap), Snapshot(spark, data_dir).feed)
+    feed = Snapshot(spark, data_dir).feed.select("customerid", *MOMENT_FIELDS, "transactionamount_inr")
+    return replay(CustomerSessions(open_store(spark, target), gap), feed)
 
 
-def stream_activity_after_deletion(spark: SparkSession, data_dir: str, target: str | None = None, days: int = 7) -> DataFrame:
+def stream_activity_after_deletion(
+    spark: SparkSession, data_dir: str, target: str | None = None, days: int = 7
+) -> DataFrame:
     """Catch the transactions that keep arriving after a deletion request, which would bring the customer back."""
     snapshot = Snapshot(spark, data_dir)
-    return replay(ActivityAfterDeletion(open_store(spark, target), days), snapshot.feed, snapshot.deletion_requests)
+    feed = snapshot.feed.select("transactionid", "customerid", *MOMENT_FIELDS, "delivery_date")
+    return replay(ActivityAfterDeletion(open_store(spark, target), days), feed, snapshot.deletion_requests)

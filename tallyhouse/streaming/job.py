@@ -19,7 +19,9 @@ from tallyhouse.sources.store import TableStore, Version
 BATCH = "batch_id"
 
 
-def arriving_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """A stream of the rows of the files that appear under ``path``, under a declared schema."""
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
@@ -65,9 +67,6 @@ class StreamJob(ABC):
         else:
             self.store.publish(self.stage(batch, batch_id), {mark: batch_id})
 
-    def stage_appends(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
-        return dict(zip(tables, run_together(self.store.spark, lambda name: self.store.stage_append(name, tables[name]), tables)))
-
 
 class KeyedJob(StreamJob):
     """A job whose batches give new rows for some ``keys``, which replace those keys' earlier rows.

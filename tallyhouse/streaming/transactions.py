@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money_sum, start_of_hour
-from tallyhouse.model.feed import feed_amount, feed_moment, transaction_columns, without_empty_text
+from tallyhouse.model.feed import (
+    MOMENT_FIELDS,
+    TRANSACTION_FIELDS,
+    feed_amount,
+    feed_moment,
+    transaction_columns,
+    without_empty_text,
+)
 from tallyhouse.model.mappings import map_transactions
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.tables import apply_mapping
 from tallyhouse.sources.store import TableStore, Version
 from tallyhouse.streaming.job import StreamJob, open_store, replay
 
-TRANSACTION_FIELDS = ["transactionid", "customerid", "transactiondate", "transactiontime", "transactionamount_inr", "delivery_date"]
 
 
 class FeedIngest(StreamJob):
@@ -32,7 +38,7 @@ class FeedIngest(StreamJob):
         has_id = F.isnotnull("transactionid")
         cleaned = apply_mapping(batch.where(has_id), transaction_columns() | {"delivery_date": "delivery_date"})
         stored = cleaned.withColumn("transaction_amount", F.col("transaction_amount").cast("double"))
-        return self.stage_appends({self.table: stored, self.side_table: batch.where(~has_id)})
+        return self.store.stage_appends({self.table: stored, self.side_table: batch.where(~has_id)})
 
 
 class DistinctTransactions(StreamJob):
@@ -49,7 +55,9 @@ class DistinctTransactions(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         rows = map_transactions(without_empty_text(feed).where(F.isnotnull("transactionid")))
         arrivals = rows.withColumn("batch_time", F.current_timestamp())
-        seen = arrivals.groupBy(*rows.columns).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+        seen = arrivals.groupBy(*rows.columns).agg(
+            F.min("batch_time").alias("first"), F.max("batch_time").alias("last")
+        )
         return seen.where(F.col("first") == F.col("last")).select(*rows.columns)
 
 
@@ -62,7 +70,9 @@ class HourlyTotals(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         rows = without_empty_text(feed).select(feed_moment().alias("moment"), feed_amount().alias("amount"))
         return rows.groupBy(start_of_hour("moment").alias("hour_start")).agg(
-            F.count("*").alias("transactions"), money_sum("amount").alias("total_amount"), F.max("amount").alias("max_amount")
+            F.count("*").alias("transactions"),
+            money_sum("amount").alias("total_amount"),
+            F.max("amount").alias("max_amount"),
         )
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
@@ -88,7 +98,9 @@ class QualityMonitor(StreamJob):
             "no_amount_rows": F.isnull("transaction_amount"),
         }
         faults["faulty_rows"] = F.greatest(*faults.values())
-        return rows.groupBy("delivery_date").agg(F.count("*").alias("feed_rows"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+        return rows.groupBy("delivery_date").agg(
+            F.count("*").alias("feed_rows"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]
+        )
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         alert = F.col("faulty_rows") > F.col("feed_rows") * F.lit(self.max_faulty_share)
@@ -102,16 +114,19 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, target: str | None =
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pass each transaction on once although the feed resends rows, while letting corrections through."""
-    return replay(DistinctTransactions(open_store(spark, target)), Snapshot(spark, data_dir).feed.select(TRANSACTION_FIELDS))
+    feed = Snapshot(spark, data_dir).feed.select(*TRANSACTION_FIELDS, "delivery_date")
+    return replay(DistinctTransactions(open_store(spark, target)), feed)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep transaction counts and amounts per hour current as the feed arrives, revising hours for late rows."""
-    return replay(HourlyTotals(open_store(spark, target)), Snapshot(spark, data_dir).feed.select(TRANSACTION_FIELDS))
+    feed = Snapshot(spark, data_dir).feed.select(*MOMENT_FIELDS, "transactionamount_inr")
+    return replay(HourlyTotals(open_store(spark, target)), feed)
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None, max_faulty_share: Decimal = Decimal("0.02")
 ) -> DataFrame:
     """Watch the arriving feed and raise an alert for any delivery with too many faulty transactions."""
-    return replay(QualityMonitor(open_store(spark, target), max_faulty_share), Snapshot(spark, data_dir).feed.select(TRANSACTION_FIELDS))
+    feed = Snapshot(spark, data_dir).feed.select(*TRANSACTION_FIELDS, "delivery_date")
+    return replay(QualityMonitor(open_store(spark, target), max_faulty_share), feed)

@@ -96,17 +96,49 @@ def feed_row(transaction: str | None, customer: str | None, **fields) -> dict:
     return dict(zip(FIELDS, [transaction, customer, *sound]), delivery_date=date(2024, 8, 3)) | fields
 
 
-CUSTOMERS = [f"C{n}" for n in range(1, 25)] + ["c1", "C1 ", " C2", "C3" + " " * 60, "C" + "9" * 60, "C" + "9" * 60 + "  ", "", None]
-PLACES = ["NORTHWICK", "NORTHWICK ", "Northwick", "NORTHWICH", "NORTH  WICK", "ZÖLVÉRN", "𠮷霧沢ノ原村", 'MILL, "OLD" ROAD', "", None]
+CUSTOMERS = [f"C{n}" for n in range(1, 25)] + [
+    "c1", "C1 ", " C2", "C3" + " " * 60, "C" + "9" * 60, "C" + "9" * 60 + "  ", "", None
+]
+PLACES = [
+    "NORTHWICK",
+    "NORTHWICK ",
+    "Northwick",
+    "NORTHWICH",
+    "NORTH  WICK",
+    "ZÖLVÉRN",
+    "𠮷霧沢ノ原村",
+    'MILL, "OLD" ROAD',
+    "",
+    None,
+]
 ODD_PLACES = ["back\\slash\\", "two\nlines\r", "#1\t", "É" * 255, "É" * 256, "A" * 250 + " " * 20, "nan", " "]
-DATES = ["31/2/24", "1/1/26", "29/2/2400", "1/1/0001", "1/1/0000", "1/1/5", " 2/8/24 ", "2024-08-02", "2/8/24\n", "nan", "", None]
+DATES = [
+    "31/2/24",
+    "1/1/26",
+    "29/2/2400",
+    "1/1/0001",
+    "1/1/0000",
+    "1/1/5",
+    " 2/8/24 ",
+    "2024-08-02",
+    "2/8/24\n",
+    "nan",
+    "",
+    None,
+]
 TIMES = ["0", "5", "235959", "240000", "126000", "1411039", "12345x", " 1234", "٣٣٣", "", None]
-NUMBERS = ["25.00", "1.005", "-1.005", "0", "0.004", ".5", "1e3", " 7.5 ", "1,000", "nan", "9999999999999.99", "1e17", "", None]
+NUMBERS = [
+    "25.00", "1.005", "-1.005", "0", "0.004", ".5", "1e3", " 7.5 ", "1,000", "nan", "9999999999999.99", "1e17", "", None
+]
 DOUBLES = [0.0, -0.0, 1.005, -25.0, 2.675, 1e-7, 9e15, 1e17, float("nan"), float("inf"), None]
-DOLLARS = ["$0", "-$40", "$-40", "$12.99", "$1,234", "n/a", "$", "", " $5 ", "2147483647", "-2147483648", "2147483648", None]
+DOLLARS = [
+    "$0", "-$40", "$-40", "$12.99", "$1,234", "n/a", "$", "", " $5 ", "2147483647", "-2147483648", "2147483648", None
+]
 INTEGERS = [-1, 0, 364, 365, -366, 2**31 - 1, -(2**31), None]
 # The first of these does not exist in the time zone of the scale settings.
-STAMPS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1), datetime(2024, 4, 1, 0, 0, 0, 1), datetime(1800, 1, 1), None]
+STAMPS = [
+    datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 1), datetime(2024, 4, 1, 0, 0, 0, 1), datetime(1800, 1, 1), None
+]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -131,7 +163,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def feed() -> dict:
         day = rng.choice(["10/3/24", "31/7/24", "1/8/24", "02/08/2024", "8/8/24", "30/9/24", "1/10/24"])
         return feed_row(
-            mostly(f"T{rng.randint(200, 900)}", ["T007", "t5", "T5 ", "T" + "9" * 18, "T" + "9" * 19, "T0", "", None], 0.1),
+            mostly(
+                f"T{rng.randint(200, 900)}", ["T007", "t5", "T5 ", "T" + "9" * 18, "T" + "9" * 19, "T0", "", None], 0.1
+            ),
             customer(),
             customerdob=mostly(rng.choice(["21/6/65", "21/06/1965", "3/4/90", "1/1/1800"]), DATES),
             custgender=mostly(rng.choice("MF"), ["m", "F ", "X", "", None]),
@@ -140,14 +174,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             transactiondate=mostly(day, DATES, 0.15),
             transactiontime=mostly("{}{:02}{:02}".format(*clock()), TIMES, 0.15),
             transactionamount_inr=mostly(str(rng.randint(1, 5) * 25), NUMBERS),
-            delivery_date=rng.choice([date(2024, 8, 1), date(2024, 8, 2), date(2024, 9, 1), date(2024, 9, 30), date(2024, 10, 1)]),
+            delivery_date=rng.choice(
+                [date(2024, 8, 1), date(2024, 8, 2), date(2024, 9, 1), date(2024, 9, 30), date(2024, 10, 1)]
+            ),
         )
 
     def call(key: int) -> dict:
         flags = {name: rng.choice([True, False, False, None]) for name, kind in CAMPAIGN.items() if kind == BOOL}
         numbers = {name: mostly(rng.randint(1, 4), INTEGERS) for name, kind in CAMPAIGN.items() if kind == INT}
         texts = {
-            "job": mostly(rng.choice(["clerk", "carer"]), ["Clerk", "𠮷" * 100, "x" * 101, "clerk" + " " * 99, "", None]),
+            "job": mostly(
+                rng.choice(["clerk", "carer"]), ["Clerk", "𠮷" * 100, "x" * 101, "clerk" + " " * 99, "", None]
+            ),
             "contact": mostly("mobile", ["landline", "y" * 51, None]),
             "contact_month": mostly("jan", ["JAN", "jan" + " " * 9, "x" * 11, "", None]),
             "poutcome": mostly("declined", ["accepted", "z" * 51, None], 0.5),
@@ -158,14 +196,23 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def lookup(key: str) -> list[dict]:
         labels = ["one", "not stated", "one", None, None, "w" * 51, "pad" + " " * 50, "pad" + " " * 60]
-        return [{key: number, "status_value": label} | audit() for number, label in enumerate(rng.sample(labels, 8), start=1)]
+        return [
+            {key: number, "status_value": label} | audit()
+            for number, label in enumerate(rng.sample(labels, 8), start=1)
+        ]
 
     def payment(number: int) -> dict:
         return {
             "transaction_id": mostly(f"T{number}", [f"t{number}", f'T,"{number}"\\'], 0.1),
             "customer_id": customer(),
-            "transaction_date": mostly(date(2024, 3, 9) + timedelta(rng.choice([0, 1, 1, 2, 8, 30, 101])), [date(1926, 1, 1), date(2026, 2, 28), None], 0.1),
-            "transaction_time": mostly("{:02}:{:02}:{:02}".format(*clock()), ["24:00:00", "1:02:03", "10:00:00\n", "", None], 0.1),
+            "transaction_date": mostly(
+                date(2024, 3, 9) + timedelta(rng.choice([0, 1, 1, 2, 8, 30, 101])),
+                [date(1926, 1, 1), date(2026, 2, 28), None],
+                0.1,
+            ),
+            "transaction_time": mostly(
+                "{:02}:{:02}:{:02}".format(*clock()), ["24:00:00", "1:02:03", "10:00:00\n", "", None], 0.1
+            ),
             "transaction_amount": mostly(float(rng.choice([25, 25, 25, 30, 35, 5000])), DOUBLES, 0.15),
         } | audit()
 
@@ -182,7 +229,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def line() -> str:
         fields = [(feed()[name] or "").replace("\n", "").replace("\r", "").replace("\\", "") for name in FIELDS]
         fields = ['"' + text.replace('"', '\\"') + '"' if "," in text else text for text in fields]
-        return mostly(",".join(mostly(fields, [fields[:3], [*fields, "web"]])), ["", "   ", "\t", HEADER_LINE, 'T1,"",x\ry'], 0.1)
+        return mostly(
+            ",".join(mostly(fields, [fields[:3], [*fields, "web"]])), ["", "   ", "\t", HEADER_LINE, 'T1,"",x\ry'], 0.1
+        )
 
     files = {
         "a.csv": [HEADER_LINE, *(line() for _ in range(80))],
@@ -195,11 +244,24 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     resent = [row | {"delivery_date": date(2024, 9, 2)} for row in rng.sample(feed_rows, 40)]
     calls = [call(key) for key in [-7, 0, 2**62, *range(1, 200)]]
     changes = [
-        {"change_id": number - 20} | mostly({"is_delete": False} | call(key), [{"is_delete": True, "loan_data_id": key}])
+        {"change_id": number - 20} | mostly(
+            {"is_delete": False} | call(key), [{"is_delete": True, "loan_data_id": key}]
+        )
         for number, key in enumerate(mostly(5, range(150, 230), 0.7) for _ in range(120))
     ]
-    same_second = payment(1) | {"customer_id": "C1", "transaction_date": date(2024, 3, 10), "transaction_time": "02:30:00", "transaction_amount": 30.0}
-    requests = [datetime(2024, 7, 31), datetime(2024, 8, 1, 0, 0, 0), datetime(2024, 7, 25, 0, 0, 0, 1), datetime(2024, 3, 3, 2, 30), None]
+    same_second = payment(1) | {
+        "customer_id": "C1",
+        "transaction_date": date(2024, 3, 10),
+        "transaction_time": "02:30:00",
+        "transaction_amount": 30.0,
+    }
+    requests = [
+        datetime(2024, 7, 31),
+        datetime(2024, 8, 1, 0, 0, 0),
+        datetime(2024, 7, 25, 0, 0, 0, 1),
+        datetime(2024, 3, 3, 2, 30),
+        None,
+    ]
     return {
         "bank_feed": feed_rows + resent + rng.sample(feed_rows, 30) + [feed_row("T300", "C2")] * 150,
         "feed_lines": [
@@ -212,8 +274,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "marketing_campaign_deposit": calls + [calls[5] | {"loan_data_id": key} for key in range(300, 400)],
         "campaign_changes": changes + rng.sample(changes, 30),
         "dw_customers": [person(key) for key in [*CUSTOMERS[:18], "c1", "C1 ", "", *(f"C{n}" for n in range(70, 120))]],
-        "dw_transactions": [payment(n) for n in range(1, 500)] + [same_second | {"transaction_id": f"T{n}"} for n in range(1000, 1200)],
+        "dw_transactions": [payment(n) for n in range(1, 500)] + [
+            same_second | {"transaction_id": f"T{n}"} for n in range(1000, 1200)
+        ],
         "customer_deletions": [
-            {"customer_id": rng.choice(["C1", "C2", "C5", "c2", "C23", None]), "requested_at": rng.choice(requests)} for _ in range(25)
+            {
+                "customer_id": rng.choice(["C1", "C2", "C5", "c2", "C23", None]), "requested_at": rng.choice(requests)
+            } for _ in range(25)
         ],
     }

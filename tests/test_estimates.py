@@ -71,7 +71,9 @@ def test_quantiles_of_a_large_group_of_amounts_too_long_for_a_double(spark):
     lowest, count = 9_999_999_999_000_000, 200_000
     text = F.concat((F.col("id") + lowest).cast("string"), F.lit(".99")).alias("transactionamount_inr")
     feed = spark.range(0, count, 1, 16).select(F.lit("NORTHWICK").alias("custlocation"), text)
-    assert_quantiles_hold(amount_quantiles(feed).collect(), {"NORTHWICK": [Decimal(f"{lowest + n}.99") for n in range(count)]})
+    assert_quantiles_hold(
+        amount_quantiles(feed).collect(), {"NORTHWICK": [Decimal(f"{lowest + n}.99") for n in range(count)]}
+    )
 
 
 def assert_heavy_keys_hold(reported, counts: Counter, rows: int) -> None:
@@ -91,7 +93,9 @@ def test_heavy_keys_among_more_values_than_counters(spark):
     number = F.col("id")
     key = F.when(number % 200 == 0, "just heavy").when(number % 401 == 1, "just light").when(number % 3 == 0, None)
     rows = spark.range(0, 400_000, 1, 8).select(key.otherwise(number.cast("string")).alias("key"))
-    counts = Counter({("key", row.key): row["count"] for row in rows.dropna().groupBy("key").count().where("count > 1").collect()})
+    counts = Counter(
+        {("key", row.key): row["count"] for row in rows.dropna().groupBy("key").count().where("count > 1").collect()}
+    )
     assert_heavy_keys_hold(heavy_keys(rows, ["key"]).collect(), counts, 400_000)
 
 

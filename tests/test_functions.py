@@ -38,7 +38,9 @@ DATES = {
     "1/1/0001": date(1, 1, 1),
     "1/1/2030": date(1930, 1, 1),
     "1/1/2200": date(2100, 1, 1),
-} | dict.fromkeys(["29/2/01", "29/2/2100", "31/2/16", "1/13/16", "1/1/5", "1/1/0000", "2/8/16 10:00", "2/8/16\n", "nan", "", None])
+    **dict.fromkeys(["29/2/01", "29/2/2100", "31/2/16", "1/13/16", "1/1/5", "1/1/0000"]),
+    **dict.fromkeys(["2/8/16 10:00", "2/8/16\n", "nan", "", None]),
+}
 
 TIMES = {
     "141103": "14:11:03",
@@ -63,7 +65,9 @@ MONEY = {
     "1e-999999999": "0.00",
     "9999999999999999.994": "9999999999999999.99",
     "0" * 60 + "1.5": "1.50",
-} | dict.fromkeys(["9999999999999999.995", "1e16", "1e2147483647", "nan", "1,000.00", "INR 25", "1d", "\t5", "٣", ".", "", None])
+    **dict.fromkeys(["9999999999999999.995", "1e16", "1e2147483647"]),
+    **dict.fromkeys(["nan", "1,000.00", "INR 25", "1d", "\t5", "٣", ".", "", None]),
+}
 
 DOLLARS = {
     "$2143": 2143,
@@ -103,11 +107,20 @@ def test_times(session):
 
 
 def test_money(session):
-    assert applied(session, rules.read_money, MONEY) == {text: value and Decimal(value) for text, value in MONEY.items()}
+    assert applied(session, rules.read_money, MONEY) == {
+        text: value and Decimal(value) for text, value in MONEY.items()
+    }
 
 
 def test_stored_money_reads_the_shortest_text(session):
-    expected = {1.005: Decimal("1.01"), 2.675: Decimal("2.68"), -0.125: Decimal("-0.13"), 1e-9: 0, 1e16: None, float("inf"): None}
+    expected = {
+        1.005: Decimal("1.01"),
+        2.675: Decimal("2.68"),
+        -0.125: Decimal("-0.13"),
+        1e-9: 0,
+        1e16: None,
+        float("inf"): None,
+    }
     assert applied(session, rules.stored_money, expected, "double") == expected
 
 
@@ -122,7 +135,9 @@ def test_floor_divide(session):
 
 def test_codes_match_exactly(session):
     expected = {"M": "Male", "F": "Female", "m": "Other", " M ": "Other", None: "Other"}
-    assert applied(session, lambda code: rules.recode(code, {"M": "Male", "F": "Female"}, "Other"), expected) == expected
+    assert applied(
+        session, lambda code: rules.recode(code, {"M": "Male", "F": "Female"}, "Other"), expected
+    ) == expected
 
 
 def test_only_spaces_past_the_limit_are_cut(spark):
@@ -135,7 +150,9 @@ def test_only_spaces_past_the_limit_are_cut(spark):
 def test_moments_ignore_daylight_saving(session):
     rows = frame(session, "day date", [(date(2024, 3, 10),)])
     moment = rules.packed_moment("day", F.lit("23005"))
-    values = [moment, rules.clock_moment("day", F.lit("02:30:05")), rules.start_of_hour(moment), rules.epoch_seconds(moment)]
+    values = [
+        moment, rules.clock_moment("day", F.lit("02:30:05")), rules.start_of_hour(moment), rules.epoch_seconds(moment)
+    ]
     wanted = datetime(2024, 3, 10, 2, 30, 5)
     seconds = (wanted - datetime(1970, 1, 1)).total_seconds()
     assert tuple(rows.select(*values).first()) == (wanted, wanted, datetime(2024, 3, 10, 2), seconds)
@@ -143,7 +160,9 @@ def test_moments_ignore_daylight_saving(session):
 
 def test_a_year_is_completed_on_its_anniversary(spark):
     expected = {date(2023, 2, 28): 22, date(2023, 3, 1): 23, date(2024, 2, 29): 24}
-    assert applied(spark, lambda day: rules.completed_years(F.lit(date(2000, 2, 29)), day), expected, "date") == expected
+    assert applied(
+        spark, lambda day: rules.completed_years(F.lit(date(2000, 2, 29)), day), expected, "date"
+    ) == expected
 
 
 def random_texts(pieces: list[str], count: int = 20_000) -> set[str]:
@@ -175,7 +194,9 @@ def test_random_text_reads_as_a_date_like_python(spark):
             written = date(year, month, day)
         except ValueError:
             return None
-        return written if year <= 2025 else date(year - 100, month, 28 if (day, month, year % 400) == (29, 2, 0) else day)
+        return written if year <= 2025 else date(
+            year - 100, month, 28 if (day, month, year % 400) == (29, 2, 0) else day
+        )
 
     texts = random_texts(["0/", "2/", "2/", "12/", "29/", "31/", "00", "24", "25", "26", "1", " "], 60_000)
     assert applied(spark, rules.read_date, texts) == {text: expected(text) for text in texts}

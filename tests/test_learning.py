@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.model.schema import TRANSACTIONS
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.plans.learning.anomalies import rank_anomalies
 from tallyhouse.plans.learning.balances import estimate_balances
@@ -79,7 +81,9 @@ def test_segments_are_compact_and_settled(spark, medium_dir):
     assert list(means.index) == [0, 1, 2, 3]
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.98
-    assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.55 * ((points - points.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.55 * (
+        (points - points.mean()) ** 2
+    ).to_numpy().sum()
 
 
 def test_four_different_points_give_four_segments(spark):
@@ -99,7 +103,9 @@ def test_balance_estimates_beat_the_median_without_seeing_their_own_balance(spar
     assert (np.log(known.estimated_balance) - truth).abs().mean() <= 0.9 * (truth - truth.median()).abs().mean()
 
     chosen = F.col("customer_id") == known.index[0]
-    enriched = snapshot.customers.withColumn("account_balance", F.when(chosen, 9e15).otherwise(F.col("account_balance")))
+    enriched = snapshot.customers.withColumn(
+        "account_balance", F.when(chosen, 9e15).otherwise(F.col("account_balance"))
+    )
     estimate = estimate_balances(enriched, snapshot.transactions).where(chosen).first().estimated_balance
     assert estimate == pytest.approx(known.estimated_balance.iloc[0])
 
@@ -125,7 +131,13 @@ def test_planted_anomalies_lead_the_review_queue(either_spark):
     usual = {f"C{n}": rng.lognormvariate(5, 1) for n in range(100)}
     customers = [(key, 50 * amount) for key, amount in usual.items()]
     payments = [
-        (f"T{key}-{n}", key, date(2024, 1, 1) + timedelta(rng.randrange(180)), f"{rng.randint(9, 20):02}:{rng.randrange(60):02}:00", amount * rng.lognormvariate(0, 0.3))
+        (
+            f"T{key}-{n}",
+            key,
+            date(2024, 1, 1) + timedelta(rng.randrange(180)),
+            f"{rng.randint(9, 20):02}:{rng.randrange(60):02}:00",
+            amount * rng.lognormvariate(0, 0.3),
+        )
         for key, amount in usual.items()
         for n in range(1500 if key == "C0" else 30)
     ]
@@ -136,11 +148,14 @@ def test_planted_anomalies_lead_the_review_queue(either_spark):
         ("in a burst", "C3", day, "15:00:01", 6 * usual["C3"]),
     ]
     others = [("before the burst", "C3", day, "15:00:00", usual["C3"]), ("blank", None, None, "noon", float("nan"))]
-    schema = "transaction_id string, customer_id string, transaction_date date, transaction_time string, transaction_amount double"
+    schema = StructType(TRANSACTIONS.schema.fields[:5]).toDDL()
     ranked = rank_anomalies(
-        frame(either_spark, "customer_id string, account_balance double", customers), frame(either_spark, schema, payments + planted + others)
+        frame(either_spark, "customer_id string, account_balance double", customers),
+        frame(either_spark, schema, payments + planted + others),
     )
     queue = pandas_of(ranked).sort_values("review_rank").set_index("transaction_id")
     assert list(queue.review_rank) == list(range(1, len(payments) + 6)) and queue.anomaly_score.is_monotonic_decreasing
     assert set(queue.index[:3]) == {"huge", "at night", "in a burst"}
-    assert (queue.main_reason["at night"], queue.main_reason["in a burst"], queue.anomaly_score["blank"]) == ("time", "pace", 0)
+    assert (
+        queue.main_reason["at night"], queue.main_reason["in a burst"], queue.anomaly_score["blank"]
+    ) == ("time", "pace", 0)

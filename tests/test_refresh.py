@@ -38,7 +38,9 @@ NOW = datetime(2024, 10, 16, 2)
 CLEAN = {
     "education_status": [{"education_id": 1, "status_value": "school"}],
     "marital_status": [{"marital_id": 1, "status_value": "unwed"}, {"marital_id": 2}],
-    "marketing_campaign_deposit": [{"loan_data_id": n, "education_id": 1, "balance": "$7.9", "duration": 730} for n in (1, 2, 3)],
+    "marketing_campaign_deposit": [
+        {"loan_data_id": n, "education_id": 1, "balance": "$7.9", "duration": 730} for n in (1, 2, 3)
+    ],
     "bank_feed": [feed_row("T1", "C1"), feed_row("T2", "C1"), feed_row("T3", "C2"), feed_row("T4", "C2")],
     "dw_customers": [{"customer_id": "C9"}],
 }
@@ -91,7 +93,11 @@ def test_loading_a_parent_empties_its_children(spark, loaded, clean_dir, tmp_pat
 def test_a_child_alone_is_checked_against_the_stored_parent(spark, loaded):
     warehouse, rejects = loaded
     rows = [feed_row("T5", "C1"), feed_row("T6", "C8"), feed_row(None, "C1"), feed_row("T7", None)]
-    rows += [feed_row("T8", "C2"), feed_row("T8", "C2", transactionamount_inr="26"), feed_row("T5", "C1", transactionamount_inr="25.00")]
+    rows += [
+        feed_row("T8", "C2"),
+        feed_row("T8", "C2", transactionamount_inr="26"),
+        feed_row("T5", "C1", transactionamount_inr="25.00"),
+    ]
     refresh({FEED: snapshots.table_frame(spark, "bank_feed", rows)}, warehouse, rejects, [TRANSACTIONS])
     assert rows_of(warehouse.read(TRANSACTIONS).select("transaction_id")) == [("T5",), ("T7",)]
     assert rows_of(rejects.read("transactions").select("transaction_id", "reasons")) == [
@@ -103,12 +109,16 @@ def test_a_child_alone_is_checked_against_the_stored_parent(spark, loaded):
 
 
 def test_a_strict_refresh_publishes_all_or_nothing(spark, clean_dir, sources, tmp_path):
-    assert_matches_spec(refresh_warehouse_strict(spark, clean_dir, str(tmp_path)), "refresh_warehouse_strict", clean_dir)
+    assert_matches_spec(
+        refresh_warehouse_strict(spark, clean_dir, str(tmp_path)), "refresh_warehouse_strict", clean_dir
+    )
     warehouse, rejects = open_target(spark, str(tmp_path))
     before = contents(warehouse)
     assert counts(warehouse) == [1, 2, 3, 2, 4]
 
-    resent = sources | {FEED: sources[FEED].union(sources[FEED].limit(1)), CAMPAIGN.name: sources[CAMPAIGN.name].limit(1)}
+    resent = sources | {
+        FEED: sources[FEED].union(sources[FEED].limit(1)), CAMPAIGN.name: sources[CAMPAIGN.name].limit(1)
+    }
     with pytest.raises(ConstraintViolation, match="transactions: 2 with repeated_transaction_id"):
         refresh(resent, warehouse, rejects, strict=True)
     assert contents(warehouse) == before
@@ -150,7 +160,9 @@ def test_a_task_failing_in_the_last_table_leaves_no_trace(spark, loaded, sources
 def test_an_append_counts_omitted_ids_on(spark, loaded):
     warehouse, _ = loaded
     warehouse.append(EDUCATION, frame(spark, "value string", [("university",), ("college",)]), NOW)
-    assert rows_of(warehouse.read(EDUCATION)) == [(1, "school", None, None), (2, "college", NOW, NOW), (3, "university", NOW, NOW)]
+    assert rows_of(warehouse.read(EDUCATION)) == [
+        (1, "school", None, None), (2, "college", NOW, NOW), (3, "university", NOW, NOW)
+    ]
 
 
 def test_a_failed_merge_leaves_the_table(spark, loaded):
@@ -200,7 +212,16 @@ def test_the_command_line_refreshes_and_verifies(spark, clean_dir, tmp_path: Pat
     row = "T1,C1,21/6/65,M,NORTHWICK,100.50,2/8/24,141103,25"
     (tmp_path / "feed.csv").write_text(f"{HEADER_LINE}\n{row}\n{row}\n")
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
-    command = ["refresh", *warehouse, "--marketing", clean_dir, "--feed", str(tmp_path / "feed.csv"), "--rejects", str(tmp_path / "rejects")]
+    command = [
+        "refresh",
+        *warehouse,
+        "--marketing",
+        clean_dir,
+        "--feed",
+        str(tmp_path / "feed.csv"),
+        "--rejects",
+        str(tmp_path / "rejects"),
+    ]
     assert main([*command, "--strict"]) == 1
     assert main(command) == 0
     assert counts(FolderWarehouse(spark, warehouse[1])) == [1, 2, 3, 1, 1]

@@ -34,7 +34,9 @@ def test_hot_keys_are_found(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, how):
-    lookup = frame(skewed.sparkSession, "key string, label int", [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)])
+    lookup = frame(
+        skewed.sparkSession, "key string, label int", [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)]
+    )
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
@@ -70,7 +72,9 @@ def test_medians_are_exact(skewed):
     steps = defaultdict(list)
     for row in skewed.collect():
         steps[row.key].append(row.step)
-    assert dict(exact_medians(skewed, ["key"], "step").collect()) == {key: statistics.median(v) for key, v in steps.items()}
+    assert dict(exact_medians(skewed, ["key"], "step").collect()) == {
+        key: statistics.median(v) for key, v in steps.items()
+    }
 
 
 def test_rows_are_numbered_in_order_without_gaps(skewed):
@@ -103,4 +107,6 @@ def test_components_of_chains_stars_and_cycles(either_spark):
 
 
 def test_a_shared_key_gives_one_link_per_node(skewed):
-    assert links_by_shared_key(skewed, "id", ["key"]).count() == skewed.count() - skewed.select("key").distinct().count()
+    assert links_by_shared_key(
+        skewed, "id", ["key"]
+    ).count() == skewed.count() - skewed.select("key").distinct().count()

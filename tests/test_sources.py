@@ -59,7 +59,9 @@ def test_an_extra_column_in_some_files_is_ignored(spark, tmp_path, copies):
 
 def test_files_that_disagree_on_the_column_order_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER_LINE}\n{ROW}")
-    (tmp_path / "b.csv").write_text(HEADER_LINE.replace("TransactionID,CustomerID", "CustomerID,TransactionID") + f"\n{ROW}")
+    (tmp_path / "b.csv").write_text(
+        HEADER_LINE.replace("TransactionID,CustomerID", "CustomerID,TransactionID") + f"\n{ROW}"
+    )
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_feed(spark, str(tmp_path)).collect()
 

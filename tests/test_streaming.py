@@ -105,7 +105,9 @@ def test_a_late_row_joins_two_sessions(store, inbox):
         return datetime(2024, 8, 2, *clock)
 
     job = CustomerSessions(store)
-    inbox.drop(*[feed_row("T", "C1", transactiontime=time) for time in ("100000", "110000", "113001")], feed_row("T", "C2"))
+    inbox.drop(
+        *[feed_row("T", "C1", transactiontime=time) for time in ("100000", "110000", "113001")], feed_row("T", "C2")
+    )
     assert len(catch_up(job, inbox)) == 4
     inbox.drop(feed_row("T", "C1", transactiontime="103000"))
     assert catch_up(job, inbox) == [

@@ -12,7 +12,15 @@ from pyspark.sql.types import IntegerType, StringType
 from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TABLES, TRANSACTIONS
 from tallyhouse.operators.constraints import delete_cascading, with_reasons
 from tallyhouse.operators.dedup import keep_first, keep_last
-from tallyhouse.operators.tables import ColumnMismatch, Field, Table, apply_mapping, conform, generations, with_dependents
+from tallyhouse.operators.tables import (
+    ColumnMismatch,
+    Field,
+    Table,
+    apply_mapping,
+    conform,
+    generations,
+    with_dependents,
+)
 from tests.compare import rows_of
 from tests.snapshots import frame
 
@@ -44,7 +52,11 @@ def test_a_mapping_projects_renames_and_derives(spark):
 
 
 def test_conform_fills_omitted_audit_times_but_keeps_nulls(spark):
-    rows = frame(spark, "updated_at timestamp_ntz, transaction_amount decimal(18,2), transaction_id string", [(None, Decimal("1.10"), "T1")])
+    rows = frame(
+        spark,
+        "updated_at timestamp_ntz, transaction_amount decimal(18,2), transaction_id string",
+        [(None, Decimal("1.10"), "T1")],
+    )
     conformed = conform(rows, TRANSACTIONS, NOW)
     assert conformed.schema.toNullable() == TRANSACTIONS.schema
     assert rows_of(conformed) == [("T1", None, None, None, 1.1, NOW, None)]
@@ -59,7 +71,9 @@ def test_the_kept_row_does_not_depend_on_row_order(spark):
     rows = [("a", None, 0), ("a", "T2", 9), ("a", "T10", 5), ("a", "T10", 4), (None, None, 1), (None, None, 2)]
     for ordered in (rows, rows[::-1]):
         given = frame(spark, "key string, rank string, other int", ordered)
-        assert rows_of(keep_first(given, ["key"], ["rank"], count_as="rows")) == [(None, None, 1, 2), ("a", "T10", 4, 4)]
+        assert rows_of(keep_first(given, ["key"], ["rank"], count_as="rows")) == [
+            (None, None, 1, 2), ("a", "T10", 4, 4)
+        ]
         assert rows_of(keep_last(given, ["key"], ["rank"])) == [(None, None, 2), ("a", "T2", 9)]
 
 
@@ -87,7 +101,9 @@ def test_a_delete_cascades_through_generations_and_spares_dangling_rows(either_s
     tables = {
         REGION: frame(either_spark, "region_id int", [(1,), (2,)]),
         BRANCH: frame(either_spark, "branch_id int, region_id int", [(10, 1), (20, 2), (21, 2), (30, None), (40, 9)]),
-        DESK: frame(either_spark, "desk_id int, branch_id int", [(100, 10), (200, 20), (210, 21), (400, 40), (500, None)]),
+        DESK: frame(
+            either_spark, "desk_id int, branch_id int", [(100, 10), (200, 20), (210, 21), (400, 40), (500, None)]
+        ),
     }
     doomed = {
         REGION: frame(either_spark, "region_id int", [(1,), (1,), (9,), (None,)]),
