@@ -10,6 +10,7 @@ A store takes one writing application at a time.
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import itertools
 import json
@@ -62,7 +63,8 @@ class TableStore:
         self.spark = spark
         self._files = Files(spark)
         self.root = self._files.qualified(root)
-        self._publishing = threading.Lock()
+        self._lock = threading.RLock()
+        self._latest: dict | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest()["tables"]
@@ -125,8 +127,8 @@ class TableStore:
 
     def publish(self, versions: Mapping[str, Version], marks: Mapping[str, str | int] | None = None) -> None:
         """Make the given versions and marks current, all at once."""
-        with self._publishing:
-            manifest = self._manifest()
+        with self._lock:
+            manifest = copy.deepcopy(self._manifest())
             manifest["number"] += 1
             manifest["marks"].update(marks or {})
             for name, version in versions.items():
@@ -135,7 +137,7 @@ class TableStore:
                     "folders": version.folders,
                     "layout": dataclasses.asdict(version.layout),
                 }
-            self._files.create_text(f"{self.root}/_manifests/{manifest['number']:012d}.json", json.dumps(manifest))
+            self._files.create_text(self._manifest_path(manifest["number"]), json.dumps(manifest))
 
     def replace(self, tables: Mapping[str, DataFrame], marks: Mapping[str, str | int] | None = None) -> None:
         versions = run_together(self.spark, lambda name: self.stage(name, tables[name]), tables)
@@ -154,6 +156,12 @@ class TableStore:
         self.publish({name: version})
         return self.read_version(version)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have spread over many folders."""
+        version = self.version(name)
+        rows = self.read_version(version)
+        self.save(name, rows if version.layout.partition_by else rows.hint("rebalance"), version.layout)
+
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partition folders that ``rows`` has values for, and leave the others untouched."""
         current = self.version(name)
@@ -190,8 +198,16 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:012d}.json"
+
     def _manifest(self) -> dict:
-        names = self._files.names_in(f"{self.root}/_manifests")
-        if not names:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self._files.read_text(f"{self.root}/_manifests/{names[-1]}"))
+        """The newest manifest. They are listed once; after that only the next number needs looking for."""
+        with self._lock:
+            if self._latest is None:
+                names = self._files.names_in(f"{self.root}/_manifests")
+                number = int(names[-1].removesuffix(".json")) - 1 if names else 0
+                self._latest = {"number": number, "tables": {}, "marks": {}}
+            while self._files.exists(following := self._manifest_path(self._latest["number"] + 1)):
+                self._latest = json.loads(self._files.read_text(following))
+            return self._latest

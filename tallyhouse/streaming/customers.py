@@ -22,7 +22,7 @@ from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import apply_mapping
 from tallyhouse.sources.store import TableStore, Version
-from tallyhouse.streaming.job import BATCH, KeyedJob, StreamJob, open_store, replay
+from tallyhouse.streaming.job import BATCH, STATE_ON_DISK, KeyedJob, StreamJob, open_store, replay
 
 
 def _with_customer(feed: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ class CurrentCustomers(KeyedJob):
 
     table = "current_customers"
     keys = ["customer_id"]
+    settings = STATE_ON_DISK
 
     def transform(self, feed: DataFrame) -> DataFrame:
         rows = _with_customer(feed).select("customerid", *CUSTOMER_ROW_ORDER, feed_moment().alias("as_of"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,16 @@ from tallyhouse.sources.store import TableStore, Version
 
 BATCH = "batch_id"
 
+# Spark keeps state on the executors' heap by default; these settings move it to their disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str
@@ -35,6 +47,8 @@ class StreamJob(ABC):
 
     table: str
     output_mode = "append"
+    # Spark settings for this job's query, unless the session has its own values for them.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -56,7 +70,9 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` is passed on to Spark, for example ``availableNow=True``."""
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_once)
         writer.option("checkpointLocation", f"{self.store.root}/_progress/{self.table}")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts.
+        with _defaults(streams[0].sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def write_once(self, batch: DataFrame, batch_id: int) -> None:
         mark = f"{self.table}_{BATCH}"
@@ -93,6 +109,19 @@ class KeyedJob(StreamJob):
         return rows.withColumn("_last", last_batch).where(F.col(BATCH) == F.col("_last")).drop("_last")
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def open_store(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, output_folder(spark, target))
 

@@ -21,7 +21,7 @@ from tallyhouse.model.mappings import map_transactions
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.tables import apply_mapping
 from tallyhouse.sources.store import TableStore, Version
-from tallyhouse.streaming.job import StreamJob, open_store, replay
+from tallyhouse.streaming.job import STATE_ON_DISK, StreamJob, open_store, replay
 
 
 
@@ -51,6 +51,7 @@ class DistinctTransactions(StreamJob):
 
     table = "distinct_transactions"
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def transform(self, feed: DataFrame) -> DataFrame:
         rows = map_transactions(without_empty_text(feed).where(F.isnotnull("transactionid")))

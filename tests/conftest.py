@@ -17,6 +17,8 @@ AT_SCALE = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+SHORT_RUNS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
@@ -32,6 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUNS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -107,6 +107,25 @@ def test_appending_and_replacing_partitions_leave_other_files_alone(spark, tmp_p
     assert [folder.rsplit("/", 1)[1] for folder in store.retired_folders()] == ["day=2024-09-03"] * 2
 
 
+def test_compacting_keeps_the_rows_and_other_readers_follow(spark, tmp_path):
+    writer, reader = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    assert "a" not in reader
+    for first in (0, 2, 4):
+        writer.append({"a": spark.range(first, first + 2)})
+    assert len(reader.version("a").folders) == 3
+    writer.compact("a")
+    assert len(reader.version("a").folders) == 1
+    assert rows_of(reader.read("a")) == [(number,) for number in range(6)]
+
+
+def test_a_split_loses_no_row(spark, tmp_path):
+    store, rows = TableStore(spark, str(tmp_path)), frame(spark, "n int", [(1,), (2,), (None,)])
+    for limit, expected in [(1, [[(2,)], [(None,), (1,)]]), (2, [[], [(None,), (1,), (2,)]])]:
+        assert [
+            rows_of(store.read_version(side)) for side in store.stage_split("a", rows, F.col("n") > limit)
+        ] == expected
+
+
 def test_a_manifest_is_never_overwritten(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "manifest.json")
     files.create_text(path, "first")

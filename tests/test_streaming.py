@@ -15,7 +15,7 @@ from tallyhouse.sources.csv import text_schema
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.campaign import CampaignConversion
 from tallyhouse.streaming.customers import ActivityAfterDeletion, CurrentCustomers, CustomerSessions
-from tallyhouse.streaming.job import KeyedJob, arriving_files
+from tallyhouse.streaming.job import STATE_ON_DISK, KeyedJob, arriving_files
 from tallyhouse.streaming.transactions import DistinctTransactions, FeedIngest, HourlyTotals, stream_feed_ingest
 from tests import snapshots
 from tests.compare import assert_matches_spec, rows_of
@@ -100,6 +100,14 @@ def test_a_late_row_never_overwrites_newer_details(store, inbox, monkeypatch):
     assert rows[0] == ("C1", date(1965, 6, 21), "Male", "NEWEST", 100.5, datetime(2024, 8, 9, 14, 11, 3))
 
 
+def test_large_state_goes_to_disk_without_changing_the_session(store, inbox):
+    inbox.drop(feed_row("T1", "C1"))
+    query = DistinctTransactions(store).start(inbox.stream, availableNow=True)
+    query.awaitTermination()
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+    assert [store.spark.conf.get(name, None) for name in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
+
+
 def test_a_late_row_joins_two_sessions(store, inbox):
     def at(*clock: int) -> datetime:
         return datetime(2024, 8, 2, *clock)
