@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import StringType
 
 from tallyhouse.model.schema import TABLES
 from tallyhouse.operators.constraints import delete_cascading
@@ -23,7 +23,7 @@ from tallyhouse.operators.tables import (
     with_serial_key,
 )
 from tallyhouse.parallel import run_together
-from tallyhouse.sources.database import Database, quote, quote_table
+from tallyhouse.sources.database import Database, literal, quote, quote_table
 from tallyhouse.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
@@ -116,8 +116,7 @@ class DatabaseWarehouse(Warehouse):
                 self._create(table)
 
     def read(self, table: Table) -> DataFrame:
-        numeric_key = isinstance(table.fields[0].type, IntegralType)
-        return self.database.read(self.spark, self._name(table), split_by=table.key if numeric_key else None)
+        return self.database.read(self.spark, self._name(table), split_by=table.key)
 
     def replace(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
         """Empty, then insert.
@@ -165,8 +164,7 @@ class DatabaseWarehouse(Warehouse):
         if field.unique:
             found.append(f"UNIQUE ({column})")
         if field.allowed:
-            values = ", ".join("'" + value.replace("'", "''") + "'" for value in field.allowed)
-            found.append(f"CHECK ({column} IN ({values}))")
+            found.append(f"CHECK ({column} IN ({', '.join(map(literal, field.allowed))}))")
         if field.references in self.tables:
             found.append(
                 f"FOREIGN KEY ({column}) REFERENCES {quote_table(self._name(field.references))} ON DELETE CASCADE"

@@ -51,8 +51,10 @@ def extract_increment(campaign: DataFrame, store: TableStore, first_mark: dateti
 
 def reload_range(store: TableStore, first_day: date, last_day: date) -> None:
     """Replace the archive's deliveries in a range by their different rows; other folders are not touched."""
-    in_range = store.read(ARCHIVE).where(F.col("delivery_date").between(first_day, last_day))
-    store.replace_partitions(ARCHIVE, in_range.distinct())
+    archive = store.version(ARCHIVE)
+    # Choosing the folders by name spares Spark from listing the whole archive.
+    in_range = [path for path in archive.folders if str(first_day) <= path.rpartition("=")[2] <= str(last_day)]
+    store.replace_partitions(ARCHIVE, store.read_version(archive.with_folders(in_range)).distinct())
 
 
 def incremental_campaign_extract(

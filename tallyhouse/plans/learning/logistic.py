@@ -22,12 +22,11 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float) -
     takes under ten: Spark sums the gradient and the curvature, and only that small system is solved here.
     """
     size = 1 + len(features)
-    points = examples.selectExpr("label", "count", f"array(1.0D, {', '.join(features)}) AS x")
     ridge = np.diag([0.0] + [2 * penalty] * len(features))
 
     weights, step, last_loss = np.zeros(size), np.zeros(size), np.inf
     for _ in range(MAX_PASSES):
-        loss, gradient, hessian = _loss_with_derivatives(points, weights)
+        loss, gradient, hessian = _loss_with_derivatives(examples, ["1.0D", *features], weights)
         mean_loss = loss + weights @ ridge @ weights / 2
         if mean_loss > last_loss + 1e-12:
             # The last step overshot; take half of it back.
@@ -41,15 +40,27 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float) -
     raise ArithmeticError(f"the logistic model did not settle in {MAX_PASSES} passes")
 
 
-def _loss_with_derivatives(points: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean loss, its gradient and its Hessian, summed in one pass as the entries of one array."""
-    margin = F.aggregate(F.zip_with("x", double_array(weights), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
-    entries = """concat(
-        array(1.0D, greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))),
-        transform(x, a -> (chance - label) * a),
-        flatten(transform(x, a -> transform(x, b -> chance * (1 - chance) * a * b))))"""
-    scored = points.withColumn("margin", margin).selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
-    sums = scored.selectExpr("count", f"posexplode({entries})").groupBy("pos").agg(F.expr("sum(count * col)")).collect()
-    rows, loss, *derivatives = (value for _, value in sorted(sums))
-    gradient, hessian = np.split(np.array(derivatives) / rows, [len(weights)])
-    return loss / rows, gradient, hessian.reshape(len(weights), -1)
+def _loss_with_derivatives(
+    examples: DataFrame, terms: Sequence[str], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss, its gradient and its Hessian, summed in one pass.
+
+    The weights enter as an array, which keeps them out of the generated code so that it is compiled once.
+    """
+    products = F.zip_with(F.expr(f"array({', '.join(terms)})"), double_array(weights), lambda x, weight: x * weight)
+    scored = examples.withColumn("margin", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
+    upper = np.triu_indices(len(terms))
+    summands = [
+        "1.0D",
+        "(greatest(margin, 0) - label * margin + log1p(exp(-abs(margin))))",
+        *[f"(chance - label) * {term}" for term in terms],
+        *[f"chance * (1 - chance) * {terms[i]} * {terms[j]}" for i, j in zip(*upper)],
+    ]
+    sums = ", ".join(f"sum(count * {summand})" for summand in summands)
+    totals = np.array(
+        scored.selectExpr("*", "1 / (1 + exp(-margin)) AS chance").selectExpr(f"array({sums})").first()[0]
+    )
+    loss, gradient, triangle = np.split(totals[1:] / totals[0], [1, 1 + len(terms)])
+    hessian = np.zeros((len(terms), len(terms)))
+    hessian[upper] = hessian.T[upper] = triangle
+    return loss[0], gradient, hessian

@@ -70,7 +70,7 @@ def read_sources(
         if isinstance(marketing, str):
             return spark.read.parquet(f"{marketing}/{table.name}.parquet")
         name = f"{schema}.{table.name}" if schema else table.name
-        return materialize(marketing.read(spark, name, split_by=table.key if table == CAMPAIGN else None))
+        return materialize(marketing.read(spark, name, split_by=table.key))
 
     with _stage("read the sources"):
         tables = [EDUCATION, MARITAL, CAMPAIGN]

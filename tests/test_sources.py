@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -166,13 +167,28 @@ def database_warehouse(spark):
     return warehouse
 
 
-def test_a_database_table_is_read_in_ranges(database_warehouse):
+def test_a_database_table_keeps_its_types_and_values(database_warehouse):
     campaign = database_warehouse.read(CAMPAIGN)
     assert campaign.schema == CAMPAIGN.schema
-    assert campaign.rdd.getNumPartitions() == database_warehouse.database.max_connections
     assert rows_of(campaign.select("loan_data_id", "created_at")) == [(-5, NOW), (7, NOW), (2**62, NOW)]
 
 
+@pytest.mark.parametrize(
+    ("table", "keys"),
+    [
+        (MARITAL, [-(2**63), *range(78), 2**63 - 1]),
+        (CUSTOMERS, [f"C{n}{end}" for n in range(16) for end in ("", " ", "'", "\\", "é")]),
+    ],
+)
+def test_a_database_table_is_read_in_equally_filled_ranges(spark, table, keys):
+    warehouse = DatabaseWarehouse(spark, dataclasses.replace(Database.embedded(spark), batch_rows=2), [table])
+    rows = frame(spark, f"{table.key} {table.fields[0].type.simpleString()}", [(key,) for key in keys])
+    warehouse.replace({table: conform(rows, table, NOW)})
+    stored = warehouse.read(table)
+    assert_same_rows(stored.select(table.key), rows)
+    assert [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()] == [10] * 8
+
+
 def test_a_database_truncate_cascades_and_keeps_the_constraints(spark, database_warehouse):
     warehouse = database_warehouse
     warehouse.truncate(EDUCATION)
