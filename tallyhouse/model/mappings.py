@@ -1,6 +1,6 @@
 """How the four sources become the five warehouse tables.
 
-No mapping drops a row for its content: an unreadable value becomes null, and constraints are judged later.
+No mapping drops a row for its content: an unreadable value becomes null, and constraints are checked later.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ themselves are shuffled only if the offenders are too many to broadcast.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ def missing_references(children: DataFrame, column: str, parents: DataFrame, key
     return used.join(parents.select(F.col(key).alias(column)), column, "left_anti")
 
 
+@dataclass(frozen=True)
+class _Check:
+    """A condition on a row. It may use the columns of ``offenders``, which are joined on by their first."""
+
+    reason: str
+    fails: Column
+    offenders: DataFrame | None = None
+
+    @classmethod
+    def among(cls, reason: str, values: DataFrame) -> _Check:
+        """Fail the rows that hold one of the values in the first column of ``values``."""
+        return cls(reason, F.col(f"_{reason}"), values.select(values.columns[0], F.lit(True).alias(f"_{reason}")))
+
+
 def with_reasons(
     rows: DataFrame,
     table: Table,
@@ -52,45 +67,39 @@ def with_reasons(
     the smallest key passes if ``first_value_wins``. Say ``keys_are_distinct`` to skip the search for
     repeated keys where the rows were just grouped by key.
     """
-    faults = {f"null_{table.key}": F.isnull(table.key)}
-    offenders: dict[str, tuple[str, DataFrame]] = {}
-
-    def check_against(reason: str, column: str, values: DataFrame, marker: Column) -> Column:
-        offenders[reason] = column, values.select(column, marker.alias(f"_{reason}"))
-        return F.col(f"_{reason}")
-
+    checks = [_Check(f"null_{table.key}", F.isnull(table.key))]
     if not keys_are_distinct:
-        reason = f"repeated_{table.key}"
-        faults[reason] = check_against(reason, table.key, repeated_values(rows, table.key), F.lit(True))
+        checks.append(_Check.among(f"repeated_{table.key}", repeated_values(rows, table.key)))
     for field in table.fields:
         name = field.name
         if field.max_length:
-            faults[f"long_{name}"] = exceeds(name, field.max_length)
+            checks.append(_Check(f"long_{name}", exceeds(name, field.max_length)))
         if field.allowed:
-            faults[f"invalid_{name}"] = ~F.col(name).isin(*field.allowed)
-        if field.unique:
-            shared = repeated_values(rows, name, F.struct(F.min(table.key).alias("key")).alias("first"))
-            first = check_against(f"repeated_{name}", name, shared, F.col("first"))
-            faults[f"repeated_{name}"] = first["key"] != F.col(table.key) if first_value_wins else first.isNotNull()
+            checks.append(_Check(f"invalid_{name}", ~F.col(name).isin(*field.allowed)))
+        if field.unique and first_value_wins:
+            owners = repeated_values(rows, name, F.min(table.key).alias(f"_owner_{name}")).drop("row_count")
+            checks.append(_Check(f"repeated_{name}", F.col(f"_owner_{name}") != F.col(table.key), owners))
+        elif field.unique:
+            checks.append(_Check.among(f"repeated_{name}", repeated_values(rows, name)))
         if field.references:
             unknown = missing_references(rows, name, parents[field.references], field.references.key)
-            faults[f"unknown_{name}"] = check_against(f"unknown_{name}", name, unknown, F.lit(True))
+            checks.append(_Check.among(f"unknown_{name}", unknown))
 
-    found = run_together(rows.sparkSession, lambda offender: measured(offender[1]), offenders.values())
+    offenders = run_together(rows.sparkSession, measured, [c.offenders for c in checks if c.offenders is not None])
     marked = rows
-    for (column, _), values in zip(offenders.values(), found):
-        marked = lookup_join(marked, values, column, keys_from=rows)
-    judged = marked.select(*rows.columns, names_where(faults).alias(REASONS))
+    for values in offenders:
+        marked = lookup_join(marked, values, values.columns[0], keys_from=rows)
+    screened = marked.select(*rows.columns, names_where({c.reason: c.fails for c in checks}).alias(REASONS))
     # Callers read the sound and the faulty rows separately; a shuffled join should not run twice.
-    return judged if all(map(fits_broadcast, found)) else materialize(judged)
+    return screened if all(map(fits_broadcast, offenders)) else materialize(screened)
 
 
-def sound_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(f"{REASONS} = ''").drop(REASONS)
+def sound_rows(screened: DataFrame) -> DataFrame:
+    return screened.where(f"{REASONS} = ''").drop(REASONS)
 
 
-def faulty_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(f"{REASONS} <> ''")
+def faulty_rows(screened: DataFrame) -> DataFrame:
+    return screened.where(f"{REASONS} <> ''")
 
 
 def delete_cascading(tables: Mapping[Table, DataFrame], doomed: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:

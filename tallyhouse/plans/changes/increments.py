@@ -43,8 +43,7 @@ def extract_increment(campaign: DataFrame, store: TableStore, first_mark: dateti
     rows = store.read_version(written)
     next_mark = max(mark, rows.agg(F.max("touched_at")).first()[0] or mark)
 
-    earlier = store.version(EXTRACT_HISTORY).folders if EXTRACT_HISTORY in store else ()
-    versions = {EXTRACT: written, EXTRACT_HISTORY: written.with_folders(earlier + written.folders)}
+    versions = {EXTRACT: written, EXTRACT_HISTORY: store.extended(EXTRACT_HISTORY, written)}
     store.publish(versions, {HIGH_WATER_MARK: next_mark.isoformat()})
     return rows.withColumn("next_mark", timestamp_literal(next_mark))
 

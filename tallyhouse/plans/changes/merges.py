@@ -18,7 +18,7 @@ from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.merge import compare, upsert
 from tallyhouse.operators.tables import Table, apply_mapping
 from tallyhouse.parallel import run_steps
-from tallyhouse.plans.loads.verification import accepted_customers, judged_customers
+from tallyhouse.plans.loads.verification import accepted_customers, screened_customers
 from tallyhouse.plans.loads.warehouse import open_target, start_from
 from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import TableStore
@@ -62,11 +62,11 @@ def upsert_customers(
     """Merge the feed's accepted customers into the stored ones, touching audit times only on real changes."""
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS)
-    judged = materialize(judged_customers(snapshot.feed))
+    screened = materialize(screened_customers(snapshot.feed))
     merged, _ = run_steps(
         spark,
-        lambda: merge_into(warehouse, CUSTOMERS, sound_rows(judged).drop(SOURCE_ROWS), load_time),
-        lambda: rejects.replace({CUSTOMERS.name: faulty_rows(judged)}),
+        lambda: merge_into(warehouse, CUSTOMERS, sound_rows(screened).drop(SOURCE_ROWS), load_time),
+        lambda: rejects.replace({CUSTOMERS.name: faulty_rows(screened)}),
     )
     return merged
 

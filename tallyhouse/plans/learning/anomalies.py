@@ -29,7 +29,7 @@ SIGNALS = ("amount", "time", "pace", "balance")
 STEP = 0.1
 # A customer's usual amount starts from everyone's, which weighs as much as this many of their own payments.
 PRIOR_PAYMENTS = 1.0
-# The pace of a customer with few transactions is judged over at least this many seconds.
+# The pace of a customer with few transactions is measured over at least this many seconds.
 MIN_ACTIVE_SECONDS = 30 * 86_400
 
 

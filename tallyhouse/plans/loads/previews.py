@@ -10,7 +10,7 @@ from tallyhouse.model.schema import TABLES
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.audit import stack
 from tallyhouse.operators.constraints import REASONS
-from tallyhouse.plans.loads.refresh import judge
+from tallyhouse.plans.loads.refresh import screen
 
 
 def preview_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that a refresh would set aside, per table and broken constraint; a row may break several."""
-    loads = judge(Snapshot(spark, data_dir).sources(*TABLES))
+    loads = screen(Snapshot(spark, data_dir).sources(*TABLES))
     reasons = stack(
         load.rejected.select(F.lit(table.name).alias("table_name"), F.explode(F.split(REASONS, ",")).alias("reason"))
         for table, load in loads.items()

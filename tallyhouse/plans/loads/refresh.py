@@ -1,6 +1,6 @@
-"""The full refresh: map the sources, judge every row, and replace the warehouse's tables.
+"""The full refresh: map the sources, screen every row, and replace the warehouse's tables.
 
-Nothing in the warehouse changes until all tables are mapped and judged, so a missing column, an
+Nothing in the warehouse changes until all tables are mapped and screened, so a missing column, an
 unreadable source or a strict violation leaves it as it was. A stopped refresh is simply run again.
 """
 
@@ -37,15 +37,15 @@ class Load:
     """A table's mapped rows, each with its ``source_rows`` and the ``reasons`` that speak against it."""
 
     mapped: DataFrame
-    judged: DataFrame
+    screened: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
-        return sound_rows(self.judged).drop(SOURCE_ROWS)
+        return sound_rows(self.screened).drop(SOURCE_ROWS)
 
     @property
     def rejected(self) -> DataFrame:
-        return faulty_rows(self.judged)
+        return faulty_rows(self.screened)
 
 
 class ConstraintViolation(Exception):
@@ -78,7 +78,7 @@ def read_sources(
         return extracted | {FEED: read_feed(spark, feed_folder, **csv_options)}
 
 
-def judge(
+def screen(
     sources: Mapping[str, DataFrame],
     tables: Sequence[Table] = TABLES,
     *,
@@ -89,7 +89,7 @@ def judge(
     """Map tables from their sources and check every row against the table's constraints.
 
     A reference must find an accepted parent row, or a ``stored`` one if the parent is not being loaded.
-    ``strict`` judges the rows as a database would judge the inserts: repeats are kept, and all count as
+    ``strict`` treats the rows as a database would treat the inserts: repeats are kept, and all count as
     faults. The feed is parsed once per table, into staging files that all the checks share.
     """
     spark = next(iter(sources.values())).sparkSession
@@ -109,10 +109,10 @@ def judge(
 
     def check(table: Table) -> Load:
         parents = {field.references: parent_rows(field.references) for field in table.foreign_keys}
-        judged = with_reasons(
+        screened = with_reasons(
             mapped[table], table, parents, first_value_wins=not strict, keys_are_distinct=table == CUSTOMERS
         )
-        return Load(mapped[table], judged)
+        return Load(mapped[table], screened)
 
     with _stage("check the constraints"):
         for generation in generations(tables):
@@ -136,7 +136,7 @@ def refresh(
     is. The first error stops the refresh; it is logged and raised with the name of its stage.
     """
     load_time = load_time or datetime.now()
-    loads = judge(sources, tables, strict=strict, latest_year=latest_year, stored=warehouse)
+    loads = screen(sources, tables, strict=strict, latest_year=latest_year, stored=warehouse)
 
     def set_faulty_rows_aside() -> None:
         with _stage("set the faulty rows aside"):
@@ -151,7 +151,7 @@ def refresh(
     if warehouse.atomic and not strict:
         run_steps(warehouse.spark, replace_tables, set_faulty_rows_aside)
     else:
-        # Setting rows aside judges them all, so a bad source fails here, before any table is emptied.
+        # Setting rows aside screens them all, so a bad source fails here, before any table is emptied.
         set_faulty_rows_aside()
         replace_tables()
     return loads

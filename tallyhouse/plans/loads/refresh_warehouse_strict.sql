@@ -1,4 +1,4 @@
-WITH judged (table_name, bad) AS (
+WITH screened (table_name, bad) AS (
     SELECT table_name, length(value) > 50 OR (value IS NOT NULL AND count(*) OVER (PARTITION BY table_name, value) > 1)
     FROM @mapped_lookups
     UNION ALL
@@ -19,7 +19,7 @@ WITH judged (table_name, bad) AS (
            ('customers', (SELECT count(*) FROM dw_customers)), ('transactions', (SELECT count(*) FROM dw_transactions))
 ), counted AS (
     SELECT name AS table_name, rows_before, count(table_name) AS mapped_rows, count(*) FILTER (bad) AS bad_rows
-    FROM before LEFT JOIN judged ON table_name = name
+    FROM before LEFT JOIN screened ON table_name = name
     GROUP BY name, rows_before
 )
 SELECT table_name, mapped_rows, bad_rows, sum(bad_rows) OVER () = 0 AS published,

@@ -11,17 +11,17 @@ from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, GENDERS, TABLES, TRANSA
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.audit import row_counts, stack
 from tallyhouse.operators.constraints import REASONS, sound_rows, with_reasons
-from tallyhouse.plans.loads.refresh import judge
+from tallyhouse.plans.loads.refresh import screen
 
 
-def judged_customers(feed: DataFrame) -> DataFrame:
+def screened_customers(feed: DataFrame) -> DataFrame:
     """The feed's customers with their ``reasons``. Their checks need no other table, so nothing is staged."""
     return with_reasons(map_customers(feed), CUSTOMERS, {}, keys_are_distinct=True)
 
 
 def accepted_customers(feed: DataFrame) -> DataFrame:
     """The customers that a load would store."""
-    return sound_rows(judged_customers(feed)).drop(SOURCE_ROWS)
+    return sound_rows(screened_customers(feed)).drop(SOURCE_ROWS)
 
 
 def spot_checks(
@@ -52,12 +52,12 @@ def spot_checks(
     )
 
 
-def reconcile(judged_transactions: DataFrame) -> DataFrame:
+def reconcile(screened_transactions: DataFrame) -> DataFrame:
     """Per transaction date: the feed's rows and money, split into repeats, loaded and rejected."""
     loaded = (F.col(REASONS) == "").cast("long")
     weights = {"feed": F.col(SOURCE_ROWS), "repeat": F.col(SOURCE_ROWS) - 1, "loaded": loaded, "rejected": 1 - loaded}
     amount = F.col("transaction_amount")
-    return judged_transactions.groupBy("transaction_date").agg(
+    return screened_transactions.groupBy("transaction_date").agg(
         *[F.sum(weight).alias(f"{part}_rows") for part, weight in weights.items()],
         *[money_sum(amount * weight.cast("decimal(19,0)")).alias(f"{part}_amount") for part, weight in weights.items()],
     )
@@ -71,14 +71,14 @@ def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_spot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check ranges, genders, the year cut-off and the time format of the rows that a refresh stores."""
-    loads = judge(Snapshot(spark, data_dir).sources(*TABLES))
+    loads = screen(Snapshot(spark, data_dir).sources(*TABLES))
     return spot_checks(*[loads[table].accepted for table in (CAMPAIGN, CUSTOMERS, TRANSACTIONS)])
 
 
 def reconcile_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove per day that every feed row and rupee was loaded, dropped as a repeat, or rejected."""
     tables = [CUSTOMERS, TRANSACTIONS]
-    return reconcile(judge(Snapshot(spark, data_dir).sources(*tables), tables)[TRANSACTIONS].judged)
+    return reconcile(screen(Snapshot(spark, data_dir).sources(*tables), tables)[TRANSACTIONS].screened)
 
 
 def customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

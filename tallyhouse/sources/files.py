@@ -30,10 +30,6 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, folder: str) -> None:
-        system, location = self._locate(folder)
-        system.mkdirs(location)
-
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

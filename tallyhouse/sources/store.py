@@ -114,8 +114,12 @@ class TableStore:
         if name not in self:
             return self.stage(name, rows)
         current = self.version(name)
-        added = self.stage(name, rows.to(current.schema), current.layout)
-        return current.with_folders(current.folders + added.folders)
+        return self.extended(name, self.stage(name, rows.to(current.schema), current.layout))
+
+    def extended(self, name: str, added: Version) -> Version:
+        """The table's next version, if staged rows of the same schema and layout are added to it."""
+        earlier = self.version(name).folders if name in self else ()
+        return added.with_folders(earlier + added.folders)
 
     def stage_split(self, name: str, rows: DataFrame, condition: Column) -> tuple[Version, Version]:
         """Write rows in one pass as two versions: those for which ``condition`` is true, and all others."""

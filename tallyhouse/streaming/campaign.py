@@ -44,8 +44,7 @@ class CampaignConversion(StreamJob):
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         store, key = self.store, CAMPAIGN.key
         newest = keep_last(batch, [key], ["change_id"])
-        remembered = store.version(self.contributions_table)
-        known = keep_last(store.read_version(remembered).join(newest, key, "left_semi"), [key], ["change_id"])
+        known = keep_last(store.read(self.contributions_table).join(newest, key, "left_semi"), [key], ["change_id"])
         paired = newest.join(known.toDF(key, "known_change_id", "undoes"), key, "left")
         is_newer = F.isnull("known_change_id") | (F.col("change_id") > F.col("known_change_id"))
         written = store.stage(self.contributions_table, paired.where(is_newer).drop("known_change_id"))
@@ -56,7 +55,7 @@ class CampaignConversion(StreamJob):
             "undoes.job", *[(-F.col("undoes")[name]).alias(name) for name in FIGURES]
         )
         return {
-            self.contributions_table: remembered.with_folders(remembered.folders + written.folders),
+            self.contributions_table: store.extended(self.contributions_table, written.without("undoes")),
             self.table: store.stage(self.table, _summed(self.result().unionByName(added).unionByName(undone))),
         }
 

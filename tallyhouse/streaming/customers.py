@@ -99,18 +99,26 @@ class CustomerSessions(KeyedJob):
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         slot = F.floor(epoch_seconds("moment") / max(self.gap_seconds, 1)).alias("slot")
-        spans = batch.where(F.isnotnull("moment")).groupBy("customer_id", slot).agg(
-            F.min("moment").alias("session_start"),
-            F.max("moment").alias("session_end"),
-            F.count("*").alias("transactions"),
-            money_sum("amount").alias("total_amount"),
-        ).drop("slot")
-        if self.table in self.store:
-            touched = self.store.read(self.table).join(
-                spans.select("customer_id").distinct(), "customer_id", "left_semi"
+        spans = (
+            batch.where(F.isnotnull("moment"))
+            .groupBy("customer_id", slot)
+            .agg(
+                F.min("moment").alias("session_start"),
+                F.max("moment").alias("session_end"),
+                F.count("*").alias("transactions"),
+                money_sum("amount").alias("total_amount"),
             )
-            spans = spans.unionByName(self.current(touched).drop(BATCH))
-        return super().stage(merge_spans(spans, self.gap_seconds), batch_id)
+            .drop("slot")
+        )
+        if self.table not in self.store:
+            return super().stage(merge_spans(spans, self.gap_seconds), batch_id)
+        spans.persist()
+        try:
+            active = spans.select("customer_id").distinct()
+            stored = self.current(self.store.read(self.table).join(active, "customer_id", "left_semi"))
+            return super().stage(merge_spans(spans.unionByName(stored.drop(BATCH)), self.gap_seconds), batch_id)
+        finally:
+            spans.unpersist()
 
 
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -119,12 +127,13 @@ def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     starts_session = F.coalesce(epoch_seconds("session_start") - epoch_seconds(reached) > gap_seconds, F.lit(True))
     numbered = spans.withColumn("starts", starts_session).withColumn("session", F.count_if("starts").over(in_time))
-    return numbered.groupBy("customer_id", "session").agg(
+    sessions = numbered.groupBy("customer_id", "session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("transactions").alias("transactions"),
         money_sum("total_amount").alias("total_amount"),
-    ).drop("session")
+    )
+    return sessions.drop("session")
 
 
 class ActivityAfterDeletion(StreamJob):
@@ -152,27 +161,28 @@ class ActivityAfterDeletion(StreamJob):
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         store = self.store
-        arrived = {
-            self.activity_table: batch.select("customer_id", "transaction_id", "moment").where(F.isnotnull("moment")),
-            self.requests_table: batch.select("customer_id", "requested_at").where(F.isnotnull("requested_at")),
-        }
-        versions = store.stage_appends(arrived)
-        new_activity, new_requests = (
-            store.read_version(version.with_folders(version.folders[-1:])) for version in versions.values()
-        )
+        timed = batch.where(F.isnotnull("moment") | F.isnotnull("requested_at"))
+        activity, requests = store.stage_split(self.activity_table, timed, F.isnotnull("moment"))
+        activity, requests = activity.without("requested_at"), requests.without("transaction_id", "moment")
+        all_requests = store.extended(self.requests_table, requests)
 
-        matches = self._matches(new_activity, store.read_version(versions[self.requests_table]))
+        matches = self._matches(store.read_version(activity), store.read_version(all_requests))
         if self.table in store:
-            first, last = new_requests.agg(F.min("requested_at"), F.max("requested_at")).first()
-            if first is not None:
-                within_reach = F.col("moment").between(
-                    timestamp_literal(first), timestamp_literal(last) + self._reach()
-                )
-                matches = matches.unionByName(
-                    self._matches(store.read(self.activity_table).where(within_reach), new_requests)
-                )
-            matches = matches.distinct().join(store.read(self.table), matches.columns, "left_anti")
-        return versions | {self.table: store.stage_append(self.table, matches.distinct())}
+            matches = matches.unionByName(self._earlier_matches(store.read_version(requests)))
+            matches = matches.distinct().join(self.result(), matches.columns, "left_anti")
+        return {
+            self.activity_table: store.extended(self.activity_table, activity),
+            self.requests_table: all_requests,
+            self.table: store.stage_append(self.table, matches.distinct()),
+        }
+
+    def _earlier_matches(self, requests: DataFrame) -> DataFrame:
+        """Match new requests with stored transactions, whose files are skipped unless their times can match."""
+        first, last = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
+        within_reach = F.lit(False)
+        if first is not None:
+            within_reach = F.col("moment").between(timestamp_literal(first), timestamp_literal(last) + self._reach())
+        return self._matches(self.store.read(self.activity_table).where(within_reach), requests)
 
     def _matches(self, activity: DataFrame, requests: DataFrame) -> DataFrame:
         """Join on customer and day, so that a request only meets the transactions of the days that it reaches."""

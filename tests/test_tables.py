@@ -92,9 +92,9 @@ def test_every_constraint_fires(either_spark, first_value_wins):
     }
     rows = frame(either_spark, BRANCH.schema.toDDL(), list(expected))
     regions = frame(either_spark, "region_id int", [(1,), (1,), (None,)])
-    judged = with_reasons(rows, BRANCH, {REGION: regions}, first_value_wins=first_value_wins).collect()
-    assert len(judged) == len(expected)
-    assert {tuple(row[:-1]): row.reasons for row in judged} == expected
+    screened = with_reasons(rows, BRANCH, {REGION: regions}, first_value_wins=first_value_wins).collect()
+    assert len(screened) == len(expected)
+    assert {tuple(row[:-1]): row.reasons for row in screened} == expected
 
 
 def test_a_delete_cascades_through_generations_and_spares_dangling_rows(either_spark):
