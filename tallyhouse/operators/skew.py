@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ MIN_HOT_ROWS = 20_000
 SAMPLED_PER_HOT_KEY = 200
 # A table is not sampled if, at this size per row, it is too small to hold a hot key.
 MIN_BYTES_PER_ROW = 8
+# Salts land in partitions at random, so a partition's worth of rows is cut into many to even that out.
+SALTS_PER_PARTITION = 16
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -28,8 +32,8 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there are none.
+def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hot keys, by their ``xxhash64``, each with its estimated share of the rows.
 
     A key is hot if it alone would fill half of a shuffle partition, so there are at most twice as many
     as partitions. The sample only decides how rows are routed; it never changes a result.
@@ -37,17 +41,21 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     if estimated_bytes(rows) < min_rows * MIN_BYTES_PER_ROW:
-        return None
+        return {}
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
     most_keys = 2 * shuffle_partitions(spark)
-    fingerprint = F.xxhash64(*keys)
 
     # The rollup's total, which has no fingerprint, comes along with the largest counts.
-    counts = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0).rollup("fingerprint").count()
+    counts = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(fraction, seed=0).rollup("fingerprint").count()
     largest = dict(counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most_keys + 1))
     sampled = largest.pop(None, 0)
-    hot = [key for key, count in largest.items() if count * most_keys >= sampled]
-    return fingerprint.isin(hot) if hot else None
+    return {fingerprint: count / sampled for fingerprint, count in largest.items() if count * most_keys >= sampled}
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of hot keys, or None if there are none."""
+    hot = hot_key_shares(rows, keys)
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
 
 
 def lookup_join(
@@ -60,20 +68,34 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large, possibly skewed table to one that has few rows per key.
 
-    A lookup that passes the size check is left to Spark's broadcast join. Otherwise the rows of hot keys
-    are salted by their input partition and only those keys' lookup rows are repeated for every salt.
-    ``keys_from`` is a cheaper frame than ``facts`` with the same key columns, in which to look for hot keys.
+    A lookup that passes the size check is left to Spark's broadcast join. Otherwise each hot key's rows are
+    spread over salts, and only those keys' lookup rows are repeated for every salt. Salts come from the
+    rows' values, so ``facts`` should hold only the columns that are needed. ``keys_from`` is a cheaper frame
+    with the same key columns, in which to look for hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps or drops rows of its left side; it cannot be {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if fits_broadcast(lookup) else hot_key_test(facts if keys_from is None else keys_from, keys)
-    if is_hot is None:
+    hot = {} if fits_broadcast(lookup) else hot_key_shares(facts if keys_from is None else keys_from, keys)
+    if not hot:
         return facts.join(lookup, keys, how)
 
+    salts = _salt_counts(hot, F.xxhash64(*keys), shuffle_partitions(facts.sparkSession))
+    # A task that runs again gives a row the same salt. The partition is what tells identical rows apart.
+    scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    salted = facts.withColumn("_salt", F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0))
     # Equal values of different types hash differently, and both sides must agree on what is hot.
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    salts = shuffle_partitions(facts.sparkSession)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(hot: Mapping[int, float], fingerprint: Column, partitions: int) -> Column:
+    """A key's number of salts: 1, or a power of two in proportion to a hot key's share.
+
+    All keys together thus repeat a number of lookup rows that depends on the partitions alone.
+    """
+    by_count = defaultdict(list)
+    for key, share in hot.items():
+        by_count[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * partitions * share))].append(key)
+    return F.coalesce(*[F.when(fingerprint.isin(found), count) for count, found in by_count.items()], F.lit(1))

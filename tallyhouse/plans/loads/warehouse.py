@@ -60,7 +60,8 @@ def integrity_report(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its rows, its different keys, and its rows with a reference that finds no parent."""
 
     def figures(table: Table) -> DataFrame:
-        rows, orphaned = warehouse.read(table), F.lit(False)
+        rows = warehouse.read(table).select(table.key, *[field.name for field in table.foreign_keys])
+        orphaned = F.lit(False)
         for field in table.foreign_keys:
             parent, found = field.references, f"_found_{field.name}"
             keys = warehouse.read(parent).select(F.col(parent.key).alias(field.name), F.lit(True).alias(found))

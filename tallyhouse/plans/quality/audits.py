@@ -46,9 +46,8 @@ def audit_rules(spark: SparkSession, data_dir: str, latest_year: int = LATEST_YE
         "born_before": F.col("birth_date") <= F.col("transaction_date"),
     }
     campaign_rules = {"audit_order": F.col("updated_at") >= F.col("created_at")}
-    with_births = lookup_join(
-        snapshot.transactions, snapshot.customers.select("customer_id", "birth_date"), "customer_id"
-    )
+    timed = snapshot.transactions.select("customer_id", "transaction_date", "transaction_time")
+    with_births = lookup_join(timed, snapshot.customers.select("customer_id", "birth_date"), "customer_id")
     return stack(
         [
             rule_outcomes(snapshot.customers, customer_rules),

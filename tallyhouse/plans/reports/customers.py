@@ -61,7 +61,8 @@ def rollup_by_location(customers: DataFrame, transactions: DataFrame) -> DataFra
 
 def spend_by_demographics(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Total and exact median amount per gender and ten-year band of the age on the day of the transaction."""
-    payments = with_required(transactions, amount=stored_money("transaction_amount"))
+    readable = with_required(transactions, amount=stored_money("transaction_amount"))
+    payments = readable.select("customer_id", "transaction_date", "amount")
     joined = lookup_join(payments, customers.select("customer_id", "birth_date", "gender"), "customer_id", "inner")
     born = F.col("birth_date")
     plausible = (born != UNKNOWN_BIRTH_DATE) & (born <= F.col("transaction_date"))

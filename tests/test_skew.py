@@ -15,6 +15,7 @@ from tallyhouse.operators.groups import Groups, HotGroups, exact_medians, per_gr
 from tallyhouse.operators.ordering import Scan, missing_ranges, number_rows
 from tallyhouse.operators.skew import hot_key_test, lookup_join
 from tests.compare import assert_same_rows, components_by_search, rows_of
+from tests.conftest import AT_SCALE, session_with
 from tests.snapshots import frame
 
 
@@ -40,11 +41,15 @@ def test_a_salted_join_equals_a_plain_one(skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_joined_in_several_tasks(spark_at_scale):
-    facts = spark_at_scale.range(0, 3000, 1, 6).select(F.lit(7).alias("key"))
-    joined = lookup_join(facts, spark_at_scale.range(10).toDF("key"), "key", "inner")
+@pytest.mark.parametrize("identical_rows", [False, True])
+def test_a_hot_key_is_joined_evenly_by_all_tasks(spark, identical_rows):
+    session = session_with(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "8"})
+    # Different rows spread even from a single input partition; identical ones spread by their partitions.
+    numbers = session.range(0, 8000, 1, 100 if identical_rows else 1)
+    facts = numbers.select(F.lit(7).alias("key"), F.lit(0) if identical_rows else "id")
+    joined = lookup_join(facts, session.range(10).toDF("key"), "key", "inner")
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 3000 and len(per_task) > 1
+    assert sum(per_task) == 8000 and len(per_task) == 8 and max(per_task) < 2 * 1000
 
 
 def every_scan(value) -> Scan:
