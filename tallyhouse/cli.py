@@ -37,7 +37,7 @@ def _refresh(options: argparse.Namespace) -> int:
     sources = read_sources(
         spark, marketing, options.feed, schema=options.schema, multiLine=str(options.multi_line).lower()
     )
-    warehouse, rejects = _warehouse(spark, options), TableStore(spark, options.rejects)
+    warehouse, rejects = _warehouse(spark, options, create_missing=True), TableStore(spark, options.rejects)
     try:
         loads = refresh(
             sources,
@@ -54,7 +54,7 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _verify(options: argparse.Namespace) -> int:
-    warehouse = _warehouse(_session(), options)
+    warehouse = _warehouse(_session(), options, create_missing=False)
     report = integrity_report(warehouse).cache()
     report.show(len(TABLES), truncate=False)
     tables = [warehouse.read(table) for table in (CAMPAIGN, CUSTOMERS, TRANSACTIONS)]
@@ -92,9 +92,9 @@ def _database(location: str, role: str) -> Database | None:
     return Database(location, {name: value for name, value in given.items() if value})
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, options: argparse.Namespace, *, create_missing: bool) -> Warehouse:
     if database := _database(options.warehouse, "WAREHOUSE"):
-        return DatabaseWarehouse(spark, database, schema=options.schema)
+        return DatabaseWarehouse(spark, database, schema=options.schema, create_missing=create_missing)
     return FolderWarehouse(spark, options.warehouse)
 
 

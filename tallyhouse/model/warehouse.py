@@ -106,13 +106,19 @@ class DatabaseWarehouse(Warehouse):
     ATTEMPTS = 3
 
     def __init__(
-        self, spark: SparkSession, database: Database, tables: Sequence[Table] = TABLES, schema: str | None = None
+        self,
+        spark: SparkSession,
+        database: Database,
+        tables: Sequence[Table] = TABLES,
+        schema: str | None = None,
+        *,
+        create_missing: bool = True,
     ):
         super().__init__(spark, tables)
         self.database = database
         self._prefix = f"{schema}." if schema else ""
         for table in with_dependents(self.tables, self.tables):
-            if not database.has_table(spark, self._name(table)):
+            if create_missing and not database.has_table(spark, self._name(table)):
                 self._create(table)
 
     def read(self, table: Table) -> DataFrame:

@@ -29,6 +29,7 @@ from tallyhouse.plans.loads.warehouse import (
 )
 from tallyhouse.plans.quality.feed import quarantine_feed_rows
 from tallyhouse.sources.csv import HeaderMismatch
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import TableStore
 from tests import snapshots
 from tests.compare import assert_matches_spec, assert_same_rows, rows_of
@@ -229,3 +230,11 @@ def test_the_command_line_refreshes_and_verifies(spark, clean_dir, tmp_path: Pat
     assert main(["run", "customers_by_gender", "--data-dir", clean_dir]) == 0
     assert main(["jobs"]) == 0
     assert "1965-06-21" in capsys.readouterr().out
+
+
+def test_verifying_a_database_creates_no_tables(spark):
+    database = Database.embedded(spark)
+    assert not database.has_table(spark, CUSTOMERS.name)
+    with pytest.raises(Exception, match="does not exist|cannot be found"):
+        main(["verify", "--warehouse", database.url])
+    assert not database.has_table(spark, CUSTOMERS.name)
