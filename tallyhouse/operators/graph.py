@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -32,18 +32,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     makes two moves, after Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): a link
     skips ahead to its target's smallest target, and a node's other targets are hung under its smallest.
     Links never multiply, and a chain takes a number of passes logarithmic in its length. Every pass is
-    written to shared storage, so a lost executor costs one task and not the whole history.
+    written to shared storage, so a lost executor costs one task and not the whole history, and removed
+    once the next one is complete.
     """
     ends = [F.col(name) for name in links.columns]
     pointing_down = links.where(ends[0] != ends[1]).select(
         F.greatest(*ends).alias("node"), F.least(*ends).alias("root")
     )
-    current = materialize(pointing_down.distinct())
+    stored = materialize(pointing_down.distinct())
     while True:
-        moved = materialize(_hang_under_smallest(_skip_ahead(current), current))
-        current = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return current
+        current = stored.select("node", "root")
+        earlier, stored = stored, materialize(_hang_under_smallest(_skip_ahead(current), current))
+        release(earlier)
+        if stored.where("moved").isEmpty():
+            return stored.drop("moved")
 
 
 def _smallest_targets(links: DataFrame, key: str) -> DataFrame:

@@ -39,17 +39,25 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a new file so that readers see all of it or nothing. An existing file is never replaced."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all that it holds. Only for folders whose names this library generated."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def make_temporary_folder(self, parent: str) -> str:
         """Create a folder with a new name under ``parent``; it goes away when the application ends."""
         folder = f"{parent}/temporary-{uuid.uuid4().hex}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tallyhouse.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _temporary_roots: dict[str, str] = {}
+_materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.RLock()
 
 
@@ -42,12 +44,24 @@ def temporary_folder(spark: SparkSession) -> str:
         return f"{_temporary_roots[parent]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage and read them from there.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into shared storage and read them from there; ``options`` go to the Parquet writer.
 
     This cuts the lineage in a way that survives lost executors, lets later steps read single columns,
     and tells the planner the rows' real size.
     """
     folder = temporary_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**options).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with _lock:
+        _materialized[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Other frames are ignored."""
+    for frame in frames:
+        with _lock:
+            folder = _materialized.pop(frame, None)
+        if folder:
+            Files(frame.sparkSession).remove(folder)
