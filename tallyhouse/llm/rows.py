@@ -25,11 +25,10 @@ def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFram
     return named.join(dropped.toDF(key), named[id_column] == F.col(key), "left_anti").union(unnamed)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, max_rows: int) -> DataFrame:
-    """The documents of at most ``max_rows`` labels, chosen by a hash of their ids, as ``text`` and ``label``.
+def labelled_sample(rows: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """The rows whose ``id`` has one of at most ``max_labels`` labels, chosen by a hash, with that ``label``.
 
     ``labels`` has the id and then the label. Null labels are left out, and of several for one id the greatest holds.
     """
     known = labels.toDF("id", "label").dropna().groupBy("id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    return ids_and_texts(docs, id_column, "text").join(F.broadcast(chosen), "id").select("text", "label")
+    return rows.join(F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_labels)), "id")
