@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import quality, toxicity
 from tallyhouse.llm.decontamination import with_contamination
 from tallyhouse.llm.encoding import tokenizer_path
 from tallyhouse.llm.exact_dedup import exact_duplicates
+from tallyhouse.llm.html.extraction import train_extractor, with_main_text
 from tallyhouse.llm.jaccard import jaccard_components
+from tallyhouse.llm.language import train_language_model, with_language
 from tallyhouse.llm.packing import pack_mixture
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.texts import single_spaced
@@ -22,12 +25,20 @@ from tallyhouse.llm.token_counts import paragraph_sections, with_token_counts
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# The documents that each model never learns from, so that it can be measured on them: a remainder and a divisor.
+HELD_OUT_OF_LANGUAGE = HELD_OUT_OF_QUALITY = 2, 4
+HELD_OUT_OF_TOXICITY = 0, 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(remainder: int, divisor: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor == remainder
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word passage of a benchmark item, and name those items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -93,3 +104,41 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict every document's from its text."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(*HELD_OUT_OF_LANGUAGE)
+    predicted = with_language(docs.select("doc_id", "text"), train_language_model(docs.where(~unseen)))
+    return predicted.select("doc_id", unseen.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, without its menus, adverts, comments and other furniture."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, train_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a ranking from three quarters of the quality labels, and score every document by it."""
+    unseen = held_out(*HELD_OUT_OF_QUALITY)
+    labels = read_table(spark, data_dir, "labels").where(~unseen).select("doc_id", "quality")
+    features = quality.quality_features(read_table(spark, data_dir, "documents"))
+    ranking = quality.train_ranking(features, quality.preference_pairs(labels))
+    scored = quality.score_quality(features, ranking, labels=labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", unseen.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The grammar, with what four fifths of the snapshot's toxicity labels teach about these documents."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~held_out(*HELD_OUT_OF_TOXICITY))
+    return toxicity.train_toxicity(docs, labels.select("doc_id", "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the abusive clauses in it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity_model(docs, data_dir), output="score")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(*HELD_OUT_OF_TOXICITY).alias("held_out"), "score", predicted)
