@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,19 @@ def struct(**columns: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def rows_in(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:
+    """The rows of a task as tuples, of which only a few are in memory at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield from zip(*[column.to_pylist() for column in batch.slice(start, step).columns])
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while part := list(itertools.islice(rows, size)):
+        yield pa.record_batch(list(map(list, zip(*part))), schema=schema)
+
+
 def slices(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[slice]:
     """Consecutive rows within both limits; a row above ``max_size`` stands alone."""
     offsets, start = offsets_of(sizes), 0

@@ -15,7 +15,9 @@ only those that still hold different groups are joined with each other.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists, offsets_of, pack, sort_each, sums_of, unpack
+from tallyhouse.llm.arrays import batches_of, lists, offsets_of, pack, rows_in, sort_each, sums_of, unpack
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.fingerprints import CountsOf, in_shards, one_row_per_id, shard_count, with_corpus_counts
 from tallyhouse.llm.rows import ids_and_texts, without_ids
@@ -39,6 +41,7 @@ THRESHOLD = 0.75
 TILE_SHINGLES = 250_000
 SET_OVERHEAD = 128
 
+_LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
 _SETS = "id long, size long, tokens binary, weight long, prefix array<long>, short_prefix long"
 
 
@@ -217,16 +220,18 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
 def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the sets of each cell by a signature tree, and link their labels to the smallest connected one."""
 
-    def join_cell(cell: pa.Table) -> pa.Table:
-        labels = cell["label"].to_pylist()
-        join = SignatureJoin(*unpack(cell["tokens"], np.uint64), cell["size"].to_pylist(), labels, threshold)
+    def join_cell(members: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+        labels, sizes, tokens = map(list, zip(*sorted(members)))
+        join = SignatureJoin(*unpack(pa.array(tokens, pa.binary()), np.uint64), sizes, labels, threshold)
         smallest: dict[int, int] = {}
-        targets = {
-            label: smallest.setdefault(join.root(member), label)
-            for member, label in sorted(enumerate(labels), key=lambda pair: pair[1])
-        }
-        linked = np.array([link for link in targets.items() if link[0] != link[1]], np.int64).reshape(-1, 2)
-        return pa.table({"node": linked[:, 0].copy(), "root": linked[:, 1].copy()})
-
-    filled = cells.join(sets.select("id", "size", "tokens"), "id").drop("id")
-    return filled.groupBy("leader", "cell").applyInArrow(join_cell, "node long, root long")
+        targets = {label: smallest.setdefault(join.root(member), label) for member, label in enumerate(labels)}
+        return ((label, target) for label, target in targets.items() if label != target)
+
+    def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_cell = itertools.groupby(rows_in(batches), lambda row: row[:2])
+        return batches_of((link for _, rows in by_cell for link in join_cell([row[2:] for row in rows])), _LINKS)
+
+    # Most cells hold two or three sets, too few for a call from Spark each, so a task walks through its cells.
+    filled = cells.join(sets.select("id", "size", "tokens"), "id").select("leader", "cell", "label", "size", "tokens")
+    ordered = filled.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
+    return ordered.mapInArrow(join_cells, "node long, root long")

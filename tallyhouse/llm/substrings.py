@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import changes, lists, offsets_of, struct, sums_of
+from tallyhouse.llm.arrays import batches_of, changes, lists, offsets_of, rows_in, struct, sums_of
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.fingerprints import CountsOf, in_shards, one_row_per_id, shard_count, with_corpus_counts
 from tallyhouse.llm.rows import ids_and_texts
-from tallyhouse.llm.texts import CHUNK_ROWS, Words, window_hashes
+from tallyhouse.llm.texts import Words, window_hashes
 from tallyhouse.sources.scratch import release
 from tallyhouse.sources.sizes import shuffle_partitions
 
@@ -92,10 +92,8 @@ def _earlier_repeats(texts: DataFrame, shards: int, min_words: int) -> DataFrame
     release(stretches)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        found = repeats_in_subtrees((((doc, start), suffix) for doc, start, suffix in rows), min_words)
-        while part := [(*position, depth) for position, depth in itertools.islice(found, CHUNK_ROWS)]:
-            yield pa.record_batch(list(map(list, zip(*part))), schema=_REPEATS)
+        found = repeats_in_subtrees((((doc, start), suffix) for doc, start, suffix in rows_in(batches)), min_words)
+        return batches_of(((*position, depth) for position, depth in found), _REPEATS)
 
     leaves = suffixes.where(F.isnotnull("suffix")).select("id", "start", "suffix")
     grouped = leaves.repartition(_group_prefix(leaves, min_words)).sortWithinPartitions("suffix")
