@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, pack, ranges, slices, unpack
-from tallyhouse.llm.texts import CHUNK_ROWS, WHITE_SPACE, decoded
-
-# Texts are encoded in chunks this large, since the remembered pieces are looked through once for each.
-ENCODING_CHUNK_BYTES = 4 << 20
-# A worker that remembers more bytes of pieces than this keeps the half that it met first, the commoner ones.
-MAX_REMEMBERED_BYTES = 16 << 20
+from tallyhouse.llm.texts import CHUNK_ROWS, WHITE_SPACE
+
+# Texts are encoded in chunks this large; a chunk looks each of its distinct pieces up once.
+ENCODING_CHUNK_BYTES = 2 << 20
+# A worker that remembers more than this forgets the pieces that it met last, the rarer ones. An entry takes
+# about ``ENTRY_BYTES`` besides its text and tokens.
+MAX_REMEMBERED_BYTES = 160 << 20
+ENTRY_BYTES = 120
 # The tokenizer's results take hundreds of bytes per token, so it is given this much text at a time.
 TOKENIZER_CALL_BYTES = 64 << 10
 
@@ -40,8 +43,9 @@ _CLIP_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
 # Text is cut between a visible ASCII character and white space, and between a letter and one of these marks.
-_CUT_MARKS = b".,;:!?"
+_CUT_MARKS = string.punctuation.replace("|", "").encode()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -65,11 +69,11 @@ class Encoder:
     def __init__(self, settings: str, with_spans: bool):
         parsed = json.loads(settings) | {"post_processor": None, "truncation": None, "padding": None}
         self.tokenizer, self.with_spans = Tokenizer.from_str(json.dumps(parsed)), with_spans
-        self.cuts_freely = _keeps_words_apart(parsed)
-        self._pieces = pa.array([], pa.binary())
-        self._offsets = np.zeros(1, np.int64)
-        # The ids, and with spans the starts and ends, of the remembered pieces' tokens.
-        self._tokens = [np.zeros(0, np.int32) for _ in range(3 if with_spans else 1)]
+        family = _family(parsed)
+        self.cuts_freely, self.folds_case = family is not None, family == "clip" and not with_spans
+        # Per piece, its tokens as 32-bit integers: each one's id, and with spans its start and end.
+        self._remembered: dict[bytes, bytes] = {}
+        self._remembered_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The texts' offsets among the tokens, the ids, and with spans each token's start and end.
@@ -77,46 +81,42 @@ class Encoder:
         Spans count characters through all the texts. Null is empty.
         """
         data, text_offsets = unpack(texts)
+        data = _folded(data) if self.folds_case else data
         cuts = _cuts(data, text_offsets) if self.cuts_freely else np.unique(text_offsets)
         pieces = pack(data, cuts)
-        numbers = self._numbers(pieces)
-        firsts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - firsts
-        at = ranges(firsts, counts)
-        ids, *spans = [column[at] for column in self._tokens]
+        numbered, width = pieces.dictionary_encode(), 3 if self.with_spans else 1
+        tokens, offsets = unpack(pa.array(self._tokens_of(numbered.dictionary), pa.binary()), np.int32)
+        numbers, offsets = numbered.indices.to_numpy(), offsets // width
+        counts = np.diff(offsets)[numbers]
+        ids, *spans = tokens.reshape(-1, width).take(ranges(offsets[numbers], counts), axis=0).T
         if spans:
             piece_starts = offsets_of(pc.utf8_length(pieces.view(pa.string())).to_numpy())[:-1]
             shifts = np.repeat(piece_starts.astype(np.int32), counts)
             spans = [edge + shifts for edge in spans]
-        self._forget()
         return offsets_of(counts)[np.searchsorted(cuts, text_offsets)], ids, *spans
 
-    def _numbers(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place among the remembered ones, after the new ones have been encoded."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = numbered.dictionary[known:]
-        counts, tokens = [np.diff(self._offsets)], [[column] for column in self._tokens]
-        encode = self.tokenizer.encode_batch if self.with_spans else self.tokenizer.encode_batch_fast
-        for part in slices(pc.binary_length(new).to_numpy(), TOKENIZER_CALL_BYTES, CHUNK_ROWS):
-            encodings = encode(decoded(new[part]), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            tokens[0].append(np.fromiter(chain.from_iterable(ids), np.int32))
-            if self.with_spans:
-                edges = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in encodings)), np.int32)
-                tokens[1].append(edges[0::2])
-                tokens[2].append(edges[1::2])
-        self._pieces, self._offsets = numbered.dictionary, offsets_of(np.concatenate(counts))
-        self._tokens = [np.concatenate(parts) for parts in tokens]
-        return numbered.indices.to_numpy()[known:]
-
-    def _forget(self) -> None:
-        ends = unpack(self._pieces)[1]
-        if ends[-1] > MAX_REMEMBERED_BYTES:
-            kept = int(np.searchsorted(ends, MAX_REMEMBERED_BYTES // 2, "right")) - 1
-            self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
-            self._tokens = [column[: self._offsets[-1]] for column in self._tokens]
+    def _tokens_of(self, distinct: pa.Array) -> list[bytes]:
+        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._remembered.get, pieces))
+        new = [at for at, tokens in enumerate(found) if tokens is None]
+        sizes = pc.binary_length(distinct).to_numpy()[new]
+        for part in slices(sizes, TOKENIZER_CALL_BYTES, CHUNK_ROWS):
+            for at, tokens in zip(new[part], self._tokenized([pieces[at] for at in new[part]])):
+                found[at] = self._remembered[pieces[at]] = tokens
+                self._remembered_bytes += ENTRY_BYTES + len(pieces[at]) + len(tokens)
+        while self._remembered_bytes > MAX_REMEMBERED_BYTES:
+            self._remembered_bytes -= ENTRY_BYTES + sum(map(len, self._remembered.popitem()))
+        return found
+
+    def _tokenized(self, pieces: list[bytes]) -> list[bytes]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        if not self.with_spans:
+            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array("i", [value for token, span in zip(one.ids, one.offsets) for value in (token, *span)]).tobytes()
+            for one in self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -126,23 +126,40 @@ def _encoder(settings: str, with_spans: bool) -> Encoder:
     return Encoder(settings, with_spans)
 
 
-def _keeps_words_apart(settings: dict) -> bool:
+def _family(settings: dict) -> str | None:
+    """Which of the tokenizers that are known to keep words apart this one is built like, if any."""
     splitting, normalizer = settings["pre_tokenizer"] or {}, settings["normalizer"] or {}
     steps = splitting.get("pretokenizers", [splitting])
-    like_gpt2 = not normalizer and steps == [_GPT2_SPLITTING]
-    like_clip = normalizer.get("normalizers") == _CLIP_NORMALIZERS and steps[:1] == [_CLIP_SPLITTING]
     plain_additions = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        and not set(token["content"].encode()) & set(WHITE_SPACE + _CUT_MARKS)
+        _SPECIAL_TOKEN.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in settings["added_tokens"]
     )
-    return (like_gpt2 or like_clip) and plain_additions and not settings["model"].get("dropout")
+    if not plain_additions or settings["model"].get("dropout"):
+        return None
+    if not normalizer and steps == [_GPT2_SPLITTING]:
+        return "gpt2"
+    return "clip" if normalizer.get("normalizers") == _CLIP_NORMALIZERS and steps[:1] == [_CLIP_SPLITTING] else None
+
+
+def _folded(data: np.ndarray) -> np.ndarray:
+    """Do early what the normaliser would do to ASCII case and white space, so that fewer pieces differ.
+
+    A letter that a combining mark may follow is left to it, and so is text that may spell a special token.
+    """
+    content = data.tobytes()
+    if b"<|" in content:
+        return data
+    folded = np.frombuffer(content.translate(_LOWER_AND_SPACES), np.uint8).copy()
+    before_other = np.flatnonzero(data[1:] >= 0x80)
+    folded[before_other] = data[before_other]
+    return folded
 
 
 def _flags(*classes: bytes) -> bytes:
     return bytes(sum(1 << bit for bit, members in enumerate(classes) if byte in members) for byte in range(256))
 
 
+_LOWER_AND_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 _BEFORE_CUT = _flags(bytes(range(0x21, 0x7F)), string.ascii_letters.encode())
 _AFTER_CUT = _flags(WHITE_SPACE, _CUT_MARKS)
 
