@@ -85,7 +85,9 @@ FEATURES = (
     *("depth", "position", "text_before", "is_text", "children"),
     *("length", "share_of_page", "share_of_parent", "density", "link_density", "mark_density", "prose_share"),
     *("siblings", "place_among_siblings", "against_largest_sibling", "sibling_link_density", "parent_share_of_page"),
-    *("holds_headline", "after_headline", "headline_distance", "page_has_article", "inside_article", "inside_main"),
+    *("like_previous", "previous_length", "previous_link_density", "sibling_paragraphs", "parent_is_paragraph"),
+    *("holds_headline", "after_headline", "headline_distance", "headline_depth", "links_since_headline"),
+    *("page_has_article", "inside_article", "inside_main"),
     *("inside_content", "inside_furniture", "furniture_share", "is_furniture"),
     *(hint.name.lower() for hint in Hint),
 )
@@ -243,7 +245,7 @@ class Forest:
     def features(self) -> np.ndarray:
         """A row of ``FEATURES`` per node."""
         nodes, parents, roots = np.arange(len(self.parents)), self.parents, self.root_of
-        count, length, links = self.summed(np.ones(len(nodes))), self.summed(self.own_length), self.summed(self.own_links)
+        count, length, links = map(self.summed, (np.ones(len(nodes)), self.own_length, self.own_links))
         above = np.where(self.depths > 0, self.inherited(self.hints)[parents], 0)
         below_root = self.depths > 0
         children = np.bincount(parents[below_root], minlength=len(nodes))
@@ -252,6 +254,9 @@ class Forest:
         by_parent = np.argsort(np.where(below_root, parents, -1), kind="stable")[len(self.roots) :]
         place = np.zeros(len(nodes))
         place[by_parent] = np.arange(len(by_parent)) - (np.cumsum(children) - children)[parents[by_parent]]
+        previous = nodes.copy()
+        previous[by_parent[1:]] = np.where(place[by_parent[1:]] > 0, by_parent[:-1], by_parent[1:])
+        paragraphs = self.hints & Hint.PARAGRAPH > 0
 
         def before(values: np.ndarray) -> np.ndarray:
             running = np.cumsum(values) - values
@@ -262,9 +267,15 @@ class Forest:
 
         headlines = (self.hints & Hint.HEADLINE > 0) & (length > 0) & ((above | self.hints) & _FURNITURE == 0)
         holds_headline = self.summed(headlines) > 0
-        distance = np.zeros(len(nodes))
+        # The steps up to the nearest node that holds a headline, and from there down to the headline.
+        steps_up, steps_down = np.zeros(len(nodes)), np.where(headlines, 0, np.inf)
+        for level in reversed(self.levels):
+            np.minimum.at(steps_down, parents[level], steps_down[level] + 1)
         for level in self.levels:
-            distance[level] = np.where(holds_headline[level], 0, distance[parents[level]] + 1)
+            steps_up[level] = np.where(holds_headline[level], 0, steps_up[parents[level]] + 1)
+            steps_down[level] = np.where(holds_headline[level], steps_down[level], steps_down[parents[level]])
+        last_headline = np.maximum(np.maximum.accumulate(np.where(headlines, nodes, 0)), roots)
+        links_before = before(self.own_links)
         furnished = (above | self.hints) & _FURNITURE > 0
         articles = (self.hints & (Hint.ARTICLE | Hint.MAIN) > 0) & ~furnished
         prose = np.where((self.own_length >= 80) & (self.own_links * 3 < self.own_length), self.own_length, 0)
@@ -286,9 +297,16 @@ class Forest:
             "against_largest_sibling": share(length, largest[parents]),
             "sibling_link_density": share(links[parents] - links, length[parents] - length),
             "parent_share_of_page": share(length[parents], length[roots]),
+            "like_previous": (place > 0) & (self.hints == self.hints[previous]),
+            "previous_length": np.where(place > 0, length[previous], -1),
+            "previous_link_density": np.where(place > 0, share(links, length)[previous], -1),
+            "sibling_paragraphs": share(np.bincount(parents, paragraphs, len(nodes)), children)[parents],
+            "parent_is_paragraph": paragraphs[parents],
             "holds_headline": holds_headline,
             "after_headline": before(headlines.astype(float)) > 0,
-            "headline_distance": np.where(holds_headline[roots], distance, -1),
+            "headline_distance": np.where(holds_headline[roots], steps_up, -1),
+            "headline_depth": np.where(holds_headline[roots], steps_down, -1),
+            "links_since_headline": links_before - links_before[last_headline],
             "page_has_article": self.summed(articles)[roots] > 0,
             "inside_article": above & Hint.ARTICLE > 0,
             "inside_main": above & Hint.MAIN > 0,
