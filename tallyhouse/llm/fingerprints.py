@@ -23,8 +23,10 @@ from tallyhouse.llm.cluster import ship_library
 from tallyhouse.sources.sizes import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
-# Shards and buckets land in partitions at random, so each partition gets several to even that out.
-MIN_SHARDS_PER_PARTITION = 2
+# A small corpus gets smaller shards, a few per partition, to spread it evenly. They stop at a least size, since
+# every shard has a message for every bucket.
+SHARDS_PER_PARTITION = 2
+MIN_SHARD_BYTES = 512 << 10
 
 _MESSAGE = "shard int, bucket int, keys binary, counts binary"
 _HALF = np.uint64(32)
@@ -35,7 +37,8 @@ CountsOf = Callable[[np.ndarray], np.ndarray]
 def shard_count(rows: DataFrame) -> int:
     """How many shards keep each one's ``text`` near ``SHARD_BYTES``, counting a few bytes for every row."""
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
-    return max(-(-size // SHARD_BYTES), MIN_SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    spread = min(SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), size // MIN_SHARD_BYTES)
+    return max(size // SHARD_BYTES + 1, spread)
 
 
 def in_shards(rows: DataFrame, shards: int, by: Sequence[Column | str] = ()) -> DataFrame:
