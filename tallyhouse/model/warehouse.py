@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyhouse.model.schema import TABLES
 from tallyhouse.operators.constraints import delete_cascading
@@ -23,15 +24,14 @@ from tallyhouse.operators.tables import (
     with_serial_key,
 )
 from tallyhouse.parallel import run_together
-from tallyhouse.sources.database import Database, literal, quote, quote_table
+from tallyhouse.sources.database import Database, is_duplicate_key, literal, quote_table
 from tallyhouse.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse(ABC):
-    # Whether a replacement that fails midway leaves the old tables as they were.
-    atomic = False
+    """Every change becomes visible at once, or not at all."""
 
     def __init__(self, spark: SparkSession, tables: Sequence[Table]):
         self.spark = spark
@@ -42,15 +42,22 @@ class Warehouse(ABC):
         """The table's stored rows."""
 
     @abstractmethod
+    def staged(
+        self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()
+    ) -> AbstractContextManager[Callable[[], None]]:
+        """Write the rows of a ``replace`` out of sight, and give the step that makes them the tables' own."""
+
+    @abstractmethod
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that already have the table's columns and types."""
+
     def replace(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
         """Give tables new rows, parents first, and empty the ``emptied`` ones.
 
         Any other table that refers to one of them is emptied too, since its references would not hold.
         """
-
-    @abstractmethod
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows that already have the table's columns and types."""
+        with self.staged(contents, emptied) as publish:
+            publish()
 
     def truncate(self, table: Table) -> None:
         """Empty a table and, entirely, every table that refers to it. Their definitions stay."""
@@ -64,9 +71,7 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Parquet tables under one folder. Every change becomes visible at once, or not at all."""
-
-    atomic = True
+    """Parquet tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES):
         super().__init__(spark, tables)
@@ -75,14 +80,14 @@ class FolderWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.store.read_version(self._version(table))
 
-    def replace(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
+    @contextmanager
+    def staged(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> Iterator[Callable]:
         affected = with_dependents([*contents, *emptied], self.tables)
         versions = {table.name: self._version(table).with_folders([]) for table in affected}
         for generation in generations(contents):
             written = run_together(self.spark, lambda table: self.write(table, contents[table]), generation)
             versions.update(zip([table.name for table in generation], written))
-        self.store.publish(versions)
-        log.info("published %s", ", ".join(versions))
+        yield lambda: self.store.publish(versions)
 
     def write(self, table: Table, rows: DataFrame) -> Version:
         log.info("writing %s", table.name)
@@ -101,7 +106,10 @@ class FolderWarehouse(Warehouse):
 
 
 class DatabaseWarehouse(Warehouse):
-    """Tables of a relational database, created with their constraints where they are missing."""
+    """Tables of a relational database, created with their constraints where they are missing.
+
+    Executors insert into staging tables, and one transaction then moves the rows into the real ones.
+    """
 
     ATTEMPTS = 3
 
@@ -124,55 +132,67 @@ class DatabaseWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.database.read(self.spark, self._name(table), split_by=table.key)
 
-    def replace(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
-        """Empty, then insert.
+    @contextmanager
+    def staged(self, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> Iterator[Callable]:
+        children_first = [self._name(table) for table in reversed(with_dependents([*contents, *emptied], self.tables))]
+        with self._staging(contents) as fillings:
+            yield lambda: self.database.execute(self.spark, *self.database.emptying(children_first), *fillings)
 
-        If an executor is lost just after a commit, Spark runs its task again and the primary key refuses
-        the second copy. The replacement then starts over, so no row is lost or stored twice.
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        with self._staging({table: rows}) as fillings:
+            self.database.execute(self.spark, *fillings)
+
+    @contextmanager
+    def _staging(self, contents: Mapping[Table, DataFrame]) -> Iterator[list[str]]:
+        """Fill a staging table for each, and give the statements that copy them over, parents first."""
+        names: dict[Table, str] = {}
+        try:
+            for table in contents:
+                name = f"{self._prefix}staging_{uuid.uuid4().hex}"
+                columns = {f.name: self.database.staging_type(f.type, f.name == table.key) for f in table.fields}
+                self.database.create_table(self.spark, name, columns, table.key)
+                names[table] = name
+            run_together(self.spark, lambda table: self._fill(names[table], contents[table]), contents)
+            parents_first = [table for generation in generations(contents) for table in generation]
+            yield [self.database.copying(names[one], self._name(one), self._columns(one)) for one in parents_first]
+        finally:
+            for name in names.values():
+                self.database.execute(self.spark, f"DROP TABLE {quote_table(name)}")
+
+    def _fill(self, staging_table: str, rows: DataFrame) -> None:
+        """If an executor is lost just after a commit, its task runs again and the key refuses the second copy.
+
+        The table is then filled anew, so no row is lost or stored twice.
         """
-        children_first = [self._name(table) for table in reversed(with_dependents([*contents, *emptied], self.tables))]
-        referenced = [
-            self._name(parent) for table in self.tables for parent in table.ancestors if parent in self.tables
-        ]
         for attempt in range(1, self.ATTEMPTS + 1):
-            self.database.empty(self.spark, children_first, referenced)
             try:
-                for generation in generations(contents):
-                    run_together(self.spark, lambda table: self.insert(table, contents[table]), generation)
-                return
+                return self.database.insert(rows, staging_table)
             except Exception as error:
-                if attempt == self.ATTEMPTS or "duplicate" not in str(error).lower():
+                if attempt == self.ATTEMPTS or not is_duplicate_key(error):
                     raise
-                log.warning("a row was inserted twice; starting over (attempt %d)", attempt + 1)
-
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        log.info("inserting into %s", table.name)
-        self.database.insert(rows, self._name(table))
+            log.warning("a key was inserted twice; starting over (attempt %d)", attempt + 1)
+            self.database.execute(self.spark, *self.database.emptying([staging_table]))
 
     def _name(self, table: Table) -> str:
         return self._prefix + table.name
 
+    def _compared(self, table: Table) -> list[Field]:
+        return [f for f in table.fields if f.name == table.key or f.unique or f.allowed or f.references in self.tables]
+
+    def _columns(self, table: Table) -> dict[str, str]:
+        compared = self._compared(table)
+        return {f.name: self.database.column_type(f.type, f.max_length, f in compared) for f in table.fields}
+
     def _create(self, table: Table) -> None:
-        columns = {
-            field.name: self.database.column_type(
-                field.type.simpleString(), max_length=field.max_length, is_key=field.name == table.key
-            )
-            for field in table.fields
-        }
-        constraints = [constraint for field in table.fields for constraint in self._constraints(field)]
+        columns, constraints = self._columns(table), []
+        for field in self._compared(table):
+            column = self.database.compared_as(field.name, columns[field.name])
+            if field.unique:
+                constraints.append(f"UNIQUE ({column})")
+            if field.allowed:
+                allowed = [self.database.compared_value(value) for value in field.allowed]
+                constraints.append(f"CHECK ({column} IN ({', '.join(map(literal, allowed))}))")
+            if field.references in self.tables:
+                parent = quote_table(self._name(field.references))
+                constraints.append(f"FOREIGN KEY ({column}) REFERENCES {parent} ON DELETE CASCADE")
         self.database.create_table(self.spark, self._name(table), columns, table.key, constraints)
-
-    def _constraints(self, field: Field) -> list[str]:
-        if self.database.is_derby and field.type == StringType():
-            # Derby cannot compare or index the CLOB columns that Spark needs for nullable text.
-            return []
-        column, found = quote(field.name), []
-        if field.unique:
-            found.append(f"UNIQUE ({column})")
-        if field.allowed:
-            found.append(f"CHECK ({column} IN ({', '.join(map(literal, field.allowed))}))")
-        if field.references in self.tables:
-            found.append(
-                f"FOREIGN KEY ({column}) REFERENCES {quote_table(self._name(field.references))} ON DELETE CASCADE"
-            )
-        return found

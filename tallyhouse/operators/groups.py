@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.ordering import Scan, scan_in_slices
 from tallyhouse.operators.skew import hot_key_test, lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_split
 
 
 class Groups:
@@ -105,12 +105,14 @@ def per_group(
 ) -> DataFrame:
     """Apply ``calculate`` to the ordinary and to the hot groups of ``keys``, and unite the results.
 
-    ``keys_from`` is a cheaper frame with the same key columns in which to look for hot keys.
+    ``keys_from`` is a cheaper frame with the same key columns in which to look for hot keys. If there are any,
+    ``rows`` is computed once into shared storage, from where both calculations read it.
     """
     is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return calculate(rows, Groups(keys))
-    return calculate(rows.where(~is_hot), Groups(keys)).unionByName(calculate(rows.where(is_hot), HotGroups(keys)))
+    ordinary, hot = materialize_split(rows, ~is_hot)
+    return calculate(ordinary, Groups(keys)).unionByName(calculate(hot, HotGroups(keys)))
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

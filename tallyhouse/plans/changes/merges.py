@@ -28,14 +28,27 @@ CUSTOMER_DETAILS = ["birth_date", "gender", "location", "account_balance"]
 AS_MONEY = {"account_balance": stored_money, "transaction_amount": stored_money}
 
 
-def merge_into(warehouse: FolderWarehouse, table: Table, batch: DataFrame, load_time: datetime) -> DataFrame:
+def merge_into(
+    warehouse: FolderWarehouse,
+    table: Table,
+    batch: DataFrame,
+    load_time: datetime,
+    rejects: TableStore,
+    faulty: DataFrame,
+) -> DataFrame:
     """Merge a batch with one row per key into a table, and return the table with each row's ``action``.
 
-    The action stays in the written files as a record of this merge, but is no column of the table.
+    The ``faulty`` rows that were kept out of the batch go to ``rejects``. Neither is published before both are
+    written. The action stays in the written files as a record of this merge, but is no column of the table.
     """
     typed = batch.withColumns({name: F.col(name).cast(table.field(name).type) for name in batch.columns})
-    merged = warehouse.store.stage(table.name, upsert(warehouse.read(table), typed, table.key, load_time, AS_MONEY))
-    warehouse.store.publish({table.name: merged.without("action")})
+    merged, set_aside = run_steps(
+        warehouse.spark,
+        lambda: warehouse.write(table, upsert(warehouse.read(table), typed, table.key, load_time, AS_MONEY)),
+        lambda: rejects.stage(table.name, faulty),
+    )
+    with rejects.publishing({table.name: set_aside}):
+        warehouse.store.publish({table.name: merged.without("action")})
     return warehouse.store.read_version(merged)
 
 
@@ -63,12 +76,8 @@ def upsert_customers(
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS)
     screened = materialize(screened_customers(snapshot.feed))
-    merged, _ = run_steps(
-        spark,
-        lambda: merge_into(warehouse, CUSTOMERS, sound_rows(screened).drop(SOURCE_ROWS), load_time),
-        lambda: rejects.replace({CUSTOMERS.name: faulty_rows(screened)}),
-    )
-    return merged
+    accepted = sound_rows(screened).drop(SOURCE_ROWS)
+    return merge_into(warehouse, CUSTOMERS, accepted, load_time, rejects, faulty_rows(screened))
 
 
 def merge_transactions(
@@ -78,11 +87,7 @@ def merge_transactions(
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, TRANSACTIONS)
     without_id = snapshot.feed.where(F.isnull("transactionid")).withColumn(REASONS, F.lit(f"null_{TRANSACTIONS.key}"))
-    merged, _ = run_steps(
-        spark,
-        lambda: merge_into(warehouse, TRANSACTIONS, latest_transactions(snapshot.feed), load_time),
-        lambda: rejects.replace({TRANSACTIONS.name: without_id}),
-    )
+    merged = merge_into(warehouse, TRANSACTIONS, latest_transactions(snapshot.feed), load_time, rejects, without_id)
     return merged.drop("created_at", "updated_at")
 
 

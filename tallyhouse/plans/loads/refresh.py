@@ -1,15 +1,15 @@
 """The full refresh: map the sources, screen every row, and replace the warehouse's tables.
 
-Nothing in the warehouse changes until all tables are mapped and screened, so a missing column, an
-unreadable source or a strict violation leaves it as it was. A stopped refresh is simply run again.
+Nothing is published until all tables and all rejected rows are written, so a missing column, an unreadable
+source, a failed write or a strict violation leaves the warehouse as it was. A stopped refresh is simply run again.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -27,7 +27,7 @@ from tallyhouse.operators.tables import Table, conform, generations
 from tallyhouse.parallel import run_steps, run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def read_sources(
 ) -> dict[str, DataFrame]:
     """The four sources: three marketing tables from a database or a Parquet folder, and the CSV feed.
 
-    Database tables are copied to shared storage, so the database is read once and cannot change midway.
+    Database tables and the feed are copied to shared storage, so each is read and parsed once and cannot
+    change midway.
     """
 
     def marketing_table(table: Table) -> DataFrame:
@@ -73,9 +74,11 @@ def read_sources(
         return materialize(marketing.read(spark, name, split_by=table.key))
 
     with _stage("read the sources"):
-        tables = [EDUCATION, MARITAL, CAMPAIGN]
-        extracted = dict(zip([table.name for table in tables], run_together(spark, marketing_table, tables)))
-        return extracted | {FEED: read_feed(spark, feed_folder, **csv_options)}
+        tables, feed = [EDUCATION, MARITAL, CAMPAIGN], read_feed(spark, feed_folder, **csv_options)
+        extracted, parsed = run_steps(
+            spark, lambda: run_together(spark, marketing_table, tables), lambda: materialize(feed)
+        )
+        return dict(zip([table.name for table in tables], extracted)) | {FEED: parsed}
 
 
 def screen(
@@ -90,7 +93,7 @@ def screen(
 
     A reference must find an accepted parent row, or a ``stored`` one if the parent is not being loaded.
     ``strict`` treats the rows as a database would treat the inserts: repeats are kept, and all count as
-    faults. The feed is parsed once per table, into staging files that all the checks share.
+    faults. The feed's tables are mapped once, into staging files that all the checks share.
     """
     spark = next(iter(sources.values())).sparkSession
     with _stage("map and stage the rows"):
@@ -138,28 +141,32 @@ def refresh(
     load_time = load_time or datetime.now()
     loads = screen(sources, tables, strict=strict, latest_year=latest_year, stored=warehouse)
 
-    def set_faulty_rows_aside() -> None:
+    def write_faulty_rows() -> dict[str, Version]:
         with _stage("set the faulty rows aside"):
-            rejects.replace({table.name: load.rejected for table, load in loads.items()})
-            if strict and (violations := count_violations(rejects, tables)):
+            faulty = rejects.stage_all({table.name: load.rejected for table, load in loads.items()})
+            if strict and (violations := count_violations({n: rejects.read_version(v) for n, v in faulty.items()})):
+                rejects.publish(faulty)
                 raise ConstraintViolation(violations, loads)
-
-    def replace_tables() -> None:
-        with _stage("replace the tables"):
-            warehouse.replace({table: conform(load.accepted, table, load_time) for table, load in loads.items()})
-
-    if warehouse.atomic and not strict:
-        run_steps(warehouse.spark, replace_tables, set_faulty_rows_aside)
-    else:
-        # Setting rows aside screens them all, so a bad source fails here, before any table is emptied.
-        set_faulty_rows_aside()
-        replace_tables()
+            return faulty
+
+    def write_tables() -> Callable[[], None]:
+        with _stage("write the tables"):
+            contents = {table: conform(load.accepted, table, load_time) for table, load in loads.items()}
+            return staging.enter_context(warehouse.staged(contents))
+
+    with ExitStack() as staging:
+        if strict:
+            faulty, publish_tables = write_faulty_rows(), write_tables()
+        else:
+            faulty, publish_tables = run_steps(warehouse.spark, write_faulty_rows, write_tables)
+        with _stage("publish"), rejects.publishing(faulty):
+            publish_tables()
     return loads
 
 
-def count_violations(rejects: TableStore, tables: Sequence[Table]) -> dict[tuple[str, str], int]:
+def count_violations(rejected: Mapping[str, DataFrame]) -> dict[tuple[str, str], int]:
     """Rejected rows per table and combination of reasons, of which a table has only a few."""
-    reasons = stack(rejects.read(table.name).select(F.lit(table.name).alias("table"), REASONS) for table in tables)
+    reasons = stack(rows.select(F.lit(name).alias("table"), REASONS) for name, rows in rejected.items())
     return {(table, why): rows for table, why, rows in reasons.groupBy("table", REASONS).count().collect()}
 
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import Table
 from tallyhouse.plans.loads.refresh import ConstraintViolation, Load, read_sources, refresh
 from tallyhouse.sources.csv import LOSSLESS
-from tallyhouse.sources.scratch import output_folder
+from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ class _InterruptedWarehouse(FolderWarehouse):
 def restart_stopped_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = SNAPSHOT_LOAD_TIME
 ) -> DataFrame:
-    """Recovery drill: stop a refresh midway, run it again untouched, and check the keys and references."""
+    """Recovery drill: stop a refresh midway, run it again, clear what it left, and check keys and references."""
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS, TRANSACTIONS)
     sources = _delivered_sources(snapshot)
@@ -133,6 +133,8 @@ def restart_stopped_refresh(
     except DrillInterruption as error:
         log.warning("the first run %s; running it again", error)
     refresh(sources, warehouse, rejects, load_time=load_time)
+    for store in (warehouse.store, rejects):
+        store.purge()
     return integrity_report(warehouse)
 
 
@@ -166,7 +168,7 @@ def load_transactions(
 
     Repeats count once. Rows without an id, ids with conflicting rows and unknown customers are set aside.
     """
-    sources = {FEED: Snapshot(spark, data_dir).feed_from_files()}
+    sources = {FEED: materialize(Snapshot(spark, data_dir).feed_from_files())}
     return _load(spark, sources, [CUSTOMERS, TRANSACTIONS], target, load_time)
 
 

@@ -1,11 +1,17 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system.
+
+Only what this process made can be removed. A path from a caller, a setting or a manifest never can.
+"""
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 class Files:
     def __init__(self, spark: SparkSession):
@@ -53,10 +59,39 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def modified_at(self, path: str) -> float:
+        """When anything in or under a path last changed, in seconds since 1970."""
+        system, location = self._locate(path)
+        latest, files = system.getFileStatus(location).getModificationTime(), system.listFiles(location, True)
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        return latest / 1000
+
+    def new_folder(self, parent: str) -> str:
+        """An unused path under ``parent``, which this process may later ``remove``."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        _own_folders.add(folder)
+        return folder
+
+    def is_own(self, path: str) -> bool:
+        """Whether a path is a folder from ``new_folder``, or lies directly in one."""
+        return path in _own_folders or posixpath.dirname(path) in _own_folders
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder to a path that does not exist. It is this process's own there only if it was before."""
+        system, location = self._locate(source)
+        system.mkdirs(self._path(target).getParent())
+        if system.exists(self._path(target)) or not system.rename(location, self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+        (_own_folders.add if source in _own_folders else _own_folders.discard)(target)
+        _own_folders.discard(source)
+
     def remove(self, folder: str) -> None:
-        """Remove a folder with all that it holds. Only for folders whose names this library generated."""
+        if not self.is_own(folder):
+            raise PermissionError(f"{folder} was not made by this run")
         system, location = self._locate(folder)
         system.delete(location, True)
+        _own_folders.discard(folder)
 
     def make_temporary_folder(self, parent: str) -> str:
         """Create a folder with a new name under ``parent``; it goes away when the application ends."""

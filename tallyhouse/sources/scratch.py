@@ -7,7 +7,8 @@ import threading
 import uuid
 import weakref
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Files
 
@@ -41,7 +42,7 @@ def temporary_folder(spark: SparkSession) -> str:
     with _lock:
         if parent not in _temporary_roots:
             _temporary_roots[parent] = Files(spark).make_temporary_folder(parent)
-        return f"{_temporary_roots[parent]}/{uuid.uuid4().hex}"
+        return Files(spark).new_folder(_temporary_roots[parent])
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
@@ -58,6 +59,14 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
+def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``materialize`` in one pass the rows for which a condition is true, and apart from them all others."""
+    sided, folder = rows.withColumn("_side", F.when(condition, 1).otherwise(0)), temporary_folder(rows.sparkSession)
+    sided.write.partitionBy("_side").parquet(folder)
+    stored = rows.sparkSession.read.schema(sided.schema).parquet(folder)
+    return stored.where("_side = 1").drop("_side"), stored.where("_side = 0").drop("_side")
+
+
 def release(*frames: DataFrame) -> None:
     """Remove the files behind results of ``materialize`` that nothing will read again. Other frames are ignored."""
     for frame in frames:

@@ -3,7 +3,7 @@
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the old table and a job
 cannot read the table that it replaces. Here every write goes to a new folder, and a small manifest that
 names each table's current folders is created last. Readers see all of a change or none of it, across
-tables too. Nothing is ever deleted: ``retired_folders`` lists what a retention policy may remove.
+tables too. Replaced folders stay until ``purge`` is called, so running readers are not disturbed.
 
 A store takes one writing application at a time.
 """
@@ -15,10 +15,13 @@ import dataclasses
 import itertools
 import json
 import posixpath
+import re
 import threading
-import uuid
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +41,16 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
 
+    def write(self, rows: DataFrame, folder: str) -> None:
+        column = self.partition_by
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer.format(self.format).options(**self.options).save(folder)
+
 
 PARQUET = Layout()
+# The names that the store gives to the folders that it writes.
+_WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -102,10 +113,8 @@ class TableStore:
     def stage(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> Version:
         """Write rows to a new folder. No reader sees them until the returned version is published."""
         folder = self._new_folder(name)
+        layout.write(rows, folder)
         column = layout.partition_by
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        writer.format(layout.format).options(**layout.options).save(folder)
         folders = [f"{folder}/{part}" for part in self._files.names_in(folder)] if column else [folder]
         return Version(rows.schema, tuple(folders), layout)
 
@@ -133,7 +142,6 @@ class TableStore:
         """Make the given versions and marks current, all at once."""
         with self._lock:
             manifest = copy.deepcopy(self._manifest())
-            manifest["number"] += 1
             manifest["marks"].update(marks or {})
             for name, version in versions.items():
                 manifest["tables"][name] = {
@@ -141,11 +149,24 @@ class TableStore:
                     "folders": version.folders,
                     "layout": dataclasses.asdict(version.layout),
                 }
-            self._files.create_text(self._manifest_path(manifest["number"]), json.dumps(manifest))
+            self._make_current(manifest)
+
+    @contextmanager
+    def publishing(self, versions: Mapping[str, Version]) -> Iterator[None]:
+        """Publish versions that belong to a change made elsewhere, and take them back if that change fails."""
+        before = self._manifest()
+        self.publish(versions)
+        try:
+            yield
+        except BaseException:
+            self._make_current(before)
+            raise
+
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
+        return dict(zip(tables, run_together(self.spark, lambda name: self.stage(name, tables[name]), tables)))
 
     def replace(self, tables: Mapping[str, DataFrame], marks: Mapping[str, str | int] | None = None) -> None:
-        versions = run_together(self.spark, lambda name: self.stage(name, tables[name]), tables)
-        self.publish(dict(zip(tables, versions)), marks)
+        self.publish(self.stage_all(tables), marks)
 
     def stage_appends(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
         versions = run_together(self.spark, lambda name: self.stage_append(name, tables[name]), tables)
@@ -184,23 +205,45 @@ class TableStore:
         }
         self.publish(versions)
 
-    def retired_folders(self) -> list[str]:
-        """Folders that no table uses any more: replaced versions and the writes of failed runs."""
-        tables = self._manifest()["tables"]
-        used = {folder for entry in tables.values() for folder in entry["folders"]}
-        partly_used = {posixpath.dirname(folder) for folder in used}
-
-        def unused_in(parent: str) -> Iterable[str]:
-            for folder in (f"{parent}/{name}" for name in self._files.names_in(parent)):
-                if folder in partly_used:
-                    yield from unused_in(folder)
-                elif folder not in used:
-                    yield folder
-
-        return [folder for name in sorted(tables) for folder in unused_in(f"{self.root}/{name}")]
+    def written_folders(self, name: str) -> list[str]:
+        """All the folders that were written for a table, whether current, replaced or never published."""
+        parent = f"{self.root}/{name}"
+        return [f"{parent}/{folder}" for folder in self._files.names_in(parent) if _WRITTEN_FOLDER.fullmatch(folder)]
+
+    def retired_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """Replaced versions and the writes of stopped runs that no table has needed for ``retention``."""
+        since, manifest, used = time.time() - retention.total_seconds(), self._manifest(), set()
+        while True:
+            used |= {folder for entry in manifest["tables"].values() for folder in entry["folders"]}
+            if manifest["number"] <= 1 or manifest.get("published_at", 0) <= since:
+                break
+            manifest = json.loads(self._files.read_text(self._manifest_path(manifest["number"] - 1)))
+        partly_used, retired = {posixpath.dirname(folder) for folder in used}, []
+        for name in self._files.names_in(self.root):
+            for folder in self.written_folders(name):
+                inner = self._files.names_in(folder) if folder in partly_used else []
+                retired += [part for part in [f"{folder}/{part}" for part in inner] or [folder] if part not in used]
+        return [folder for folder in retired if not retention or self._files.modified_at(folder) <= since]
+
+    def purge(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """Remove the ``retired_folders`` that this run wrote, and return those of other runs, which it leaves.
+
+        Current tables and attached inputs are never among them, so a purge may stop at any point. The retention
+        should be longer than any read or unpublished write that is going on.
+        """
+        retired = self.retired_folders(retention)
+        left = [folder for folder in retired if not self._files.is_own(folder)]
+        for folder in filter(self._files.is_own, retired):
+            self._files.remove(folder)
+        return left
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+        return self._files.new_folder(f"{self.root}/{name}")
+
+    def _make_current(self, manifest: dict) -> None:
+        with self._lock:
+            following = manifest | {"number": self._manifest()["number"] + 1, "published_at": time.time()}
+            self._files.create_text(self._manifest_path(following["number"]), json.dumps(following))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/_manifests/{number:012d}.json"

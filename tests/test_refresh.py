@@ -24,6 +24,7 @@ from tallyhouse.plans.loads.upkeep import delete_customers_cascade
 from tallyhouse.plans.loads.warehouse import (
     load_customers,
     load_education_status,
+    load_transactions,
     open_target,
     refresh_warehouse_strict,
 )
@@ -170,10 +171,38 @@ def test_a_failed_merge_leaves_the_table(spark, loaded):
     before = contents(loaded[0])
     batch = frame(spark, "customer_id string", [("C1",)]).withColumn("location", F.raise_error("the merge fails"))
     with pytest.raises(Exception, match="the merge fails"):
-        merge_into(loaded[0], CUSTOMERS, batch, NOW)
+        merge_into(loaded[0], CUSTOMERS, batch, NOW, loaded[1], batch.limit(0))
     assert contents(loaded[0]) == before
 
 
+@pytest.mark.parametrize("step", ["stage", "publish"])
+@pytest.mark.parametrize("broken", ["rejects", "warehouse"])
+@pytest.mark.parametrize("job", [upsert_customers, merge_transactions, load_transactions])
+def test_a_failed_write_to_either_store_leaves_both(spark, loaded, odd_dir, tmp_path, monkeypatch, job, broken, step):
+    def published() -> list:
+        return [TableStore(spark, store.root).version(t.name) for store in (loaded[0].store, loaded[1]) for t in TABLES]
+
+    def unless_broken(store, *arguments, works=getattr(TableStore, step)):
+        if store.root.endswith(broken):
+            raise OSError("the folder cannot be written")
+        return works(store, *arguments)
+
+    before = published()
+    monkeypatch.setattr(TableStore, step, unless_broken)
+    with pytest.raises(OSError, match="cannot be written"):
+        job(spark, odd_dir, str(tmp_path))
+    assert published() == before
+
+
+def test_a_refresh_parses_the_feed_once(spark, clean_dir, tmp_path):
+    feed = tmp_path / "feed.csv"
+    feed.write_text(f"{HEADER_LINE}\nT1,C1,21/6/65,M,NORTHWICK,100.50,2/8/24,141103,25\n")
+    sources, (warehouse, rejects) = read_sources(spark, clean_dir, str(feed)), open_target(spark, str(tmp_path))
+    feed.write_text("")
+    refresh(sources, warehouse, rejects)
+    assert counts(warehouse) == [1, 2, 3, 1, 1]
+
+
 @pytest.mark.parametrize(("job", "table"), [(upsert_customers, CUSTOMERS), (merge_transactions, TRANSACTIONS)])
 def test_merging_again_changes_no_stored_value(spark, odd_dir, tmp_path, job, table):
     warehouse, rejects = open_target(spark, str(tmp_path))

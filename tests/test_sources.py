@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model.feed import FIELDS, HEADER_LINE, read_feed, scan_feed, write_feed
-from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL
+from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TRANSACTIONS
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.model.warehouse import DatabaseWarehouse
 from tallyhouse.operators.tables import conform
@@ -200,19 +200,38 @@ def test_a_database_truncate_cascades_and_keeps_the_constraints(spark, database_
 
 
 def test_a_replacement_survives_a_task_that_ran_twice(spark, database_warehouse, monkeypatch):
-    insert, calls = database_warehouse.insert, []
+    insert, calls = Database.insert, []
 
-    def insert_twice_at_first(table, rows):
+    def insert_twice_at_first(database, rows, table):
         calls.append(table)
         for _ in range(2 if len(calls) == 1 else 1):
-            insert(table, rows)
+            insert(database, rows, table)
 
-    monkeypatch.setattr(database_warehouse, "insert", insert_twice_at_first)
+    monkeypatch.setattr(Database, "insert", insert_twice_at_first)
     database_warehouse.replace({MARITAL: conform(frame(spark, "marital_id long", [(4,), (5,)]), MARITAL, NOW)})
     assert len(calls) == 2
     assert rows_of(database_warehouse.read(MARITAL).select("marital_id")) == [(4,), (5,)]
 
 
+@pytest.mark.parametrize(
+    ("table", "schema", "rows", "complaint"),
+    [
+        (TRANSACTIONS, "transaction_id string, customer_id string", [("T1", "C1  ")], "foreign key"),
+        (EDUCATION, "education_id long, value string", [(5, "school"), (6, "school")], "duplicate key"),
+        (CUSTOMERS, "customer_id string, gender string", [("C7", "Male ")], "check constraint"),
+        (CUSTOMERS, "customer_id string, location string", [("C7", "x" * 511)], "truncation"),
+        (CUSTOMERS, "customer_id string", [("C" * 101,)], "truncation"),
+    ],
+)
+def test_a_refused_replacement_keeps_the_old_rows(spark, database_warehouse, table, schema, rows, complaint):
+    sound = frame(spark, "transaction_id string, customer_id string", [("T0", "C1 "), ("T1", None)])
+    database_warehouse.append(TRANSACTIONS, sound, NOW)
+    before = [rows_of(database_warehouse.read(one)) for one in database_warehouse.tables]
+    with pytest.raises(Exception, match=complaint):
+        database_warehouse.replace({table: conform(frame(spark, schema, rows), table, NOW)})
+    assert [rows_of(database_warehouse.read(one)) for one in database_warehouse.tables] == before
+
+
 def test_other_databases_get_all_declared_constraints(spark, monkeypatch):
     statements = []
     monkeypatch.setattr(Database, "has_table", lambda *_: False)
