@@ -16,9 +16,11 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.loads.refresh import refresh
 from tallyhouse.plans.loads.warehouse import open_target
 from tallyhouse.sources import csv
-from tallyhouse.sources.scratch import output_folder, temporary_folder
-from tallyhouse.sources.store import Layout, TableStore
+from tallyhouse.sources.plain import PlainTables
+from tallyhouse.sources.scratch import materialize, output_folder, temporary_folder
+from tallyhouse.sources.store import Layout
 
+EXTRACT = "transaction_extract"
 MONTHLY_CSV = Layout("csv", csv.LOSSLESS, partition_by="export_month")
 
 
@@ -93,7 +95,8 @@ def load_csv_files(
 ) -> DataFrame:
     """Split the delivered files into customers and transactions, store both, and read them back joined."""
     warehouse, rejects = open_target(spark, target)
-    refresh({FEED: scan_csv_feed(spark, data_dir)}, warehouse, rejects, [CUSTOMERS, TRANSACTIONS], load_time=load_time)
+    parsed = materialize(scan_csv_feed(spark, data_dir))
+    refresh({FEED: parsed}, warehouse, rejects, [CUSTOMERS, TRANSACTIONS], load_time=load_time)
     transactions, customers = (
         warehouse.read(table).drop("created_at", "updated_at") for table in (TRANSACTIONS, CUSTOMERS)
     )
@@ -101,8 +104,11 @@ def load_csv_files(
 
 
 def export_transaction_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the stored transactions with customer details as CSV, one folder per month, and read it back."""
-    snapshot, store = Snapshot(spark, data_dir), TableStore(spark, output_folder(spark, target))
-    return store.save(
-        "transaction_extract", transaction_extract(snapshot.transactions, snapshot.customers), MONTHLY_CSV
-    )
+    """Export the stored transactions with customer details as CSV, one folder per month, and read it back.
+
+    The files are under ``<target>/transaction_extract/export_month=...``, where they replace an earlier export.
+    """
+    snapshot, exports = Snapshot(spark, data_dir), PlainTables(spark, output_folder(spark, target), MONTHLY_CSV)
+    extract = transaction_extract(snapshot.transactions, snapshot.customers)
+    exports.replace({EXTRACT: extract})
+    return exports.read(EXTRACT, extract.schema)

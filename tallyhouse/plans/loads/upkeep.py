@@ -1,9 +1,10 @@
-"""What a database would do for its tables: append, truncate, delete with cascade, and number rows."""
+"""What a database would do for its tables: append, truncate, delete with cascade, purge, and number rows."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from tallyhouse.operators.audit import row_counts, side_by_side, stack
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import Table
-from tallyhouse.plans.loads.warehouse import open_target, start_from
+from tallyhouse.plans.loads.warehouse import MONEY_COLUMNS, open_target, start_from
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import Version
+
+log = logging.getLogger(__name__)
 
 SAMPLE_SEED = 20_240_701
 
@@ -67,6 +72,38 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str, target: str | N
     )
 
 
+def purge_replaced_data(
+    spark: SparkSession, data_dir: str, target: str | None = None, retention: timedelta = timedelta(0)
+) -> DataFrame:
+    """Delete the requested customers, purge the replaced files, and prove that none of them holds a trace.
+
+    A rewrite is left unpublished on purpose, to show that the leftovers of stopped runs go too.
+    """
+    snapshot, tables = Snapshot(spark, data_dir), (CUSTOMERS, TRANSACTIONS)
+    warehouse = _stored_copy(snapshot, target, *tables)
+    before = materialize(row_counts({table.name: warehouse.read(table) for table in tables}, name="rows_before"))
+    requested = snapshot.deletion_requests.select(CUSTOMERS.key)
+    deleted = materialize(warehouse.read(CUSTOMERS).select(CUSTOMERS.key).join(requested, CUSTOMERS.key, "left_semi"))
+    warehouse.delete({CUSTOMERS: deleted})
+    warehouse.store.stage_all({table.name: warehouse.read(table) for table in tables})
+    if left := warehouse.store.purge(retention):
+        log.warning("these folders of other runs are no longer needed, but were left: %s", ", ".join(left))
+
+    def figures(table: Table) -> list[DataFrame]:
+        name, money = F.lit(table.name).alias("table_name"), money_sum(stored_money(MONEY_COLUMNS[table]))
+        folders = warehouse.store.written_folders(table.name)
+        in_files = warehouse.store.read_version(Version(table.schema, tuple(folders)))
+        traced = lookup_join(in_files.select(CUSTOMERS.key), deleted.withColumn("trace", F.lit(True)), CUSTOMERS.key)
+        return [
+            warehouse.read(table).agg(name, F.count("*").alias("stored_rows"), money.alias("money_total")),
+            traced.agg(name, F.count("*").alias("file_rows"), F.count("trace").alias("trace_rows")),
+        ]
+
+    report = side_by_side([before, *[part for table in tables for part in figures(table)]], "table_name")
+    deleted_rows = (F.col("rows_before") - F.col("stored_rows")).alias("deleted_rows")
+    return report.select("table_name", deleted_rows, "stored_rows", "money_total", "file_rows", "trace_rows")
+
+
 def delete_lookup_cascade(
     spark: SparkSession, data_dir: str, target: str | None = None, labels: Sequence[str | None] = (None, "not stated")
 ) -> DataFrame:
