@@ -2,62 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.functions import read_dollars
 from tallyhouse.model.schema import CAMPAIGN
 from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.operators.dedup import keep_last
 from tallyhouse.sources.store import TableStore, Version
-from tallyhouse.streaming.job import StreamJob, open_store, replay
+from tallyhouse.streaming.job import STATE_ON_DISK, StreamJob, arriving_files, open_store, replay
 
 FIGURES = ("contacts", "decided", "subscribed", "total_balance")
+# Neighbouring ids share one entry of Spark's state, 2^7 at most, which spares a Python call for each.
+IDS_PER_ENTRY_BITS = 7
 
 
 class CampaignConversion(StreamJob):
     """Keeps subscription figures per job, taking back what updates and deletes undo.
 
-    A second table remembers what each id last contributed and by which change. Deleted ids stay in it, so
-    an older change that arrives late has no effect. A batch only adds its differences to the figures.
+    Spark's state remembers what each id last contributed and by which change. Deleted ids stay in it, so an
+    older change that arrives late has no effect. A batch touches only its own ids, and adds their differences
+    to the figures. The table that the log starts from enters as changes older than any in the log.
     """
 
     table = "conversion_by_job"
-    contributions_table = "campaign_contributions"
+    start_table = "campaign_at_start"
+    settings = STATE_ON_DISK
 
     def __init__(self, store: TableStore, campaign: DataFrame):
         """``campaign`` is the table that the log starts from; it is read only the first time."""
         super().__init__(store)
         if self.table not in store:
-            start = campaign.select(
-                CAMPAIGN.key, F.lit(None).cast("long").alias("change_id"), _contribution().alias("adds")
-            )
-            contributions = store.stage(self.contributions_table, start)
-            figures = _summed(store.read_version(contributions).select("adds.*"))
-            store.publish({self.contributions_table: contributions, self.table: store.stage(self.table, figures)})
+            start = store.stage(self.start_table, _contributions(campaign, F.lit(False), F.lit(0), F.lit(False)))
+            figures = store.stage(self.table, _summed(store.read_version(start)))
+            store.publish({self.start_table: start, self.table: figures})
 
     def transform(self, changes: DataFrame) -> DataFrame:
-        return changes.select(CAMPAIGN.key, "change_id", F.when(~F.col("is_delete"), _contribution()).alias("adds"))
+        start = self.store.version(self.start_table)
+        logged = _contributions(changes, F.lit(True), F.col("change_id"), F.col("is_delete"))
+        rows = logged.unionByName(arriving_files(self.store.spark, start.folders[0], start.schema))
+        figures = ", ".join(f"{name} long" for name in FIGURES)
+        entries = rows.withColumn("entry", F.shiftright("id", IDS_PER_ENTRY_BITS)).groupBy("entry")
+        return entries.applyInPandasWithState(
+            _differences(FIGURES),
+            f"job string, {figures}",
+            f"known array<struct<id long, logged boolean, change_id long, job string, {figures}>>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
+        )
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
-        store, key = self.store, CAMPAIGN.key
-        newest = keep_last(batch, [key], ["change_id"])
-        known = keep_last(store.read(self.contributions_table).join(newest, key, "left_semi"), [key], ["change_id"])
-        paired = newest.join(known.toDF(key, "known_change_id", "undoes"), key, "left")
-        is_newer = F.isnull("known_change_id") | (F.col("change_id") > F.col("known_change_id"))
-        written = store.stage(self.contributions_table, paired.where(is_newer).drop("known_change_id"))
-
-        effective = store.read_version(written)
-        added = effective.where(F.isnotnull("adds")).select("adds.*")
-        undone = effective.where(F.isnotnull("undoes")).select(
-            "undoes.job", *[(-F.col("undoes")[name]).alias(name) for name in FIGURES]
-        )
-        return {
-            self.contributions_table: store.extended(self.contributions_table, written.without("undoes")),
-            self.table: store.stage(self.table, _summed(self.result().unionByName(added).unionByName(undone))),
-        }
+        return {self.table: self.store.stage(self.table, _summed(self.result().unionByName(batch)))}
 
 
 def stream_campaign_conversion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -66,12 +64,41 @@ def stream_campaign_conversion(spark: SparkSession, data_dir: str, target: str |
     return replay(CampaignConversion(open_store(spark, target), snapshot.campaign), snapshot.campaign_changes)
 
 
-def _contribution() -> Column:
-    """What one campaign row adds to its job's figures."""
+def _contributions(rows: DataFrame, logged: Column, change_id: Column, is_delete: Column) -> DataFrame:
+    """What each campaign row adds to its job's figures, after the columns that order an id's versions."""
     amounts = [F.lit(1), F.isnotnull("subscribed_deposit"), F.col("subscribed_deposit"), read_dollars("balance")]
-    return F.struct(
-        "job", *[F.coalesce(amount.cast("long"), F.lit(0)).alias(name) for name, amount in zip(FIGURES, amounts)]
-    )
+    added = [F.coalesce(F.when(~is_delete, amount.cast("long")), F.lit(0)) for amount in amounts]
+    versions = rows.select(CAMPAIGN.key, logged, change_id.cast("long"), "job", *added)
+    return versions.toDF("id", "logged", "change_id", "job", *FIGURES)
+
+
+def _differences(figures: tuple[str, ...]) -> Callable:
+    """The state function. It refers to nothing of this library, so executors need not have it installed."""
+
+    def update(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {row[0]: tuple(row) for row in state.get[0]} if state.exists else {}
+        differences = {}
+
+        def count(version: tuple, sign: int) -> None:
+            sums = differences.get(version[3], [0] * len(figures))
+            differences[version[3]] = [total + sign * amount for total, amount in zip(sums, version[4:])]
+
+        for rows in arrivals:
+            for version in zip(*[rows[name].tolist() for name in ("id", "logged", "change_id", "job", *figures)]):
+                earlier = known.get(version[0])
+                # The starting rows are in the figures from the outset, also if they reach the state late.
+                if not version[1]:
+                    count(version, -1)
+                if earlier is None or version[1:3] > earlier[1:3]:
+                    known[version[0]] = version
+                    count(version, 1)
+                    if earlier:
+                        count(earlier, -1)
+        state.update((list(known.values()),))
+        if changed := [(job, *sums) for job, sums in differences.items() if any(sums)]:
+            yield pd.DataFrame(changed, columns=["job", *figures])
+
+    return update
 
 
 def _summed(figures: DataFrame) -> DataFrame:

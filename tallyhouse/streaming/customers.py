@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import epoch_seconds, money_sum, read_date, timestamp_literal
+from tallyhouse.functions import epoch_seconds, money_sum, read_date
 from tallyhouse.model.feed import (
     CUSTOMER_ROW_ORDER,
     MOMENT_FIELDS,
@@ -22,7 +22,7 @@ from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import apply_mapping
 from tallyhouse.sources.store import TableStore, Version
-from tallyhouse.streaming.job import BATCH, STATE_ON_DISK, KeyedJob, StreamJob, open_store, replay
+from tallyhouse.streaming.job import STATE_ON_DISK, KeyedJob, StreamJob, open_store, replay
 
 
 def _with_customer(feed: DataFrame) -> DataFrame:
@@ -80,27 +80,26 @@ class CustomerCheck(StreamJob):
 class CustomerSessions(KeyedJob):
     """Keeps each customer's bursts of activity, which a pause of more than ``gap`` separates.
 
-    Rows are first totalled in slots as long as the gap, which cannot span two sessions. Even the busiest
-    customer then has only 48 slots a day, and they are merged with that customer's stored sessions.
+    Rows are totalled in slots as long as the gap, which cannot span two sessions; even the busiest customer has
+    only 48 slots a day. The totals live in Spark's state, and a batch stores the slots that it changed. Reading
+    the result unites neighbouring slots, so a late row joins two sessions without either being rewritten.
     """
 
     table = "customer_sessions"
-    keys = ["customer_id"]
-    output_mode = "append"
+    keys = ["customer_id", "slot"]
+    settings = STATE_ON_DISK
 
     def __init__(self, store: TableStore, gap: timedelta = timedelta(minutes=30)):
         super().__init__(store)
         self.gap_seconds = int(gap.total_seconds())
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return _with_customer(feed).select(
+        rows = _with_customer(feed).select(
             F.col("customerid").alias("customer_id"), feed_moment().alias("moment"), feed_amount().alias("amount")
         )
-
-    def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
         slot = F.floor(epoch_seconds("moment") / max(self.gap_seconds, 1)).alias("slot")
-        spans = (
-            batch.where(F.isnotnull("moment"))
+        return (
+            rows.where(F.isnotnull("moment"))
             .groupBy("customer_id", slot)
             .agg(
                 F.min("moment").alias("session_start"),
@@ -108,17 +107,10 @@ class CustomerSessions(KeyedJob):
                 F.count("*").alias("transactions"),
                 money_sum("amount").alias("total_amount"),
             )
-            .drop("slot")
         )
-        if self.table not in self.store:
-            return super().stage(merge_spans(spans, self.gap_seconds), batch_id)
-        spans.persist()
-        try:
-            active = spans.select("customer_id").distinct()
-            stored = self.current(self.store.read(self.table).join(active, "customer_id", "left_semi"))
-            return super().stage(merge_spans(spans.unionByName(stored.drop(BATCH)), self.gap_seconds), batch_id)
-        finally:
-            spans.unpersist()
+
+    def result(self) -> DataFrame:
+        return merge_spans(super().result().drop("slot"), self.gap_seconds)
 
 
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -139,64 +131,41 @@ def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
 class ActivityAfterDeletion(StreamJob):
     """Appends each transaction that follows a deletion request of its customer by at most ``days``.
 
-    Either side may come first, so both must be remembered for good. A stream-stream join would hold the
-    whole feed in Spark's state, with a busy customer in one task. Here both sides are kept as tables: new
-    transactions meet all requests, and new requests meet the earlier transactions of their own days.
+    Either side may come first, so a stream-stream join remembers both for good, on the executors' disks. It is
+    keyed by customer, day and a salt: a new row meets only the rows of the days that it can match, and a busy
+    customer's day is shared by ``SALTS`` tasks. Requests, which are few, are repeated for every day and salt.
     """
 
+    SALTS = 4
     table = "activity_after_deletion"
-    activity_table, requests_table = "activity_seen", "deletion_requests_seen"
+    # The third format keeps both sides of the join in one state store instead of four.
+    settings = STATE_ON_DISK | {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
     def __init__(self, store: TableStore, days: int = 7):
         super().__init__(store)
         self.days = days
 
     def transform(self, feed: DataFrame, requests: DataFrame) -> DataFrame:
-        activity = _with_customer(feed).where(F.isnotnull("transactionid")).select(
+        moment, requested = F.col("moment"), F.col("requested_at")
+        activity = _with_customer(feed).select(
             F.col("customerid").alias("customer_id"),
             F.col("transactionid").alias("transaction_id"),
             feed_moment().alias("moment"),
         )
-        return activity.unionByName(requests.select("customer_id", "requested_at").dropna(), allowMissingColumns=True)
-
-    def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
-        store = self.store
-        timed = batch.where(F.isnotnull("moment") | F.isnotnull("requested_at"))
-        activity, requests = store.stage_split(self.activity_table, timed, F.isnotnull("moment"))
-        activity, requests = activity.without("requested_at"), requests.without("transaction_id", "moment")
-        all_requests = store.extended(self.requests_table, requests)
-
-        matches = self._matches(store.read_version(activity), store.read_version(all_requests))
-        if self.table in store:
-            matches = matches.unionByName(self._earlier_matches(store.read_version(requests)))
-            matches = matches.distinct().join(self.result(), matches.columns, "left_anti")
-        return {
-            self.activity_table: store.extended(self.activity_table, activity),
-            self.requests_table: all_requests,
-            self.table: store.stage_append(self.table, matches.distinct()),
-        }
-
-    def _earlier_matches(self, requests: DataFrame) -> DataFrame:
-        """Match new requests with stored transactions, whose files are skipped unless their times can match."""
-        first, last = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
-        within_reach = F.lit(False)
-        if first is not None:
-            within_reach = F.col("moment").between(timestamp_literal(first), timestamp_literal(last) + self._reach())
-        return self._matches(self.store.read(self.activity_table).where(within_reach), requests)
-
-    def _matches(self, activity: DataFrame, requests: DataFrame) -> DataFrame:
-        """Join on customer and day, so that a request only meets the transactions of the days that it reaches."""
-        requested = F.col("requested_at")
+        activity = activity.dropna().withColumns(
+            {"day": moment.cast("date"), "salt": F.pmod(F.hash("transaction_id"), F.lit(self.SALTS))}
+        )
         days = F.sequence(requested.cast("date"), F.date_add(requested.cast("date"), self.days))
-        watched = requests.distinct().withColumn("day", F.explode(days))
-        met = lookup_join(
-            activity.withColumn("day", F.col("moment").cast("date")), watched, ["customer_id", "day"], "inner"
+        watched = (
+            requests.select("customer_id", "requested_at")
+            .dropna()
+            .dropDuplicates()
+            .withColumn("day", F.explode(days))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.SALTS - 1))))
         )
-        within = (F.col("moment") > requested) & (F.col("moment") <= requested + self._reach())
-        return met.where(within).select("customer_id", "requested_at", "transaction_id", "moment")
-
-    def _reach(self) -> Column:
-        return F.lit(timedelta(days=self.days))
+        met = activity.join(watched, ["customer_id", "day", "salt"])
+        within = (moment > requested) & (moment <= requested + F.lit(timedelta(days=self.days)))
+        return met.where(within).select("customer_id", "requested_at", "transaction_id", "moment").dropDuplicates()
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -43,8 +43,12 @@ class StreamJob(ABC):
 
     A batch's tables are published together with its id. After a restart Spark offers the last unconfirmed
     batch again, and the stored id shows whether it was already written.
+
+    A table that grows gains a folder per batch. Every ``FOLDERS_PER_TIER`` of them are gathered into one, and so
+    are that many gathered ones, so a row is rewritten only a logarithmic number of times.
     """
 
+    FOLDERS_PER_TIER = 8
     table: str
     output_mode = "append"
     # Spark settings for this job's query, unless the session has its own values for them.
@@ -61,7 +65,21 @@ class StreamJob(ABC):
         """Write what a batch changes and return the tables' next versions."""
         if self.output_mode == "complete":
             return {self.table: self.store.stage(self.table, batch)}
-        return {self.table: self.store.stage_append(self.table, batch)}
+        return {self.table: self.appended(self.table, batch, batch_id)}
+
+    def appended(self, table: str, rows: DataFrame, batch_id: int) -> Version:
+        """Stage a table with a batch's rows added, and with the tiers gathered that this batch completes."""
+        version, batches, due = self.store.stage_append(table, rows), batch_id + 1, 1
+        while batches % self.FOLDERS_PER_TIER == 0:
+            batches, due = batches // self.FOLDERS_PER_TIER, due + self.FOLDERS_PER_TIER - 1
+        if due == 1:
+            return version
+        recent = self.current(self.store.read_version(version.with_folders(version.folders[-due:])))
+        return version.with_folders(version.folders[:-due] + self.store.stage(table, recent.hint("rebalance")).folders)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Those of some batches' rows that no later one among them has replaced."""
+        return rows
 
     def result(self) -> DataFrame:
         return self.store.read(self.table)
@@ -88,18 +106,14 @@ class KeyedJob(StreamJob):
     """A job whose batches give new rows for some ``keys``, which replace those keys' earlier rows.
 
     Rewriting a large table for every batch would cost far more than the batch. The changed keys' rows are
-    appended instead, readers take each key's last batch, and every few batches the table is rewritten.
+    appended instead; readers take each key's last batch, and gathering folders drops the replaced rows.
     """
 
     keys: Sequence[str]
     output_mode = "update"
-    MAX_FOLDERS = 16
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
-        version = self.store.stage_append(self.table, batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
-        if len(version.folders) > self.MAX_FOLDERS:
-            version = self.store.stage(self.table, self.current(self.store.read_version(version)))
-        return {self.table: version}
+        return super().stage(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
         return self.current(self.store.read(self.table)).drop(BATCH)

@@ -20,6 +20,7 @@ from tallyhouse.model.feed import (
 from tallyhouse.model.mappings import map_transactions
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.tables import apply_mapping
+from tallyhouse.parallel import run_together
 from tallyhouse.sources.store import TableStore, Version
 from tallyhouse.streaming.job import STATE_ON_DISK, StreamJob, open_store, replay
 
@@ -38,7 +39,9 @@ class FeedIngest(StreamJob):
         has_id = F.isnotnull("transactionid")
         cleaned = apply_mapping(batch.where(has_id), transaction_columns() | {"delivery_date": "delivery_date"})
         stored = cleaned.withColumn("transaction_amount", F.col("transaction_amount").cast("double"))
-        return self.store.stage_appends({self.table: stored, self.side_table: batch.where(~has_id)})
+        added = {self.table: stored, self.side_table: batch.where(~has_id)}
+        versions = run_together(self.store.spark, lambda table: self.appended(table, added[table], batch_id), added)
+        return dict(zip(added, versions))
 
 
 class DistinctTransactions(StreamJob):

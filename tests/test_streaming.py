@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.model.feed import FIELDS, HEADER_LINE
 from tallyhouse.model.snapshot import Snapshot
+from tallyhouse.parallel import run_together
 from tallyhouse.sources.csv import text_schema
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.campaign import CampaignConversion
@@ -19,6 +20,7 @@ from tallyhouse.streaming.job import STATE_ON_DISK, KeyedJob, arriving_files
 from tallyhouse.streaming.transactions import DistinctTransactions, FeedIngest, HourlyTotals, stream_feed_ingest
 from tests import snapshots
 from tests.compare import assert_matches_spec, rows_of
+from tests.conftest import session_with
 from tests.snapshots import feed_row
 
 
@@ -92,7 +94,7 @@ def test_csv_files_can_be_streamed(store, tmp_path):
 
 
 def test_a_late_row_never_overwrites_newer_details(store, inbox, monkeypatch):
-    monkeypatch.setattr(KeyedJob, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(KeyedJob, "FOLDERS_PER_TIER", 2)
     for day, town in [("5/8/24", "SECOND"), ("9/8/24", "NEWEST"), ("1/8/24", "OLDEST"), (None, "UNDATED")]:
         inbox.drop(feed_row("T1", "C1", transactiondate=day, custlocation=town), feed_row("T2", town))
     rows = catch_up(CurrentCustomers(store), inbox)
@@ -151,3 +153,39 @@ def test_an_older_change_has_no_effect_even_after_a_delete(store, tmp_path):
     assert catch_up(job, changes) == [("carer", 1, 0, 0, 6)]
     changes.drop(change(4, 1, "clerk"), change(6, 2, "carer"), change(7, 3, "carer"))
     assert catch_up(job, changes) == [("carer", 2, 0, 0, 13)]
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch):
+    batches, session = 34, session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    tables = "bank_feed", "customer_deletions", "campaign_changes"
+    feed, requests, changes = (Inbox(session, tmp_path, table) for table in tables)
+    for batch in range(batches):
+        day = datetime(2024, 7, 1) + timedelta(batch)
+        feed.drop(feed_row(f"T{batch}", f"C{batch % 3}", transactiondate=f"{day.day}/{day.month}/24"))
+        requests.drop({"customer_id": f"C{batch % 3}", "requested_at": day})
+        changes.drop({"change_id": batch, "is_delete": False, "loan_data_id": 1000 * batch, "job": "clerk"})
+
+    def stored_rows_read(job, *inboxes: Inbox) -> tuple[list[int], list[int]]:
+        """Per batch: the stored rows that it read, and the keys of Spark's state that it wrote."""
+        read, read_version, stage = [], job.store.read_version, job.stage
+
+        def counting(version):
+            read[-1] += sum(pq.read_table(folder.removeprefix("file:")).num_rows for folder in version.folders)
+            return read_version(version)
+
+        monkeypatch.setattr(job, "stage", lambda *arguments: read.append(0) or stage(*arguments))
+        monkeypatch.setattr(job.store, "read_version", counting)
+        query = job.start(*[inbox.stream for inbox in inboxes], availableNow=True)
+        query.awaitTermination()
+        assert len(read) == batches and len(job.store.version(job.table).folders) < job.FOLDERS_PER_TIER
+        return list(read), [sum(state.numRowsUpdated for state in one.stateOperators) for one in query.recentProgress]
+
+    stores = [TableStore(session, str(tmp_path / name)) for name in "abc"]
+    runs = [
+        (CustomerSessions(stores[0]), feed),
+        (ActivityAfterDeletion(stores[1], days=1), feed, requests),
+        (CampaignConversion(stores[2], snapshots.table_frame(session, "marketing_campaign_deposit", [])), changes),
+    ]
+    for read, updated in run_together(session, lambda run: stored_rows_read(*run), runs):
+        assert sum(read[24:32]) <= sum(read[8:16]) <= 8 and max(updated[24:]) <= max(updated[:8])
+    assert [job.result().count() for job, *_ in runs] == [batches, batches, 1]
