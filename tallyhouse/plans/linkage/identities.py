@@ -83,7 +83,7 @@ def one_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
     return links_by_shared_key(shortened, "node", ["digest", "at"]).unionByName(insertions)
 
 
-def without_character(text: str, position: Column) -> Column:
+def without_character(text: Column | str, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, F.lit(1))
 
 

@@ -4,12 +4,17 @@ The method is Fellegi and Sunter's. A pair is described by how closely each deta
 same person shows each level of agreement is learned from the ids that both sides have, and how often two
 strangers do from random pairs. Their ratio weighs the evidence, and the share of new ids that belong to a
 known person is estimated from the data too, so the result is a probability.
+
+Every pair whose odds could reach the threshold is weighed, and no other is formed. A stored customer enters a
+block, such as "this town and this birth month", only if agreeing on that much could be enough. Evidence is weak
+exactly where a block is crowded, so the blocks that remain are small, without any limit on their size.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping
+import itertools
+import math
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +24,7 @@ from tallyhouse.functions import standard_spelling, stored_money
 from tallyhouse.model.feed import OTHER_GENDER
 from tallyhouse.model.schema import UNKNOWN_BIRTH_DATE
 from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.operators.groups import Groups, per_group
-from tallyhouse.operators.ordering import Scan, number_rows
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.parallel import run_steps
 from tallyhouse.plans.linkage.identities import without_character
@@ -29,9 +33,28 @@ from tallyhouse.sources.scratch import materialize
 
 DETAILS = ("birth_date", "town", "gender", "balance")
 # Details for which agreeing on a rare value says more than agreeing on a common one.
-FREQUENCY_WEIGHTED = ("birth_date", "town")
+FREQUENCY_WEIGHTED = ("birth_date", "town", "balance")
 # The odds, before any detail is compared, that ids which differ only in case or spaces are one person's.
 SAME_ID_ODDS = 10_000.0
+# No more than this share of the new ids is taken to be returning customers.
+MAX_RETURNING_SHARE = 0.9
+# Per detail and level of agreement, its share among pairs of one person and among strangers before any data is
+# seen. These count as ``PRIOR_PAIRS`` pairs, so a level that was never seen rules no match in or out.
+PRIOR_RATES = {
+    "birth_date": {"equal": (0.9, 0.001), "mistyped": (0.08, 0.01), "different": (0.02, 0.989)},
+    "town": {"equal": (0.8, 0.05), "misspelt": (0.1, 0.005), "different": (0.1, 0.945)},
+    "gender": {"equal": (0.97, 0.5), "different": (0.03, 0.5)},
+    "balance": {
+        "equal": (0.1, 0.001),
+        "close": (0.4, 0.08),
+        "similar": (0.25, 0.16),
+        "comparable": (0.15, 0.2),
+        "different": (0.1, 0.559),
+    },
+}
+PRIOR_PAIRS = 5
+# The levels that a block can ask for. A block that asks nothing of a detail is there for its other levels.
+BLOCKED_LEVELS = {"birth_date": ("equal", "mistyped"), "town": ("equal", "misspelt"), "balance": ("equal",)}
 
 # Per detail and level of agreement, the share of pairs that show it.
 Rates = Mapping[tuple[str, str], float]
@@ -41,20 +64,28 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     """One row per incoming customer, with the stored customer who is most likely the same person.
 
     ``matched_by`` is ``same_id``, ``details`` if ``match_probability`` reaches ``threshold``, or null.
-    ``evidence`` says how each detail agrees, for whoever reviews the match.
+    ``evidence`` says how each detail agrees, for whoever reviews the match. A newcomer whom no stored customer
+    resembles enough to ever reach the threshold has no partner and probability 0.
     """
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold lies between 0 and 1")
     spark = incoming.sparkSession
     new, old = run_steps(spark, lambda: materialize(_profiles(incoming)), lambda: _stored_profiles(stored))
     population = max(old.count(), 1)
     newcomers = new.join(old, "customer_id", "left_anti")
 
-    (same_person, strangers), candidates = run_steps(
-        spark, lambda: _agreement_rates(new, old, population), lambda: materialize(_candidates(newcomers, old))
+    same_id = materialize(_side(new, "new").join(_side(old, "old"), "customer_id").select("new", "old"))
+    ratios = _Ratios(*_agreement_rates(same_id, new, old, population), population)
+    least_odds = threshold / (1 - threshold) * (1 - MAX_RETURNING_SHARE) / MAX_RETURNING_SHARE
+    best, too_unlike = run_steps(
+        spark,
+        lambda: materialize(_best_partners(newcomers, old, ratios, least_odds)),
+        lambda: _share_below(same_id, ratios, least_odds),
     )
-    best = materialize(_best_partners(candidates, new, old, _odds(same_person, strangers, population)))
 
-    prior = _returning_share(best, newcomers.count())
-    probability = prior * F.col("best.odds") / (1 - prior + prior * F.col("all_odds"))
+    # The odds of all the pairs that were not formed add up, on average, to the share of true pairs among them.
+    prior = _returning_share(best, too_unlike, newcomers.count())
+    probability = prior * F.col("best.odds") / (1 - prior + prior * (F.col("all_odds") + too_unlike))
     guessed = newcomers.join(best, "customer_id", "left").select(
         "customer_id",
         "best.stored_customer_id",
@@ -89,7 +120,7 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 
 def _stored_profiles(customers: DataFrame) -> DataFrame:
-    """Profiles with their ``number`` in a shuffled order, and how many share their birth date and town."""
+    """Profiles with their ``number`` in a shuffled order, and how many share their birth date, town and balance."""
     numbered = number_rows(_profiles(customers), [F.xxhash64("customer_id"), "customer_id"], "number", start=0)
     counted = numbered
     for name in FREQUENCY_WEIGHTED:
@@ -106,46 +137,62 @@ def _bare_id(customer_id: str) -> Column:
     return F.upper(F.trim(customer_id))
 
 
-def _blocks() -> Column:
-    """A profile's blocks. Two records of one person still share some after a slip or a move."""
-    born, town = F.col("birth_date"), F.col("town")
-    single = [F.when(value.isNotNull(), F.xxhash64(value)) for value in (_bare_id("customer_id"), born, town)]
-
-    # The position past the end drops nothing, and so gives the town as it is.
+def _town_slips(town: Column) -> Column:
+    """A town as it is and without each of its characters; one of these is shared after any one typing error."""
     positions = F.sequence(F.lit(1), F.length(town) + 1)
-    town_slips = F.transform(positions, lambda at: F.xxhash64(born, without_character("town", at)))
+    return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(without_character(town, at))))
+
 
+def _blocks(wanted: Callable[[Mapping[str, str]], Column] = lambda _: F.lit(True)) -> Column:
+    """A profile's blocks for each ``wanted`` combination of levels. Pairs that agree that closely share one."""
+    born = F.col("birth_date")
     year, month, day = F.year(born), F.month(born), F.day(born)
     unchanged = [(year, month), (year, day), (month, day), (year, F.least(month, day), F.greatest(month, day))]
-    date_slips = F.array(*[F.xxhash64(F.lit(kind), town, *parts) for kind, parts in enumerate(unchanged)])
+    keys = {(name, "equal"): F.array(F.xxhash64(name)) for name in BLOCKED_LEVELS} | {
+        ("birth_date", "mistyped"): F.array(*[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(unchanged)]),
+        ("town", "misspelt"): F.col("town_slips"),
+    }
 
-    combined = F.when(born.isNotNull() & town.isNotNull(), F.concat(town_slips, date_slips)).otherwise(F.array())
-    return F.array_distinct(F.array_compact(F.concat(F.array(*single), combined)))
+    def crossed(so_far: Column, more: Column) -> Column:
+        return F.flatten(F.transform(so_far, lambda one: F.transform(more, lambda other: F.xxhash64(one, other))))
 
+    blocks = []
+    for number, choice in enumerate(itertools.product(*[(*own, None) for own in BLOCKED_LEVELS.values()])):
+        levels = {name: level for name, level in zip(BLOCKED_LEVELS, choice) if level}
+        combined, known = F.array(F.lit(number).cast("long")), wanted(levels)
+        for name, level in levels.items():
+            combined, known = crossed(combined, keys[name, level]), known & F.isnotnull(name)
+        blocks.append(F.when(known, combined).otherwise(F.array()))
+    return F.concat(*blocks)
 
-def _candidates(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pairs worth weighing: in each of a newcomer's blocks, the stored customers nearest in balance.
 
-    A block's members agree on its details, so the balance is what tells them apart. Sorting by it finds
-    the nearest one on either side in a block of any size, without forming the block's pairs.
-    """
-    sides = [
-        profiles.select(*newcomers.columns, F.lit(is_stored).alias("is_stored"))
-        for profiles, is_stored in ((newcomers, False), (stored, True))
-    ]
-    entries = sides[0].union(sides[1]).select(
-        F.explode(_blocks()).alias("block"), "balance", "is_stored", "customer_id"
-    )
-    stored_id = F.when(F.col("is_stored"), F.col("customer_id"))
-    ties = [F.desc("is_stored"), "customer_id"]
+class _Ratios:
+    """How much likelier each level of agreement is for one person than for strangers."""
 
-    def neighbours(rows: DataFrame, blocks: Groups) -> DataFrame:
-        rows = blocks.with_scan(rows, [F.asc("balance"), *ties], Scan(last_seen={"below": stored_id}))
-        rows = blocks.with_scan(rows, [F.desc("balance"), *ties], Scan(last_seen={"above": stored_id}))
-        partner = F.explode(F.array("below", "above")).alias("stored_customer_id")
-        return rows.where(~F.col("is_stored")).select("customer_id", partner)
+    def __init__(self, same_person: Rates, strangers: Rates, population: int):
+        self.same_person, self.strangers, self.population = same_person, strangers, population
 
-    return per_group(entries, ["block"], neighbours).dropna().distinct()
+    def of(self, name: str, level: str, stored: str = "") -> Column:
+        rate = self.same_person[name, level]
+        if name in FREQUENCY_WEIGHTED and level == "equal":
+            return rate * self.population / F.col(f"{stored}{name}_holders")
+        return F.lit(rate / self.strangers[name, level])
+
+    def odds(self) -> Column:
+        """For a graded pair, the odds that a returning customer is this stored one. Unknown details do not count."""
+        ratios = [
+            F.coalesce(*[F.when(F.col(name) == level, self.of(name, level, "old.")) for level in levels], F.lit(1.0))
+            for name, levels in PRIOR_RATES.items()
+        ]
+        return math.prod(ratios, start=F.lit(1 / self.population))
+
+    def highest_odds(self, levels: Mapping[str, str]) -> Column:
+        """For a stored profile, the most that ``odds`` can be with these levels and no other that a block asks for."""
+        ratios = [self.of(name, level) for name, level in levels.items()]
+        for name in set(DETAILS) - set(levels):
+            looser = set(PRIOR_RATES[name]) - set(BLOCKED_LEVELS.get(name, ()))
+            ratios.append(F.lit(max(1, *[self.same_person[name, one] / self.strangers[name, one] for one in looser])))
+        return math.prod(ratios, start=F.lit((1 + 1e-9) / self.population))
 
 
 def _agreement_levels() -> dict[str, Column]:
@@ -163,67 +210,90 @@ def _agreement_levels() -> dict[str, Column]:
 
     one_part_changed = sum(same(part, part).cast("int") for part in (F.year, F.month, F.day)) == 2
     swapped = same(F.year, F.year) & same(F.month, F.day) & same(F.day, F.month)
+    one_slip_apart = F.arrays_overlap(_town_slips(F.col("new.town")), _town_slips(F.col("old.town")))
     factor = F.exp(F.abs(F.log(F.try_divide("new.balance", "old.balance"))))
     return {
         "birth_date": level("birth_date", mistyped=one_part_changed | swapped),
-        "town": level("town", misspelt=F.levenshtein("new.town", "old.town", 2) >= 0),
+        "town": level("town", misspelt=F.when(F.levenshtein("new.town", "old.town", 2) >= 0, one_slip_apart)),
         "gender": level("gender"),
         "balance": level("balance", close=factor <= 1.25, similar=factor <= 2, comparable=factor <= 4),
     }
 
 
-def _agreement_rates(incoming: DataFrame, stored: DataFrame, population: int) -> tuple[Rates, Rates]:
+def _agreement_rates(same_id: DataFrame, incoming: DataFrame, stored: DataFrame, population: int) -> list[Rates]:
     """The rates among pairs with the same id, and among pairs of each incoming and a random stored customer."""
-    new, old = _side(incoming, "new"), _side(stored, "old")
     drawn_number = F.pmod(F.xxhash64(F.lit("partner"), "customer_id"), F.lit(population))
-    same_id = new.join(old, "customer_id").select("new", "old", F.lit(True).alias("same"))
-    drawn = new.select("new", drawn_number.alias("number")).join(old.select("old", "old.number"), "number")
-    pairs = same_id.unionByName(drawn.select("new", "old", F.lit(False).alias("same")))
-
-    graded = pairs.withColumns(_agreement_levels()).unpivot("same", list(DETAILS), "detail", "level")
-    counts = graded.where(F.col("level") != "unknown").groupBy("same", "detail", "level").count().collect()
-
-    def rates(same: bool) -> Rates:
-        # One extra pair per level keeps a level that was never seen from ruling a match in or out.
-        per_level = Counter({(row.detail, row.level) for row in counts})
-        per_level.update({(row.detail, row.level): row["count"] for row in counts if row.same == same})
-        per_detail = Counter()
-        for (detail, _), seen in per_level.items():
-            per_detail[detail] += seen
-        return {(detail, level): seen / per_detail[detail] for (detail, level), seen in per_level.items()}
-
-    return rates(True), rates(False)
-
-
-def _odds(same_person: Rates, strangers: Rates, population: int) -> Column:
-    """For a graded pair, the odds that a returning customer is this stored one. Unknown details do not count."""
-    same_id = _bare_id("new.customer_id") == _bare_id("old.customer_id")
-    odds = F.when(same_id, SAME_ID_ODDS).otherwise(1 / population)
-    for (name, level), rate in sorted(same_person.items()):
-        by_chance = F.lit(strangers[name, level])
-        if name in FREQUENCY_WEIGHTED and level == "equal":
-            by_chance = F.col(f"old.{name}_holders") / population
-        odds *= F.when(F.col(name) == level, rate / by_chance).otherwise(1.0)
-    return odds
+    drawn = _side(incoming, "new").select("new", drawn_number.alias("number"))
+    drawn = drawn.join(_side(stored, "old").select("old", "old.number"), "number").drop("number")
+    pairs = same_id.withColumn("kind", F.lit(0)).unionByName(drawn.withColumn("kind", F.lit(1)))
+    graded = pairs.withColumns(_agreement_levels()).unpivot("kind", list(DETAILS), "detail", "level")
+    counts = {tuple(key): count for *key, count in graded.groupBy("kind", "detail", "level").count().collect()}
+
+    def rates(kind: int) -> Rates:
+        found = {}
+        for name, levels in PRIOR_RATES.items():
+            seen = {one: counts.get((kind, name, one), 0) + PRIOR_PAIRS * prior[kind] for one, prior in levels.items()}
+            found |= {(name, level): count / sum(seen.values()) for level, count in seen.items()}
+        return found
 
+    return [rates(0), rates(1)]
 
-def _best_partners(candidates: DataFrame, incoming: DataFrame, stored: DataFrame, odds: Column) -> DataFrame:
-    """Per incoming customer with candidates: the ``best`` of them, and the sum of all their odds."""
-    with_new = candidates.join(_side(incoming, "new"), "customer_id")
-    partners = _side(stored, "old", "stored_customer_id")
-    pairs = lookup_join(with_new, partners, "stored_customer_id", "inner", keys_from=candidates)
-    evidence = F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in DETAILS])
-    weighed = pairs.withColumns(_agreement_levels()).withColumns({"odds": odds, "evidence": evidence})
-    best = F.max(F.struct("odds", "stored_customer_id", "evidence"))
-    return weighed.groupBy("customer_id").agg(best.alias("best"), F.sum("odds").alias("all_odds"))
 
+def _share_below(same_id: DataFrame, ratios: _Ratios, least_odds: float) -> float:
+    """The share of known pairs whose details alone would not have made them a candidate."""
+    graded = same_id.withColumns(_agreement_levels())
+    below, pairs = graded.agg(F.count_if(ratios.odds() < least_odds), F.count("*")).first()
+    return below / (pairs + 1)
 
-def _returning_share(best: DataFrame, newcomers: int, iterations: int = 100) -> float:
+
+def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: _Ratios, least_odds: float) -> DataFrame:
+    """Pairs ``new`` and ``old`` that include all with ``least_odds`` or more.
+
+    Stored customers with equal details are one profile, under their smallest id and with their number of ``twins``.
+    """
+    details = [*DETAILS, *[f"{name}_holders" for name in FREQUENCY_WEIGHTED]]
+    profiles = stored.groupBy(*details).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("twins"))
+    profiles = materialize(profiles)
+
+    def entries(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+        slips = rows.withColumn("town_slips", _town_slips(F.col("town")))
+        return slips.select(F.col("customer_id").alias(key), F.explode(blocks).alias("block"))
+
+    promising = _blocks(lambda levels: ratios.highest_odds(levels) >= least_odds)
+    met = entries(newcomers, "customer_id", _blocks()).join(entries(profiles, "stored_customer_id", promising), "block")
+    pairs = met.drop("block").distinct().join(_side(newcomers, "new"), "customer_id")
+    return pairs.join(_side(profiles, "old", "stored_customer_id"), "stored_customer_id").select("new", "old")
+
+
+def _best_partners(newcomers: DataFrame, stored: DataFrame, ratios: _Ratios, least_odds: float) -> DataFrame:
+    """Per newcomer with partners of ``least_odds`` or more: the ``best`` of them, and the sum of all their odds."""
+
+    def weighed(pairs: DataFrame, before_details: float, twins: Column) -> DataFrame:
+        return pairs.withColumns(_agreement_levels()).select(
+            "new.customer_id",
+            (ratios.odds() * before_details).alias("odds"),
+            F.col("old.customer_id").alias("stored_customer_id"),
+            F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in DETAILS]).alias("evidence"),
+            twins.alias("twins"),
+        )
+
+    by_details = weighed(_candidates(newcomers, stored, ratios, least_odds), 1, F.col("old.twins"))
+    but_for_case = _bare_id("new.customer_id") == _bare_id("old.customer_id")
+    same_id = _side(newcomers, "new").join(_side(stored, "old"), but_for_case)
+    pairs = by_details.union(weighed(same_id, SAME_ID_ODDS * ratios.population, F.lit(1)))
+    best = F.min(F.struct((-F.col("odds")).alias("rank"), "stored_customer_id", "odds", "evidence"))
+    likely = pairs.where(F.col("odds") >= least_odds).groupBy("customer_id")
+    return likely.agg(best.alias("best"), F.sum(F.col("odds") * F.col("twins")).alias("all_odds"))
+
+
+def _returning_share(best: DataFrame, unweighed: float, newcomers: int, iterations: int = 100) -> float:
     """The share of newcomers who are stored customers, by expectation-maximisation on a histogram of odds."""
     histogram = best.groupBy(F.round(F.log("all_odds"), 1)).count().collect()
-    odds, people = np.exp([row[0] for row in histogram]), np.array([row[1] for row in histogram])
+    odds = np.append(np.exp([row[0] for row in histogram]), 0) + unweighed
+    people = np.array([row[1] for row in histogram])
+    people = np.append(people, newcomers - people.sum())
     prior = 0.5
     for _ in range(iterations):
         returning = people @ (prior * odds / (1 - prior + prior * odds))
-        prior = float(returning + 0.5) / (newcomers + 1)
+        prior = min(float(returning + 0.5) / (newcomers + 1), MAX_RETURNING_SHARE)
     return prior

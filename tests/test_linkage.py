@@ -8,10 +8,13 @@ import re
 from collections import Counter
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.linkage import matching
 from tallyhouse.plans.linkage.identities import cluster_spellings, link_people
 from tallyhouse.plans.linkage.matching import match_customers
 from tests import snapshots
-from tests.compare import components_by_search, rows_of
+from tests.compare import assert_same_rows, components_by_search, rows_of
 from tests.snapshots import feed_row, frame
 
 CUSTOMER = "customer_id string, birth_date date, gender string, location string, account_balance double"
@@ -84,3 +87,52 @@ def test_returning_customers_are_recognised_and_strangers_are_not(spark):
     right = sum(key == f"NEW-{partner}" for key, partner in matched.items())
     assert right >= 0.95 * len(returning) and right >= 0.95 * len(matched)
     assert matched["c2500 "] == "C2500" and "BLANK" not in matched
+
+
+def test_the_record_that_agrees_on_everything_wins_over_nearer_balances(spark):
+    born, details = date(1980, 5, 17), [("Female", 1100.0), ("Male", 1050.0), ("Male", 950.0)]
+    stored = [(f"C{n}", born, gender, "NORTHWICK", balance) for n, (gender, balance) in enumerate(details)]
+    incoming = frame(spark, CUSTOMER, [("NEW", born, "Female", "NORTHWICK", 1000.0)])
+    assert match_customers(incoming, frame(spark, CUSTOMER, stored)).first().stored_customer_id == "C0"
+
+
+def weighing(spark, incoming: list[tuple], stored: list[tuple]):
+    new = matching._profiles(frame(spark, CUSTOMER, incoming))
+    old = matching._stored_profiles(frame(spark, CUSTOMER, stored))
+    rates = [
+        {(name, level): both[kind] for name, levels in matching.PRIOR_RATES.items() for level, both in levels.items()}
+        for kind in range(2)
+    ]
+    return new, old, matching._Ratios(*rates, len(stored))
+
+
+def test_the_best_partner_is_that_of_all_pairs_in_crowded_blocks(spark):
+    rng = random.Random(2)
+
+    def person(key: str) -> tuple:
+        born = rng.choice([None, date(1980, rng.randint(1, 4), rng.randint(1, 4)), date(rng.randint(1950, 1990), 1, 2)])
+        town = rng.choice([None, "NORTHWICK", "NORTHWICK", "NORTHWIK", "NROTHWICK", f"TOWN{rng.randrange(40) ** 4}"])
+        balance = rng.choice([None, 500.0, round(rng.lognormvariate(7, 1), -1), round(rng.lognormvariate(7, 1), 2)])
+        return key, born, rng.choice(["Male", "Female", "Other"]), town, balance
+
+    new, old, ratios = weighing(spark, [person(f"N{n}") for n in range(150)], [person(f"C{n}") for n in range(400)])
+    everyone = matching._side(new, "new").crossJoin(matching._side(old, "old"))
+    everyone = everyone.withColumns(matching._agreement_levels())
+    likely = everyone.select("new.customer_id", ratios.odds().alias("odds")).where("odds >= 0.1")
+    expected = likely.groupBy("customer_id").agg(F.max("odds").alias("odds"), F.sum("odds").alias("all_odds"))
+    assert expected.count() > 75
+    found = matching._best_partners(new, old, ratios, 0.1)
+    assert_same_rows(found.select("customer_id", "best.odds", "all_odds"), expected)
+
+
+def test_a_large_town_gives_no_quadratic_join(spark):
+    rng = random.Random(3)
+
+    def people(prefix: str, count: int) -> list[tuple]:
+        births = [date(1950, 1, 1) + timedelta(rng.randrange(18_000)) for _ in range(count)]
+        towns = ["NORTHWICK" if n % 10 == 0 else "".join(rng.choices("ABCDEFGH", k=9)) for n in range(count)]
+        return [(f"{prefix}{n}", births[n], "Male", towns[n], rng.lognormvariate(9, 1.8)) for n in range(count)]
+
+    new, old, ratios = weighing(spark, people("N", 2_000), people("C", 10_000))
+    in_town = matching._candidates(new, old, ratios, 0.1).where("new.town = 'NORTHWICK' AND old.town = 'NORTHWICK'")
+    assert in_town.count() < 0.02 * 200 * 1_000
