@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,10 @@ from tallyhouse.sources.scratch import materialize
 CUT_OFF = date(2024, 6, 17)
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
-# The model looks back a year, and a day's weight halves every eight weeks.
-HISTORY_DAYS = 364
+# All earlier days count, with a weight that halves every eight weeks.
 HALF_LIFE_DAYS = 56
+# A longer time without a transaction anywhere is a hole in the records, not a run of quiet days.
+MAX_QUIET_DAYS = 28
 
 
 def forecast_locations(
@@ -35,11 +37,11 @@ def forecast_locations(
     daily = materialize(located.groupBy("location", "day").count())
 
     day, count = F.col("day"), F.col("count")
-    in_history = day.between(-HISTORY_DAYS, -1)
+    in_history = day < 0
     totals = dict(daily.where(in_history).groupBy("day").sum("count").collect())
-    history = range(min(totals, default=0), 0)
+    history = recorded_days(sorted(totals))
     factors = weekday_factors(totals, history)
-    exposure = sum(0.5 ** (-past / HALF_LIFE_DAYS) * factors[past % 7] for past in history) or 1.0
+    exposure = sum(_weight(past) * factors[past % 7] for past in history) or 1.0
 
     def total(value: Column, when: Column) -> Column:
         return F.coalesce(F.sum(F.when(when, value)), F.lit(0))
@@ -63,16 +65,29 @@ def forecast_locations(
     )
 
 
-def weekday_factors(totals: Mapping[int, int], history: range) -> list[float]:
-    """By day offset modulo 7: that weekday's mean over the overall mean, with one average day mixed in."""
-    if not totals:
+def recorded_days(busy_days: Sequence[int]) -> list[int]:
+    """The days before the cut-off that the records cover, so that a stray date decades ago adds only itself."""
+    spans = itertools.pairwise([*busy_days, 0])
+    return [day for start, end in spans for day in range(start, end if end - start <= MAX_QUIET_DAYS else start + 1)]
+
+
+def weekday_factors(totals: Mapping[int, int], history: Sequence[int]) -> list[float]:
+    """By day offset modulo 7: that weekday's fading mean over the overall one, with one average day mixed in."""
+    counts, days = [0.0] * 7, [0.0] * 7
+    for day in history:
+        counts[day % 7] += _weight(day) * totals.get(day, 0)
+        days[day % 7] += _weight(day)
+    if not sum(counts):
         return [1.0] * 7
-    mean = sum(totals.values()) / len(history)
-    weekdays = [[totals.get(day, 0) for day in history if day % 7 == weekday] for weekday in range(7)]
-    return [(sum(days) + mean) / (len(days) + 1) / mean for days in weekdays]
+    mean = sum(counts) / sum(days)
+    return [(count + mean) / (weight + 1) / mean for count, weight in zip(counts, days)]
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Forecast each location's daily transactions two weeks ahead, beside the days that really followed."""
     snapshot = Snapshot(spark, data_dir)
     return forecast_locations(snapshot.customers, snapshot.transactions, cut_off)
+
+
+def _weight(day: int) -> float:
+    return 0.5 ** (-day / HALF_LIFE_DAYS)
