@@ -12,8 +12,10 @@ from tallyhouse.functions.dates import (
     epoch_seconds,
     is_clock_time,
     packed_moment,
+    parse_by_format,
     parse_day_first,
     read_date,
+    read_date_by_formats,
     roll_back_century,
     start_of_hour,
     timestamp_literal,
@@ -52,8 +54,10 @@ __all__ = [
     "money_sum",
     "names_where",
     "packed_moment",
+    "parse_by_format",
     "parse_day_first",
     "read_date",
+    "read_date_by_formats",
     "read_dollars",
     "read_money",
     "recode",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -17,6 +19,18 @@ LATEST_YEAR = 2025
 DAY_FIRST_DATE = r"^ *[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|(?!0000)[0-9]{4}) *\z"
 PACKED_TIME = r"^(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 CLOCK_TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# The fields of a date format and the digits that each takes. A year has two digits or four, from year 1.
+FORMAT_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "yy": "(?<year>(?!0000)[0-9]{4}|[0-9]{2})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "H": "(?:2[0-3]|[01]?[0-9])",
+    "mm": "[0-5][0-9]",
+}
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
@@ -39,6 +53,29 @@ def read_date(text: ColumnOrName, latest_year: int = LATEST_YEAR) -> Column:
     return _century_earlier_if(_year_text(text) > f"{latest_year:04d}", parse_day_first(text))
 
 
+def parse_by_format(text: ColumnOrName, date_format: str) -> Column:
+    """Read a date in a format of ``FORMAT_FIELDS`` and literal characters; a two-digit year is 20yy.
+
+    Outer spaces are ignored, and a time must be valid but is dropped. Spark's own parser would depend on the
+    session's policy, and refuse a four-digit year for ``yy``.
+    """
+    parts = re.findall("|".join([*FORMAT_FIELDS, "."]), date_format, re.DOTALL)
+    pattern = "^" + "".join(FORMAT_FIELDS.get(part) or f"\\x{{{ord(part):x}}}" for part in parts) + r"\z"
+    if any(pattern.count(f"<{field}>") != 1 for field in ("year", "month", "day")):
+        raise ValueError(f"the format {date_format!r} must have one year, one month and one day")
+    ordered = F.regexp_replace(F.trim(text), pattern, "${month}-${day}/${year}")
+    iso = F.concat_ws("-", _year_text(ordered), F.substring_index(ordered, "/", 1))
+    return F.when(F.trim(text).rlike(pattern), iso.try_cast("date"))
+
+
+def read_date_by_formats(text: ColumnOrName, formats: Sequence[str], latest_year: int = LATEST_YEAR) -> Column:
+    """A struct of the ``date`` by the first format that fits, moved back as in ``read_date``, and that ``format``."""
+    readings = [F.struct(parse_by_format(text, one).alias("date"), F.lit(one).alias("format")) for one in formats]
+    nothing = F.lit(None).cast("struct<date: date, format: string>")
+    first = F.coalesce(*[F.when(reading["date"].isNotNull(), reading) for reading in readings], nothing)
+    return first.withField("date", roll_back_century(first["date"], latest_year))
+
+
 def clock_time(packed: ColumnOrName) -> Column:
     """Write HHmmss that lost its leading zeros as HH:mm:ss: ``91103`` is ``09:11:03``, ``240000`` is null."""
     digits = zero_pad(packed, 6)

@@ -5,7 +5,7 @@ Texts are counted first, so a rule runs once per different text and not once per
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyhouse.functions import (
     clock_time,
     parse_day_first,
     read_date,
+    read_date_by_formats,
     read_dollars,
     read_money,
     roll_back_century,
@@ -23,6 +24,9 @@ from tallyhouse.functions import (
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.audit import commonest, rows_where, stack, value_counts, with_all_names
 
+# The formats in which the feed's dates have been seen, the usual one first.
+DATE_FORMATS = ("d/M/yy", "yyyy-MM-dd", "d-M-yy", "M/d/yy", "d/M/yy H:mm")
+
 FEED_READINGS = {
     "customerdob": read_date,
     "transactiondate": read_date,
@@ -98,3 +102,15 @@ def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(rows: DataFrame, *columns: str) -> DataFrame:
     return value_counts(rows, columns).where(F.isnotnull("value")).withColumnRenamed("value", "raw_text")
+
+
+def read_dates_by_format(spark: SparkSession, data_dir: str, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Read every feed row's two dates by the first of several formats that fits, and name that format."""
+    read = Snapshot(spark, data_dir).feed.select(
+        F.col("transactionid").alias("transaction_id"),
+        F.col("customerid").alias("customer_id"),
+        F.inline(F.array(read_date_by_formats("customerdob", formats))).alias("birth_date", "birth_format"),
+        "transactiondate",
+    )
+    dated = F.inline(F.array(read_date_by_formats("transactiondate", formats)))
+    return read.select("*", dated.alias("transaction_date", "transaction_format")).drop("transactiondate")
