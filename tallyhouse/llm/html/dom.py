@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from enum import IntFlag, auto
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -92,6 +93,8 @@ FEATURES = (
     *(hint.name.lower() for hint in Hint),
 )
 
+_FURNITURE = int(FURNITURE)
+_ANY_BLOCK = "*"
 _BY_TAG = {tag: int(hint) for hint, tags in TAG_HINTS.items() for tag in tags.split()}
 _BY_WORD = {word: int(hint) for hint, words in ATTRIBUTE_HINTS.items() for word in words.split()}
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -114,6 +117,7 @@ class Page(HTMLParser):
         self.blocks: dict[int, int] = {}
         self.link_lengths: Counter[int] = Counter()
         self.marked: dict[int, bool] = {}
+        # The open elements with their nodes, and per tag its places among them.
         self._open: list[tuple[str, int]] = [("", 0)]
         self._places: dict[str, list[int]] = {}
         self._block, self._run, self._unseen, self._in_link = 0, None, 0, False
@@ -137,18 +141,20 @@ class Page(HTMLParser):
         if tag not in UNSEEN and (tag not in INLINE or hints & _FURNITURE):
             node, self._run = self._add(hints), None
             self.marked |= {node: value != "no" for name, value in attrs if name == "data-main"}
-        self._places.setdefault(tag, []).append(len(self._open))
+        for kind in _kinds(tag):
+            self._places.setdefault(kind, []).append(len(self._open))
         self._open.append((tag, node))
         self._unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        if not self._places.get(tag):
-            if tag == "p":
-                self._end_block()
-        elif tag not in INLINE or all(name in INLINE for name, _ in self._open[self._places[tag][-1] :][:8]):
-            self._close_from(self._places[tag][-1])
+        place = self._innermost([tag])
+        # The end tag of an inline element closes no block that was opened inside it.
+        if place and (tag not in INLINE or place > self._innermost([_ANY_BLOCK])):
+            self._close_from(place)
+        elif tag == "p":
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if self._unseen or self._run is None and data.isspace() and self.blocks.get(self._last_run) != self._block:
@@ -182,7 +188,7 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         self._block, self._run = self._block + 1, None
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
 
     def _end_implied(self, tag: str) -> None:
@@ -195,7 +201,8 @@ class Page(HTMLParser):
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
             tag, node = self._open.pop()
-            self._places[tag].pop()
+            for kind in _kinds(tag):
+                self._places[kind].pop()
             self._unseen -= tag in UNSEEN
             self._in_link &= tag != "a"
             if tag not in INLINE and tag not in UNSEEN:
@@ -246,8 +253,10 @@ class Forest:
         """A row of ``FEATURES`` per node."""
         nodes, parents, roots = np.arange(len(self.parents)), self.parents, self.root_of
         count, length, links = map(self.summed, (np.ones(len(nodes)), self.own_length, self.own_links))
-        above = np.where(self.depths > 0, self.inherited(self.hints)[parents], 0)
-        below_root = self.depths > 0
+        # An element around most of the page and its headline is no furniture, whatever it is called.
+        wrappers = (self.summed(self.hints & (Hint.HEADLINE | Hint.MAIN) > 0) > 0) & (2 * length > length[roots])
+        hints, below_root = np.where(wrappers, self.hints & ~_FURNITURE, self.hints), self.depths > 0
+        above = np.where(below_root, self.inherited(hints)[parents], 0)
         children = np.bincount(parents[below_root], minlength=len(nodes))
         largest = np.zeros(len(nodes))
         np.maximum.at(largest, parents[below_root], length[below_root])
@@ -256,7 +265,7 @@ class Forest:
         place[by_parent] = np.arange(len(by_parent)) - (np.cumsum(children) - children)[parents[by_parent]]
         previous = nodes.copy()
         previous[by_parent[1:]] = np.where(place[by_parent[1:]] > 0, by_parent[:-1], by_parent[1:])
-        paragraphs = self.hints & Hint.PARAGRAPH > 0
+        paragraphs = hints & Hint.PARAGRAPH > 0
 
         def before(values: np.ndarray) -> np.ndarray:
             running = np.cumsum(values) - values
@@ -265,7 +274,7 @@ class Forest:
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return part / np.maximum(whole, 1)
 
-        headlines = (self.hints & Hint.HEADLINE > 0) & (length > 0) & ((above | self.hints) & _FURNITURE == 0)
+        headlines = (hints & Hint.HEADLINE > 0) & (length > 0) & ((above | hints) & _FURNITURE == 0)
         holds_headline = self.summed(headlines) > 0
         # The steps up to the nearest node that holds a headline, and from there down to the headline.
         steps_up, steps_down = np.zeros(len(nodes)), np.where(headlines, 0, np.inf)
@@ -276,8 +285,8 @@ class Forest:
             steps_down[level] = np.where(holds_headline[level], steps_down[level], steps_down[parents[level]])
         last_headline = np.maximum(np.maximum.accumulate(np.where(headlines, nodes, 0)), roots)
         links_before = before(self.own_links)
-        furnished = (above | self.hints) & _FURNITURE > 0
-        articles = (self.hints & (Hint.ARTICLE | Hint.MAIN) > 0) & ~furnished
+        furnished = (above | hints) & _FURNITURE > 0
+        articles = (hints & (Hint.ARTICLE | Hint.MAIN) > 0) & ~furnished
         prose = np.where((self.own_length >= 80) & (self.own_links * 3 < self.own_length), self.own_length, 0)
         found = {
             "depth": self.depths,
@@ -297,7 +306,7 @@ class Forest:
             "against_largest_sibling": share(length, largest[parents]),
             "sibling_link_density": share(links[parents] - links, length[parents] - length),
             "parent_share_of_page": share(length[parents], length[roots]),
-            "like_previous": (place > 0) & (self.hints == self.hints[previous]),
+            "like_previous": (place > 0) & (hints == hints[previous]),
             "previous_length": np.where(place > 0, length[previous], -1),
             "previous_link_density": np.where(place > 0, share(links, length)[previous], -1),
             "sibling_paragraphs": share(np.bincount(parents, paragraphs, len(nodes)), children)[parents],
@@ -313,12 +322,14 @@ class Forest:
             "inside_content": above & Hint.CONTENT > 0,
             "inside_furniture": above & _FURNITURE > 0,
             "furniture_share": share(self.summed(self.own_length * furnished), length),
-            "is_furniture": self.hints & _FURNITURE > 0,
-        } | {hint.name.lower(): self.hints & hint > 0 for hint in Hint}
+            "is_furniture": hints & _FURNITURE > 0,
+        } | {hint.name.lower(): hints & hint > 0 for hint in Hint}
         return np.column_stack([found[name] for name in FEATURES]).astype(np.float32)
 
 
-_FURNITURE = int(FURNITURE)
+def _kinds(tag: str) -> tuple[str, ...]:
+    """The names under which an open element is looked up."""
+    return (tag,) if tag in INLINE or tag in UNSEEN else (tag, _ANY_BLOCK)
 
 
 @lru_cache(maxsize=4096)

@@ -14,6 +14,9 @@ import numpy as np
 
 from tallyhouse.llm.html.dom import ATTRIBUTE_HINTS, FURNITURE, TAG_HINTS, Forest, Hint, Page
 
+# The words of made-up text and how often each is drawn. Only their lengths and punctuation reach the features.
+FILLER = {"of": 5, "word": 5, "longer": 4, "syllables": 3, "pause,": 1, "end.": 1}
+
 
 def node_labels(pages: list[Page], forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """Whether each node holds main text, and whether its page says so clearly enough to learn from.
@@ -64,10 +67,10 @@ class Layout:
         if self._chance(0.3):
             blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
         if self.tags or self.classes:
-            inserts = (self._advert, self._menu, self._sidebar, self._form, self._notice, self._hidden, self._aside)
+            inserts = (self._advert, self._menu, self._sidebar, self._form, self._notice, self._hidden, self._promo)
             for insert in self.random.sample(inserts, self.random.choice([0, 0, 1, 2])):
                 blocks.insert(self.random.randint(0, len(blocks)), insert(sure=True))
-            blocks.append(self._some((0.15, lambda: self._footer(sure=True)), (0.15, lambda: self._comments(sure=True))))
+            blocks += [closing(sure=True) for closing in (self._footer, self._comments) if self._chance(0.15)]
         body = self._paragraph() * self._chance(0.9) + "".join(blocks)
         if self._chance(0.4):
             body = self._wrap(Hint.CONTENT, body)
@@ -134,7 +137,7 @@ class Layout:
     def _hidden(self, sure: bool = False) -> str:
         return f'<div hidden data-main="no">{self._paragraph()}</div>'
 
-    def _aside(self, sure: bool = False) -> str:
+    def _promo(self, sure: bool = False) -> str:
         return f'<p>{self._words(5, 60)} <span class="promo" data-main="no">{self._words(1, 9)}</span></p>'
 
     def _furniture(self, hint: Hint, content: str, sure: bool = False) -> str:
@@ -152,21 +155,21 @@ class Layout:
 
     def _nested(self, content: str) -> str:
         for _ in range(self.random.choice([0, 0, 1, 2])):
-            # A wrapper's class may name one of the things inside it.
+            # A wrapper's class may name one of the things inside it, and some sites put a form around everything.
             name = self.random.choice(["", "", "", "content", "sidebar-layout"]) if self.classes else ""
-            content = f'<div class="{name}">{content}</div>'
+            tag = "form" if self._chance(0.05) else "div"
+            content = f'<{tag} class="{name}">{content}</{tag}>'
         return content
 
     def _links(self, longest: int) -> str:
         links = [self._link(longest) for _ in range(self.random.randint(2, 7))]
-        return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>" if self._chance(0.6) else " | ".join(links)
+        return f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self._chance(0.6) else " | ".join(links)
 
     def _link(self, longest: int) -> str:
         return f"<a href=x>{self._words(1, longest)}</a>"
 
     def _words(self, fewest: int, most: int) -> str:
-        count = self.random.randint(fewest, most)
-        return " ".join(self.random.choices(["of", "word", "longer", "syllables", "pause,", "end."], [5, 5, 4, 3, 1, 1], k=count))
+        return " ".join(self.random.choices(list(FILLER), list(FILLER.values()), k=self.random.randint(fewest, most)))
 
     def _some(self, *parts) -> str:
         return "".join(make() for chance, make in parts if self._chance(chance))

@@ -28,8 +28,9 @@ PAGES = {
         <footer>Filed under weather</footer></article><section id="comments"><h2>Comments</h2><article><p>{REMARK}
         </article></section></main><aside><p>{REMARK}</aside><footer>&copy; The Gazette</footer>""",
     "classes": f"""<div id=cookieNotice><p>{REMARK}<button>OK</button></div><div class="top-bar"><ul>{LINKS}</ul></div>
-        <div class="wrap has-sidebar"><div class="post"><h1>Flood in the valley</h1><div class="entry-content"><p>{FIRST}
-        <p>{SECOND}</div><div class="share"><a href=/s>Share</a></div></div><div class="sidebar"><p>{REMARK}</div>
+        <div class="wrap has-sidebar"><div class="post"><h1>Flood in the valley</h1><div class="entry-content">
+        <p>{FIRST}<p>{SECOND}</div><div class="share"><a href=/s>Share</a></div></div>
+        <div class="sidebar"><p>{REMARK}</div>
         <div class="comment-list"><div><p>{REMARK}<p>{REMARK}</div></div></div><div class="footer">Imprint</div>""",
     "bare": f"""<div><ul>{LINKS}</ul></div><div><h1>Flood in the valley</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><a href=/a>Imprint</a> | <a href=/b>Contact</a></div>""",
@@ -53,8 +54,9 @@ def all_text(html: str) -> str:
     [
         ("<p>a &amp;amp; b&#x21; &lt;i&gt;<p>  c\n\td<br>e ", "a &amp; b! <i>\nc d e"),
         ("<p>un<b>bro</b><i>ken</i> <i>word</i><ul><li>one<li>two</ul>after", "unbroken word\none\ntwo\nafter"),
-        ('<title>t</title><script>var a="</p>";</script><style>p{}</style><!-- <p>x --><p><b>open<p>next', "open\nnext"),
+        ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>x --><p><b>open<p>next', "open\nnext"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<svg><text>e</text></svg>", "a\nb\nc\nd"),
+        ("<b><p>one</b> block</p><span><i>a</span>b", "one block\nab"),
         ("<div/>a<hr>b < c <", "a\nb < c <"),
     ],
 )
@@ -99,7 +101,7 @@ def test_boosted_trees_learn_an_interaction():
 def test_odd_pages_have_results_and_other_columns_stay(spark, model):
     long_page = "<article><h1>Long</h1>" + f"<p>{FIRST}" * 5_000
     deep_page = "<div>" * 3_000 + f"<article><h1>Deep</h1><p>{FIRST}"
-    rows = [(0, None), (1, ""), (2, f"<nav><ul>{LINKS}</ul></nav>"), (3, long_page), (4, deep_page), (None, "<"), (1, "")]
+    rows = [*enumerate([None, "", f"<nav><ul>{LINKS}</ul></nav>", long_page, deep_page]), (None, "<"), (1, "")]
     pages = with_clashing_columns(frame(spark, "page_id long, html string", rows))
     extracted = with_main_text(pages, model, output="size")
     assert extracted.columns == pages.columns
