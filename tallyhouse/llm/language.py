@@ -31,6 +31,7 @@ SEGMENT_CHARACTERS = 1 << 20
 MAX_EXAMPLES = 4_000
 CALIBRATION_SHARE = 0.2
 
+_PREDICTION = "struct<lang: string, score: double>"
 _NOT_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _AS_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 # The golden ratio in 32 bits.
@@ -143,7 +144,7 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text: str = "text",
     Repeated rows are judged alike. Other columns pass through, but for one named ``output``, which is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), "struct<lang: string, score: double>")
+    predict = text_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
     return docs.withColumn(output, predict(docs[text]))
 
 

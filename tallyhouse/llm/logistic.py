@@ -12,7 +12,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None
+) -> np.ndarray:
     """The weights of least logistic loss plus ``penalty`` / 2 times their squared distance from ``prior``.
 
     Newton steps are halved until the loss falls, which matters when the labels can be separated perfectly.

@@ -57,7 +57,7 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: st
     """Count every paragraph's tokens as they fall in its whole document; one without paragraphs has a null row."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
-    counted = with_token_counts(docs, tokenizer, docs["text"], paragraph_sections(spark, docs["text"]))
+    counted = with_token_counts(docs, tokenizer, docs["text"], paragraph_sections)
     paragraphs = counted.select(
         "doc_id",
         F.col("tokens.n_tokens").alias("doc_tokens"),
@@ -110,7 +110,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict every document's from its text."""
     docs, unseen = read_table(spark, data_dir, "documents"), held_out(*HELD_OUT_OF_LANGUAGE)
     predicted = with_language(docs.select("doc_id", "text"), train_language_model(docs.where(~unseen)))
-    return predicted.select("doc_id", unseen.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+    language = F.col("language.lang").alias("lang_pred")
+    return predicted.select("doc_id", unseen.alias("held_out"), language, "language.score")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ edge goes to exactly one section by a stated rule. The counts of a text always a
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, lists, offsets_of, owners_of, ranges, struct, sums_of
@@ -32,16 +32,12 @@ _COUNTS = (
 _PARAGRAPH = re.compile(r"\S[^\n]*\s*")
 
 
-def paragraph_sections(spark: SparkSession, text: Column) -> Column:
+def paragraph_sections(texts: pa.Array) -> pa.Array:
     """A section for every line that is not blank, from its first visible character up to the next such line's."""
-
-    def find(texts: pa.Array) -> pa.Array:
-        spans = [[found.span() for found in _PARAGRAPH.finditer(one)] for one in decoded(texts)]
-        starts, ends = np.array([span for own in spans for span in own], np.int64).reshape(-1, 2).T.copy()
-        sections = struct(name=pa.repeat("paragraph", len(starts)), start=starts, end=ends)
-        return lists(sections, offsets_of(np.array(list(map(len, spans)), np.int64)))
-
-    return text_udf(spark, find, SECTIONS)(text)
+    spans = [[found.span() for found in _PARAGRAPH.finditer(one)] for one in decoded(texts)]
+    starts, ends = np.array([span for own in spans for span in own], np.int64).reshape(-1, 2).T.copy()
+    sections = struct(name=pa.repeat("paragraph", len(starts)), start=starts, end=ends)
+    return lists(sections, offsets_of(np.array(list(map(len, spans)), np.int64)))
 
 
 def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
@@ -55,13 +51,20 @@ def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[
 
 
 def with_token_counts(
-    rows: DataFrame, tokenizer: str, text: Column, sections: Column, *, rule: str = "largest", output: str = "tokens"
+    rows: DataFrame,
+    tokenizer: str,
+    text: Column,
+    sections: Column | Callable[[pa.Array], pa.Array] = paragraph_sections,
+    *,
+    rule: str = "largest",
+    output: str = "tokens",
 ) -> DataFrame:
     """Add a struct of the text's ``n_tokens``, the ``n_outside`` that touch no section, and its ``sections``.
 
-    ``tokenizer`` is a ``tokenizers`` file, and ``sections`` has the type ``SECTIONS``, in characters from 0 with
-    the end left out. Each comes back with its ``n_tokens``, of which ``n_crossing`` reach beyond it. They are
-    put in order of their starts and clipped to the text and to where the one before ends, so they never overlap.
+    ``tokenizer`` is a ``tokenizers`` file. ``sections`` is a column of the type ``SECTIONS``, in characters from
+    0 with the end left out, or a function that finds them in a chunk of texts. Each comes back with its
+    ``n_tokens``, of which ``n_crossing`` reach beyond it. They are put in order of their starts, and clipped to
+    the text and to where the one before ends, so they never overlap.
 
     A null text is empty, null sections are none, and a section without a start or end is empty. Every row is
     counted alone, repeated ones too. Other columns pass through, but for one named ``output``, which is replaced.
@@ -69,11 +72,12 @@ def with_token_counts(
     if rule not in RULES:
         raise ValueError(f"the rule is one of {RULES}")
     encoder, _ = shared_encoder(rows.sparkSession, tokenizer, with_spans=True)
+    find, columns = (None, [sections.cast(SECTIONS)]) if isinstance(sections, Column) else (sections, [])
 
-    def count(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    def count(texts: pa.Array, wanted: pa.Array | None = None) -> pa.Array:
         token_offsets, _, token_starts, token_ends = encoder().encode(texts)
         text_offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
-        names, starts, ends, offsets = _laid_out(wanted, text_offsets)
+        names, starts, ends, offsets = _laid_out(find(texts) if wanted is None else wanted, text_offsets)
         inside, crossing = attribute(token_starts, token_ends, starts, ends, rule)
         shifts = np.repeat(text_offsets[:-1], np.diff(offsets))
         counted = struct(
@@ -84,7 +88,7 @@ def with_token_counts(
         return struct(n_tokens=totals, n_outside=outside, sections=lists(counted, offsets))
 
     counter = text_udf(rows.sparkSession, count, _COUNTS, ENCODING_CHUNK_BYTES)
-    return rows.withColumn(output, counter(text, sections.cast(SECTIONS)))
+    return rows.withColumn(output, counter(text, *columns))
 
 
 def attribute(

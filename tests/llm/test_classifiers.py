@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, quality
+from tallyhouse.llm import language, quality, transducers
 from tallyhouse.llm.language import Ftrl, fit_temperature, ngram_counts, softmax, train_language_model, with_language
 from tallyhouse.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity, with_toxicity
-from tallyhouse.llm.transducers import Grammar, Symbol, clause_machine, insult, negation, reported_speech, target, threat
+from tallyhouse.llm.transducers import Grammar, Symbol, clause_machine
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.snapshots import frame
@@ -122,7 +122,8 @@ def test_clauses_are_weighed_by_what_they_say(text, weights):
 
 def test_the_composed_machine_equals_its_parts_in_a_row():
     rng, grammar = random.Random(3), Grammar(negated=0.05)
-    parts, machine = [part(grammar) for part in (negation, reported_speech, threat, insult, target)], clause_machine(grammar)
+    names = "negation", "reported_speech", "threat", "insult", "target"
+    parts, machine = [getattr(transducers, name)(grammar) for name in names], clause_machine(grammar)
     for _ in range(300):
         symbols = sentence = rng.choices(list(Symbol), k=12)
         total = 0.0
@@ -143,7 +144,7 @@ def test_stems_are_learned_but_the_words_of_copies_are_not(spark):
         slurs = [f"zorg{babble(rng, 'xyz', 1)}" for _ in range(3 * toxic)]
         return " ".join([babble(rng, "abcdefgh", 30), *slurs, babble(rng, "abcdefgh", 30)])
 
-    rows = [(at, text(at % 8 == 0)) for at in range(400)] + [(400 + at, "quux " + text(True)) for at in range(1)]
+    rows = [(at, text(at % 8 == 0)) for at in range(400)] + [(400, "quux " + text(True))]
     rows += [(500 + at, rows[-1][1]) for at in range(50)] + [(600, None)]
     labels = frame(spark, LABELS, [(key, int("zorg" in (text or ""))) for key, text in rows] + [(1, None), (None, 1)])
     model = train_toxicity(documents(spark, rows), labels)

@@ -60,7 +60,8 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path, query):
     scored = query(spark, small_dir)
     unseen = F.col("doc_id").isin([row.doc_id for row in scored.where("held_out").collect()])
     docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
-    docs.withColumn("lang", F.when(unseen, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    renamed = docs.withColumn("lang", F.when(unseen, "xx").otherwise(F.col("lang")))
+    renamed.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = {name: F.when(unseen, 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     rounded = [result.withColumn("score", F.round("score", 6)) for result in (scored, query(spark, str(tmp_path)))]
@@ -72,7 +73,8 @@ def test_sample_pages_give_their_article_elements(spark, medium_dir):
         blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", one)).split()) for one in blocks)))
 
-    expected = [(key, url, article(page), len(article(page))) for key, url, page in rows_of(read_table(spark, medium_dir, "pages"))]
+    pages = rows_of(read_table(spark, medium_dir, "pages"))
+    expected = [(key, url, article(page), len(article(page))) for key, url, page in pages]
     assert rows_of(queries.page_main_texts(spark, medium_dir)) == expected
 
 

@@ -90,7 +90,8 @@ def test_every_token_goes_to_one_section_by_the_rule(spark, counting_tokenizer,
                 counts[chosen] += 1
                 crossing[chosen] += overlaps[chosen] < high - low
         sections = [one | {"n_tokens": counts[n], "n_crossing": crossing[n]} for n, one in enumerate(rows[-1][2])]
-        expected.append((at, {"n_tokens": len(tokens), "n_outside": len(tokens) - counts.total(), "sections": sections}))
+        totals = {"n_tokens": len(tokens), "n_outside": len(tokens) - counts.total()}
+        expected.append((at, totals | {"sections": sections}))
     given_rows = frame(spark, f"doc_id long, text string, sections {SECTIONS}", rows)
     counted = with_token_counts(given_rows, counting_tokenizer, F.col("text"), F.col("sections"), rule=rule)
     assert rows_of(counted.select("doc_id", "tokens")) == expected
@@ -105,11 +106,10 @@ def test_fields_paragraphs_and_odd_sections(spark, counting_tokenizer):
     docs = with_clashing_columns(documents(spark, [(None, "Hello world\n\nBye")], 1))
     fields = joined_fields({"none": F.lit(None), "title": F.lit("Hi"), "body": F.col("text")}, " ")
     assert counts(docs, *fields) == [("none", 0, 0, 0), ("title", 1, 3, 1), ("body", 4, 20, 6)]
-    paragraphs = paragraph_sections(spark, F.col("text"))
-    assert counts(docs, F.col("text"), paragraphs) == [("paragraph", 0, 13, 4), ("paragraph", 13, 16, 2)]
+    assert counts(docs, F.col("text"), paragraph_sections) == [("paragraph", 0, 13, 4), ("paragraph", 13, 16, 2)]
     odd = F.expr("array(struct('late', 3, 99), struct('open', 0, int(null)), struct('early', -4, 5))")
     assert [row[:3] for row in counts(docs, F.col("text"), odd)] == [("open", 0, 0), ("early", 0, 5), ("late", 5, 16)]
-    assert counts(docs, F.col("text"), F.lit(None)) == counts(docs.limit(0), F.col("text"), paragraphs) == []
+    assert counts(docs, F.col("text"), F.lit(None)) == counts(docs.limit(0), *fields) == []
 
 
 @pytest.mark.parametrize("grain", [1, 8])
@@ -156,7 +156,8 @@ def test_pieces_tile_documents_and_sequences(spark, spark_at_scale, packing_toke
     for _, source, _, length, _, sequence, offset, _ in sorted(rows, key=lambda row: row[5:7]):
         assert offset == len(sequences[sequence])
         sequences[sequence] += [source] * length
-    assert list(sequences) == list(range(len(sequences))) and {len(one) for one in list(sequences.values())[:-1]} == {256}
+    assert list(sequences) == list(range(len(sequences)))
+    assert {len(one) for one in list(sequences.values())[:-1]} == {256}
 
     overall = Counter(source for one in sequences.values() for source in one)
     targets = {"a": 0.5} if options else {source: count / overall.total() for source, count in overall.items()}
