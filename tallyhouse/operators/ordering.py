@@ -2,7 +2,7 @@
 
 A window needs a whole group in one task. Here the rows are range-partitioned into ordered slices
 instead. Each slice is handled on its own, and what it inherits from the slices around it comes from a
-summary with one row per slice.
+summary with one row per slice. Those are scanned in the same way, so one task sees at most a row per partition.
 """
 
 from __future__ import annotations
@@ -56,43 +56,45 @@ def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     """
     group = F.struct(*keys) if keys else F.lit(0)
     positioned = _with_positions(rows.withColumn("_group", group), [*keys, *order])
-    sliced = positioned.withColumn("_slice", F.shiftright("_position", SLICE_BITS))
+    return _scanned(positioned, scan, [SLICE_BITS, PARTITION_BITS - SLICE_BITS], rows.columns, with_own_row=True)
+
+
+def _scanned(rows: DataFrame, scan: Scan, bits: Sequence[int], kept: Sequence[str], with_own_row: bool) -> DataFrame:
+    """Scan each ``_group`` along ``_position``, in slices whose positions agree but for the first ``bits``."""
+    sliced = rows.withColumn("_slice", F.shiftright("_position", bits[0]) if bits else F.lit(0))
     inside = Window.partitionBy("_group", "_slice").orderBy("_position")
-    across = Window.partitionBy("_group").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow if with_own_row else -1)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def inherited(name: str) -> Column:
+        return F.col(f"_inherited_{name}") if bits else F.lit(None)
 
-    # Per column: its summary over one slice, what a slice inherits from the summaries, and the result.
-    summaries, inherited, results = {}, {}, {}
+    # Per column: its summary over one slice, and the result, given what the slice inherits.
+    summaries, results = {}, {}
     for name, value in scan.previous.items():
         summaries[name] = F.max_by(value, "_position")
-        inherited[name] = F.lag(name).over(across)
-        results[name] = _neighbour(F.lag(F.struct(value.alias("value"))).over(inside), name)
+        results[name] = _neighbour(F.lag(F.struct(value.alias("value"))).over(inside), inherited(name))
     for name, value in scan.following.items():
         summaries[name] = F.min_by(value, "_position")
-        inherited[name] = F.lead(name).over(across)
-        results[name] = _neighbour(F.lead(F.struct(value.alias("value"))).over(inside), name)
+        results[name] = _neighbour(F.lead(F.struct(value.alias("value"))).over(inside), inherited(name))
     for name, value in scan.last_seen.items():
         summaries[name] = F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
-        inherited[name] = F.last(name, ignorenulls=True).over(earlier)
-        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(so_far), f"_inherited_{name}")
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(so_far), inherited(name))
     for name, value in scan.running.items():
-        summaries[name] = F.sum(value)
-        inherited[name] = F.sum(name).over(earlier)
-        own, carried = F.sum(value).over(so_far), F.col(f"_inherited_{name}")
-        results[name] = F.coalesce(own + carried, own, carried)
+        summaries[name], own = F.sum(value), F.sum(value).over(so_far)
+        results[name] = F.coalesce(own + inherited(name), own, inherited(name)) if bits else own
     for name, value in scan.totals.items():
         summaries[name] = F.sum(value)
-        inherited[name] = F.sum(name).over(Window.partitionBy("_group"))
-        results[name] = F.col(f"_inherited_{name}")
+        results[name] = inherited(name) if bits else F.sum(value).over(whole)
 
-    inheritance = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*[summary.alias(name) for name, summary in summaries.items()])
-        .select("_group", "_slice", *[value.alias(f"_inherited_{name}") for name, value in inherited.items()])
-    )
-    scanned = sliced.join(inheritance, ["_group", "_slice"])
-    return scanned.select(*rows.columns, *[value.alias(name) for name, value in results.items()])
+    if bits:
+        per_slice = sliced.groupBy("_group", "_slice").agg(*[one.alias(name) for name, one in summaries.items()])
+        same_scan = Scan(**{kind: {name: F.col(name) for name in names} for kind, names in vars(scan).items()})
+        keys = ["_group", "_position"]
+        inheritance = _scanned(per_slice.toDF(*keys, *summaries), same_scan, bits[1:], keys, with_own_row=False)
+        inheritance = inheritance.toDF("_group", "_slice", *[f"_inherited_{name}" for name in results])
+        sliced = sliced.join(inheritance, ["_group", "_slice"])
+    return sliced.select(*kept, *[value.alias(name) for name, value in results.items()])
 
 
 def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
@@ -120,9 +122,9 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     return gaps.select((F.col("last_before") + 1).alias("gap_start"), (F.col("first") - 1).alias("gap_end"))
 
 
-def _neighbour(in_slice: Column, name: str) -> Column:
+def _neighbour(in_slice: Column, inherited: Column) -> Column:
     """The neighbouring row's value. It is wrapped in a struct to tell a null value from a slice's edge."""
-    return F.when(in_slice.isNull(), F.col(f"_inherited_{name}")).otherwise(in_slice["value"])
+    return F.when(in_slice.isNull(), inherited).otherwise(in_slice["value"])
 
 
 def _with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
