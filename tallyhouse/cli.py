@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, verify it, or run a named job."""
+"""The command line: refresh a warehouse, verify or publish it, or run a named job."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +15,12 @@ from tallyhouse.functions import LATEST_YEAR
 from tallyhouse.jobs import all_jobs
 from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, TABLES, TRANSACTIONS
 from tallyhouse.model.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
+from tallyhouse.plans.loads.publishing import publish_tables
 from tallyhouse.plans.loads.refresh import ConstraintViolation, read_sources, refresh
 from tallyhouse.plans.loads.verification import spot_checks
 from tallyhouse.plans.loads.warehouse import integrity_report, load_report
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.plain import PlainTables
 from tallyhouse.sources.store import TableStore
 
 LOCATION_HELP = "a folder or a JDBC URL, with TALLYHOUSE_{0}_USER, _PASSWORD and _DRIVER in the environment"
@@ -62,6 +64,19 @@ def _verify(options: argparse.Namespace) -> int:
     return 0 if report.where("stored_rows <> distinct_keys OR orphan_rows > 0").isEmpty() else 1
 
 
+def _publish(options: argparse.Namespace) -> int:
+    spark = _session()
+    warehouse = _warehouse(spark, options, create_missing=False)
+    publish_tables({table: warehouse.read(table) for table in TABLES}, PlainTables(spark, options.to), options.database)
+    return 0
+
+
+def _retired(options: argparse.Namespace) -> int:
+    for folder in TableStore(_session(), options.store).retired_folders(timedelta(hours=options.retention_hours)):
+        print(folder)
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     if options.target and "target" not in inspect.signature(job).parameters:
@@ -119,6 +134,16 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("verify", parents=[stored], help="check a warehouse's counts, keys and ranges")
     command.set_defaults(command=_verify)
 
+    command = commands.add_parser("publish", parents=[stored], help="copy the tables to plain Parquet folders")
+    command.add_argument("--to", required=True, help="the folder that gets a subfolder per table")
+    command.add_argument("--database", help="a database of Spark's catalog in which to register the tables")
+    command.set_defaults(command=_publish)
+
+    command = commands.add_parser("retired", help="list the folders of a store that no table needs any more")
+    command.add_argument("--store", required=True, help="the folder of a warehouse, of rejected rows or of a stream")
+    command.add_argument("--retention-hours", type=float, default=24, help="leave out what was needed this recently")
+    command.set_defaults(command=_retired)
+
     command = commands.add_parser("run", help="run a named job on a snapshot")
     command.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     command.add_argument("--data-dir", required=True, help="the snapshot's folder")

@@ -124,7 +124,7 @@ def test_a_week_is_seven_calendar_days_whether_or_not_they_have_rows(run):
 
 def test_a_return_to_an_earlier_state_is_a_new_version(run):
     moves = zip("12345", ["1/8/24", "2/8/24", "3/8/24", "3/8/24", "4/8/24"], "AABCA")
-    feed = [feed_row(key, "C1", transactiondate=day, transactiontime="0", custlocation=town) for key, day, town in moves]
+    feed = [feed_row(key, "C1", transactiondate=on, transactiontime="0", custlocation=town) for key, on, town in moves]
     first, third, fourth = (datetime(2024, 8, day) for day in (1, 3, 4))
     found = run(customer_history, "version_no", "valid_from", "valid_to", "location", bank_feed=feed)
     assert found == [(1, first, third, "A"), (2, third, fourth, "B"), (3, fourth, None, "A")]

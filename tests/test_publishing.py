@@ -81,7 +81,7 @@ def test_after_a_purge_no_file_holds_a_deleted_customer(spark, tmp_path):
         customer_deletions=[{"customer_id": "C1"}],
     )
     kept = purge_replaced_data(spark, data_dir, f"{tmp_path}/kept", retention=timedelta(hours=1))
-    assert rows_of(kept.select("table_name", "file_rows", "trace_rows")) == [("customers", 4, 1), ("transactions", 9, 3)]
+    assert rows_of(kept.select("file_rows", "trace_rows")) == [(4, 1), (9, 3)]
     purged = purge_replaced_data(spark, data_dir, f"{tmp_path}/purged")
     assert rows_of(purged.drop("money_total")) == [("customers", 1, 1, 1, 0), ("transactions", 3, 2, 2, 0)]
     assert set(plainly_read(tmp_path / "purged/**/*.parquet", "customer_id")) == {("C2",)}

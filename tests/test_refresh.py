@@ -259,6 +259,10 @@ def test_the_command_line_refreshes_and_verifies(spark, clean_dir, tmp_path: Pat
     assert main(["run", "customers_by_gender", "--data-dir", clean_dir]) == 0
     assert main(["jobs"]) == 0
     assert "1965-06-21" in capsys.readouterr().out
+    assert main(["publish", *warehouse, "--to", str(tmp_path / "plain")]) == 0
+    assert spark.read.parquet(str(tmp_path / "plain" / "transactions")).count() == 1
+    assert main(["retired", "--store", str(tmp_path / "rejects"), "--retention-hours", "0"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(TABLES)
 
 
 def test_verifying_a_database_creates_no_tables(spark):
