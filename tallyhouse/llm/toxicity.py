@@ -132,7 +132,9 @@ def train_toxicity(
     """
     spark, start = docs.sparkSession, start or ToxicityModel()
     sample = labelled_sample(ids_and_texts(docs, id_column, text), labels, max_examples)
-    sample = sample.withColumn("min_hash", text_udf(spark, _min_hashes, "long")("text")).where(F.isnotnull("min_hash"))
+    # Filtering on the hash instead would make Spark compute it twice, in two Python workers per core.
+    sample = sample.where(F.col("text").rlike(r"\S"))
+    sample = sample.withColumn("min_hash", text_udf(spark, _min_hashes, "long")("text"))
     example = F.struct((F.col("label") == 1).alias("toxic"), "text")
     examples = settle(sample.groupBy("min_hash").agg(F.max(example).alias("one")).select("one.*"))
 
@@ -166,7 +168,7 @@ def _entries(word: str) -> list[str]:
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
     hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
-    return pa.array(np.append(hashes, np.uint64(0))[offsets[:-1]].view(np.int64), mask=np.diff(offsets) == 0)
+    return pa.array(hashes[offsets[:-1]].view(np.int64))
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
