@@ -22,15 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import offsets_of, pack, ranges, slices, unpack
-from tallyhouse.llm.texts import CHUNK_ROWS, WHITE_SPACE
+from tallyhouse.llm.arrays import offsets_of, pack, ranges, unpack
+from tallyhouse.llm.texts import WHITE_SPACE, chunks, decoded, span_hashes
 
 # Texts are encoded in chunks this large; a chunk looks each of its distinct pieces up once.
 ENCODING_CHUNK_BYTES = 2 << 20
-# A worker that remembers more than this forgets the pieces that it met last, the rarer ones. An entry takes
-# about ``ENTRY_BYTES`` besides its text and tokens.
-MAX_REMEMBERED_BYTES = 160 << 20
-ENTRY_BYTES = 120
+# A worker remembers at most so many bytes of pieces and tokens.
+MAX_REMEMBERED_BYTES = 40 << 20
 # The tokenizer's results take hundreds of bytes per token, so it is given this much text at a time.
 TOKENIZER_CALL_BYTES = 64 << 10
 
@@ -71,9 +69,7 @@ class Encoder:
         self.tokenizer, self.with_spans = Tokenizer.from_str(json.dumps(parsed)), with_spans
         family = _family(parsed)
         self.cuts_freely, self.folds_case = family is not None, family == "clip" and not with_spans
-        # Per piece, its tokens as 32-bit integers: each one's id, and with spans its start and end.
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
+        self._memory = _PieceMemory(MAX_REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The texts' offsets among the tokens, the ids, and with spans each token's start and end.
@@ -85,7 +81,7 @@ class Encoder:
         cuts = _cuts(data, text_offsets) if self.cuts_freely else np.unique(text_offsets)
         pieces = pack(data, cuts)
         numbered, width = pieces.dictionary_encode(), 3 if self.with_spans else 1
-        tokens, offsets = unpack(pa.array(self._tokens_of(numbered.dictionary), pa.binary()), np.int32)
+        tokens, offsets = unpack(self._memory.look_up(numbered.dictionary, self._tokenized), np.int32)
         numbers, offsets = numbered.indices.to_numpy(), offsets // width
         counts = np.diff(offsets)[numbers]
         ids, *spans = tokens.reshape(-1, width).take(ranges(offsets[numbers], counts), axis=0).T
@@ -95,28 +91,65 @@ class Encoder:
             spans = [edge + shifts for edge in spans]
         return offsets_of(counts)[np.searchsorted(cuts, text_offsets)], ids, *spans
 
-    def _tokens_of(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, pieces))
-        new = [at for at, tokens in enumerate(found) if tokens is None]
-        sizes = pc.binary_length(distinct).to_numpy()[new]
-        for part in slices(sizes, TOKENIZER_CALL_BYTES, CHUNK_ROWS):
-            for at, tokens in zip(new[part], self._tokenized([pieces[at] for at in new[part]])):
-                found[at] = self._remembered[pieces[at]] = tokens
-                self._remembered_bytes += ENTRY_BYTES + len(pieces[at]) + len(tokens)
-        while self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._remembered_bytes -= ENTRY_BYTES + sum(map(len, self._remembered.popitem()))
-        return found
-
-    def _tokenized(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        if not self.with_spans:
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [array("i", encoding.ids).tobytes() for encoding in encodings]
-        return [
-            array("i", [value for token, span in zip(one.ids, one.offsets) for value in (token, *span)]).tobytes()
-            for one in self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        ]
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        """Per piece, its tokens as 32-bit integers: each one's id, and with spans its start and end."""
+        encode = self.tokenizer.encode_batch if self.with_spans else self.tokenizer.encode_batch_fast
+        values, sizes = array("i"), []
+        for part in chunks(pieces, TOKENIZER_CALL_BYTES):
+            for one in encode(decoded(pieces[part]), add_special_tokens=False):
+                own = one.ids
+                if self.with_spans:
+                    own = [value for token, span in zip(own, one.offsets) for value in (token, *span)]
+                values.extend(own)
+                sizes.append(len(own))
+        return pack(np.array(values, np.int32), offsets_of(np.array(sizes, np.int64)))
+
+
+class _PieceMemory:
+    """Pieces and their tokens in two growing buffers, found by hash and confirmed by comparing the bytes.
+
+    A Python dictionary would take three times the memory. When the buffers are full, the later half is forgotten;
+    the pieces that were met first are the commoner ones.
+    """
+
+    def __init__(self, max_bytes: int):
+        self.max_bytes = max_bytes
+        self._buffers = [(bytearray(), array("i", [0])) for _ in ("pieces", "tokens")]
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def look_up(self, pieces: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The tokens of distinct pieces; ``tokenize`` is asked for those that are not remembered."""
+        data, offsets = unpack(pieces)
+        hashes = span_hashes(data.tobytes(), offsets[:-1], offsets[1:])
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        known = places < len(self._hashes)
+        spelled, tokens = self._taken(self._entries[places[known]])
+        same = pc.equal(spelled, pieces.take(by_hash[known]))
+        known[known.copy()] = same.to_numpy(zero_copy_only=False)
+
+        new = pieces.take(by_hash[~known])
+        new_tokens = tokenize(new)
+        self._add(new, new_tokens, hashes[by_hash[~known]], places[~known])
+        order = np.empty(len(pieces), np.int64)
+        order[np.concatenate([by_hash[known], by_hash[~known]])] = np.arange(len(pieces))
+        return pa.concat_arrays([tokens.filter(same), new_tokens]).take(order)
+
+    def _taken(self, entries: np.ndarray) -> list[pa.Array]:
+        layouts = [[None, pa.py_buffer(offsets), pa.py_buffer(data)] for data, offsets in self._buffers]
+        return [pa.Array.from_buffers(pa.binary(), len(self._entries), layout).take(entries) for layout in layouts]
+
+    def _add(self, pieces: pa.Array, tokens: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._entries = np.insert(self._entries, places, np.arange(len(pieces)) + len(self._entries))
+        for (data, offsets), (added, ends) in zip(self._buffers, map(unpack, (pieces, tokens))):
+            offsets.frombytes((ends[1:] + len(data)).astype(np.int32).tobytes())
+            data += added.tobytes()
+        while sum(len(data) for data, _ in self._buffers) > self.max_bytes:
+            kept = len(self._entries) // 2
+            self._hashes, self._entries = self._hashes[self._entries < kept], self._entries[self._entries < kept]
+            for data, offsets in self._buffers:
+                del data[offsets[kept] :], offsets[kept + 1 :]
 
 
 @lru_cache(maxsize=1)

@@ -79,19 +79,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time across all words."""
-        blocks = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = mix(blocks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD, 8):
-            left = lengths[longer] - done
-            block = blocks[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] * np.uint64(_GOLDEN) ^ block)
-            longer = longer[left > 8]
-        for word in longer.tolist():
-            hashes[word] = int.from_bytes(hashlib.blake2b(self.span(word, 1), digest_size=8).digest())
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends)
 
     def span(self, first: int, count: int) -> bytes:
         """The text from word ``first`` through ``count`` words, with the separators between them."""
@@ -106,6 +94,21 @@ class Words:
         return ranges(self.firsts[:-1], counts), offsets_of(counts)
 
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes that is not empty, taken eight bytes at a time across all spans."""
+    blocks, lengths = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,)), ends - starts
+    hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[longer] - done
+        block = blocks[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] * np.uint64(_GOLDEN) ^ block)
+        longer = longer[left > 8]
+    for span in longer.tolist():
+        hashes[span] = int.from_bytes(hashlib.blake2b(data[starts[span] : ends[span]], digest_size=8).digest())
+    return hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     values = values ^ (values >> np.uint64(30))
