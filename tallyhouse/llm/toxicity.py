@@ -50,8 +50,12 @@ STEM_LENGTHS = range(3, 9)
 # Evidence for an entry: no text counts for more uses than this, and so many toxic texts must have it.
 MAX_USES_PER_TEXT = 3
 MIN_TOXIC_TEXTS = 3
+# Unless this share of all toxic texts has it, so many of them must have no stronger entry.
+COMMON_ENTRY_SHARE = 0.02
+MIN_EXPLAINED_TEXTS = 2
 # The log-likelihood ratio against chance that an entry needs, as many thousands of entries are tried.
 MIN_SIGNIFICANCE = 12.0
+# A stem gives way to a narrower entry that has this share of its toxic uses.
 MAX_SHARE_OF_STEM = 0.9
 # The share of an entry's uses that must be in toxic texts for it to be a slight, and an insult.
 SLIGHT_PRECISION, INSULT_PRECISION = 0.7, 0.85
@@ -161,6 +165,10 @@ def _folded(text: str) -> str:
     return text.lower().replace("’", "'")
 
 
+def _distinct_words(text: str) -> set[str]:
+    return set(_WORD.findall(_folded(text)))
+
+
 def _entries(word: str) -> list[str]:
     """The lexicon entries that would match a word, the most specific first."""
     return [word, *(word[:length] + "*" for length in reversed(STEM_LENGTHS) if length < len(word))]
@@ -177,7 +185,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in chunks(batch["text"], 4 << 20):
             uses, toxic_texts = {True: Counter(), False: Counter()}, Counter()
             for text, toxic in zip(decoded(batch["text"][part]), batch["toxic"][part].to_pylist()):
-                words = set(_WORD.findall(_folded(text)))
+                words = _distinct_words(text)
                 entries = Counter(entry for word in words for entry in _entries(word))
                 uses[toxic].update({entry: min(count, MAX_USES_PER_TEXT) for entry, count in entries.items()})
                 uses[toxic][""] += len(words)
@@ -220,11 +228,26 @@ def _learned_lexicon(examples: DataFrame, known: Mapping[str, Symbol]) -> dict[s
         overlaps = any(_matches(row.entry, entry) or _matches(entry, row.entry) for entry in learned)
         if not too_wide and not overlaps and known.get(row.entry, Symbol.SLIGHT) in (Symbol.INSULT, Symbol.SLIGHT):
             learned[row.entry] = Symbol.INSULT if row.precision >= INSULT_PRECISION else Symbol.SLIGHT
+    explained = _explained_texts(examples, [*insults, *learned])
+    common = {row.entry for row in best if row.toxic_texts >= COMMON_ENTRY_SHARE * sum(explained.values())}
+    # The harmless words of a tirade that several texts quote are rare, and only ever stand beside stronger ones.
+    learned = {one: learned[one] for one in learned if one in common or explained[one] >= MIN_EXPLAINED_TEXTS}
     precise = {row.entry for row in best if row.precision >= INSULT_PRECISION}
     upgraded = {entry: Symbol.INSULT for entry in precise if known.get(entry) is Symbol.SLIGHT}
     return {**known, **{row.entry: Symbol.SLIGHT for row in harmless}, **upgraded, **learned}
 
 
+def _explained_texts(examples: DataFrame, ranked: list[str]) -> Counter[str | None]:
+    """The toxic texts, counted by the first of the ``ranked`` entries that each has, or under None."""
+
+    def credited(texts: pa.Array) -> pa.Array:
+        found = ({entry for word in _distinct_words(text) for entry in _entries(word)} for text in decoded(texts))
+        return pa.array([next(filter(own.__contains__, ranked), None) for own in found], pa.string())
+
+    credits = examples.where("toxic").groupBy(text_udf(examples.sparkSession, credited, "string")("text")).count()
+    return Counter(dict(credits.collect()))
+
+
 def _matches(entry: str, other: str) -> bool:
     """Whether a stem matches all that another entry does."""
     return entry.endswith("*") and other.startswith(entry[:-1]) and other != entry[:-1]

@@ -137,15 +137,15 @@ def test_the_composed_machine_equals_its_parts_in_a_row():
         assert sum(machine.clause_weights(sentence)) == pytest.approx(total)
 
 
-def test_stems_are_learned_but_the_words_of_copies_are_not(spark):
+def test_stems_are_learned_but_bystanders_and_the_words_of_copies_are_not(spark):
     rng = random.Random(4)
 
     def text(toxic: bool) -> str:
         slurs = [f"zorg{babble(rng, 'xyz', 1)}" for _ in range(3 * toxic)]
         return " ".join([babble(rng, "abcdefgh", 30), *slurs, babble(rng, "abcdefgh", 30)])
 
-    rows = [(at, text(at % 8 == 0)) for at in range(400)] + [(400, "quux " + text(True))]
-    rows += [(500 + at, rows[-1][1]) for at in range(50)] + [(600, None)]
+    texts = [text(at % 4 == 0) for at in range(2_400)] + ["quux " + text(True)] * 50 + [None]
+    rows = list(enumerate(texts + ["bystander " + text(True) for _ in range(10)]))
     labels = frame(spark, LABELS, [(key, int("zorg" in (text or ""))) for key, text in rows] + [(1, None), (None, 1)])
     model = train_toxicity(documents(spark, rows), labels)
     assert set(model.lexicon) - set(ToxicityModel().lexicon) == {"zorg*"}
