@@ -97,7 +97,7 @@ def _verify(copies: DataFrame, texts: DataFrame) -> DataFrame:
     spelled = settle(texts.join(copies.drop("group_size").distinct(), ["id", "witness", "length"]))
     kept = spelled.where(F.col("id") == F.col("keep_id")).select(*_KEY, F.col("text").alias("kept_text"))
     compared = lookup_join(spelled, kept.distinct(), _KEY, "inner")
-    collided = settle(compared.where(F.col("text") != F.col("kept_text")).select(*_KEY).distinct())
+    collided = settle(compared.where(F.col("text") != F.col("kept_text")).select(*_KEY))
     columns = ["id", "digest", "keep_id", "group_size"]
     if collided.isEmpty():
         release(spelled, collided)
