@@ -9,6 +9,7 @@ common a fingerprint is, it costs its bucket one entry per shard.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,10 @@ from tallyhouse.llm.arrays import changes, owners_of, pack, unpack
 from tallyhouse.llm.cluster import ship_library
 from tallyhouse.sources.sizes import shuffle_partitions
 
-SHARD_BYTES = 4 << 20
+# A task needs about twenty times a shard's text in memory. Beyond some hundred gigabytes shards grow with the
+# corpus's square root, so that a message still stands for about ``MESSAGE_TEXT_BYTES`` of text and not for one word.
+SHARD_BYTES, MAX_SHARD_BYTES = 4 << 20, 64 << 20
+MESSAGE_TEXT_BYTES = 48
 # A small corpus gets smaller shards, a few per partition, to spread it evenly. They stop at a least size, since
 # every shard has a message for every bucket.
 SHARDS_PER_PARTITION = 2
@@ -35,10 +39,11 @@ CountsOf = Callable[[np.ndarray], np.ndarray]
 
 
 def shard_count(rows: DataFrame) -> int:
-    """How many shards keep each one's ``text`` near ``SHARD_BYTES``, counting a few bytes for every row."""
+    """How many shards keep each one's ``text`` within a task's memory, counting a few bytes for every row."""
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
     spread = min(SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), size // MIN_SHARD_BYTES)
-    return max(size // SHARD_BYTES + 1, spread)
+    shard_bytes = min(max(SHARD_BYTES, math.isqrt(MESSAGE_TEXT_BYTES * size)), MAX_SHARD_BYTES)
+    return max(size // shard_bytes + 1, spread)
 
 
 def in_shards(rows: DataFrame, shards: int, by: Sequence[Column | str] = ()) -> DataFrame:

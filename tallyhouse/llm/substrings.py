@@ -61,9 +61,8 @@ def remove_repeated_passages(
     texts = ids_and_texts(docs, id_column, text)
     shards = shard_count(texts)
     repeats = _earlier_repeats(texts.where(F.isnotnull("id")), shards, min_words)
-    repeats = repeats.withColumn("text", F.lit(None).cast("string"))
-    by_shard = [in_shards(rows, shards).groupBy("shard") for rows in (texts, repeats)]
-    result = by_shard[0].cogroup(by_shard[1]).applyInArrow(_cut_out, _RESULT)
+    together = in_shards(texts, shards).groupBy("shard").cogroup(in_shards(repeats, shards, ["id"]).groupBy("shard"))
+    result = together.applyInArrow(_cut_out, _RESULT)
     return result.withColumn("kept_text", F.col("kept_text").cast("string")).withColumnRenamed("id", id_column)
 
 
