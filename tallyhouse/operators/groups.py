@@ -28,10 +28,6 @@ class Groups:
         """Bring each group together now, so that a finer grouping and the steps after it share one shuffle."""
         return rows.repartition(*self.keys)
 
-    def held(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for a series of calculations. Windows pass over them once, so there is nothing to do."""
-        return rows
-
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the row's whole group."""
         whole = Window.partitionBy(*self.keys)
@@ -68,10 +64,6 @@ class HotGroups(Groups):
     def gathered(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def held(self, rows: DataFrame) -> DataFrame:
-        """Each calculation reads the rows again, so they are picked out of their table only once."""
-        return materialize(rows)
-
     def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         results = rows.groupBy(*self.keys).agg(*[value.alias(name) for name, value in aggregates.items()])
         return self._with_group_results(rows, results)

@@ -62,7 +62,7 @@ def transaction_signals(customers: DataFrame, transactions: DataFrame) -> DataFr
             "first": F.min(second),
             "last": F.max(second),
         }
-        measured = groups.with_aggregates(groups.held(rows), habits)
+        measured = groups.with_aggregates(rows, habits)
         return groups.with_scan(measured, ["second", "transaction_id"], Scan(previous={"before": second}))
 
     rows = per_group(payments, ["customer_id"], with_habits, keys_from=transactions)
