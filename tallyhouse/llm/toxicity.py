@@ -1,15 +1,13 @@
 """Score texts for toxicity by the clauses that a weighted grammar matches in them.
 
-A lexicon turns words into classes, and the composed machine of ``transducers`` weighs every clause. The lexicon
-starts from a short English list and learns the abusive words and stems of any language from labelled texts. A
-logistic curve, fitted to the same labels, turns a text's clause weights into a probability.
+The ``lexicon`` turns words into classes, and the composed machine of ``transducers`` weighs every clause. A
+logistic curve, fitted to the labels that the lexicon learned from, turns a text's clause weights into a probability.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -22,57 +20,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.jaccard import SHINGLE_WORDS, shingle_sets
+from tallyhouse.llm.lexicon import WORD, entries_for, folded, learn_lexicon, seed_lexicon
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.rows import ids_and_texts, labelled_sample
-from tallyhouse.llm.texts import chunks, decoded, text_udf
+from tallyhouse.llm.texts import decoded, text_udf
 from tallyhouse.llm.transducers import HARMFUL, Grammar, Symbol, Transducer, clause_machine
 from tallyhouse.sources.scratch import release
 
 THRESHOLD = 0.5
-# The model learns from at most this many labelled texts, and adds at most this many entries to its lexicon.
+# The model learns from at most this many labelled texts.
 MAX_EXAMPLES = 20_000
-MAX_LEARNED_ENTRIES = 2_000
-
-# English words by their class in the grammar.
-SEED_WORDS = {
-    Symbol.INSULT: "asshole assholes bastard bastards bitch bitches cretin dumbass idiot idiotic idiots imbecile"
-    " jackass loser losers moron moronic morons scum scumbag stupid",
-    Symbol.SLIGHT: "clown disgusting dumb filth fool garbage jerk pathetic trash ugly useless vile worthless",
-    Symbol.VIOLENCE: "beat choke destroy hurt kill murder punch shoot stab strangle",
-    Symbol.INTENT: "going gonna i'll shall should we'll will",
-    Symbol.TARGET: "ya you you're your yours yourself yourselves",
-    Symbol.NEGATION: "ain't aren't don't hardly isn't never nobody not wasn't weren't won't wouldn't",
-    Symbol.REPORT: "accused alleged called calling claimed quoted reported said says shouted told wrote",
-}
-
-# A learned entry is a word, or a stem of these lengths that more letters follow, written with a star.
-STEM_LENGTHS = range(3, 9)
-# Evidence for an entry: no text counts for more uses than this, and so many toxic texts must have it.
-MAX_USES_PER_TEXT = 3
-MIN_TOXIC_TEXTS = 3
-# Unless this share of all toxic texts has it, so many of them must have no stronger entry.
-COMMON_ENTRY_SHARE = 0.02
-MIN_EXPLAINED_TEXTS = 2
-# The log-likelihood ratio against chance that an entry needs, as many thousands of entries are tried.
-MIN_SIGNIFICANCE = 12.0
-# A stem gives way to a narrower entry that has this share of its toxic uses.
-MAX_SHARE_OF_STEM = 0.9
-# The share of an entry's uses that must be in toxic texts for it to be a slight, and an insult.
-SLIGHT_PRECISION, INSULT_PRECISION = 0.7, 0.85
 # The curve before any label is seen, over the model's ``terms``: one plain insult is just enough.
 PRIOR_CURVE = (-4.0, 2.0, 3.0, 0.0)
 CURVE_PENALTY = 0.3
 
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_TOKEN = re.compile(rf'{_WORD.pattern}|[,;:()"“”«»]')
+_TOKEN = re.compile(rf'{WORD.pattern}|[,;:()"“”«»]')
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _PUNCTUATION = dict.fromkeys(",;:()", Symbol.BREAK) | dict.fromkeys('"“”«»', Symbol.QUOTE)
 
 
-def seed_lexicon() -> dict[str, Symbol]:
-    return {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, a grammar and a curve. The defaults work without training, for English."""
@@ -87,7 +53,7 @@ class ToxicityModel:
 
     def clauses(self, text: str) -> Iterator[tuple[str, float]]:
         """The weight of every matched clause, with its sentence in lower case."""
-        for sentence in _SENTENCE.findall(_folded(text)):
+        for sentence in _SENTENCE.findall(folded(text)):
             if self._trigger.search(sentence):
                 weights = self._machine.clause_weights(map(self._symbol, _TOKEN.findall(sentence)))
                 yield from ((sentence, weight) for weight in weights if weight)
@@ -116,7 +82,7 @@ class ToxicityModel:
         return re.compile("|".join(sorted(harmful)) or r"[^\s\S]")
 
     def _symbol(self, token: str) -> Symbol:
-        known = (self.lexicon[entry] for entry in _entries(token) if entry in self.lexicon)
+        known = (self.lexicon[entry] for entry in entries_for(token) if entry in self.lexicon)
         return _PUNCTUATION.get(token) or next(known, Symbol.OTHER)
 
 
@@ -142,7 +108,7 @@ def train_toxicity(
     example = F.struct((F.col("label") == 1).alias("toxic"), "text")
     examples = settle(sample.groupBy("min_hash").agg(F.max(example).alias("one")).select("one.*"))
 
-    model = replace(start, lexicon=_learned_lexicon(examples, start.lexicon))
+    model = replace(start, lexicon=learn_lexicon(examples, start.lexicon))
     terms = text_udf(spark, lambda texts: pa.array(list(model.terms(texts)), pa.list_(pa.float64())), "array<double>")
     fitted = examples.select("toxic", terms("text").alias("terms")).toArrow()
     release(examples)
@@ -161,93 +127,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", thr
     return docs.where(model.score(docs.sparkSession, docs[text]) < threshold)
 
 
-def _folded(text: str) -> str:
-    return text.lower().replace("’", "'")
-
-
-def _distinct_words(text: str) -> set[str]:
-    return set(_WORD.findall(_folded(text)))
-
-
-def _entries(word: str) -> list[str]:
-    """The lexicon entries that would match a word, the most specific first."""
-    return [word, *(word[:length] + "*" for length in reversed(STEM_LENGTHS) if length < len(word))]
-
-
 def _min_hashes(texts: pa.Array) -> pa.Array:
     hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
     return pa.array(hashes[offsets[:-1]].view(np.int64))
-
-
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk, each entry's uses in toxic and in clean texts; the empty entry stands for all words."""
-    for batch in batches:
-        for part in chunks(batch["text"], 4 << 20):
-            uses, toxic_texts = {True: Counter(), False: Counter()}, Counter()
-            for text, toxic in zip(decoded(batch["text"][part]), batch["toxic"][part].to_pylist()):
-                words = _distinct_words(text)
-                entries = Counter(entry for word in words for entry in _entries(word))
-                uses[toxic].update({entry: min(count, MAX_USES_PER_TEXT) for entry, count in entries.items()})
-                uses[toxic][""] += len(words)
-                toxic_texts.update(entries.keys() if toxic else ())
-            entries = list(uses[True].keys() | uses[False].keys())
-            counts = [pa.array([one[entry] for entry in entries], pa.int64()) for one in (*uses.values(), toxic_texts)]
-            yield pa.record_batch([pa.array(entries, pa.string()), *counts], ["entry", "toxic", "clean", "toxic_texts"])
-
-
-def _learned_lexicon(examples: DataFrame, known: Mapping[str, Symbol]) -> dict[str, Symbol]:
-    """The known entries, re-graded where the labels have enough to say, and the new ones that they support."""
-    counts = examples.mapInArrow(_count_entries, "entry string, toxic long, clean long, toxic_texts long")
-    counts = settle(counts.groupBy("entry").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
-    totals = counts.where(F.col("entry") == "").first()
-    if not totals or not totals.toxic or not totals.clean:
-        release(counts)
-        return dict(known)
-
-    toxic, clean, chance = F.col("toxic"), F.col("clean"), totals.toxic / (totals.toxic + totals.clean)
-    precision = toxic / (toxic + clean)
-    significance = F.coalesce(toxic * F.log(precision / chance), F.lit(0.0)) + F.coalesce(
-        clean * F.log((1 - precision) / (1 - chance)), F.lit(0.0)
-    )
-    rated = counts.withColumns({"precision": precision, "significance": significance})
-    supported = rated.where(
-        (F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
-        & (F.col("precision") >= max(SLIGHT_PRECISION, chance))
-        & (F.col("significance") >= MIN_SIGNIFICANCE)
-    )
-    best = supported.orderBy(F.desc("significance"), F.desc(F.length("entry")), "entry").take(MAX_LEARNED_ENTRIES)
-    insults = [entry for entry, symbol in known.items() if symbol is Symbol.INSULT]
-    harmless = counts.where(F.col("entry").isin(insults) & (clean >= 10) & (precision < 0.5)).collect()
-    release(counts)
-
-    learned: dict[str, Symbol] = {}
-    for row in best:
-        # A stem that one word accounts for would only add the harmless words that start alike.
-        narrower = (other for other in best if other is not row and _matches(row.entry, other.entry))
-        too_wide = any(other.toxic >= MAX_SHARE_OF_STEM * row.toxic for other in narrower)
-        overlaps = any(_matches(row.entry, entry) or _matches(entry, row.entry) for entry in learned)
-        if not too_wide and not overlaps and known.get(row.entry, Symbol.SLIGHT) in (Symbol.INSULT, Symbol.SLIGHT):
-            learned[row.entry] = Symbol.INSULT if row.precision >= INSULT_PRECISION else Symbol.SLIGHT
-    explained = _explained_texts(examples, [*insults, *learned])
-    common = {row.entry for row in best if row.toxic_texts >= COMMON_ENTRY_SHARE * sum(explained.values())}
-    # The harmless words of a tirade that several texts quote are rare, and only ever stand beside stronger ones.
-    learned = {one: learned[one] for one in learned if one in common or explained[one] >= MIN_EXPLAINED_TEXTS}
-    precise = {row.entry for row in best if row.precision >= INSULT_PRECISION}
-    upgraded = {entry: Symbol.INSULT for entry in precise if known.get(entry) is Symbol.SLIGHT}
-    return {**known, **{row.entry: Symbol.SLIGHT for row in harmless}, **upgraded, **learned}
-
-
-def _explained_texts(examples: DataFrame, ranked: list[str]) -> Counter[str | None]:
-    """The toxic texts, counted by the first of the ``ranked`` entries that each has, or under None."""
-
-    def credited(texts: pa.Array) -> pa.Array:
-        found = ({entry for word in _distinct_words(text) for entry in _entries(word)} for text in decoded(texts))
-        return pa.array([next(filter(own.__contains__, ranked), None) for own in found], pa.string())
-
-    credits = examples.where("toxic").groupBy(text_udf(examples.sparkSession, credited, "string")("text")).count()
-    return Counter(dict(credits.collect()))
-
-
-def _matches(entry: str, other: str) -> bool:
-    """Whether a stem matches all that another entry does."""
-    return entry.endswith("*") and other.startswith(entry[:-1]) and other != entry[:-1]
