@@ -34,9 +34,12 @@ MAX_EXAMPLES = 20_000
 PRIOR_CURVE = (-4.0, 2.0, 3.0, 0.0)
 CURVE_PENALTY = 0.3
 
-_TOKEN = re.compile(rf'{WORD.pattern}|[,;:()"“”«»]')
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_PUNCTUATION = dict.fromkeys(",;:()", Symbol.BREAK) | dict.fromkeys('"“”«»', Symbol.QUOTE)
+_BREAKS = ",;:().!?"
+_TOKEN = re.compile(rf"{WORD.pattern}|[{_BREAKS}]")
+# A quotation closes on its own line. It may hold several sentences, and belongs to the one that quotes it.
+_QUOTED = '"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»'
+_QUOTATION = re.compile(f"({_QUOTED})")
+_SENTENCE = re.compile(f'(?:[^.!?\n"“„«]+|{_QUOTED}|["“„«])++')
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class ToxicityModel:
         """The weight of every matched clause, with its sentence in lower case."""
         for sentence in _SENTENCE.findall(folded(text)):
             if self._trigger.search(sentence):
-                weights = self._machine.clause_weights(map(self._symbol, _TOKEN.findall(sentence)))
+                weights = self._machine.clause_weights(self._symbols(sentence))
                 yield from ((sentence, weight) for weight in weights if weight)
 
     def terms(self, texts: pa.Array) -> np.ndarray:
@@ -81,9 +84,16 @@ class ToxicityModel:
         harmful = [entry.rstrip("*").split("'")[0] for entry, symbol in self.lexicon.items() if symbol in HARMFUL]
         return re.compile("|".join(sorted(harmful)) or r"[^\s\S]")
 
+    def _symbols(self, sentence: str) -> Iterator[Symbol]:
+        """A sentence's classes. Only paired quotation marks count, so a stray one hides no abuse."""
+        for place, part in enumerate(_QUOTATION.split(sentence)):
+            if place:
+                yield Symbol.QUOTE
+            yield from map(self._symbol, _TOKEN.findall(part))
+
     def _symbol(self, token: str) -> Symbol:
         known = (self.lexicon[entry] for entry in entries_for(token) if entry in self.lexicon)
-        return _PUNCTUATION.get(token) or next(known, Symbol.OTHER)
+        return Symbol.BREAK if token in _BREAKS else next(known, Symbol.OTHER)
 
 
 def train_toxicity(

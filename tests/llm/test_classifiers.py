@@ -109,6 +109,11 @@ def test_quality_without_labels_or_rows_and_with_ties(spark):
         ("It is not raining, idiot", [1.0]),
         ("They called you an idiot.", [0.1]),
         ('The sign read "you idiot, go home" and so on', [0.1]),
+        ("The note began: “Go away. You are an idiot!” It was unsigned.", [0.1]),
+        ("„Go away. Idiots!“ stood on the wall", [0.1]),
+        ('It began with "Go away." You are an idiot.', [3.0]),
+        ('A stray " before you idiots', [3.0]),
+        ('"One line\nand you idiots on the next"', [3.0]),
         ("Take out the trash", [0.4]),
         ("I will hurt you.", [3.0]),
         ("I won’t hurt you.", []),
@@ -120,6 +125,10 @@ def test_clauses_are_weighed_by_what_they_say(text, weights):
     assert [weight for _, weight in ToxicityModel().clauses(text)] == pytest.approx(weights)
 
 
+def test_a_very_long_line_of_open_quotation_marks_hides_nothing():
+    assert [weight for _, weight in ToxicityModel().clauses("“a «b " * 50_000 + "you idiot")] == [3.0]
+
+
 def test_the_composed_machine_equals_its_parts_in_a_row():
     rng, grammar = random.Random(3), Grammar(negated=0.05)
     names = "negation", "reported_speech", "threat", "insult", "target"
