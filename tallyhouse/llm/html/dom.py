@@ -81,6 +81,10 @@ ATTRIBUTE_HINTS = {
     Hint.FORM: "form login newsletter search signup subscribe",
     Hint.COMMENTS: "comment comments discussion disqus replies reply respond responses",
 }
+# Words that say nothing themselves, but are run together with those above, as in "cookiebar" or "pagefooter".
+LAYOUT_WORDS = (
+    "area bar block box container global inner item left list page panel right section site user wrap wrapper"
+)
 
 FEATURES = (
     *("depth", "position", "text_before", "is_text", "children"),
@@ -97,6 +101,8 @@ _FURNITURE = int(FURNITURE)
 _ANY_BLOCK = "*"
 _BY_TAG = {tag: int(hint) for hint, tags in TAG_HINTS.items() for tag in tags.split()}
 _BY_WORD = {word: int(hint) for hint, words in ATTRIBUTE_HINTS.items() for word in words.split()}
+_HALVES = dict.fromkeys(LAYOUT_WORDS.split(), 0) | _BY_WORD
+_BY_NAME = {first + last: _HALVES[first] | _HALVES[last] for first in _HALVES for last in _HALVES} | _BY_WORD
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "category-social" describe an element's surroundings or topic, not itself.
@@ -338,7 +344,7 @@ def _attribute_hints(attrs: tuple[tuple[str, str | None], ...]) -> int:
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(_DESCRIBES_OTHERS.sub("", value or "")):
-                hints |= _BY_WORD.get(word.lower(), 0)
+                hints |= _BY_NAME.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
             hints |= int(Hint.HIDDEN)
     return hints

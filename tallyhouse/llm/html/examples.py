@@ -60,7 +60,8 @@ class Layout:
         return self._nested(top + self._nested("".join(columns)) + bottom)
 
     def _article(self) -> str:
-        headline = f"<h1>{self._words(2, 12)}</h1>" if self._chance(0.85) else ""
+        tag = "h1" if self._chance(0.85) else "h2"
+        headline = f"<{tag}>{self._words(2, 12)}</{tag}>" if self._chance(0.9) else ""
         if headline and self._chance(0.25):
             headline = self._wrap(Hint.HEADER, headline)
         blocks = [self._block() for _ in range(self.random.choice([0, 1, 1, 2, 3, 4, 6, 9, 14]))]
@@ -124,7 +125,8 @@ class Layout:
 
     def _comments(self, sure: bool = False) -> str:
         def comment() -> str:
-            author = f"<div>{self._link(2)} {self._words(1, 3)}</div>" * self._chance(0.7)
+            signed = self.random.choice([f"<div>{self._link(2)} {self._words(1, 3)}</div>", self._words(1, 3)])
+            author = signed * self._chance(0.8)
             return self._wrap(Hint.COMMENTS, f"{author}<p>{self._words(3, self.random.choice([20, 60, 200]))}</p>")
 
         comments = "".join(comment() for _ in range(self.random.randint(1, 6)))

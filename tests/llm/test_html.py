@@ -32,6 +32,9 @@ PAGES = {
         <p>{FIRST}<p>{SECOND}</div><div class="share"><a href=/s>Share</a></div></div>
         <div class="sidebar"><p>{REMARK}</div>
         <div class="comment-list"><div><p>{REMARK}<p>{REMARK}</div></div></div><div class="footer">Imprint</div>""",
+    "joined": f"""<div class=topnav><ul>{LINKS}</ul></div><div class=cookiebar>{REMARK}</div><div class=maincontent>
+        <h1>Flood in the valley</h1><p>{FIRST}<div class=adbox><p>{REMARK}</div><div class=commentary><p>{SECOND}</div>
+        <div class=usercomments><p>{REMARK}</div></div><div class=rightsidebar><p>{REMARK}</div>""",
     "bare": f"""<div><ul>{LINKS}</ul></div><div><h1>Flood in the valley</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><a href=/a>Imprint</a> | <a href=/b>Contact</a></div>""",
     "form": f"""<nav><ul>{LINKS}</ul></nav><article><h1>Flood in the valley</h1><p>{FIRST}</p><form><p>Get our
