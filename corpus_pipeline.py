@@ -6,7 +6,9 @@ Toxic documents go first, so that none can stand in for a clean near copy; exact
 since they are cheaper to find.
 
 A null text is empty: it is clean, a copy of every other empty text, and one token long. A row without an id
-is never taken for a copy. Rows that repeat an id stay or go together, and no rows give no pieces.
+is never taken for a copy. The two copy stages keep or drop the rows of a repeated id together; the others judge
+or pack every row alone. Of copies that tie, the smallest id stays. Texts are read whole, however long. Further
+columns pass through unread until packing, whatever their names, and no rows give no pieces.
 """
 
 from __future__ import annotations
