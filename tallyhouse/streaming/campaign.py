@@ -43,7 +43,8 @@ class CampaignConversion(StreamJob):
     def transform(self, changes: DataFrame) -> DataFrame:
         start = self.store.version(self.start_table)
         logged = _contributions(changes, F.lit(True), F.col("change_id"), F.col("is_delete"))
-        rows = logged.unionByName(arriving_files(self.store.spark, start.folders[0], start.schema))
+        latest = logged.mapInPandas(_latest_per_id(), logged.schema)
+        rows = latest.unionByName(arriving_files(self.store.spark, start.folders[0], start.schema))
         figures = ", ".join(f"{name} long" for name in FIGURES)
         entries = rows.withColumn("entry", F.shiftright("id", IDS_PER_ENTRY_BITS)).groupBy("entry")
         return entries.applyInPandasWithState(
@@ -72,6 +73,18 @@ def _contributions(rows: DataFrame, logged: Column, change_id: Column, is_delete
     return versions.toDF("id", "logged", "change_id", "job", *FIGURES)
 
 
+def _latest_per_id() -> Callable:
+    """Keeps each id's last change of every chunk of rows, so that a much changed id does not fill one task.
+
+    A stream cannot be aggregated ahead of a state function, so this stands in for Spark's partial aggregation.
+    """
+
+    def latest(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (chunk.sort_values("change_id").drop_duplicates("id", keep="last") for chunk in chunks)
+
+    return latest
+
+
 def _differences(figures: tuple[str, ...]) -> Callable:
     """The state function. It refers to nothing of this library, so executors need not have it installed."""
 

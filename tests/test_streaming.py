@@ -151,7 +151,8 @@ def test_an_older_change_has_no_effect_even_after_a_delete(store, tmp_path):
     assert rows_of(job.result()) == [("clerk", 2, 2, 2, 200)]
     changes.drop(change(5, 1), change(6, 2, "carer"))
     assert catch_up(job, changes) == [("carer", 1, 0, 0, 6)]
-    changes.drop(change(4, 1, "clerk"), change(6, 2, "carer"), change(7, 3, "carer"))
+    superseded = [change(number, 3, "clerk") for number in range(-500, 0)]
+    changes.drop(change(4, 1, "clerk"), change(6, 2, "carer"), change(7, 3, "carer"), *superseded)
     assert catch_up(job, changes) == [("carer", 2, 0, 0, 13)]
 
 
