@@ -95,3 +95,8 @@ class Snapshot:
     @cached_property
     def deletion_requests(self) -> DataFrame:
         return self.table("customer_deletions")
+
+    @cached_property
+    def counter_slips(self) -> DataFrame:
+        """Customer details as typed at the branch counters, in the feed's fields."""
+        return without_empty_text(self.table("counter_slips"))

@@ -109,13 +109,13 @@ def match_customers_fuzzy(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
-    """The details to compare, with placeholders as nulls."""
+    """The details to compare, with placeholders as nulls. Balances are whole, as people leave the fraction out."""
     return customers.select(
         "customer_id",
         F.nullif("birth_date", F.lit(UNKNOWN_BIRTH_DATE)).alias("birth_date"),
         F.nullif(standard_spelling("location"), F.lit("NAN")).alias("town"),
         F.nullif("gender", F.lit(OTHER_GENDER)).alias("gender"),
-        F.nullif(stored_money("account_balance").cast("double"), F.lit(0.0)).alias("balance"),
+        F.nullif(stored_money("account_balance").cast("long").cast("double"), F.lit(0.0)).alias("balance"),
     )
 
 
@@ -138,9 +138,17 @@ def _bare_id(customer_id: str) -> Column:
 
 
 def _town_slips(town: Column) -> Column:
-    """A town as it is and without each of its characters; one of these is shared after any one typing error."""
+    """A town as it is, without each of its characters, and without its first word.
+
+    One of these is shared after any one typing error, or if a word such as "near" was put in front.
+    """
     positions = F.sequence(F.lit(1), F.length(town) + 1)
-    return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(without_character(town, at))))
+    shortened = F.transform(positions, lambda at: F.xxhash64(without_character(town, at)))
+    return F.array_distinct(F.array_append(shortened, F.xxhash64(_after_first_word(town))))
+
+
+def _after_first_word(town: Column) -> Column:
+    return F.substr(town, F.instr(town, " ") + 1)
 
 
 def _blocks(wanted: Callable[[Mapping[str, str]], Column] = lambda _: F.lit(True)) -> Column:
@@ -210,11 +218,14 @@ def _agreement_levels() -> dict[str, Column]:
 
     one_part_changed = sum(same(part, part).cast("int") for part in (F.year, F.month, F.day)) == 2
     swapped = same(F.year, F.year) & same(F.month, F.day) & same(F.day, F.month)
-    one_slip_apart = F.arrays_overlap(_town_slips(F.col("new.town")), _town_slips(F.col("old.town")))
+    new_town, old_town = F.col("new.town"), F.col("old.town")
+    overlapping = F.arrays_overlap(_town_slips(new_town), _town_slips(old_town))
+    one_slip_apart = F.when(F.levenshtein(new_town, old_town, 2) >= 0, overlapping)
+    one_word_apart = (_after_first_word(new_town) == old_town) | (new_town == _after_first_word(old_town))
     factor = F.exp(F.abs(F.log(F.try_divide("new.balance", "old.balance"))))
     return {
         "birth_date": level("birth_date", mistyped=one_part_changed | swapped),
-        "town": level("town", misspelt=F.when(F.levenshtein("new.town", "old.town", 2) >= 0, one_slip_apart)),
+        "town": level("town", misspelt=one_word_apart | one_slip_apart),
         "gender": level("gender"),
         "balance": level("balance", close=factor <= 1.25, similar=factor <= 2, comparable=factor <= 4),
     }

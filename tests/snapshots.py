@@ -38,6 +38,7 @@ CAMPAIGN = {
     "subscribed_deposit": BOOL,
     **AUDIT,
 }
+SLIP_FIELDS = ["customerid", "customerdob", "custgender", "custlocation", "custaccountbalance"]
 SCHEMAS = {
     "bank_feed": dict.fromkeys(FIELDS, TEXT) | {"delivery_date": DAY},
     "feed_lines": {"file_name": TEXT, "line_no": INT, "line_text": TEXT},
@@ -62,6 +63,7 @@ SCHEMAS = {
         **AUDIT,
     },
     "customer_deletions": {"customer_id": TEXT, "requested_at": TIME},
+    "counter_slips": {"slip_id": LONG} | dict.fromkeys(SLIP_FIELDS, TEXT),
 }
 
 
@@ -282,4 +284,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
                 "customer_id": rng.choice(["C1", "C2", "C5", "c2", "C23", None]), "requested_at": rng.choice(requests)
             } for _ in range(25)
         ],
+        "counter_slips": [feed() | {"slip_id": key} for key in range(150)],
     }

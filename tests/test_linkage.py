@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.linkage import matching
 from tallyhouse.plans.linkage.identities import cluster_spellings, link_people
 from tallyhouse.plans.linkage.matching import match_customers
+from tallyhouse.plans.linkage.slips import identify_slips, matching_accuracy, slip_matching_accuracy
 from tests import snapshots
 from tests.compare import assert_same_rows, components_by_search, rows_of
 from tests.snapshots import feed_row, frame
@@ -112,6 +113,7 @@ def test_the_best_partner_is_that_of_all_pairs_in_crowded_blocks(spark):
     def person(key: str) -> tuple:
         born = rng.choice([None, date(1980, rng.randint(1, 4), rng.randint(1, 4)), date(rng.randint(1950, 1990), 1, 2)])
         town = rng.choice([None, "NORTHWICK", "NORTHWICK", "NORTHWIK", "NROTHWICK", f"TOWN{rng.randrange(40) ** 4}"])
+        town = f"NEAR {town}" if town and rng.random() < 0.15 else town
         balance = rng.choice([None, 500.0, round(rng.lognormvariate(7, 1), -1), round(rng.lognormvariate(7, 1), 2)])
         return key, born, rng.choice(["Male", "Female", "Other"]), town, balance
 
@@ -136,3 +138,39 @@ def test_a_large_town_gives_no_quadratic_join(spark):
     new, old, ratios = weighing(spark, people("N", 2_000), people("C", 10_000))
     in_town = matching._candidates(new, old, ratios, 0.1).where("new.town = 'NORTHWICK' AND old.town = 'NORTHWICK'")
     assert in_town.count() < 0.02 * 200 * 1_000
+
+
+def test_slips_go_to_their_card_or_else_to_the_customer_whom_they_describe(spark):
+    stored = [(f"C{n}", date(1960 + n, 5, 17), "Male", f"{n * 7919}WICK", 1000.75 * n) for n in range(1, 31)]
+    typed = dict(customerdob="17/5/62", custgender="M", custlocation="near 15838wick", custaccountbalance="2001")
+    cards = {1: "C1", 2: None, 3: None, 4: "NEW", 5: "C3"}
+    rows = [{"slip_id": key, "customerid": card, **typed} for key, card in cards.items()] + [{"slip_id": 6}]
+    slips, stored = snapshots.table_frame(spark, "counter_slips", rows), frame(spark, CUSTOMER, stored)
+    found = identify_slips(slips, stored, covered=F.col("card_id") == "C3")
+    assert rows_of(found.select("slip_id", "card_id", "stored_customer_id", "matched_by")) == [
+        (1, "C1", "C1", "card"),
+        (2, None, "C2", "details"),
+        (3, None, "C2", "details"),
+        (4, "NEW", None, None),
+        (5, "C3", "C2", "details"),
+        (6, None, None, None),
+    ]
+    evidence = found.where("slip_id = 2").first().evidence
+    assert evidence == "birth_date equal, town misspelt, gender equal, balance equal"
+
+
+def test_accuracy_counts_each_card_holder_once(spark):
+    guesses = [("C1", "C1", 0.95), ("C1", "C2", 0.99), ("C2", "C1", 0.6), ("C3", None, 0.0), ("NEW", "C3", 0.5)]
+    schema = "slip_id long, card_id string, stored_customer_id string, match_probability double"
+    guessed = frame(spark, schema, [(key, *guess) for key, guess in enumerate([*guesses, (None, "C1", 1.0)])])
+    stored = frame(spark, "customer_id string", [("C1",), ("C2",), ("C3",)])
+    assert sorted(rows_of(matching_accuracy(guessed, stored, [0.5, 0.9, 0.99]))) == [
+        (0.5, 4, 3, 3, 1, 1, 1 / 3, 1 / 3),
+        (0.9, 4, 3, 1, 1, 0, 1.0, 1 / 3),
+        (0.99, 4, 3, 0, 0, 0, None, 0.0),
+    ]
+
+
+def test_sample_slips_are_matched_without_their_cards(spark, medium_dir):
+    (measured,) = slip_matching_accuracy(spark, medium_dir, [0.5]).collect()
+    assert measured.precision >= 0.95 and measured.recall >= 0.75
