@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, pack, ranges, unpack
 from tallyhouse.llm.texts import WHITE_SPACE, chunks, decoded, span_hashes
@@ -58,7 +57,7 @@ def shared_encoder(spark: SparkSession, path: str, with_spans: bool) -> tuple[Ca
     """
     settings = Path(path).read_text(encoding="utf-8")
     shared = spark.sparkContext.broadcast(settings)
-    return lambda: _encoder(shared.value, with_spans), Tokenizer.from_str(settings).get_vocab_size()
+    return lambda: _encoder(shared.value, with_spans), _tokenizer(settings).get_vocab_size()
 
 
 class Encoder:
@@ -66,7 +65,7 @@ class Encoder:
 
     def __init__(self, settings: str, with_spans: bool):
         parsed = json.loads(settings) | {"post_processor": None, "truncation": None, "padding": None}
-        self.tokenizer, self.with_spans = Tokenizer.from_str(json.dumps(parsed)), with_spans
+        self.tokenizer, self.with_spans = _tokenizer(json.dumps(parsed)), with_spans
         family = _family(parsed)
         self.cuts_freely, self.folds_case = family is not None, family == "clip" and not with_spans
         self._memory = _PieceMemory(MAX_REMEMBERED_BYTES)
@@ -152,6 +151,13 @@ class _PieceMemory:
                 del data[offsets[kept] :], offsets[kept + 1 :]
 
 
+def _tokenizer(settings: str):
+    """The ``tokenizers`` package is an optional extra, so it is imported only when a text is to be encoded."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(settings)
+
+
 @lru_cache(maxsize=1)
 def _encoder(settings: str, with_spans: bool) -> Encoder:
     # Spark already runs a task on every core.
