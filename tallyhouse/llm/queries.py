@@ -1,8 +1,8 @@
 """The text operators applied to a snapshot's tables, each as a function of ``(spark, data_dir)``.
 
 The snapshot holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for some of
-them, ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Texts and token ids are reported by
-their digests, so that two runs are easy to compare.
+them, ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Texts,
+token ids and centroids are reported by their digests, so that two runs are easy to compare.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality, toxicity
+from tallyhouse.llm.clustering import cluster_vectors
 from tallyhouse.llm.decontamination import with_contamination
 from tallyhouse.llm.encoding import tokenizer_path
 from tallyhouse.llm.exact_dedup import exact_duplicates
@@ -18,9 +19,12 @@ from tallyhouse.llm.html.extraction import train_extractor, with_main_text
 from tallyhouse.llm.jaccard import jaccard_components
 from tallyhouse.llm.language import train_language_model, with_language
 from tallyhouse.llm.packing import pack_mixture
+from tallyhouse.llm.phrases.collocations import collocations
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.texts import single_spaced
 from tallyhouse.llm.token_counts import paragraph_sections, with_token_counts
+from tallyhouse.llm.urls.aliases import judge_urls
+from tallyhouse.llm.urls.rules import rule_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +32,10 @@ END_OF_DOCUMENT = 1
 # The documents that each model never learns from, so that it can be measured on them: a remainder and a divisor.
 HELD_OUT_OF_LANGUAGE = HELD_OUT_OF_QUALITY = 2, 4
 HELD_OUT_OF_TOXICITY = 0, 5
+# The crawl's rules, each a host and then the start of a path.
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+COLLOCATIONS_PER_LANGUAGE = 2_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -143,3 +151,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.with_toxicity(docs, toxicity_model(docs, data_dir), output="score")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(*HELD_OUT_OF_TOXICITY).alias("held_out"), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address by the longest rule that fits it, or else by the rules of its aliases."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, allow=ALLOWED_URLS, block=BLOCKED_URLS))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the 64-dimensional embeddings in eight clusters, with each one's distance and its cluster's figures."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=8, dimensions=64, rounds=10, seed=3)
+    total = found.clusters.agg(F.when(F.count("inertia") == F.count("*"), F.try_sum("inertia"))).first()[0]
+    figures = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    reported = found.assignments.join(F.broadcast(figures), "cluster")
+    return reported.select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's strongest phrases of two or three words, with the counts behind their scores."""
+    best = collocations(read_table(spark, data_dir, "documents"), top=COLLOCATIONS_PER_LANGUAGE)
+    return best.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -25,6 +25,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
     [
         queries.benchmark_contamination,
         queries.exact_duplicate_groups,
+        queries.language_collocations,
         queries.near_duplicate_groups,
         queries.repeated_passage_removal,
     ],
