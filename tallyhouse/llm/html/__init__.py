@@ -1,5 +1,6 @@
 """Extract the main text of web pages with gradient-boosted trees over the nodes of their DOM.
 
-``dom`` parses a page and measures its nodes, ``examples`` supplies labelled pages, ``boosting`` learns from
-them, and ``extraction`` runs the model over a table and decodes each page's tree.
+``markup`` and ``dom`` parse a page, ``hints`` reads its tags and names, and ``features`` measures its nodes.
+``examples`` and ``layouts`` supply labelled pages, ``boosting`` learns from them, and ``extraction`` runs the
+model over a table and decodes each page's tree.
 """

@@ -13,6 +13,10 @@ import numpy as np
 from tallyhouse.llm.logistic import sigmoid
 
 BINS = 32
+# A tree chooses its splits on about this many rows, drawn in proportion to their errors and weighted to match.
+ROWS_PER_TREE = 8_000
+# All trees score this many rows before the next ones are touched.
+ROWS_IN_CACHE = 4_096
 
 
 @dataclass(frozen=True)
@@ -24,45 +28,64 @@ class BoostedTrees:
     leaves: np.ndarray
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
-        flat, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        total, splits = np.zeros(len(rows)), self.features.shape[1]
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            at = np.zeros(len(rows), np.int64)
-            for _ in range(splits.bit_length()):
-                at = 2 * at + 1 + (flat[starts + features[at]] > thresholds[at])
-            total += leaves[at - splits]
+        total = np.zeros(len(rows))
+        for start in range(0, len(rows), ROWS_IN_CACHE):
+            part = slice(start, start + ROWS_IN_CACHE)
+            for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
+                total[part] += leaves[_leaves_reached(rows[part], features, thresholds)]
         return total
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, *, trees: int = 60, depth: int = 5, rate: float = 0.3, penalty: float = 1.0
+    rows: np.ndarray, labels: np.ndarray, *, trees: int = 90, depth: int = 6, rate: float = 0.3, penalty: float = 2.0
 ) -> BoostedTrees:
     """Each tree takes a Newton step on the logistic loss, choosing its splits by their second-order gain."""
-    width = rows.shape[1]
-    edges = np.quantile(rows, np.arange(1, BINS) / BINS, axis=0, method="lower").T
-    # A rare flag would vanish between two quantiles.
-    edges[:, 0] = rows.min(axis=0)
-    edges = np.column_stack([edges, np.full(width, np.inf, edges.dtype)])
-    cells = np.column_stack([np.searchsorted(edges[at], rows[:, at]) + at * BINS for at in range(width)])
-    logits, fitted, everyone = np.zeros(len(rows)), [], np.arange(len(rows))
+    edges = np.array([_bin_edges(column) for column in rows.T])
+    bins = np.column_stack([np.searchsorted(own, column).astype(np.uint8) for own, column in zip(edges, rows.T)])
+    logits, fitted, draws = np.zeros(len(rows)), [], np.random.default_rng(0)
     for _ in range(trees):
         chances = sigmoid(logits)
         gradient, curvature = chances - labels, chances * (1 - chances)
-        repeated = [np.repeat(values, width) for values in (gradient, curvature)]
-        at, splits = np.zeros(len(rows), np.int64), []
-        for level in range(depth):
-            slots = (cells + at[:, None] * (width * BINS)).ravel()
-            left, weight = (
-                np.bincount(slots, values, width * BINS << level).reshape(-1, width, BINS).cumsum(axis=2)
-                for values in repeated
-            )
-            right, right_weight = left[..., -1:] - left, weight[..., -1:] - weight
-            gains = left**2 / (weight + penalty) + right**2 / (right_weight + penalty)
-            best = gains.reshape(1 << level, -1).argmax(axis=1)
-            splits.append(best)
-            at = 2 * at + (cells[everyone, best[at] // BINS] > best[at])
+        rates = np.minimum(np.abs(gradient) * ROWS_PER_TREE / max(np.abs(gradient).sum(), 1e-300), 1)
+        drawn = np.flatnonzero(draws.random(len(rows)) < rates)
+        weighted = gradient[drawn] / rates[drawn], curvature[drawn] / rates[drawn]
+        features, cuts = _splits(bins[drawn], *weighted, depth, penalty)
+        at = _leaves_reached(bins, features, cuts)
         leaves = -rate * np.bincount(at, gradient, 1 << depth) / (np.bincount(at, curvature, 1 << depth) + penalty)
         logits += leaves[at]
-        chosen = np.concatenate(splits)
-        fitted.append((chosen // BINS, edges.ravel()[chosen], leaves))
+        fitted.append((features, edges[features, cuts], leaves))
     return BoostedTrees(*map(np.array, zip(*fitted)))
+
+
+def _bin_edges(column: np.ndarray) -> np.ndarray:
+    """Quantiles, or every value of a feature that has few, since a rare flag would vanish between two quantiles."""
+    distinct = np.unique(column)
+    values = distinct if len(distinct) < BINS else np.sort(column)
+    return np.append(values[np.arange(BINS - 1) * len(values) // (BINS - 1)], np.inf).astype(column.dtype)
+
+
+def _splits(
+    bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One tree's features and last bins to the left, level by level."""
+    width, at, splits = bins.shape[1], np.zeros(len(bins), np.int64), []
+    cells, repeated = bins + np.arange(width) * BINS, [np.repeat(values, width) for values in (gradient, curvature)]
+    for level in range(depth):
+        slots = (cells + at[:, None] * (width * BINS)).ravel()
+        left, weight = (
+            np.bincount(slots, values, width * BINS << level).reshape(-1, width, BINS).cumsum(axis=2)
+            for values in repeated
+        )
+        right, right_weight = left[..., -1:] - left, weight[..., -1:] - weight
+        gains = left**2 / (weight + penalty) + right**2 / (right_weight + penalty)
+        best = gains.reshape(1 << level, -1).argmax(axis=1)
+        splits.append(best)
+        at = 2 * at + (cells[np.arange(len(bins)), best[at] // BINS] > best[at])
+    return np.divmod(np.concatenate(splits), BINS)
+
+
+def _leaves_reached(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    flat, starts, at = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows), np.int64)
+    for _ in range(len(features).bit_length()):
+        at = 2 * at + 1 + (flat.take(starts + features.take(at)) > thresholds.take(at))
+    return at - len(features)

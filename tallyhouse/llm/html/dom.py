@@ -1,23 +1,17 @@
-"""Parse any HTML, however broken, into a flat tree of nodes, and measure each node for the classifier."""
+"""Build a flat tree of nodes from any HTML, however broken."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterable
-from enum import IntFlag, auto
-from functools import lru_cache
-from html.parser import HTMLParser
 
 import numpy as np
 
-# HTML's elements by how they are parsed: without content, without visible text, and within a line of text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span"
-    " strike strong sub sup time tt u var".split()
-)
+from tallyhouse.llm.html.hints import Hint, described, is_block
+from tallyhouse.llm.html.markup import START, TEXT, VOID, tokens
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The start tags that end an open element without an end tag, and the elements that they do not look beyond.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -26,99 +20,23 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
-}
-
-
-class Hint(IntFlag):
-    """What a node's tag or attributes say about it."""
-
-    ARTICLE = auto()
-    MAIN = auto()
-    CONTENT = auto()
-    MENU = auto()
-    HEADER = auto()
-    FOOTER = auto()
-    SIDEBAR = auto()
-    NOTICE = auto()
-    ADVERT = auto()
-    FORM = auto()
-    COMMENTS = auto()
-    HIDDEN = auto()
-    HEADLINE = auto()
-    HEADING = auto()
-    PARAGRAPH = auto()
-    LIST = auto()
-    TABLE = auto()
-
+} | dict.fromkeys([*HEADINGS, "p"], ({"h1"}, ()))
 
-FURNITURE = Hint.MENU | Hint.FOOTER | Hint.SIDEBAR | Hint.NOTICE | Hint.ADVERT | Hint.FORM | Hint.COMMENTS | Hint.HIDDEN
-
-# The tags, and the words of class, id and role attributes, that give each hint.
-TAG_HINTS = {
-    Hint.ARTICLE: "article",
-    Hint.MAIN: "main",
-    Hint.MENU: "menu nav",
-    Hint.HEADER: "header",
-    Hint.FOOTER: "footer",
-    Hint.SIDEBAR: "aside",
-    Hint.NOTICE: "dialog",
-    Hint.FORM: "button fieldset form label",
-    Hint.HEADLINE: "h1",
-    Hint.HEADING: "h2 h3 h4 h5 h6",
-    Hint.PARAGRAPH: "blockquote figcaption p pre",
-    Hint.LIST: "dd dl dt li ol ul",
-    Hint.TABLE: "caption table tbody td th thead tr",
-}
-ATTRIBUTE_HINTS = {
-    Hint.CONTENT: "article articlebody body content entry main post prose story text",
-    Hint.MENU: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination share sharing skip"
-    " social tags toolbar",
-    Hint.HEADER: "banner head header masthead top topbar",
-    Hint.FOOTER: "bottom colophon contentinfo copyright foot footer legal",
-    Hint.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    Hint.NOTICE: "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    Hint.ADVERT: "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
-    Hint.FORM: "form login newsletter search signup subscribe",
-    Hint.COMMENTS: "comment comments discussion disqus replies reply respond responses",
-}
-# Words that say nothing themselves, but are run together with those above, as in "cookiebar" or "pagefooter".
-LAYOUT_WORDS = (
-    "area bar block box container global inner item left list page panel right section site user wrap wrapper"
-)
-
-FEATURES = (
-    *("depth", "position", "text_before", "is_text", "children"),
-    *("length", "share_of_page", "share_of_parent", "density", "link_density", "mark_density", "prose_share"),
-    *("siblings", "place_among_siblings", "against_largest_sibling", "sibling_link_density", "parent_share_of_page"),
-    *("like_previous", "previous_length", "previous_link_density", "sibling_paragraphs", "parent_is_paragraph"),
-    *("holds_headline", "after_headline", "headline_distance", "headline_depth", "links_since_headline"),
-    *("page_has_article", "inside_article", "inside_main"),
-    *("inside_content", "inside_furniture", "furniture_share", "is_furniture"),
-    *(hint.name.lower() for hint in Hint),
-)
-
-_FURNITURE = int(FURNITURE)
 _ANY_BLOCK = "*"
-_BY_TAG = {tag: int(hint) for hint, tags in TAG_HINTS.items() for tag in tags.split()}
-_BY_WORD = {word: int(hint) for hint, words in ATTRIBUTE_HINTS.items() for word in words.split()}
-_HALVES = dict.fromkeys(LAYOUT_WORDS.split(), 0) | _BY_WORD
-_BY_NAME = {first + last: _HALVES[first] | _HALVES[last] for first in _HALVES for last in _HALVES} | _BY_WORD
-_ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes such as "has-sidebar" or "category-social" describe an element's surroundings or topic, not itself.
-_DESCRIBES_OTHERS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_CODE, _ECHOED = int(Hint.CODE), int(Hint.ECHOED)
+_LETTERS = re.compile("[a-z]+")
 
 
-class Page(HTMLParser):
+class Page:
     """A page's nodes in document order, so that a parent comes before its children. Node 0 is the page.
 
     A node is a block element, an inline element with a hint of furniture, or a run of text. Runs of one
     ``block`` are one line of the page, and ``marked`` holds the nodes that have a ``data-main`` attribute.
+    Nodes with the same tag have the same number in ``tags``.
     """
 
     def __init__(self, html: str | None):
-        super().__init__()
-        self.parents, self.hints, self.depths = [0], [0], [0]
+        self.parents, self.hints, self.cues, self.tags, self.depths = [0], [0], [0], [0], [0]
         self.runs: dict[int, list[str]] = {}
         self.blocks: dict[int, int] = {}
         self.link_lengths: Counter[int] = Counter()
@@ -126,68 +44,86 @@ class Page(HTMLParser):
         # The open elements with their nodes, and per tag its places among them.
         self._open: list[tuple[str, int]] = [("", 0)]
         self._places: dict[str, list[int]] = {}
-        self._block, self._run, self._unseen, self._in_link = 0, None, 0, False
-        self.feed(html or "")
-        self.close()
+        self._tag_numbers = {"": 0}
+        # The nodes that have had no text yet, with the words of their names.
+        self._named: list[tuple[int, frozenset[str]]] = []
+        self._block, self._filled_block, self._run, self._in_link = 0, None, None, False
+        for kind, content, written in tokens(html or ""):
+            if kind == TEXT:
+                self._add_text(content)
+            elif kind == START:
+                self._start(content, written)
+            else:
+                self._end(content)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def text(self, kept: np.ndarray) -> str:
+        """The kept runs, a line per block, with white space inside a block as single spaces."""
+        blocks: dict[int, list[str]] = {}
+        for node, parts in self.runs.items():
+            if kept[node]:
+                blocks.setdefault(self.blocks[node], []).extend(parts)
+        return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))
+
+    def _start(self, tag: str, written: str) -> None:
+        element, block = described(tag, written), is_block(tag)
         if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-        if tag == "br":
-            self.handle_data(" ")
+            self._in_link = element.is_link
+        elif tag == "br":
+            self._add_text(" ")
         elif tag == "hr":
             self._end_block()
+        elif tag == "body" and element.mark is not None:
+            self.marked[0] = element.mark != "no"
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        hints = _BY_TAG.get(tag, 0) | (_attribute_hints(tuple(attrs)) if attrs else 0)
-        if tag not in INLINE and tag not in UNSEEN:
+        if block:
             self._end_implied(tag)
             self._end_block()
         node = self._open[-1][1]
-        if tag not in UNSEEN and (tag not in INLINE or hints & _FURNITURE):
-            node, self._run = self._add(hints), None
-            self.marked |= {node: value != "no" for name, value in attrs if name == "data-main"}
+        if block or element.cue:
+            in_code = bool(self._places.get("code") or self._places.get("pre"))
+            node, self._run = self._add(tag, element.hints | _CODE * in_code, element.cue), None
+            if element.words:
+                self._named.append((node, element.words))
+            if element.mark is not None:
+                self.marked[node] = element.mark != "no"
         for kind in _kinds(tag):
             self._places.setdefault(kind, []).append(len(self._open))
         self._open.append((tag, node))
-        self._unseen += tag in UNSEEN
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        place = self._innermost([tag])
+        place = self._innermost(_kinds(tag)[:1])
         # The end tag of an inline element closes no block that was opened inside it.
-        if place and (tag not in INLINE or place > self._innermost([_ANY_BLOCK])):
+        if place and (is_block(tag) or place > self._innermost([_ANY_BLOCK])):
             self._close_from(place)
         elif tag == "p":
             self._end_block()
+        elif tag == "br":
+            self._add_text(" ")
 
-    def handle_data(self, data: str) -> None:
-        if self._unseen or self._run is None and data.isspace() and self.blocks.get(self._last_run) != self._block:
-            return
+    def _add_text(self, text: str) -> None:
         if self._run is None:
-            self._run = self._add(0)
+            if text.isspace() and self._filled_block != self._block:
+                return
+            self._run, self._filled_block = self._add("", 0, 0), self._block
             self.runs[self._run], self.blocks[self._run] = [], self._block
-        self.runs[self._run].append(data)
+        self.runs[self._run].append(text)
         if self._in_link:
-            self.link_lengths[self._run] += len(data.strip())
-
-    def text(self, kept: np.ndarray) -> str:
-        """The kept runs, a line per block, with white space inside a block as single spaces."""
-        blocks: dict[int, list[str]] = {}
-        for node, parts in self.runs.items():
-            if kept[node]:
-                blocks.setdefault(self.blocks[node], []).extend(parts)
-        return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))
-
-    @property
-    def _last_run(self) -> int | None:
-        return next(reversed(self.runs), None)
-
-    def _add(self, hints: int) -> int:
+            self.link_lengths[self._run] += len(text.strip())
+        if self._named and not text.isspace():
+            said = set(_LETTERS.findall(text.lower()))
+            for node, words in self._named:
+                self.hints[node] |= _ECHOED * (words <= said)
+            self._named.clear()
+
+    def _add(self, tag: str, hints: int, cue: int) -> int:
         parent = self._open[-1][1]
         self.parents.append(parent)
         self.hints.append(hints)
+        self.cues.append(cue)
+        self.tags.append(self._tag_numbers.setdefault(tag, len(self._tag_numbers)))
         self.depths.append(self.depths[parent] + 1)
         return len(self.parents) - 1
 
@@ -195,13 +131,13 @@ class Page(HTMLParser):
         self._block, self._run = self._block + 1, None
 
     def _innermost(self, tags: Iterable[str]) -> int:
-        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
+        return max([self._places[tag][-1] for tag in tags if self._places.get(tag)], default=0)
 
     def _end_implied(self, tag: str) -> None:
-        if (paragraph := self._innermost(["p"])) and not self._unseen:
+        if paragraph := self._innermost(["p"]):
             self._close_from(paragraph)
         ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
-        if (place := self._innermost(ended)) > self._innermost(limits):
+        if ended and (place := self._innermost(ended)) and place > self._innermost(limits):
             self._close_from(place)
 
     def _close_from(self, place: int) -> None:
@@ -209,142 +145,13 @@ class Page(HTMLParser):
             tag, node = self._open.pop()
             for kind in _kinds(tag):
                 self._places[kind].pop()
-            self._unseen -= tag in UNSEEN
             self._in_link &= tag != "a"
-            if tag not in INLINE and tag not in UNSEEN:
+            if is_block(tag):
                 self._end_block()
             elif node != self._open[-1][1]:
                 self._run = None
 
 
-class Forest:
-    """The nodes of several pages as arrays, numbered through; page ``i`` starts at node ``roots[i]``."""
-
-    def __init__(self, pages: list[Page]):
-        sizes = np.array([len(page.parents) for page in pages], np.int64)
-        self.roots = np.cumsum(sizes) - sizes
-        self.root_of = np.repeat(self.roots, sizes)
-        self.parents, self.hints, self.depths = (
-            np.array([value for page in pages for value in getattr(page, name)], np.int64)
-            for name in ("parents", "hints", "depths")
-        )
-        self.parents += self.root_of
-        self.is_text = np.zeros(len(self.parents), bool)
-        self.own_length, self.own_links, self.own_marks = np.zeros((3, len(self.parents)))
-        for root, page in zip(self.roots.tolist(), pages):
-            for node, parts in page.runs.items():
-                text = "".join(parts).strip()
-                self.is_text[root + node], self.own_length[root + node] = True, len(text)
-                self.own_links[root + node] = page.link_lengths[node]
-                self.own_marks[root + node] = text.count(".") + text.count(",")
-        order = np.argsort(self.depths, kind="stable")
-        # The nodes of each depth below the roots, from the top down.
-        self.levels = np.split(order, np.flatnonzero(np.diff(self.depths[order])) + 1)[1:]
-
-    def summed(self, values: np.ndarray) -> np.ndarray:
-        """Each node's sum over its subtree."""
-        sums = values.astype(float)
-        for level in reversed(self.levels):
-            np.add.at(sums, self.parents[level], sums[level])
-        return sums
-
-    def inherited(self, bits: np.ndarray) -> np.ndarray:
-        """Each node's bits, OR those of its ancestors."""
-        bits = bits.copy()
-        for level in self.levels:
-            bits[level] |= bits[self.parents[level]]
-        return bits
-
-    def features(self) -> np.ndarray:
-        """A row of ``FEATURES`` per node."""
-        nodes, parents, roots = np.arange(len(self.parents)), self.parents, self.root_of
-        count, length, links = map(self.summed, (np.ones(len(nodes)), self.own_length, self.own_links))
-        # An element around most of the page and its headline is no furniture, whatever it is called.
-        wrappers = (self.summed(self.hints & (Hint.HEADLINE | Hint.MAIN) > 0) > 0) & (2 * length > length[roots])
-        hints, below_root = np.where(wrappers, self.hints & ~_FURNITURE, self.hints), self.depths > 0
-        above = np.where(below_root, self.inherited(hints)[parents], 0)
-        children = np.bincount(parents[below_root], minlength=len(nodes))
-        largest = np.zeros(len(nodes))
-        np.maximum.at(largest, parents[below_root], length[below_root])
-        by_parent = np.argsort(np.where(below_root, parents, -1), kind="stable")[len(self.roots) :]
-        place = np.zeros(len(nodes))
-        place[by_parent] = np.arange(len(by_parent)) - (np.cumsum(children) - children)[parents[by_parent]]
-        previous = nodes.copy()
-        previous[by_parent[1:]] = np.where(place[by_parent[1:]] > 0, by_parent[:-1], by_parent[1:])
-        paragraphs = hints & Hint.PARAGRAPH > 0
-
-        def before(values: np.ndarray) -> np.ndarray:
-            running = np.cumsum(values) - values
-            return running - running[roots]
-
-        def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-            return part / np.maximum(whole, 1)
-
-        headlines = (hints & Hint.HEADLINE > 0) & (length > 0) & ((above | hints) & _FURNITURE == 0)
-        holds_headline = self.summed(headlines) > 0
-        # The steps up to the nearest node that holds a headline, and from there down to the headline.
-        steps_up, steps_down = np.zeros(len(nodes)), np.where(headlines, 0, np.inf)
-        for level in reversed(self.levels):
-            np.minimum.at(steps_down, parents[level], steps_down[level] + 1)
-        for level in self.levels:
-            steps_up[level] = np.where(holds_headline[level], 0, steps_up[parents[level]] + 1)
-            steps_down[level] = np.where(holds_headline[level], steps_down[level], steps_down[parents[level]])
-        last_headline = np.maximum(np.maximum.accumulate(np.where(headlines, nodes, 0)), roots)
-        links_before = before(self.own_links)
-        furnished = (above | hints) & _FURNITURE > 0
-        articles = (hints & (Hint.ARTICLE | Hint.MAIN) > 0) & ~furnished
-        prose = np.where((self.own_length >= 80) & (self.own_links * 3 < self.own_length), self.own_length, 0)
-        found = {
-            "depth": self.depths,
-            "position": share(nodes - roots, count[roots]),
-            "text_before": share(before(self.own_length), length[roots]),
-            "is_text": self.is_text,
-            "children": children,
-            "length": length,
-            "share_of_page": share(length, length[roots]),
-            "share_of_parent": share(length, length[parents]),
-            "density": length / count,
-            "link_density": share(links, length),
-            "mark_density": share(self.summed(self.own_marks), length),
-            "prose_share": share(self.summed(prose), length),
-            "siblings": children[parents],
-            "place_among_siblings": share(place, children[parents] - 1),
-            "against_largest_sibling": share(length, largest[parents]),
-            "sibling_link_density": share(links[parents] - links, length[parents] - length),
-            "parent_share_of_page": share(length[parents], length[roots]),
-            "like_previous": (place > 0) & (hints == hints[previous]),
-            "previous_length": np.where(place > 0, length[previous], -1),
-            "previous_link_density": np.where(place > 0, share(links, length)[previous], -1),
-            "sibling_paragraphs": share(np.bincount(parents, paragraphs, len(nodes)), children)[parents],
-            "parent_is_paragraph": paragraphs[parents],
-            "holds_headline": holds_headline,
-            "after_headline": before(headlines.astype(float)) > 0,
-            "headline_distance": np.where(holds_headline[roots], steps_up, -1),
-            "headline_depth": np.where(holds_headline[roots], steps_down, -1),
-            "links_since_headline": links_before - links_before[last_headline],
-            "page_has_article": self.summed(articles)[roots] > 0,
-            "inside_article": above & Hint.ARTICLE > 0,
-            "inside_main": above & Hint.MAIN > 0,
-            "inside_content": above & Hint.CONTENT > 0,
-            "inside_furniture": above & _FURNITURE > 0,
-            "furniture_share": share(self.summed(self.own_length * furnished), length),
-            "is_furniture": hints & _FURNITURE > 0,
-        } | {hint.name.lower(): hints & hint > 0 for hint in Hint}
-        return np.column_stack([found[name] for name in FEATURES]).astype(np.float32)
-
-
 def _kinds(tag: str) -> tuple[str, ...]:
-    """The names under which an open element is looked up."""
-    return (tag,) if tag in INLINE or tag in UNSEEN else (tag, _ANY_BLOCK)
-
-
-@lru_cache(maxsize=4096)
-def _attribute_hints(attrs: tuple[tuple[str, str | None], ...]) -> int:
-    hints = 0
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(_DESCRIBES_OTHERS.sub("", value or "")):
-                hints |= _BY_NAME.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
-            hints |= int(Hint.HIDDEN)
-    return hints
+    """The names under which an open element is looked up. Any heading's end tag closes any heading."""
+    return ("h1" if tag in HEADINGS else tag, _ANY_BLOCK) if is_block(tag) else (tag,)

@@ -1,28 +1,27 @@
 """Labels for the nodes of pages, for corpora that come without any.
 
 Pages that mark their article with semantic tags label themselves. They teach little about pages that do not,
-so the model also learns from made-up layouts: an article among random furniture, whose tags and class names
-are telling on some pages and meaningless on others. Their main text is marked with ``data-main`` attributes,
-which the features never see. Pages annotated by hand can use the same attribute.
+so the model also learns from made-up ``layouts``. Their main text is marked with ``data-main`` attributes, which
+the features never see. Pages annotated by hand can use the same attribute.
 """
 
 from __future__ import annotations
 
-import random
-
 import numpy as np
+import pyarrow as pa
 
-from tallyhouse.llm.html.dom import ATTRIBUTE_HINTS, FURNITURE, TAG_HINTS, Forest, Hint, Page
-
-# The words of made-up text and how often each is drawn. Only their lengths and punctuation reach the features.
-FILLER = {"of": 5, "word": 5, "longer": 4, "syllables": 3, "pause,": 1, "end.": 1}
+from tallyhouse.llm.arrays import pack
+from tallyhouse.llm.html.dom import Page
+from tallyhouse.llm.html.features import Forest
+from tallyhouse.llm.html.hints import Hint
 
 
 def node_labels(pages: list[Page], forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """Whether each node holds main text, and whether its page says so clearly enough to learn from.
 
     ``data-main`` marks main text, and ``data-main="no"`` takes a part out again. An unmarked page counts if it
-    has exactly one article element that is no furniture, with a fifth of the text or more.
+    has exactly one article element that is no furniture, with a fifth of the text or more. What has a doubtful
+    name inside that article could be either, and is not learned from.
     """
     marks = np.zeros(len(forest.parents), np.int64)
     for root, page in zip(forest.roots.tolist(), pages):
@@ -30,151 +29,23 @@ def node_labels(pages: list[Page], forest: Forest) -> tuple[np.ndarray, np.ndarr
             marks[root + node] = 1 if is_main else 2
     annotated = forest.summed(marks)[forest.root_of] > 0
 
-    hints, length = forest.inherited(forest.hints), forest.summed(forest.own_length)
-    plain = hints & FURNITURE == 0
-    by_tags = plain & (hints & Hint.ARTICLE > 0)
-    articles = forest.summed(plain & (forest.hints & Hint.ARTICLE > 0))
-    self_labelled = (articles == 1) & (5 * forest.summed(forest.own_length * by_tags) >= length)
+    articles = (forest.hints & Hint.ARTICLE > 0) & ~forest.furnished
+    by_tags = forest.inherited(articles) & ~forest.furnished
+    self_labelled = (forest.summed(articles) == 1) & (5 * forest.summed(forest.own_length * by_tags) >= forest.length)
+    clear = self_labelled[forest.root_of] & ~(by_tags & forest.inherited(forest.cues > 0))
 
     main_text = np.where(annotated, forest.inherited(marks) == 1, by_tags) * forest.own_length
-    return forest.summed(main_text) > 0, (annotated | self_labelled[forest.root_of]) & (length > 0)
-
-
-class Layout:
-    """One made-up page per seed."""
-
-    def __init__(self, seed: int):
-        self.random = random.Random(seed)
-        # How often this page's parts get a semantic tag, and a telling class name.
-        self.tags, self.classes = self.random.choice([(1, 0.3), (1, 1), (0.5, 0.7), (0, 1), (0, 1), (0, 0.6), (0, 0)])
-
-    def page(self) -> str:
-        top = self._some((0.3, self._notice), (0.7, self._header), (0.7, self._menu), (0.4, self._advert))
-        bottom = self._some((0.3, self._advert), (0.9, self._footer), (0.2, self._notice), (0.15, self._hidden))
-        after = self._some((0.3, self._menu), (0.5, self._comments), (0.3, self._form), (0.3, self._sidebar))
-        centre = self._article() + after if self._chance(0.97) else self._menu()
-        if self._chance(0.5):
-            centre = self._wrap(Hint.MAIN, centre)
-        columns = [centre, self._some((0.6, self._sidebar))]
-        self.random.shuffle(columns)
-        return self._nested(top + self._nested("".join(columns)) + bottom)
-
-    def _article(self) -> str:
-        tag = "h1" if self._chance(0.85) else "h2"
-        headline = f"<{tag}>{self._words(2, 12)}</{tag}>" if self._chance(0.9) else ""
-        if headline and self._chance(0.25):
-            headline = self._wrap(Hint.HEADER, headline)
-        blocks = [self._block() for _ in range(self.random.choice([0, 1, 1, 2, 3, 4, 6, 9, 14]))]
-        if self._chance(0.3):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
-        if self.tags or self.classes:
-            inserts = (self._advert, self._menu, self._sidebar, self._form, self._notice, self._hidden, self._promo)
-            for insert in self.random.sample(inserts, self.random.choice([0, 0, 1, 2])):
-                blocks.insert(self.random.randint(0, len(blocks)), insert(sure=True))
-            blocks += [closing(sure=True) for closing in (self._footer, self._comments) if self._chance(0.15)]
-        body = self._paragraph() * self._chance(0.9) + "".join(blocks)
-        if self._chance(0.4):
-            body = self._wrap(Hint.CONTENT, body)
-        return self._wrap(Hint.ARTICLE, headline + body, mark="data-main")
-
-    def _block(self) -> str:
-        def items(tag: str, longest: int) -> str:
-            return "".join(f"<{tag}>{self._words(1, longest)}</{tag}>" for _ in range(self.random.randint(2, 4)))
-
-        rare = [
-            f"<h2>{self._words(1, 8)}</h2>{self._paragraph()}",
-            f"<ul>{items('li', 15)}</ul>",
-            f"<table><tr>{items('th', 2)}</tr><tr>{items('td', 4)}</tr></table>",
-            f"<blockquote>{self._paragraph()}</blockquote>",
-            f"<figure><figcaption>{self._words(2, 12)}</figcaption></figure>",
-            f"<div>{self._words(10, 90)}</div>",
-            self._words(10, 90) + "<hr>",
-        ]
-        return self.random.choice(rare) if self._chance(0.35) else self._paragraph()
-
-    def _paragraph(self) -> str:
-        link = f" <a href=x>{self._words(1, 4)}</a> " * self._chance(0.25)
-        return f"<p>{self._words(1, self.random.choice([4, 30, 80, 80, 200]))}{link}</p>"
-
-    def _header(self) -> str:
-        tag = self.random.choice(["div", "div", "p", "h1"])
-        name = f"<{tag}>{self._words(1, 4)}</{tag}>" if self._chance(0.4) else f"<{tag}>{self._link(3)}</{tag}>"
-        tagline = f"<p>{self._words(3, 12)}</p>" * self._chance(0.4)
-        return self._furniture(Hint.HEADER, name + tagline + self._some((0.5, self._menu), (0.2, self._form)))
-
-    def _menu(self, sure: bool = False) -> str:
-        return self._furniture(Hint.MENU, self._links(3), sure)
-
-    def _advert(self, sure: bool = False) -> str:
-        forms = [self._words(2, 25), self._link(10), f"<p>{self._words(5, 40)}</p>{self._link(3)}"]
-        return self._furniture(Hint.ADVERT, self.random.choice(forms), sure)
-
-    def _notice(self, sure: bool = False) -> str:
-        button = f"<button>{self._words(1, 2)}</button>" * self._chance(0.6)
-        return self._furniture(Hint.NOTICE, f"<p>{self._words(8, 45)}</p>{button}", sure)
+    return forest.summed(main_text) > 0, (annotated | clear) & (forest.length > 0)
 
-    def _form(self, sure: bool = False) -> str:
-        fields = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._furniture(Hint.FORM, f"<p>{self._words(3, 25)}</p>" * self._chance(0.6) + fields, sure)
 
-    def _sidebar(self, sure: bool = False) -> str:
-        about = f"<p>{self._words(8, 70)}</p>" * self.random.choice([0, 0, 1, 2])
-        teasers = "".join(f"<article><h3>{self._link(8)}</h3><p>{self._words(6, 30)}</p></article>" for _ in range(2))
-        listed = teasers if self._chance(0.25) else self._links(9) * (not about or self._chance(0.6))
-        return self._furniture(Hint.SIDEBAR, f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.7) + about + listed, sure)
-
-    def _comments(self, sure: bool = False) -> str:
-        def comment() -> str:
-            signed = self.random.choice([f"<div>{self._link(2)} {self._words(1, 3)}</div>", self._words(1, 3)])
-            author = signed * self._chance(0.8)
-            return self._wrap(Hint.COMMENTS, f"{author}<p>{self._words(3, self.random.choice([20, 60, 200]))}</p>")
-
-        comments = "".join(comment() for _ in range(self.random.randint(1, 6)))
-        return self._furniture(Hint.COMMENTS, f"<h3>{self._words(1, 2)}</h3>" * self._chance(0.7) + comments, sure)
-
-    def _footer(self, sure: bool = False) -> str:
-        legal = self.random.choice([self._words(3, 25), f"<p>{self._words(3, 50)}</p>"])
-        return self._furniture(Hint.FOOTER, self._links(3) * self._chance(0.5) + legal, sure)
-
-    def _hidden(self, sure: bool = False) -> str:
-        return f'<div hidden data-main="no">{self._paragraph()}</div>'
-
-    def _promo(self, sure: bool = False) -> str:
-        return f'<p>{self._words(5, 60)} <span class="promo" data-main="no">{self._words(1, 9)}</span></p>'
-
-    def _furniture(self, hint: Hint, content: str, sure: bool = False) -> str:
-        return self._wrap(hint, content, 'data-main="no"', sure)
-
-    def _wrap(self, hint: Hint, content: str, mark: str = "", sure: bool = False) -> str:
-        """An element for a part of the page. A ``sure`` one always says what it is, by its tag or its class."""
-        semantic = hint in TAG_HINTS and self._chance(self.tags)
-        tag = ("form" if hint is Hint.FORM else TAG_HINTS[hint].split()[-1]) if semantic else "div"
-        names = ATTRIBUTE_HINTS.get(hint, ATTRIBUTE_HINTS[Hint.CONTENT]).split()
-        name = self.random.choice(names) if self._chance(self.classes) or sure and not semantic else ""
-        if name and hint & FURNITURE and self._chance(0.15):
-            name = f"post-{name}"
-        return f'<{tag} class="{name}" {mark}>{content}</{tag}>'
-
-    def _nested(self, content: str) -> str:
-        for _ in range(self.random.choice([0, 0, 1, 2])):
-            # A wrapper's class may name one of the things inside it, and some sites put a form around everything.
-            name = self.random.choice(["", "", "", "content", "sidebar-layout"]) if self.classes else ""
-            tag = "form" if self._chance(0.05) else "div"
-            content = f'<{tag} class="{name}">{content}</{tag}>'
-        return content
-
-    def _links(self, longest: int) -> str:
-        links = [self._link(longest) for _ in range(self.random.randint(2, 7))]
-        return f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self._chance(0.6) else " | ".join(links)
-
-    def _link(self, longest: int) -> str:
-        return f"<a href=x>{self._words(1, longest)}</a>"
-
-    def _words(self, fewest: int, most: int) -> str:
-        return " ".join(self.random.choices(list(FILLER), list(FILLER.values()), k=self.random.randint(fewest, most)))
-
-    def _some(self, *parts) -> str:
-        return "".join(make() for chance, make in parts if self._chance(chance))
-
-    def _chance(self, probability: float) -> bool:
-        return self.random.random() < probability
+def labelled_nodes(markup: list[str], max_nodes: int) -> pa.Array:
+    """Per page, the features and then the label of at most ``max_nodes`` nodes, picked alike on every run."""
+    pages = [Page(html) for html in markup]
+    forest = Forest(pages)
+    labels, usable = node_labels(pages, forest)
+    picked = [np.zeros(0, np.int64)]
+    for root, page in zip(forest.roots.tolist(), pages):
+        own = root + np.flatnonzero(usable[root : root + len(page.parents)])
+        picked.append(np.random.default_rng(len(own)).permutation(own)[:max_nodes])
+    rows = np.column_stack([forest.feature_rows(), labels])[np.concatenate(picked)].astype(np.float32)
+    return pack(rows.ravel(), np.cumsum(list(map(len, picked))) * rows.shape[1])

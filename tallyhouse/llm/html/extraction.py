@@ -7,37 +7,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import pack, unpack
+from tallyhouse.llm.arrays import unpack
 from tallyhouse.llm.html.boosting import BoostedTrees, fit_boosted_trees
-from tallyhouse.llm.html.dom import FEATURES, Forest, Page
-from tallyhouse.llm.html.examples import Layout, node_labels
+from tallyhouse.llm.html.dom import Page
+from tallyhouse.llm.html.examples import labelled_nodes
+from tallyhouse.llm.html.features import Forest
+from tallyhouse.llm.html.layouts import Layout
 from tallyhouse.llm.texts import decoded, text_udf
 
-# The classifier learns from at most this many of the given pages and this many made-up layouts, and from at
-# most this many nodes of each.
 MAX_PAGES = 200
-LAYOUTS = 800
+LAYOUTS = 2_400
 MAX_NODES_PER_PAGE = 40
 
 
 def train_extractor(
-    pages: DataFrame, *, html: str = "html", max_pages: int = MAX_PAGES, layouts: int = LAYOUTS
+    pages: DataFrame,
+    *,
+    html: str = "html",
+    max_pages: int = MAX_PAGES,
+    layouts: int = LAYOUTS,
+    max_nodes_per_page: int = MAX_NODES_PER_PAGE,
 ) -> BoostedTrees:
-    """Fit the classifier on pages chosen by a hash of their markup, and on ``layouts`` made-up ones.
+    """Fit the classifier on at most ``max_pages`` pages, chosen by a hash of their markup, and made-up ``layouts``.
 
-    Pages that are null or do not show where their article is teach nothing; see ``examples``. An empty table
-    leaves the layouts to learn from.
+    Tasks parse and label them, and each gives at most ``max_nodes_per_page`` random nodes, which bounds the sample
+    that the trees are fitted on. Pages that are null or do not show where their article is teach nothing; see
+    ``examples``. Repeated pages count once, and an empty table leaves the layouts to learn from.
     """
     spark = pages.sparkSession
     markup = pages.select(pages[html].alias("html")).where(F.isnotnull("html"))
     draws = markup.select(F.xxhash64("html").alias("draw")).distinct().orderBy("draw").limit(max_pages)
     chosen = markup.where(F.xxhash64("html").isin(draws.toArrow()["draw"].to_pylist())).distinct()
-    sampled = chosen.select(text_udf(spark, _examples, "binary")("html").alias("nodes")).toArrow()["nodes"].sort()
-    made_up = _examples(pa.array([Layout(seed).page() for seed in range(layouts)], pa.string()))
-    examples = np.concatenate([unpack(nodes, np.float32)[0] for nodes in (sampled, made_up)])
-    examples = examples.reshape(-1, len(FEATURES) + 1)
-    if not len(examples):
+    of_pages = text_udf(spark, lambda some: labelled_nodes(decoded(some), max_nodes_per_page), "binary")
+
+    def of_layouts(seeds: pa.Array) -> pa.Array:
+        return labelled_nodes([Layout(seed).page() for seed in seeds.to_pylist()], max_nodes_per_page)
+
+    made_up = spark.range(layouts).select(F.arrow_udf(of_layouts, "binary")("id"))
+    nodes, _ = unpack(chosen.select(of_pages("html")).union(made_up).toArrow().column(0).sort(), np.float32)
+    if not len(nodes):
         raise ValueError("there are neither labelled pages nor layouts to learn from")
+    examples = nodes.reshape(-1, len(Forest([Page("")]).features()) + 1)
     return fit_boosted_trees(examples[:, :-1], examples[:, -1])
 
 
@@ -45,8 +55,9 @@ def with_main_text(pages: DataFrame, model: BoostedTrees, *, html: str = "html",
     """Add each whole page's main text: a line per block in page order, with character references decoded.
 
     White space inside a block, line breaks included, becomes one space. The text is empty for a page that is
-    null, empty or all furniture. Broken markup is read as a browser roughly would. Repeated rows give the same
-    text. Other columns pass through, but for one named ``output``, which is replaced.
+    null, empty or all furniture. Broken markup raises no error and hides no more than it must; see ``markup``. A
+    page is parsed whole, however long, with about a kilobyte of memory per element. Repeated rows give the same
+    text, and no rows give none. Other columns pass through, but for one named ``output``, which is replaced.
     """
     extract = text_udf(pages.sparkSession, lambda markup: pa.array(main_texts(markup, model), pa.string()), "string")
     return pages.withColumn(output, extract(pages[html]))
@@ -55,7 +66,7 @@ def with_main_text(pages: DataFrame, model: BoostedTrees, *, html: str = "html",
 def main_texts(markup: pa.Array, model: BoostedTrees) -> list[str]:
     pages = [Page(html) for html in decoded(markup)]
     forest = Forest(pages)
-    kept = decode_tree(forest, model.logits(forest.features()))
+    kept = decode_tree(forest, model.logits(forest.feature_rows()))
     return [page.text(kept[root:]) for page, root in zip(pages, forest.roots.tolist())]
 
 
@@ -82,16 +93,3 @@ def decode_tree(forest: Forest, logits: np.ndarray) -> np.ndarray:
     blank = forest.is_text & (forest.own_length == 0)
     kept[blank] = kept[parents[blank]]
     return kept
-
-
-def _examples(markup: pa.Array) -> pa.Array:
-    """Per page, the features and label of some of its nodes, picked the same way on every run."""
-    pages = [Page(html) for html in decoded(markup)]
-    forest = Forest(pages)
-    labels, usable = node_labels(pages, forest)
-    picked = [np.zeros(0, np.int64)]
-    for root, page in zip(forest.roots.tolist(), pages):
-        own = root + np.flatnonzero(usable[root : root + len(page.parents)])
-        picked.append(np.random.default_rng(len(own)).permutation(own)[:MAX_NODES_PER_PAGE])
-    rows = np.column_stack([forest.features(), labels])[np.concatenate(picked)].astype(np.float32)
-    return pack(rows.ravel(), np.cumsum(list(map(len, picked))) * rows.shape[1])

@@ -7,13 +7,18 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm.html.boosting import fit_boosted_trees
-from tallyhouse.llm.html.dom import Forest, Page
-from tallyhouse.llm.html.examples import Layout, node_labels
+from tallyhouse.llm.html.dom import Page
+from tallyhouse.llm.html.examples import node_labels
 from tallyhouse.llm.html.extraction import decode_tree, main_texts, train_extractor, with_main_text
+from tallyhouse.llm.html.features import Forest
+from tallyhouse.llm.html.layouts import Layout
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashing_columns
+from tests.llm.pages import UNSEEN_PAGES
 from tests.snapshots import frame
 
 FIRST = "The river rose by two metres overnight, and by morning the lower town had to be cleared, street by street."
@@ -41,6 +46,27 @@ PAGES = {
         letter every week.</p><input><button>Send</button></form><p hidden>{REMARK}</p><p>{SECOND}</p></article>""",
 }
 
+# Parts of an article whose names also occur in those of furniture, each with its text.
+MISLEADING = [
+    *[(f'<section id="{name}"><p>{REMARK}</section>', REMARK) for name in ("side-effects", "binary-search")],
+    (f'<section id="legal-history"><h2>In court</h2><p>{REMARK}</section>', f"In court\n{REMARK}"),
+    (f'<section id="discussion"><h2>Discussion</h2><p>{REMARK}</section>', f"Discussion\n{REMARK}"),
+    (f'<div id="comments-in-code"><h2>Comments in code</h2><p>{REMARK}</div>', f"Comments in code\n{REMARK}"),
+    (f'<div class="market-share"><p>{REMARK}</div>', REMARK),
+    ('<h2 id="related-work">Related work</h2>', "Related work"),
+    ('<h3 id="comments">Comments</h3>', "Comments"),
+    ('<pre><code>x = 1 <span class="hljs-comment"># the level</span></code></pre>', "x = 1 # the level"),
+    ('<pre><span class="token comment">// metres</span>\nlet x</pre>', "// metres let x"),
+    ('<p>See <a class="related-link" href=/r>our report</a> for the figures.', "See our report for the figures."),
+]
+# Deliberately corrupted markup.
+FAULTS = [
+    *("<![ endif ]>", "<![foo]>", "<![CDATA[x]]>", "<!>", "<!-->", "<!-- never closed", "<?php echo 1 ?>", "</>"),
+    *("<svg><path d=M0>", "<svg/>", "<select><option>x", "<video>", "<noscript>", "<iframe src=x>", "<textarea>"),
+    *('<img alt="never closed>', "<span title='it>", "</span></td></table>", "<b><i>", '<div class="x"', "<template>"),
+]
+FUZZ = [*"<>/!?-[]=\"'&#; \nx0\x00İſ", *"<p <a <svg <script </script <!-- --> <![ &#x <nav> <li> <h1> id= é".split()]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -61,6 +87,9 @@ def all_text(html: str) -> str:
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<svg><text>e</text></svg>", "a\nb\nc\nd"),
         ("<b><p>one</b> block</p><span><i>a</span>b", "one block\nab"),
         ("<div/>a<hr>b < c <", "a\nb < c <"),
+        ("<p>if i<n and 1 <3</p><h1>x<math><mi>y</mi></math></h2>z", "if i<n and 1 <3\nxy\nz"),
+        ('<a title="a > b">c</a><svg><svg></svg>d</svg><a href="x>e</a> <a href="/y">f</a>', "ce f"),
+        pytest.param(f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#x{'f' * 5_000};", "a\ufffdbA\ufffd", id="long numbers"),
     ],
 )
 def test_markup_becomes_blocks_of_text(html, text):
@@ -72,6 +101,45 @@ def test_the_article_is_found_among_its_furniture(model, name):
     assert main_texts(pa.array([PAGES[name]]), model) == [ARTICLE]
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize(("part", "text"), MISLEADING)
+def test_a_misleading_name_costs_no_text(model, around, part, text):
+    article = around.format(f"<h1>Flood in the valley</h1><p>{FIRST}</p>{part}<p>{SECOND}</p>")
+    pages = [article, f"<nav><ul>{LINKS}</ul></nav>{article}<div class=sidebar><p>{REMARK}</div><footer>Imprint"]
+    assert main_texts(pa.array(pages), model) == [f"Flood in the valley\n{FIRST}\n{text}\n{SECOND}"] * 2
+
+
+def test_a_page_without_furniture_is_all_main_text(model):
+    pages = [f"<p>{FIRST}</p><p>{SECOND}</p>", f"<html><body><div><p>{FIRST}</div>", f"{FIRST}\n\n{SECOND}", "Closed."]
+    assert main_texts(pa.array(pages), model) == [f"{FIRST}\n{SECOND}", FIRST, f"{FIRST} {SECOND}", "Closed."]
+
+
+@pytest.mark.parametrize("fault", FAULTS)
+def test_the_text_around_a_fault_is_kept(model, fault):
+    article = f"<article><h1>Flood in the valley</h1><p>{FIRST}</p>{fault}<p>{SECOND}</p></article>"
+    assert main_texts(pa.array([f'{article}<footer><ul class="small">{LINKS}</ul></footer>']), model) == [ARTICLE]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FUZZ), max_size=25).map("".join), min_size=1, max_size=8))
+def test_fuzzed_markup_raises_nothing_and_keeps_the_text_around_it(model, noises):
+    pages = [f"<p>before</p>{noise}<hr><p>after</p>" for noise in noises]
+    assert all(text.startswith("before\n") and text.endswith("\nafter") for text in map(all_text, pages))
+    assert len(pa.array(main_texts(pa.array(pages + noises), model))) == 2 * len(noises)
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<a b='", "<svg>", "<script>", "<!", "&#1", "<a b=\"x\"y", "</"])
+def test_a_flood_of_one_fault_takes_linear_time(unit):
+    assert all_text("before" + unit * 100_000).startswith("before")
+
+
+def test_unseen_kinds_of_site_lose_no_text_and_are_mostly_exact(model):
+    markup, wanted = zip(*UNSEEN_PAGES.values())
+    found = [text.split("\n") for text in main_texts(pa.array(markup), model)]
+    assert all(set(lines) <= set(own) for lines, own in zip(wanted, found))
+    assert sum(lines != own for lines, own in zip(wanted, found)) <= 1
+
+
 def test_unseen_layouts_are_mostly_extracted_exactly(model):
     markup = [Layout(seed).page() for seed in range(10_000, 10_300)]
     pages = [Page(html) for html in markup]
@@ -94,6 +162,41 @@ def test_decoding_finds_the_best_choice_that_respects_the_tree():
         assert decode_tree(forest, logits).tolist() == max(allowed, key=lambda kept: logits @ kept).tolist()
 
 
+def test_features_and_scores_equal_a_walk_through_each_node(model):
+    pages = [Page(html) for html in PAGES.values()]
+    forest = Forest(pages)
+    features, rows = forest.features(), forest.feature_rows()
+
+    def children(page: Page, node: int) -> list[int]:
+        return [child for child, parent in enumerate(page.parents) if parent == node != child]
+
+    def subtree(page: Page, node: int) -> list[int]:
+        return [node, *(one for child in children(page, node) for one in subtree(page, child))]
+
+    def logit(row: np.ndarray) -> float:
+        total = 0.0
+        for split_by, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
+            at = 0
+            while at < len(split_by):
+                at = 2 * at + (2 if row[split_by[at]] > thresholds[at] else 1)
+            total += leaves[at - len(split_by)]
+        return total
+
+    for root, page in zip(forest.roots, pages):
+        for node, parent in enumerate(page.parents):
+            below = subtree(page, node)
+            length = sum(len("".join(page.runs.get(one, "")).strip()) for one in below)
+            expected = {
+                "length": length,
+                "density": length / len(below),
+                "link_density": sum(page.link_lengths[one] for one in below) / max(length, 1),
+                "children": len(children(page, node)),
+                "siblings": len(children(page, parent)),
+            }
+            assert {name: features[name][root + node] for name in expected} == pytest.approx(expected)
+    assert model.logits(rows) == pytest.approx([logit(row) for row in rows])
+
+
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(0).uniform(size=(4_000, 4)).astype(np.float32)
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
@@ -102,12 +205,12 @@ def test_boosted_trees_learn_an_interaction():
 
 
 def test_odd_pages_have_results_and_other_columns_stay(spark, model):
-    long_page = "<article><h1>Long</h1>" + f"<p>{FIRST}" * 5_000
+    long_page = "<article><h1>Long</h1>" + f"<p>{FIRST}" * 30_000
     deep_page = "<div>" * 3_000 + f"<article><h1>Deep</h1><p>{FIRST}"
     rows = [*enumerate([None, "", f"<nav><ul>{LINKS}</ul></nav>", long_page, deep_page]), (None, "<"), (1, "")]
     pages = with_clashing_columns(frame(spark, "page_id long, html string", rows))
     extracted = with_main_text(pages, model, output="size")
     assert extracted.columns == pages.columns
     texts = [text for _, text in rows_of(extracted.select("page_id", "size"))[1:]]
-    assert texts == ["", "", "", "", "Long" + f"\n{FIRST}" * 5_000, f"Deep\n{FIRST}"]
+    assert texts == ["", "", "", "", "Long" + f"\n{FIRST}" * 30_000, f"Deep\n{FIRST}"]
     assert with_main_text(pages.limit(0), model).collect() == []
