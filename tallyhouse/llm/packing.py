@@ -1,11 +1,9 @@
 """Pack documents into training windows that each hold a set mixture of sources, by deficit round-robin.
 
-Every source has a queue of tokens. In each round a queue's deficit grows by its quantum, its share of one
-window, and it sends as many whole grains of tokens as the deficit covers; the remainder is carried into the
-next round (Shreedhar and Varghese, 1996). The tokens sent form one stream, which is cut into windows.
-
-What a queue has sent and what it still is owed after any round follow from the round's number. A task can
-therefore take up the schedule anywhere, with the deficits that all earlier windows and partitions left.
+Every source has its own queue of tokens and its own deficit. The queues are the leaves of a tree: each node merges
+its children's streams by ``round_robin``, with quanta in proportion to their shares of a window, and the root's
+stream is cut into windows. To place a document, a task needs only the sizes of the nodes beside its way to the
+root. So the tree is a table like any other, and the number of sources has no limit.
 """
 
 from __future__ import annotations
@@ -15,20 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import changes, offsets_of, owners_of, pack, ranges, unpack
+from tallyhouse.llm.arrays import offsets_of, owners_of, pack, ranges, unpack
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.encoding import ENCODING_CHUNK_BYTES, shared_encoder
+from tallyhouse.llm.round_robin import RoundRobin, Stretches
 from tallyhouse.llm.texts import chunks, text_udf
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import shuffle_partitions
 
 WINDOW_TOKENS = 2048
 GRAIN_TOKENS = 8
-MAX_QUEUES = 64
-# Quanta and deficits are whole multiples of 2^-16 tokens, so that every task computes the same schedule.
-FRACTION_BITS = 16
+FAN_OUT = 32
 # A queue is summed up in stripes, this many per shuffle partition, so no task holds a large source.
 STRIPES_PER_PARTITION = 4
 
@@ -48,7 +48,7 @@ def pack_mixture(
     shares: Mapping[str, float] | None = None,
     window: int = WINDOW_TOKENS,
     grain: int = GRAIN_TOKENS,
-    max_queues: int = MAX_QUEUES,
+    fan_out: int = FAN_OUT,
     seed: int = 0,
 ) -> DataFrame:
     """Cut all documents into pieces, and give each piece its ``sequence_id`` and its ``offset`` there.
@@ -59,15 +59,18 @@ def pack_mixture(
 
     ``shares`` gives sources their part of each window. The rest is divided among the other sources by their
     tokens, so by default every window mirrors the corpus. Nothing is dropped or repeated to hold a mixture:
-    when a queue runs dry the others go on in proportion. The sources beyond the ``max_queues`` largest share
-    one queue with the null source. A queue is ordered by a hash of id and ``seed``, whatever the partitioning.
-
-    A null text is empty, and so one token long. Repeated rows and rows without an id are packed like all
-    others. Other columns are not read, and an empty table gives an empty result.
+    when a queue runs dry the others go on in proportion. Until then, after any number of windows, a source is
+    off its target by at most its part of one window plus ``fan_out + 1`` grains per level of the tree; the named
+    sources and the rest make one more level. A queue is ordered by a hash of id and ``seed``.
+
+    A null text is empty, and so one token long. A text is encoded whole, however long, and then spans as many
+    windows as it needs. The null source is a source like any other, and sources of equal size take turns by name.
+    Repeated rows and rows without an id are packed like all others. The result does not depend on the
+    partitioning. Other columns are not read, and an empty table gives an empty result.
     """
     shares = dict(shares or {})
-    if min(window, grain, max_queues) < 1 or min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
-        raise ValueError("sizes and shares are positive, and the shares add up to at most 1")
+    if min(window, grain, fan_out - 1) < 1 or min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
+        raise ValueError("sizes and shares are positive, fan_out is at least 2, and shares add up to 1 at most")
     spark = docs.sparkSession
     encoder, vocabulary = shared_encoder(spark, tokenizer, with_spans=False)
     stored_as = np.dtype("<u2" if max(vocabulary, end_token + 1) <= 1 << 16 else "<u4")
@@ -79,21 +82,39 @@ def pack_mixture(
     tokens = text_udf(spark, encode, "binary", ENCODING_CHUNK_BYTES)(docs[text])
     encoded = docs.select(docs[id_column].cast("long"), docs[source].cast("string"), tokens)
     size = F.expr(f"length(tokens) div {stored_as.itemsize}")
-    encoded = settle(encoded.toDF("id", "source", "tokens").withColumn("size", size))
-
-    sizes = _queue_sizes(encoded, shares, max_queues)
-    schedule = Schedule.for_mixture(sizes, shares, window, grain)
+    striped = _in_stripes(settle(encoded.toDF("id", "source", "tokens").withColumn("size", size)), seed)
+    stripes = materialize(striped.groupBy("queue", "source", "stripe").agg(F.sum("size").alias("size")))
+
+    is_named = F.coalesce(F.col("source").isin(list(shares)), F.lit(False))
+    top_sizes = dict(stripes.groupBy(F.when(is_named, F.col("source"))).sum("size").collect())
+    mixture = Mixture.of(top_sizes, shares, window, grain, fan_out)
+    bases = stripes.select("queue", "stripe", _sum_before(Window.partitionBy("queue").orderBy("stripe")).alias("base"))
+    bases = bases.join(_queue_tree(stripes.where(~is_named), fan_out), "queue", "left")
+    within = _sum_before(Window.partitionBy("queue", "stripe").orderBy("rank", "id", "tokens"))
+    placed = striped.withColumn("within", within).join(bases, ["queue", "stripe"])
+    queued = placed.select("id", "source", "tokens", "node", "siblings", F.expr("base + within AS ahead"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_pieces(batch[part], stored_as, schedule, window) for part in chunks(batch["tokens"]))
+        return (_pieces(batch[part], stored_as, mixture) for batch in batches for part in chunks(batch["tokens"]))
 
-    queued = _in_queue_order(encoded.withColumn("queue", _queue_number(list(sizes))), seed)
     return queued.mapInArrow(cut, _PIECES).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``token_ids`` and the ``piece_offsets`` at which attention restarts."""
+    """One row per ``sequence_id``, with its ``token_ids`` and the ``piece_offsets`` at which attention restarts.
+
+    A model that restarts there sees one piece at a time, and a piece is about as long as its source's part of a
+    window or the ``grain``, whichever is more. So ``grain`` trades context for an even mixture in every window.
+    Measured on twenty equal sources of documents with 900 tokens on average:
+
+    =====  ================  ===============================  ==================
+    grain  tokens per piece  fitting documents in one piece   sources per window
+    =====  ================  ===============================  ==================
+    8      88                2%                               20
+    512    328               21%                              4
+    2048   627               70%                              1
+    =====  ================  ===============================  ==================
+    """
     gathered = F.array_sort(F.collect_list(F.struct("offset", "token_ids"))).alias("pieces")
     joined = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["token_ids"]))
     sequences = pieces.groupBy("sequence_id").agg(gathered)
@@ -101,89 +122,77 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """Deficit round-robin over queues of known ``sizes``, with ``quanta`` in fractions of a token."""
+class Mixture:
+    """The root of the tree. Its children are the ``named`` sources, and last the subtree of all others."""
 
+    named: list[str]
     sizes: np.ndarray
-    quanta: np.ndarray
+    tokens_per_window: np.ndarray
+    window: int
     grain: int
+    fan_out: int
 
     @classmethod
-    def for_mixture(cls, sizes: Mapping[str | None, int], shares: Mapping[str, float], window: int, grain: int):
-        free_share = 1 - sum(share for name, share in shares.items() if sizes.get(name))
-        free_tokens = max(sum(size for name, size in sizes.items() if name not in shares), 1)
-        targets = np.array([shares.get(name, free_share * size / free_tokens) for name, size in sizes.items()])
-        quanta = np.maximum(np.ceil(targets * (window << FRACTION_BITS)), 1).astype(np.int64)
-        return cls(np.array(list(sizes.values()), np.int64), quanta, grain)
-
-    def sent(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
-        """How many tokens queues have sent after so many rounds: all that they earned, less the carried deficit."""
-        earned = np.minimum(rounds, self.round_of(self.sizes[queues], queues) + 1) * self.quanta[queues]
-        deficit = earned % (self.grain << FRACTION_BITS)
-        return np.minimum((earned - deficit) >> FRACTION_BITS, self.sizes[queues])
-
-    def round_of(self, tokens: np.ndarray, queues: np.ndarray) -> np.ndarray:
-        """The round, from 0, in which a queue sends its token at a place: the first whose deficit covers its grain."""
-        needed = (tokens // self.grain + 1) * self.grain << FRACTION_BITS
-        return (needed - 1) // self.quanta[queues]
-
-    def turns(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut stretches of queues at their turns: each part's stretch, its length and its place in the stream."""
-        shortest_turn = np.maximum((self.quanta[queues] >> FRACTION_BITS) // self.grain, 1) * self.grain
-        probes = -(-(lengths - 1) // shortest_turn) + 1
-        owners = owners_of(probes)
-        steps = np.minimum(ranges(np.zeros_like(probes), probes) * shortest_turn[owners], lengths[owners] - 1)
-        rounds = self.round_of(starts[owners] + steps, queues[owners])
-        distinct = changes(owners, rounds)
-        owners, rounds = owners[distinct], rounds[distinct]
-
-        own = queues[owners]
-        low = np.maximum(self.sent(rounds, own), starts[owners])
-        high = np.minimum(self.sent(rounds + 1, own), (starts + lengths)[owners])
-        # Ahead of a turn are the earlier queues' tokens of this round, and all tokens of the rounds before.
-        places = low.copy()
-        for other in range(len(self.sizes)):
-            places += np.where(other == own, 0, self.sent(rounds + (other < own), other))
-        return owners, high - low, places
-
-
-def _queue_sizes(encoded: DataFrame, shares: Mapping[str, float], max_queues: int) -> dict[str | None, int]:
-    """The tokens of each source with a queue of its own, and under None those of all others."""
-    by_source = encoded.where(F.isnotnull("source")).groupBy("source").agg(F.sum("size").alias("size"))
-    ranked = by_source.orderBy(F.col("source").isin(list(shares)).desc(), F.desc("size"), "source")
-    own = dict(sorted(map(tuple, ranked.take(max(max_queues, len(shares))))))
-    return own | {None: (encoded.agg(F.sum("size")).first()[0] or 0) - sum(own.values())}
-
-
-def _queue_number(names: list[str | None]) -> Column:
-    position = F.array_position(F.array(*map(F.lit, names[:-1])).cast("array<string>"), F.col("source"))
-    return F.when(position > 0, position - 1).otherwise(len(names) - 1)
-
-
-def _in_queue_order(encoded: DataFrame, seed: int) -> DataFrame:
-    """Add ``ahead``, the tokens before each document in its queue."""
+    def of(cls, sizes: Mapping[str | None, int], shares: Mapping[str, float], window: int, grain: int, fan_out: int):
+        """``sizes`` has the tokens of each named source that occurs, and under None those of all others."""
+        named = sorted(name for name in sizes if name is not None)
+        parts = [shares[name] for name in named]
+        tokens = np.array([sizes.get(name, 0) for name in [*named, None]], np.int64)
+        return cls(named, tokens, window * np.array([*parts, 1.0 - sum(parts)]), window, grain, fan_out)
+
+    def place(self, docs: pa.RecordBatch, doc_tokens: np.ndarray) -> Stretches:
+        """Follow documents from their queues up to the root's stream."""
+        tops = pc.index_in(docs["source"], pa.array(self.named, pa.string())).fill_null(len(self.named)).to_numpy()
+        stretches = Stretches(np.arange(len(docs)), docs["ahead"].to_numpy(), doc_tokens)
+        if (in_subtree := tops == len(self.named)).any():
+            listed = docs["siblings"].flatten().to_numpy().reshape(in_subtree.sum(), -1, self.fan_out)
+            # A named source passes the lower levels as an only child.
+            siblings = np.zeros((len(docs), *listed.shape[1:]), np.int64)
+            siblings[:, :, 0], siblings[in_subtree] = self.sizes[tops, None], listed
+            nodes, rates = docs["node"].fill_null(0).to_numpy(), self.tokens_per_window[tops] / self.sizes[tops]
+            for sizes in siblings.swapaxes(0, 1):
+                # A node's round lasts one window, or until it has earned a grain.
+                per_round = sizes * np.maximum(rates, self.grain / sizes.sum(axis=1))[:, None]
+                nodes, queues = np.divmod(nodes, self.fan_out)
+                stretches = RoundRobin.sending(queues, sizes, per_round, self.grain).merge(stretches)
+        return RoundRobin.sending(tops, self.sizes, self.tokens_per_window, self.grain).merge(stretches)
+
+
+def _in_stripes(encoded: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``queue``, which is never null, its ``rank`` there, and its ``stripe`` of ranks."""
     stripe_bits = (STRIPES_PER_PARTITION * shuffle_partitions(encoded.sparkSession)).bit_length()
-    ranked = encoded.withColumn("rank", F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), F.col("size"))))
-    striped = ranked.withColumn("stripe", F.shiftright("rank", 64 - stripe_bits))
+    rank = F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), F.col("size")))
+    queue = F.coalesce(F.concat(F.lit("+"), "source"), F.lit(""))
+    return encoded.withColumns({"queue": queue, "rank": rank, "stripe": F.shiftright(rank, 64 - stripe_bits)})
 
-    def sum_before(order: Window) -> Column:
-        return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
-    stripes = striped.groupBy("queue", "stripe").agg(F.sum("size").alias("size"))
-    stripes = stripes.select("queue", "stripe", sum_before(Window.partitionBy("queue").orderBy("stripe")).alias("base"))
-    within = sum_before(Window.partitionBy("queue", "stripe").orderBy("rank", "id", "source", "tokens"))
-    placed = striped.withColumn("within", within).join(stripes, ["queue", "stripe"])
-    return placed.select("id", "source", "tokens", "queue", (F.col("base") + F.col("within")).alias("ahead"))
+def _sum_before(order: Window) -> Column:
+    return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
-def _pieces(docs: pa.RecordBatch, stored_as: np.dtype, schedule: Schedule, window: int) -> pa.RecordBatch:
-    ids, doc_offsets = unpack(docs["tokens"], stored_as)
-    doc_tokens = np.diff(doc_offsets)
-    owners, lengths, places = schedule.turns(docs["queue"].to_numpy(), docs["ahead"].to_numpy(), doc_tokens)
+def _queue_tree(stripes: DataFrame, fan_out: int) -> DataFrame:
+    """Each ``queue`` with its ``node``, counted from the largest, so that siblings are of about one size."""
+    sizes = stripes.groupBy("queue").agg(F.sum("size").alias("size"))
+    leaves = number_rows(sizes, [F.desc("size"), "queue"], "node", start=0)
+    return _with_siblings(leaves, leaves.count(), fan_out).drop("size")
 
-    # Turns of one document that nothing came between are one piece, unless a window ends there.
-    opening = np.flatnonzero(changes(owners, places - offsets_of(lengths)[:-1]))
-    owners, lengths, places = owners[opening], np.add.reduceat(lengths, opening), places[opening]
+
+def _with_siblings(nodes: DataFrame, count: int, fan_out: int) -> DataFrame:
+    """Add ``siblings``: the ``fan_out`` sizes of the node's parent's children, then of its grandparent's, and so on."""
+    nodes = nodes.withColumn("parent", F.expr(f"node div {fan_out}"))
+    children = F.array_sort(F.collect_list(F.struct("node", "size")))["size"]
+    padded = F.slice(F.concat(children, F.array_repeat(F.lit(0).cast("long"), fan_out)), 1, fan_out)
+    parents = nodes.groupBy(F.col("parent").alias("node")).agg(F.sum("size").alias("size"), padded.alias("below"))
+    if count > fan_out:
+        parents = _with_siblings(parents, -(-count // fan_out), fan_out)
+        parents = parents.withColumn("below", F.concat("below", "siblings"))
+    return nodes.join(parents.selectExpr("node AS parent", "below AS siblings"), "parent").drop("parent")
+
+
+def _pieces(docs: pa.RecordBatch, stored_as: np.dtype, mixture: Mixture) -> pa.RecordBatch:
+    (ids, doc_offsets), window = unpack(docs["tokens"], stored_as), mixture.window
+    doc_tokens = np.diff(doc_offsets)
+    owners, places, lengths = mixture.place(docs, doc_tokens)
     windows = (places + lengths - 1) // window - places // window + 1
     sequences, parts = ranges(places // window, windows), owners_of(windows)
     lows = np.maximum(places[parts], sequences * window)

@@ -67,7 +67,8 @@ def with_token_counts(
     the text and to where the one before ends, so they never overlap.
 
     A null text is empty, null sections are none, and a section without a start or end is empty. Every row is
-    counted alone, repeated ones too. Other columns pass through, but for one named ``output``, which is replaced.
+    counted alone, repeated ones too, and its text is encoded whole, however long. Other columns pass through, but
+    for one named ``output``, which is replaced.
     """
     if rule not in RULES:
         raise ValueError(f"the rule is one of {RULES}")

@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import encoding
 from tallyhouse.llm.encoding import Encoder
-from tallyhouse.llm.packing import FRACTION_BITS, Schedule, assemble_sequences, pack_mixture
+from tallyhouse.llm.packing import assemble_sequences, pack_mixture
 from tallyhouse.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from tallyhouse.llm.round_robin import RoundRobin, Stretches
 from tallyhouse.llm.token_counts import RULES, SECTIONS, joined_fields, paragraph_sections, with_token_counts
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, spaced, with_clashing_columns
@@ -112,26 +113,59 @@ def test_fields_paragraphs_and_odd_sections(spark, counting_tokenizer):
     assert counts(docs, F.col("text"), F.lit(None)) == counts(docs.limit(0), *fields) == []
 
 
-@pytest.mark.parametrize("grain", [1, 8])
-@pytest.mark.parametrize("shares", [{}, {"a": 0.1, "b": 0.6}])
-def test_the_schedule_is_deficit_round_robin_step_by_step(grain, shares):
-    schedule = Schedule.for_mixture({"a": 2_000, "b": 700, "c": 31, None: 0}, shares, 64, grain)
-    waiting, deficits, stream = schedule.sizes.tolist(), [0] * 4, []
+def step_by_step(queues: list[list], tokens_per_round: list[float], grain: int) -> list:
+    waiting, deficits, stream = [list(queue) for queue in queues], [0.0] * len(queues), []
     while any(waiting):
-        for queue, quantum in enumerate(schedule.quanta.tolist()):
-            deficits[queue] += quantum
-            while waiting[queue] and deficits[queue] >= grain << FRACTION_BITS:
-                deficits[queue] -= grain << FRACTION_BITS
-                stream += [queue] * min(grain, waiting[queue])
-                waiting[queue] -= min(grain, waiting[queue])
+        for number, (queue, quantum) in enumerate(zip(waiting, tokens_per_round)):
+            deficits[number] += quantum
+            while queue and deficits[number] >= grain:
+                deficits[number] -= grain
+                stream += queue[:grain]
+                del queue[:grain]
+    return stream
+
+
+@pytest.mark.parametrize("grain", [1, 8])
+@pytest.mark.parametrize("quanta", [(46.875, 16.375, 0.71875, 0), (6.375, 38.5, 19.125, 1), (8, 1, 0.0625, 0)])
+def test_the_schedule_is_deficit_round_robin_step_by_step(grain, quanta):
+    sizes = [2_000, 700, 31, 0]
+    stream = step_by_step([[(queue, at) for at in range(size)] for queue, size in enumerate(sizes)], quanta, grain)
 
     # Each queue is taken up in two stretches, as two partitions would.
-    stretches = [(queue, start, length) for queue in range(3) for start, length in [(0, 13), (13, None)]]
-    queues, starts, lengths = np.array([(q, start, n or schedule.sizes[q] - start) for q, start, n in stretches]).T
-    placed = np.full(len(stream), -1)
-    for owner, length, place in zip(*schedule.turns(queues, starts, lengths)):
-        placed[place : place + length] = queues[owner]
-    assert placed.tolist() == stream
+    queues, starts, lengths = np.array([(q, *part) for q in range(3) for part in [(0, 13), (13, sizes[q] - 13)]]).T
+    schedule, placed = RoundRobin.sending(queues, np.array(sizes), np.array(quanta), grain), [None] * len(stream)
+    for owner, place, length in zip(*schedule.merge(Stretches(np.arange(6), starts.copy(), lengths))):
+        placed[place : place + length] = [(queues[owner], starts[owner] + at) for at in range(length)]
+        starts[owner] += length
+    assert placed == stream
+
+
+def test_each_of_a_thousand_sources_keeps_its_share_after_every_window(spark, packing_tokenizer):
+    rng, window, grain, fan_out, levels = random.Random(5), 512, 2, 10, 3
+    sources = [f"s{n}" for n in range(1, 1_000) for _ in range(2)] + ["s0"] * 1_000
+    rows = [(at, "a " * rng.choice([60, 150, 400]), source) for at, source in enumerate(sources)]
+    options = {"window": window, "grain": grain, "fan_out": fan_out}
+    pieces = pack_mixture(frame(spark, SOURCED, rows), packing_tokenizer, end_token=1, **options)
+    found = pieces.selectExpr("sequence_id", "offset", "length", "int(substring(source, 2))").toArrow()
+    sequences, offsets, lengths, numbers = (column.to_numpy() for column in found.columns)
+    order = np.argsort(sequences * window + offsets)
+    assert ((sequences * window + offsets + lengths)[order] == np.cumsum(lengths[order])).all()
+
+    tokens = np.zeros((sequences.max() + 1, 1_000))
+    np.add.at(tokens, (sequences, numbers), lengths)
+    so_far = tokens.cumsum(axis=0)
+    shares = so_far[-1] / so_far[-1].sum()
+    errors = np.abs(so_far - so_far.sum(axis=1, keepdims=True) * shares).max(axis=0)
+    assert (errors <= levels * (window * shares + (fan_out + 1) * grain)).all()
+    assert errors[1:].max() <= 3 * grain
+
+
+def test_a_text_of_several_megabytes_is_counted_and_packed_whole(spark, counting_tokenizer, packing_tokenizer):
+    docs = frame(spark, SOURCED, [(1, "one two three four\n\n" * 160_000 + "five", "long"), (2, "six", "short")])
+    counted = with_token_counts(docs.where("doc_id = 1"), counting_tokenizer, F.col("text"))
+    assert rows_of(counted.selectExpr("tokens.n_tokens", "size(tokens.sections)")) == [(960_001, 160_001)]
+    pieces = pack_mixture(docs, packing_tokenizer, end_token=1).where("doc_id = 1")
+    assert rows_of(pieces.agg(F.sum("length"), F.max(F.expr("start + length")))) == [(640_002, 640_002)]
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +175,7 @@ def sourced_rows() -> list[tuple]:
     return [(at, text, rng.choice(["hot", "hot", "a", "b", "c", None])) for at, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("options", [{}, {"shares": {"a": 0.5, "absent": 0.1}, "max_queues": 3, "grain": 1}])
+@pytest.mark.parametrize("options", [{}, {"shares": {"a": 0.5, "absent": 0.1}, "fan_out": 2, "grain": 1}])
 def test_pieces_tile_documents_and_sequences(spark, spark_at_scale, packing_tokenizer, sourced_rows, options):
     def packed(session, partitions: int):
         docs = frame(session, SOURCED, sourced_rows).repartition(partitions)
