@@ -5,17 +5,19 @@ In each round ``fan_in`` neighbouring runs are merged into one, as in a binomial
 over the tasks by digest, so tasks stay the same size while the runs grow, and a text with a billion copies
 meets at most ``fan_in`` runs' entries in a round.
 
-Entries merge only if a second, independent hash and the length agree too. After the last round every copy is
-compared with the text that stays, so a collision of digests never loses a document.
+The tree is climbed twice. Bare digests show which rows can have a copy at all, and a Bloom filter picks those
+rows out of the scan. They climb again with their texts, and entries merge only if the texts are equal too. So the
+smallest id that a run retains is verified at every level, and the texts without copies stay where they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom import split_by_keys
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.rows import ids_and_texts, without_ids
 from tallyhouse.llm.texts import single_spaced
@@ -24,8 +26,6 @@ from tallyhouse.sources.scratch import materialize, release
 
 FAN_IN = 8
 
-_KEY = ["digest", "witness", "length"]
-
 
 def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
@@ -38,34 +38,40 @@ def exact_duplicates(
     text: str = "text",
     fan_in: int = FAN_IN,
     digest: Callable[[Column], Column] = sha256,
-    witness: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
     """For every row: its id, the ``keep_id`` and ``group_size`` of its equal texts, ``kept``, and its ``digest``.
 
-    Texts are equal if they are identical once each run of ASCII white space is one space; null is empty.
-    The smallest id stays. Ids are integers. A repeated row is counted and returned each time, and so is an id
-    with several texts. A row without an id is compared with nothing: it is kept, as a group of one without
-    ``keep_id``. Other columns are not read, and an empty table gives an empty result.
+    Texts are equal if they are identical once each run of ASCII white space is one space; null is empty. They are
+    hashed and compared whole, however long. The smallest id stays. Ids are integers. A repeated row is counted and
+    returned each time, and so is an id with several texts. A row without an id is compared with nothing: it is
+    kept, as a group of one without ``keep_id``. Other columns are not read, and no rows give none.
     """
     if fan_in < 2:
         raise ValueError("a round merges at least two runs")
-    texts = ids_and_texts(docs, id_column, text).withColumn("text", single_spaced(F.col("text")))
-    checks = {"witness": witness(F.col("text")), "length": F.octet_length("text")}
-    entries = texts.withColumns({"digest": digest(F.col("text")), **checks, "run": F.spark_partition_id()})
-    entries = materialize(entries.drop("text"))
-
-    groups = settle(_merge_runs(entries.where(F.isnotnull("id")), fan_in).where(F.col("group_size") > 1))
-    members = settle(lookup_join(entries.drop("run"), groups, _KEY))
-    release(entries, groups)
-
-    has_copies = F.isnotnull("id") & F.isnotnull("keep_id")
-    alone = members.where(~has_copies).withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
-    verified = _verify(members.where(has_copies), texts.withColumns(checks))
-    return verified.union(alone.select(verified.columns)).select(
+
+    def in_runs(rows: DataFrame) -> DataFrame:
+        plain = rows.withColumn("text", single_spaced(F.col("text")))
+        return plain.select("id", digest(F.col("text")).alias("digest"), "text", F.spark_partition_id().alias("run"))
+
+    texts = ids_and_texts(docs, id_column, text)
+    entries = materialize(in_runs(texts).drop("text"))
+    named = entries.where(F.isnotnull("id"))
+    *_, by_digest = merged_levels(named, fan_in)
+    repeated = settle(by_digest.where(F.col("group_size") > 1).select("digest"))
+    suspect_ids = settle(lookup_join(named.drop("run"), repeated, "digest", "left_semi").select("id"))
+
+    suspects = settle(in_runs(split_by_keys(texts.where(F.isnotnull("id")), "id", suspect_ids)[0]))
+    *_, by_text = merged_levels(suspects, fan_in)
+    groups = settle(by_text)
+    members = settle(_with_groups(named.drop("run"), suspects.drop("run"), groups))
+    release(repeated, suspect_ids, suspects, groups)
+
+    unnamed = entries.where(F.isnull("id")).drop("run")
+    return members.unionByName(unnamed, allowMissingColumns=True).select(
         F.col("id").alias(id_column),
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("id") == F.col("keep_id"), F.lit(True)).alias("kept"),
         "digest",
     )
 
@@ -77,31 +83,32 @@ def drop_exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: s
     return without_ids(docs, id_column, materialize(dropped))
 
 
-def _merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
-    """One entry per distinct key, with its ``keep_id`` and ``group_size``."""
+def merged_levels(entries: DataFrame, fan_in: int) -> Iterator[DataFrame]:
+    """The runs after each round, the last being a single one, with each entry's ``keep_id`` and ``group_size``.
+
+    ``entries`` has ``id`` and ``run``. They merge if they are equal in all other columns, the digest first.
+    """
+    keys = [name for name in entries.columns if name not in ("id", "run")]
     run_count = (entries.agg(F.max("run")).first()[0] or 0) + 1
-    runs = entries.select("run", *_KEY, F.struct("id").alias("smallest"), F.lit(1).cast("long").alias("group_size"))
+    runs = entries.select("run", *keys, F.struct("id").alias("smallest"), F.lit(1).cast("long").alias("group_size"))
     while True:
-        run_count = -(-run_count // fan_in)
         # The minimum of a struct makes Spark aggregate by sorting: each task sends its part of a run in order
         # and without repeats, and the receiver merges equal neighbours.
-        runs = runs.groupBy(F.expr(f"run div {fan_in}").alias("run"), *_KEY).agg(
+        runs = runs.groupBy(*keys, F.expr(f"run div {fan_in}").alias("run")).agg(
             F.min("smallest").alias("smallest"), F.sum("group_size").alias("group_size")
         )
-        if run_count == 1:
-            return runs.select(*_KEY, F.col("smallest.id").alias("keep_id"), "group_size")
+        yield runs.select(*keys, F.col("smallest.id").alias("keep_id"), "group_size")
+        if (run_count := -(-run_count // fan_in)) == 1:
+            return
 
 
-def _verify(copies: DataFrame, texts: DataFrame) -> DataFrame:
-    """The copies with their groups, after those that hold different texts have been split up by text."""
-    spelled = settle(texts.join(copies.drop("group_size").distinct(), ["id", "witness", "length"]))
-    kept = spelled.where(F.col("id") == F.col("keep_id")).select(*_KEY, F.col("text").alias("kept_text"))
-    compared = lookup_join(spelled, kept.distinct(), _KEY, "inner")
-    collided = settle(compared.where(F.col("text") != F.col("kept_text")).select(*_KEY))
-    columns = ["id", "digest", "keep_id", "group_size"]
+def _with_groups(entries: DataFrame, suspects: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give rows their group by digest, or by text where one digest turned out to stand for several texts."""
+    figures = [F.min(name).alias(name) for name in ("keep_id", "group_size")]
+    digests = groups.groupBy("digest").agg(*figures, (F.count("*") > 1).alias("collided"))
+    plain = lookup_join(entries, digests, "digest").where(~F.col("collided").eqNullSafe(True)).drop("collided")
+    collided = digests.where("collided").select("digest")
     if collided.isEmpty():
-        release(spelled, collided)
-        return copies.select(columns)
-    mixed = spelled.drop("keep_id").join(collided, _KEY, "left_semi")
-    by_text = mixed.groupBy("text").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return copies.join(collided, _KEY, "left_anti").select(columns).union(mixed.join(by_text, "text").select(columns))
+        return plain
+    mixed = lookup_join(lookup_join(suspects, collided, "digest", "left_semi"), groups, ["digest", "text"])
+    return plain.unionByName(mixed.drop("text"))

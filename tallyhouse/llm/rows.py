@@ -7,6 +7,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom import split_by_keys
+from tallyhouse.llm.cluster import settle
+from tallyhouse.sources.scratch import materialize
+
 
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that clashes with none of the table's own."""
@@ -19,10 +23,23 @@ def ids_and_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFrame:
-    """The rows whose id is not in the one column of ``dropped``. Rows without an id stay, and are not shuffled."""
-    named, unnamed = docs.where(docs[id_column].isNotNull()), docs.where(docs[id_column].isNull())
+    """The rows whose id is not in the one column of the stored table ``dropped``. Rows without an id stay.
+
+    Only the rows that may have to go are shuffled.
+    """
     key = unused_name(docs)
-    return named.join(dropped.toDF(key), named[id_column] == F.col(key), "left_anti").union(unnamed)
+    keyed = docs.withColumn(key, docs[id_column].cast(dropped.schema[0].dataType))
+    suspects, others = split_by_keys(keyed, key, dropped)
+    return others.drop(key).union(suspects.join(dropped.toDF(key), key, "left_anti").drop(key))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()``, for which only the rows that may have a copy are shuffled, after two more scans."""
+    key = unused_name(rows)
+    hashed = rows.withColumn(key, F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy(key).count().where(F.col("count") > 1).select(key))
+    suspects, unique = split_by_keys(hashed, key, repeated)
+    return unique.drop(key).union(settle(suspects.drop(key).distinct()))
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:

@@ -7,10 +7,9 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.llm import exact_dedup
-from tallyhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tallyhouse.llm import bloom, exact_dedup
+from tallyhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merged_levels
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, spaced, with_clashing_columns
 
@@ -36,17 +35,41 @@ def test_the_merge_gives_the_groups_of_equal_texts(either_spark, rows, partition
     assert rows_of(found.drop("digest")) == by_grouping(rows)
 
 
-def test_colliding_digests_lose_no_document(spark, rows):
-    weak = {"digest": lambda text: F.substring(text, 1, 1).cast("binary"), "witness": lambda text: F.length(text) % 2}
-    assert rows_of(exact_duplicates(documents(spark, rows), **weak).drop("digest")) == by_grouping(rows)
+@pytest.mark.parametrize("max_filter_bytes", [0, 1 << 20])
+def test_colliding_digests_lose_no_document(spark, rows, monkeypatch, max_filter_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", max_filter_bytes)
+    found = exact_duplicates(documents(spark, rows), fan_in=2, digest=lambda text: text.substr(1, 2).cast("binary"))
+    assert rows_of(found.drop("digest")) == by_grouping(rows)
 
 
-def test_runs_are_merged_by_sorting_in_logarithmic_rounds(spark):
-    entries = spark.range(27).selectExpr("id", "int(id) AS run", "X'00' AS digest", "0 AS witness", "0 AS length")
-    merged = exact_dedup._merge_runs(entries, 3)
-    plan = merged._jdf.queryExecution().executedPlan().toString()
+def test_runs_are_merged_by_sorting_in_logarithmic_rounds_and_verified_at_every_level(spark):
+    entries = spark.range(54).selectExpr("id", "id div 2 AS run", "X'00' AS digest", "string(id % 2) AS text")
+    levels = list(merged_levels(entries, 3))
+    plan = levels[-1]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 3 and "HashAggregate" not in plan and "Python" not in plan
-    assert rows_of(merged.select("keep_id", "group_size")) == [(0, 27)]
+    for level, size in zip(levels, (3, 9, 27), strict=True):
+        expected = [(str(odd), first + odd, size) for odd in range(2) for first in range(0, 54, 2 * size)]
+        assert rows_of(level.drop("digest")) == expected
+
+
+def test_texts_without_copies_stay_out_of_the_merge(spark, monkeypatch):
+    merged = []
+
+    def counting(entries, fan_in):
+        merged.append(("text" in entries.columns, entries.count()))
+        return merged_levels(entries, fan_in)
+
+    monkeypatch.setattr(exact_dedup, "merged_levels", counting)
+    monkeypatch.setattr(bloom, "PAGE_WORDS", 16)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(if(id < 1000, id % 10, id)) AS text")
+    assert exact_duplicates(docs).where("NOT kept").count() == 990
+    assert merged[0] == (False, 20_000) and merged[1][0] and 1_000 <= merged[1][1] < 1_200
+
+
+def test_texts_of_several_megabytes_are_compared_to_their_ends(spark):
+    long_text = "word " * 700_000
+    docs = documents(spark, [(1, long_text + "a"), (2, long_text + "b"), (3, long_text + "\na")])
+    assert rows_of(exact_duplicates(docs).select("doc_id", "keep_id")) == [(1, 1), (2, 2), (3, 1)]
 
 
 def test_repeated_rows_missing_ids_and_other_columns(spark):
