@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, owners_of, pack, unpack
 from tallyhouse.llm.cluster import ship_library
+from tallyhouse.llm.texts import mix
 from tallyhouse.sources.sizes import shuffle_partitions
 
 # A task needs about twenty times a shard's text in memory. Beyond some hundred gigabytes shards grow with the
@@ -69,11 +70,15 @@ def with_corpus_counts(
     schema: str,
     *,
     full_keys: bool,
+    tie_bits: int = 0,
 ) -> DataFrame:
     """Count the 64-bit ``fingerprints`` of all shards, then ``finish`` each shard with a way to look counts up.
 
     Without ``full_keys`` only half of a fingerprint's bytes travel. About one in five thousand is then counted
     together with another, so a count can be too high but never too low, and it is the same in every shard.
+
+    With ``tie_bits``, a count above 1 gets that many more low bits, drawn from its spread over the shards. They are
+    equal for fingerprints that always occur together, and mostly differ for others that are just as common.
     """
     ship_library(sharded.sparkSession)
     keys = _Keys(shards, np.uint64 if full_keys else np.uint32)
@@ -89,8 +94,12 @@ def with_corpus_counts(
         firsts = np.flatnonzero(changes(sent[order]))
         totals, sizes = np.empty(len(sent), np.int64), np.diff(firsts, append=len(sent))
         totals[order] = np.repeat(np.add.reduceat(counts[order], firsts, dtype=np.int64), sizes)
-        repeated = totals > 1
-        senders = bucket["shard"].to_numpy()[owners_of(np.diff(offsets))[repeated]]
+        repeated, senders = totals > 1, bucket["shard"].to_numpy()[owners_of(np.diff(offsets))]
+        if tie_bits:
+            spreads = np.add.reduceat((mix(senders.astype(np.uint64) + np.uint64(1)) * counts)[order], firsts)
+            totals = np.minimum(totals, (1 << 32 - tie_bits) - 1) << tie_bits
+            totals[order] |= np.repeat((spreads >> np.uint64(64 - tie_bits)).astype(np.int64), sizes)
+        senders = senders[repeated]
         return _messages(senders, np.full(len(senders), bucket["bucket"][0].as_py()), sent[repeated], totals[repeated])
 
     def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:

@@ -9,8 +9,9 @@ first cut into overlapping neighbourhoods, such that every similar pair lies tog
    same such leader, so a set joins few neighbourhoods, however many shingles it has.
 3. Each neighbourhood gets a signature tree, whose dual traversal decides every link.
 
-A neighbourhood too large for one task is cut into tiles. After the tiles have been joined within themselves,
-only those that still hold different groups are joined with each other.
+A neighbourhood too large for one task is first joined in random tiles, which connects its large groups of near
+copies. If several groups remain, ``crowds`` splits it by further shared tokens. What is still too large after that
+gets a tree whose upper levels are tables, ``signature_tiles``, and only the tiles that could link are joined.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import batches_of, lists, offsets_of, pack, rows_in, sort_each, sums_of, unpack
+from tallyhouse.llm.arrays import batches_of, changes, lists, offsets_of, pack, rows_in, sort_each, sums_of, unpack
 from tallyhouse.llm.cluster import settle
+from tallyhouse.llm.crowds import LAST_BAND, split_crowded
 from tallyhouse.llm.fingerprints import CountsOf, in_shards, one_row_per_id, shard_count, with_corpus_counts
 from tallyhouse.llm.rows import ids_and_texts, without_ids
+from tallyhouse.llm.signature_tiles import tile_pairs
 from tallyhouse.llm.signature_tree import SignatureJoin
 from tallyhouse.llm.texts import Words, hashes_at, window_hashes
 from tallyhouse.operators.graph import connected_components
@@ -40,9 +43,14 @@ THRESHOLD = 0.75
 # A tile holds about this many shingles, counting each set as a few more, which also bounds its number of sets.
 TILE_SHINGLES = 250_000
 SET_OVERHEAD = 128
+# These tell apart the passages that happen to be equally common.
+TIE_BITS = 8
 
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
-_SETS = "id long, size long, tokens binary, weight long, prefix array<long>, short_prefix long"
+_SETS = (
+    "id long, size long, tokens binary, weight long, prefix array<long>, short_prefix long, short_band long,"
+    " least_token long, bands array<struct<band: long, start: long>>"
+)
 
 
 def jaccard_components(
@@ -62,7 +70,8 @@ def jaccard_components(
 
     A null or blank text has an empty set and links with nothing. Ids are integers; rows that repeat an id are
     one document, with the smallest of their texts. A row without an id links with nothing and has no
-    ``component_id``. Other columns are not read, and an empty table gives an empty result.
+    ``component_id``. A text is read whole, however long, and takes about twenty times its size in one task's
+    memory. Other columns are not read, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold lies above 0 and up to 1, and a shingle has at least one word")
@@ -112,7 +121,8 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) ->
     """Every document's ``size``, and for one that could have a partner the ``tokens`` that others have too.
 
     A set meets a partner within its ``prefix``, and one that is no smaller within the first ``short_prefix``
-    of those. Both leave out the shingles that no other document has.
+    of those, which end in ``short_band``. Both leave out the shingles that no other document has. The ``bands``
+    are the runs of tokens with one count.
     """
     of_smaller = 2 * threshold / (1 + threshold)
 
@@ -126,15 +136,21 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) ->
         shared = sums_of(counts > 1, offsets)
         named = shard["id"].is_valid().to_numpy()
         possible = named & (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-        tokens, prefixes = [hashes[:0]], [hashes[:0]]
-        prefix_sizes, short_sizes = np.zeros_like(sizes), np.zeros_like(sizes)
+        tokens, prefixes, bands = [hashes[:0]], [hashes[:0]], [np.zeros((2, 0), np.int64)]
+        prefix_sizes, short_sizes, short_bands, least_tokens, band_counts = np.zeros((5, len(sizes)), np.int64)
         for row in np.flatnonzero(possible).tolist():
             own, size = slice(offsets[row], offsets[row + 1]), int(sizes[row])
-            rarest_first = hashes[own][np.argsort(counts[own], kind="stable")][size - shared[row] :]
+            order = np.argsort(counts[own], kind="stable")[size - shared[row] :]
+            rarest_first, rising = hashes[own][order], np.append(counts[own][order], LAST_BAND)
             prefix_sizes[row] = shared[row] - math.ceil(threshold * size) + 1
             short_sizes[row] = shared[row] - math.ceil(of_smaller * size) + 1
             tokens.append(rarest_first)
             prefixes.append(rarest_first[: prefix_sizes[row]])
+            starts = np.flatnonzero(changes(rising))
+            bands.append([rising[starts], starts + size - shared[row]])
+            short_bands[row], band_counts[row] = rising[max(short_sizes[row] - 1, 0)], len(starts)
+            least_tokens[row] = rarest_first.view(np.int64).min()
+        listed_bands = pa.StructArray.from_arrays(list(np.hstack(bands)), ["band", "start"])
         return pa.table(
             {
                 "id": shard["id"],
@@ -143,11 +159,15 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) ->
                 "weight": pa.array(shared + SET_OVERHEAD, mask=~possible),
                 "prefix": lists(np.concatenate(prefixes).view(np.int64), offsets_of(prefix_sizes)),
                 "short_prefix": short_sizes,
+                "short_band": short_bands,
+                "least_token": least_tokens,
+                "bands": lists(listed_bands, offsets_of(band_counts)),
             }
         )
 
     shards = shard_count(texts)
-    return with_corpus_counts(in_shards(texts, shards), shards, shingles, describe, _SETS, full_keys=False)
+    sharded = in_shards(texts, shards)
+    return with_corpus_counts(sharded, shards, shingles, describe, _SETS, full_keys=False, tie_bits=TIE_BITS)
 
 
 def _copies(candidates: DataFrame) -> DataFrame:
@@ -162,59 +182,63 @@ def _copies(candidates: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each set's ``id`` and ``weight`` once for every ``leader`` that one of its prefix tokens has."""
+    """Each set's ``id`` and ``weight`` once per ``leader`` of its prefix tokens, with the first one's ``place``."""
     entries = sets.select("id", "weight", "short_prefix", F.posexplode("prefix").alias("place", "token"))
-    entries = settle(entries.select("token", "id", "weight", (F.col("place") < F.col("short_prefix")).alias("leads")))
+    entries = settle(entries.withColumn("leads", F.col("place") < F.col("short_prefix")).drop("short_prefix"))
     leaders = entries.groupBy("token").agg(
         F.min(F.when(F.col("leads"), F.col("id"))).alias("leader"), F.count("*").alias("holders")
     )
     leaders = settle(leaders.where(F.isnotnull("leader") & (F.col("holders") > 1)).drop("holders"))
-    members = settle(lookup_join(entries, leaders, "token", "inner").select("leader", "id", "weight").distinct())
+    led = lookup_join(entries, leaders, "token", "inner")
+    members = settle(led.groupBy("leader", "id", "weight").agg(F.min("place").alias("place")))
     release(entries, leaders)
     return members
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Each linked ``node`` with its ``root``, the smallest id that it is connected with."""
-
-    def tiles_for(weight: Column) -> Column:
-        return F.coalesce(F.ceil(weight / tile_shingles), F.lit(0))
-
-    crowded = members.groupBy("leader").agg(tiles_for(F.sum("weight")).alias("tiles")).where(F.col("tiles") > 1)
-    crowded = settle(crowded)
+    crowded = members.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
+    crowded = settle(crowded.where(F.col("tiles") > 1))
     # A set of a crowded neighbourhood goes to two tiles, which ties the tiles' groups together.
     two_tiles = [F.pmod(F.xxhash64("id", F.lit(draw)), F.coalesce("tiles", F.lit(1))) for draw in range(2)]
-    tiled = lookup_join(members, crowded, "leader").select(
-        "leader", "id", F.col("id").alias("label"), F.explode(F.array_distinct(F.array(*two_tiles))).alias("cell")
-    )
+    cell = F.explode(F.array_distinct(F.array(*[F.xxhash64("leader", tile) for tile in two_tiles])))
+    tiled = lookup_join(members, crowded, "leader").select(cell.alias("cell"), "id", F.col("id").alias("label"))
     components = connected_components(settle(_links(tiled, sets, threshold)))
     if crowded.isEmpty():
         return components
 
-    labelled = lookup_join(members, crowded, "leader", "left_semi").join(components.toDF("id", "label"), "id", "left")
-    labelled = settle(labelled.withColumn("label", F.coalesce("label", "id")))
-    weights = labelled.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    main = F.max(F.struct("weight", "label"))
-    plans = weights.groupBy("leader").agg(
-        main["label"].alias("main"),
-        tiles_for(main["weight"]).alias("main_tiles"),
-        tiles_for(F.sum("weight") - main["weight"]).alias("other_tiles"),
-    )
-    plans = settle(plans.where(F.col("other_tiles") > 0))
-    if plans.isEmpty():
+    crowds = settle(_as_cells(lookup_join(members, crowded, "leader", "left_semi"), crowded, components, sets))
+    cells = split_crowded(crowds, sets, threshold, tile_shingles)
+    if cells.isEmpty():
         return components
-    links = settle(_links(_tile_pairs(lookup_join(labelled, plans, "leader", "inner")), sets, threshold))
+    # A task that can hold a pair of tiles can hold a cell of that size.
+    fits = F.col("total") <= 2 * tile_shingles
+    joined = cells.where(fits).select("cell", "id", "label")
+    if not cells.where(~fits).isEmpty():
+        joined = joined.union(tile_pairs(cells.where(~fits), sets, threshold, tile_shingles))
+    links = settle(_links(joined, sets, threshold))
+    release(crowds, cells)
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
-def _tile_pairs(members: DataFrame) -> DataFrame:
-    """Send each set to a ``cell`` for every pair of tiles that its own is in, but for two of the main group."""
-    in_main, others, mains = F.col("label") == F.col("main"), F.col("other_tiles"), F.col("main_tiles")
-    own = F.when(in_main, others + F.pmod(F.xxhash64("id"), mains)).otherwise(F.pmod(F.xxhash64("id"), others))
-    partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
-    paired = members.withColumn("own", own).withColumn("partner", F.explode(partners))
-    cell = F.least("own", "partner") * (others + mains) + F.greatest("own", "partner")
-    return paired.select("leader", "id", "label", cell.alias("cell"))
+def _as_cells(members: DataFrame, crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Neighbourhoods as the cells of ``crowds``.
+
+    A pair needs finding only in the neighbourhood of its first common token, so the tokens before a member's
+    first one there count as missed. The tokens of a neighbourhood all lie in its leader's short prefix.
+    """
+    ends = crowded.join(sets.selectExpr("id AS leader", "short_band AS past"), "leader").drop("tiles")
+    described = lookup_join(members, ends, "leader", "inner").join(sets.select("id", "size"), "id")
+    unshared = F.col("size") - (F.col("weight") - SET_OVERHEAD)
+    return described.join(components.toDF("id", "label"), "id", "left").select(
+        F.col("leader").alias("cell"),
+        "id",
+        F.coalesce("label", "id").alias("label"),
+        "weight",
+        "size",
+        "past",
+        (unshared + F.col("place")).alias("missed"),
+    )
 
 
 def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -228,10 +252,10 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
         return ((label, target) for label, target in targets.items() if label != target)
 
     def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_cell = itertools.groupby(rows_in(batches), lambda row: row[:2])
-        return batches_of((link for _, rows in by_cell for link in join_cell([row[2:] for row in rows])), _LINKS)
+        by_cell = itertools.groupby(rows_in(batches), lambda row: row[0])
+        return batches_of((link for _, rows in by_cell for link in join_cell([row[1:] for row in rows])), _LINKS)
 
     # Most cells hold two or three sets, too few for a call from Spark each, so a task walks through its cells.
-    filled = cells.join(sets.select("id", "size", "tokens"), "id").select("leader", "cell", "label", "size", "tokens")
-    ordered = filled.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
+    filled = cells.join(sets.select("id", "size", "tokens"), "id").select("cell", "label", "size", "tokens")
+    ordered = filled.repartition("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(join_cells, "node long, root long")

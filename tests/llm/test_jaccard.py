@@ -9,8 +9,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tallyhouse.llm import fingerprints
+from tallyhouse.llm import fingerprints, jaccard, signature_tiles
 from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.cluster import ship_library
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_components
 from tallyhouse.llm.signature_tree import SignatureJoin
 from tests.compare import components_by_search, rows_of
@@ -25,6 +26,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.snapshots import frame
 
 
 def by_all_pairs(rows: list[tuple], size: int = 5, threshold: Fraction = Fraction(3, 4)) -> list[tuple]:
@@ -76,6 +78,52 @@ def test_ties_missing_ids_repeated_rows_and_other_columns(spark):
     assert jaccard_components(docs.limit(0)).collect() == []
 
 
+def templated(count: int, seed: int = 0) -> list[tuple]:
+    """Texts of 8 of 24 stock passages. They seldom link, but for one in twenty that is planted beside another."""
+    rng = random.Random(seed)
+    passages, texts = [prose(rng, rng.randint(36, 44), 10**9) for _ in range(24)], []
+    while len(texts) < count:
+        chosen = rng.sample(passages, 9)
+        texts += [chosen[:8], chosen[1:]][: 1 + (rng.random() < 0.05)]
+    return numbered(rng, [" ".join(itertools.chain(*parts)) for parts in texts])
+
+
+def test_templated_texts_lose_no_link_and_are_sent_about_as_often_at_any_size(spark, monkeypatch):
+    sent, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda cells, *rest: sent.append(cells.count()) or links(cells, *rest))
+    monkeypatch.setattr(fingerprints, "SHARD_BYTES", 200_000)
+    per_text = []
+    for count in (400, 1_600):
+        sent.clear()
+        found = rows_of(jaccard_components(documents(spark, templated(count)), tile_shingles=8_000))
+        assert count > 400 or found == by_all_pairs(templated(count))
+        assert sum(doc_id != component for doc_id, _, component in found) > count / 40
+        per_text.append(sum(sent) / count)
+    assert per_text[1] < 1.6 * per_text[0]
+
+
+@pytest.mark.parametrize("united", [False, True])
+def test_upper_levels_prune_the_tiles_of_unlike_and_of_connected_sets(spark, monkeypatch, united):
+    """Twelve families share half of their tokens, and each has four tiles of sets that all link."""
+    ship_library(spark)
+    monkeypatch.setattr(signature_tiles, "FAN_OUT", 4)
+    tokens = np.random.default_rng(0).integers(1 << 62, size=(13, 50))
+    rows = [(n, 100, n % 12, np.concatenate([tokens[12], tokens[n % 12]]).tobytes()) for n in range(240)]
+    sets = frame(spark, "id long, size long, least_token long, tokens binary", rows)
+    members = sets.selectExpr("0L AS cell", "id", f"id % {12 if united else 240} AS label", "100L AS weight")
+    cells = signature_tiles.tile_pairs(members, sets, Fraction(3, 4), 500).groupBy("cell").agg({"id": "collect_set"})
+    met = {pair for _, ids in cells.collect() for pair in itertools.combinations(sorted(ids), 2)}
+    related = {(one, other) for one, other in itertools.combinations(range(240), 2) if one % 12 == other % 12}
+    assert met == (set() if united else related)
+
+
+def test_texts_of_several_megabytes_link_by_all_their_shingles(spark):
+    words = [f"w{n}" for n in range(450_000)]
+    texts = [" ".join(words[start : start + 350_004]) for start in (0, 50_000)] + [" ".join(words[:262_503])]
+    expected = [(0, 350_000, 0), (1, 350_000, 0), (2, 262_499, 2)]
+    assert rows_of(jaccard_components(documents(spark, list(enumerate(texts))))) == expected
+
+
 def joined(sets: list[set[int]]) -> SignatureJoin:
     tokens, sizes = np.array([token for own in sets for token in own], np.uint64), list(map(len, sets))
     return SignatureJoin(tokens, offsets_of(np.array(sizes)), sizes, list(range(len(sets))), Fraction(3, 4))
