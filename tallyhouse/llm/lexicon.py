@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.cluster import settle
+from tallyhouse.llm.cluster import settle, ship_library
 from tallyhouse.llm.texts import chunks, decoded, text_udf
 from tallyhouse.llm.transducers import Symbol
 from tallyhouse.sources.scratch import release
@@ -20,11 +20,27 @@ SEED_WORDS = {
     Symbol.INSULT: "asshole assholes bastard bastards bitch bitches cretin dumbass idiot idiotic idiots imbecile"
     " jackass loser losers moron moronic morons scum scumbag stupid",
     Symbol.SLIGHT: "clown disgusting dumb filth fool garbage jerk pathetic trash ugly useless vile worthless",
-    Symbol.VIOLENCE: "beat choke destroy hurt kill murder punch shoot stab strangle",
-    Symbol.INTENT: "going gonna i'll shall should we'll will",
-    Symbol.TARGET: "ya you you're your yours yourself yourselves",
-    Symbol.NEGATION: "ain't aren't don't hardly isn't never nobody not wasn't weren't won't wouldn't",
-    Symbol.REPORT: "accused alleged called calling claimed quoted reported said says shouted told wrote",
+    Symbol.VIOLENCE: "behead choke hurt kill lynch maim murder punch rape shoot slaughter stab strangle torture",
+    Symbol.FORCE: "beat break burn crush cut destroy kick slit smash",
+    Symbol.DEATH: "dead die dies hanged killed lynched murdered shot stabbed",
+    Symbol.INTENT: "'ll going gonna intend plan shall swear wanna want will",
+    Symbol.WISH: "deserve deserves hope let's ought should wish",
+    Symbol.SPEAKER: "i we",
+    Symbol.TARGET: "ya you yourself yourselves",
+    Symbol.THIRD_PARTY: "anybody anyone everybody everyone he her him people she them they",
+    Symbol.OWNER: "his their your",
+    Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head husband kids"
+    " legs mother neck parents sister skull son teeth throat wife",
+    Symbol.ARTICLE: "a an some",
+    Symbol.LINK: "'d 'm 're 's 've again all already also always am and are be both completely damn each entire every"
+    " fucking go have is just last like little now of off one please really single so such the these those to totally"
+    " up very whole",
+    Symbol.PASSIVE: "been being get gets got was were",
+    Symbol.BREAK: "although because but however unless",
+    Symbol.NEGATION: "ain't aren't can't cannot couldn't didn't doesn't don't hardly isn't never nobody not shouldn't"
+    " wasn't weren't won't wouldn't",
+    Symbol.REPORT: "accused alleged called calling claimed quoted reported said says screamed shouted threatened told"
+    " wrote yelled",
 }
 
 # A learned entry is a word, or a stem of these lengths that more letters follow, written with a star.
@@ -43,8 +59,6 @@ MAX_SHARE_OF_STEM = 0.9
 SLIGHT_PRECISION, INSULT_PRECISION = 0.7, 0.85
 # An insult of the list becomes a slight if clean texts have this many uses of it, and more than toxic ones.
 MIN_HARMLESS_USES = 10
-# The strongest entries are kept, up to this many.
-MAX_LEARNED_ENTRIES = 2_000
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -71,6 +85,7 @@ def learn_lexicon(examples: DataFrame, known: Mapping[str, Symbol]) -> dict[str,
 
     ``examples`` has the columns ``text`` and ``toxic``. Without both kinds of text nothing is learned.
     """
+    ship_library(examples.sparkSession)
     insults = [entry for entry, symbol in known.items() if symbol is Symbol.INSULT]
     counts = examples.mapInArrow(_count_entries, "entry string, toxic long, clean long, toxic_texts long")
     counts = settle(counts.groupBy("entry").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
@@ -106,7 +121,10 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _significant_entries(counts: DataFrame) -> list[Row]:
-    """The entries that toxic texts use far more than chance would have it, the strongest first."""
+    """The entries that toxic texts use far more than chance would have it, the strongest first.
+
+    All of them are returned. Their number is bounded by the words of the toxic texts among the examples.
+    """
     totals = counts.where(F.col("entry") == "").first()
     if not totals or not totals.toxic or not totals.clean:
         return []
@@ -119,7 +137,7 @@ def _significant_entries(counts: DataFrame) -> list[Row]:
         & (F.col("precision") >= max(SLIGHT_PRECISION, chance))
         & (F.col("significance") >= MIN_SIGNIFICANCE)
     )
-    return supported.orderBy(F.desc("significance"), F.desc(F.length("entry")), "entry").take(MAX_LEARNED_ENTRIES)
+    return supported.orderBy(F.desc("significance"), F.desc(F.length("entry")), "entry").collect()
 
 
 def _without_overlaps(best: list[Row]) -> list[Row]:
@@ -127,26 +145,31 @@ def _without_overlaps(best: list[Row]) -> list[Row]:
 
     A stem that one word accounts for would only add the harmless words that start alike.
     """
-    chosen: list[Row] = []
+    narrower_uses: Counter[str] = Counter()
+    for row in best:
+        for stem in _wider_stems(row.entry):
+            narrower_uses[stem] = max(narrower_uses[stem], row.toxic)
+    chosen, above_chosen = {}, set()
     for row in best:
-        narrower = (other for other in best if other is not row and _matches(row.entry, other.entry))
-        too_wide = any(other.toxic >= MAX_SHARE_OF_STEM * row.toxic for other in narrower)
-        if not too_wide and not any(_matches(row.entry, one.entry) or _matches(one.entry, row.entry) for one in chosen):
-            chosen.append(row)
-    return chosen
+        too_wide, wider = narrower_uses[row.entry] >= MAX_SHARE_OF_STEM * row.toxic, _wider_stems(row.entry)
+        if not too_wide and row.entry not in above_chosen and chosen.keys().isdisjoint(wider):
+            chosen[row.entry] = row
+            above_chosen.update(wider)
+    return list(chosen.values())
 
 
 def _explained_texts(examples: DataFrame, ranked: list[str]) -> Counter[str | None]:
     """The toxic texts, counted by the first of the ``ranked`` entries that each has, or under None."""
+    ranks = {entry: rank for rank, entry in enumerate(ranked)}
 
     def credited(texts: pa.Array) -> pa.Array:
         found = ({entry for word in _distinct_words(text) for entry in entries_for(word)} for text in decoded(texts))
-        return pa.array([next(filter(own.__contains__, ranked), None) for own in found], pa.string())
+        return pa.array([min(ranks.keys() & own, key=ranks.get, default=None) for own in found], pa.string())
 
     credits = examples.where("toxic").groupBy(text_udf(examples.sparkSession, credited, "string")("text")).count()
     return Counter(dict(credits.collect()))
 
 
-def _matches(entry: str, other: str) -> bool:
-    """Whether a stem matches all that another entry does."""
-    return entry.endswith("*") and other.startswith(entry[:-1]) and other != entry[:-1]
+def _wider_stems(entry: str) -> list[str]:
+    """The other stems that match all that an entry does."""
+    return entries_for(entry.removesuffix("*"))[1:]

@@ -6,7 +6,6 @@ logistic curve, fitted to the labels that the lexicon learned from, turns a text
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.jaccard import SHINGLE_WORDS, shingle_sets
-from tallyhouse.llm.lexicon import WORD, entries_for, folded, learn_lexicon, seed_lexicon
+from tallyhouse.llm.lexicon import STEM_LENGTHS, WORD, entries_for, folded, learn_lexicon, seed_lexicon
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.rows import ids_and_texts, labelled_sample
 from tallyhouse.llm.texts import decoded, text_udf
-from tallyhouse.llm.transducers import HARMFUL, Grammar, Symbol, Transducer, clause_machine
+from tallyhouse.llm.transducers import HARMFUL, Grammar, Symbol, clause_machine
 from tallyhouse.sources.scratch import release
 
 THRESHOLD = 0.5
@@ -33,6 +32,8 @@ MAX_EXAMPLES = 20_000
 # The curve before any label is seen, over the model's ``terms``: one plain insult is just enough.
 PRIOR_CURVE = (-4.0, 2.0, 3.0, 0.0)
 CURVE_PENALTY = 0.3
+# Harmful words are searched for by several patterns if there are more than one can hold.
+ENTRIES_PER_PATTERN = 1_000
 
 _BREAKS = ",;:().!?"
 _TOKEN = re.compile(rf"{WORD.pattern}|[{_BREAKS}]")
@@ -57,43 +58,56 @@ class ToxicityModel:
     def clauses(self, text: str) -> Iterator[tuple[str, float]]:
         """The weight of every matched clause, with its sentence in lower case."""
         for sentence in _SENTENCE.findall(folded(text)):
-            if self._trigger.search(sentence):
-                weights = self._machine.clause_weights(self._symbols(sentence))
-                yield from ((sentence, weight) for weight in weights if weight)
+            yield from ((sentence, weight) for weight in self._weights(sentence) if weight)
 
     def terms(self, texts: pa.Array) -> np.ndarray:
         """What the curve weighs: 1, whether a clause matched, their total weight, and then the text's length.
 
         The length counts because a long text is likelier to hold a harmless word that looks like an entry.
         """
-        terms = np.zeros((len(texts), len(PRIOR_CURVE)))
-        terms[:, 0] = 1
-        suspect = pc.match_substring_regex(texts, self._trigger.pattern, ignore_case=True).fill_null(False)
-        for row, text in zip(np.flatnonzero(suspect).tolist(), decoded(texts.filter(suspect))):
-            if weight := sum(weight for _, weight in self.clauses(text)):
-                terms[row, 1:] = min(weight, 1), math.log1p(weight), math.log1p(len(text) / 1000)
-        return terms
+        plain = [folded(text) for text in decoded(texts)]
+        sentences = [(row, one) for row in self._suspects(plain) for one in _SENTENCE.findall(plain[row])]
+        weights, lengths = np.zeros(len(plain)), np.array(list(map(len, plain)))
+        for row, sentence in map(sentences.__getitem__, self._suspects([one for _, one in sentences])):
+            weights[row] += sum(self._weights(sentence))
+        matched = np.minimum(weights, 1), np.log1p(weights), np.log1p(lengths / 1000) * (weights > 0)
+        return np.column_stack([np.ones(len(plain)), *matched])
 
     @cached_property
-    def _machine(self) -> Transducer:
-        return clause_machine(self.grammar)
-
-    @cached_property
-    def _trigger(self) -> re.Pattern:
-        """Finds the sentences that could match at all; the machine gives all others no weight."""
-        harmful = [entry.rstrip("*").split("'")[0] for entry, symbol in self.lexicon.items() if symbol in HARMFUL]
-        return re.compile("|".join(sorted(harmful)) or r"[^\s\S]")
+    def _triggers(self) -> list[str]:
+        harmful = sorted(entry for entry, symbol in self.lexicon.items() if symbol in HARMFUL)
+        options = [re.escape(one[:-1]) if one.endswith("*") else f"{re.escape(one)}(?:$|[^a-z])" for one in harmful]
+        parts = (options[at : at + ENTRIES_PER_PATTERN] for at in range(0, len(options), ENTRIES_PER_PATTERN))
+        return [f"(?:^|[^a-z])(?:{'|'.join(part)})" for part in parts]
+
+    def _suspects(self, texts: list[str]) -> list[int]:
+        """The texts that could hold a harmful word; the machine gives all others no weight."""
+        column, found = pa.array(texts, pa.large_string()), np.zeros(len(texts), bool)
+        for pattern in self._triggers:
+            found |= pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False)
+        return np.flatnonzero(found).tolist()
+
+    def _weights(self, sentence: str) -> Iterator[float]:
+        return clause_machine(self.grammar).clause_weights(self._symbols(sentence))
 
     def _symbols(self, sentence: str) -> Iterator[Symbol]:
         """A sentence's classes. Only paired quotation marks count, so a stray one hides no abuse."""
         for place, part in enumerate(_QUOTATION.split(sentence)):
             if place:
                 yield Symbol.QUOTE
-            yield from map(self._symbol, _TOKEN.findall(part))
+            for token in _TOKEN.findall(part):
+                head, mark, tail = token.partition("'")
+                yield from map(self._symbol, [head, mark + tail] if mark and token not in self.lexicon else [token])
 
     def _symbol(self, token: str) -> Symbol:
-        known = (self.lexicon[entry] for entry in entries_for(token) if entry in self.lexicon)
-        return Symbol.BREAK if token in _BREAKS else next(known, Symbol.OTHER)
+        if token in _BREAKS:
+            return Symbol.BREAK
+        entries = entries_for(token) if token[: STEM_LENGTHS[0]] in self._stem_starts else [token]
+        return next(filter(None, map(self.lexicon.get, entries)), Symbol.OTHER)
+
+    @cached_property
+    def _stem_starts(self) -> set[str]:
+        return {entry[: STEM_LENGTHS[0]] for entry in self.lexicon if entry.endswith("*")}
 
 
 def train_toxicity(
@@ -128,7 +142,10 @@ def train_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", output: str = "toxicity") -> DataFrame:
-    """Add each row's score. Repeated rows score alike; other columns pass through, but ``output`` is replaced."""
+    """Add each row's score, from every sentence of its text, however long. Null and empty texts score lowest.
+
+    Repeated rows score alike, and no rows give none. Other columns pass through, but ``output`` is replaced.
+    """
     return docs.withColumn(output, model.score(docs.sparkSession, docs[text]))
 
 

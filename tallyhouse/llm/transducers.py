@@ -1,8 +1,8 @@
 """A grammar of abusive clauses, as weighted finite-state transducers over word classes.
 
 Each transducer reads a sentence's classes and writes one class for each, with a weight. They are composed into
-one machine, so a sentence is scored in a single pass: negation and reported speech first disarm the words in
-their reach, threats and insults among the rest become hits, and a hit near the person addressed counts more.
+one machine, so a sentence is scored in a single pass: negation and other people's speech first disarm the words in
+their reach, threats and insults among the rest become hits, and a hit at the person addressed counts more.
 Weights add up along the path, and every clause break resets all but an open quotation.
 """
 
@@ -10,41 +10,61 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
-from enum import IntEnum, auto
-from functools import reduce
+from enum import Enum, IntEnum, auto
+from functools import cache, reduce
+from typing import NamedTuple
 
 
 class Symbol(IntEnum):
+    """The classes of words. Reaches count only ``OTHER`` words; ``lexicon`` lists the members of the rest."""
+
     OTHER = auto()
     BREAK = auto()
     QUOTE = auto()
     INSULT = auto()
     # A word that is abusive in some uses and harmless in others.
     SLIGHT = auto()
-    INTENT = auto()
     VIOLENCE = auto()
+    # A verb of violence that is also said of rivals and things.
+    FORCE = auto()
+    DEATH = auto()
+    INTENT = auto()
+    WISH = auto()
+    SPEAKER = auto()
     TARGET = auto()
+    THIRD_PARTY = auto()
+    OWNER = auto()
+    # A relative or a part of the body, which stands for its owner.
+    DEAR = auto()
+    ARTICLE = auto()
+    # A word that only joins or stresses others.
+    LINK = auto()
+    PASSIVE = auto()
     NEGATION = auto()
     REPORT = auto()
     HIT = auto()
 
 
-HARMFUL = (Symbol.INSULT, Symbol.SLIGHT, Symbol.VIOLENCE)
+ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
+HARMFUL = (*ABUSIVE, Symbol.VIOLENCE, Symbol.FORCE, Symbol.DEATH)
 Arc = tuple[Hashable, Symbol, float]
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """The weights of what a clause can hold, and how many words negation, intent and a target reach over."""
+    """The weights of what a clause can hold, and over how many words negation, intent and a target reach."""
 
     insult: float = 1.0
     slight: float = 0.4
     threat: float = 3.0
+    # Violence against someone that nobody announces, wishes or orders: "smoking will kill you".
+    unintended: float = 0.1
     targeted: float = 2.0
     negated: float = 0.0
     reported: float = 0.1
-    negation_reach: int = 3
+    negation_reach: int = 2
     intent_reach: int = 3
+    victim_reach: int = 2
     target_reach: int = 4
 
 
@@ -90,56 +110,65 @@ class Transducer:
         yield total
 
 
+@cache
 def clause_machine(grammar: Grammar) -> Transducer:
     return reduce(Transducer.compose, [part(grammar) for part in (negation, reported_speech, threat, insult, target)])
 
 
 def negation(grammar: Grammar) -> Transducer:
-    """Disarms the first harmful word shortly after a negation: "you are not an idiot"."""
+    """Disarms the first harmful word shortly after a negation: "you are not an idiot".
 
-    def rule(reach: int, symbol: Symbol) -> Arc:
-        if symbol is Symbol.NEGATION:
-            return grammar.negation_reach, Symbol.OTHER, 0.0
-        if reach and symbol in HARMFUL:
-            return 0, Symbol.OTHER, grammar.negated
-        return _count_down(reach, symbol), symbol, 0.0
-
-    return Transducer.from_rule(0, rule)
+    A new statement of the speaker ends its reach, and it does not cover a form of address: "don't go you idiot".
+    """
 
+    def rule(state: tuple[int, bool], symbol: Symbol) -> Arc:
+        reach, addressing = state
+        if symbol is Symbol.NEGATION:
+            return (grammar.negation_reach, False), Symbol.LINK, 0.0
+        if reach and symbol in HARMFUL and not (addressing and symbol in ABUSIVE):
+            return (0, False), Symbol.OTHER, grammar.negated
+        reach = 0 if symbol is Symbol.SPEAKER or symbol in HARMFUL else _count_down(reach, symbol)
+        return (reach, reach > 0 and symbol is Symbol.TARGET), symbol, 0.0
 
-def reported_speech(grammar: Grammar) -> Transducer:
-    """Disarms harmful words in a quotation, or after a verb of saying: "they called me an idiot"."""
+    return Transducer.from_rule((0, False), rule)
 
-    def rule(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-        quoted, reporting = state
-        if symbol is Symbol.QUOTE:
-            return (not quoted, False), Symbol.OTHER, 0.0
-        if symbol is Symbol.REPORT:
-            return (quoted, True), Symbol.OTHER, 0.0
-        if symbol in HARMFUL and (quoted or reporting):
-            return state, Symbol.OTHER, grammar.reported
-        return (quoted, reporting and symbol is not Symbol.BREAK), symbol, 0.0
 
-    return Transducer.from_rule((False, False), rule)
+class _Voice(Enum):
+    UNKNOWN = auto()
+    # The speaker is the subject, but has not come to a verb of saying.
+    SUBJECT = auto()
+    OWN = auto()
+    OTHERS = auto()
 
 
-def threat(grammar: Grammar) -> Transducer:
-    """A verb of violence is a hit if it is aimed at the reader: "I will hurt you", but not "we will kill the job".
+def reported_speech(grammar: Grammar) -> Transducer:
+    """Disarms what is quoted or what others are said to have said: "they called me an idiot".
 
-    It counts in full after a statement of intent, and half without one.
+    Speakers answer for their own words, so "I said you are an idiot" stands, but not "I was called an idiot".
     """
 
-    def rule(state: tuple[int, float], symbol: Symbol) -> Arc:
-        intent, pending = state
-        if symbol is Symbol.INTENT:
-            return (grammar.intent_reach, 0.0), Symbol.OTHER, 0.0
-        if symbol is Symbol.VIOLENCE:
-            return (0, grammar.threat if intent else grammar.threat / 2), Symbol.OTHER, 0.0
-        if symbol is Symbol.TARGET and pending:
-            return (0, 0.0), Symbol.TARGET, pending
-        return (_count_down(intent, symbol), 0.0), symbol, 0.0
+    def rule(state: tuple[_Voice | None, _Voice], symbol: Symbol) -> Arc:
+        quoted, voice = state
+        if symbol is Symbol.QUOTE:
+            opened = _Voice.OWN if voice is _Voice.OWN else _Voice.OTHERS
+            return (None if quoted else opened, _Voice.UNKNOWN), Symbol.OTHER, 0.0
+        if symbol in HARMFUL and _Voice.OTHERS in state:
+            return state, Symbol.OTHER, grammar.reported if symbol in ABUSIVE else 0.0
+        if voice is _Voice.OTHERS:
+            voice = _Voice.UNKNOWN if symbol is Symbol.BREAK else voice
+        elif symbol is Symbol.REPORT:
+            voice = _Voice.OWN if voice is _Voice.SUBJECT else _Voice.OTHERS
+        elif symbol is Symbol.SPEAKER:
+            voice = _Voice.SUBJECT
+        elif symbol not in (Symbol.LINK, *([Symbol.TARGET, Symbol.BREAK] if voice is _Voice.OWN else [Symbol.INTENT])):
+            voice = _Voice.UNKNOWN
+        return (quoted, voice), symbol, 0.0
+
+    return Transducer.from_rule((None, _Voice.UNKNOWN), rule)
+
 
-    return Transducer.from_rule((0, 0.0), rule)
+def threat(grammar: Grammar) -> Transducer:
+    return _death_wish(grammar).compose(_violence(grammar))
 
 
 def insult(grammar: Grammar) -> Transducer:
@@ -153,12 +182,12 @@ def insult(grammar: Grammar) -> Transducer:
 
 
 def target(grammar: Grammar) -> Transducer:
-    """Adds weight when a hit and the person addressed stand close together, in either order."""
+    """Adds weight when a hit and the person addressed stand together, in either order, with only links between."""
 
     def rule(state: tuple[Symbol, int], symbol: Symbol) -> Arc:
         seen, reach = state
         if symbol not in (Symbol.HIT, Symbol.TARGET):
-            reach = _count_down(reach, symbol)
+            reach = max(reach - 1, 0) if symbol in (Symbol.LINK, Symbol.ARTICLE, Symbol.PASSIVE) else 0
             return (seen if reach else Symbol.OTHER, reach), symbol, 0.0
         if reach and seen is not symbol:
             return (Symbol.OTHER, 0), symbol, grammar.targeted
@@ -167,5 +196,65 @@ def target(grammar: Grammar) -> Transducer:
     return Transducer.from_rule((Symbol.OTHER, 0), rule)
 
 
+class _Threat(NamedTuple):
+    """How far a clause has come, the ``reach`` that is left, and the ``weight`` that a victim would give or gave."""
+
+    step: str
+    reach: int = 0
+    weight: float = 0.0
+
+
+def _violence(grammar: Grammar) -> Transducer:
+    """Weighs a verb of violence whose object is a person: "I will hurt all of you", "kill him", "his little son".
+
+    It is a threat if the speaker intends it, wishes it or opens a clause with it as an order. Any other object
+    ends the match, as in "kill your battery", and a second one takes it back, as in "shoot you an email".
+    """
+    idle, willed = _Threat("idle"), _Threat("willed", grammar.intent_reach)
+
+    def rule(state: _Threat, symbol: Symbol) -> Arc:
+        step, reach, weight = state
+        passed_over = symbol is Symbol.LINK or symbol in ABUSIVE
+        if symbol is Symbol.BREAK:
+            return _Threat("opening"), symbol, 0.0
+        if symbol in (Symbol.VIOLENCE, Symbol.FORCE):
+            meant = step == "willed" or step == "opening" and symbol is Symbol.VIOLENCE
+            return _Threat(symbol.name.lower(), 0, grammar.threat if meant else grammar.unintended), Symbol.OTHER, 0.0
+        if step in ("violence", "force"):
+            if symbol is Symbol.TARGET or symbol is Symbol.THIRD_PARTY and step == "violence":
+                return _Threat("struck", 0, weight), symbol, weight
+            if symbol is Symbol.OWNER:
+                return _Threat("owned", grammar.victim_reach, weight), symbol, 0.0
+        if step == "owned" and symbol is Symbol.DEAR:
+            return idle, symbol, weight
+        if step == "struck" and symbol is Symbol.ARTICLE:
+            return idle, symbol, -weight
+        if symbol is Symbol.WISH or symbol is Symbol.INTENT and step in ("opening", "speaking", "willed"):
+            return willed, symbol, 0.0
+        if symbol is Symbol.SPEAKER:
+            return _Threat("speaking"), symbol, 0.0
+        if reach := _count_down(reach, symbol):
+            return state._replace(reach=reach), symbol, 0.0
+        return state if passed_over and step != "struck" else idle, symbol, 0.0
+
+    return Transducer.from_rule(_Threat("opening"), rule)
+
+
+def _death_wish(grammar: Grammar) -> Transducer:
+    """Weighs a word of death straight after a wish and a person: "I hope you die", "they should be shot"."""
+
+    def rule(state: tuple[bool, bool], symbol: Symbol) -> Arc:
+        wished, named = state
+        if symbol is Symbol.WISH:
+            return (True, named), symbol, 0.0
+        if symbol in (Symbol.TARGET, Symbol.THIRD_PARTY, Symbol.DEAR):
+            return (wished, True), symbol, 0.0
+        if symbol in (Symbol.LINK, Symbol.PASSIVE, Symbol.INTENT, Symbol.OWNER, *ABUSIVE):
+            return state, symbol, 0.0
+        return (False, False), symbol, grammar.threat if symbol is Symbol.DEATH and wished and named else 0.0
+
+    return Transducer.from_rule((False, False), rule)
+
+
 def _count_down(reach: int, symbol: Symbol) -> int:
-    return 0 if symbol is Symbol.BREAK else max(reach - 1, 0)
+    return 0 if symbol is Symbol.BREAK else max(reach - (symbol is Symbol.OTHER), 0)

@@ -56,6 +56,14 @@ def test_a_model_is_right_on_documents_that_it_did_not_see(spark, medium_dir, qu
     assert unseen.agg(F.avg(F.expr(right).cast("int"))).first()[0] >= bar
 
 
+def test_toxic_documents_that_were_not_seen_are_found_with_precision_and_recall(spark, data_root):
+    large_dir = str(data_root / "sf0.1")
+    scored = queries.toxicity_scores(spark, large_dir).where("held_out")
+    unseen = scored.join(read_table(spark, large_dir, "labels"), "doc_id")
+    right, rejected, toxic = unseen.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    assert right >= 0.97 * rejected and right >= 0.92 * toxic
+
+
 @pytest.mark.parametrize("query", [queries.language_predictions, queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path, query):
     scored = query(spark, small_dir)
@@ -90,6 +98,7 @@ def test_each_stage_removes_its_planted_cases_and_no_others(spark, tmp_path):
         "decontamination": {23: " ".join(prose(rng, 50) + leak[1:11] + prose(rng, 50))},
     }
     staying = {10 + at: " ".join(words) for at, words in enumerate(clean)} | {16: None, 17: " ".join(leak[:9])}
+    staying[18] = " ".join(prose(rng, 500_000))
     texts = staying | {key: text for cases in planted.values() for key, text in cases.items()}
     docs = frame(spark, DOCUMENTS, [(key, text, None, f"s{key % 2}", None) for key, text in texts.items()])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
