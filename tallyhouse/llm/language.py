@@ -1,6 +1,6 @@
 """Identify the language of texts by sparse multinomial logistic regression on TF-IDF character n-grams.
 
-Document frequencies come from all training texts. The weights are fitted on a bounded sample with FTRL-Proximal
+Document frequencies come from all distinct texts. The weights are fitted on a bounded sample with FTRL-Proximal
 (McMahan et al., 2013), whose elastic-net penalty leaves most of them at exactly zero. A temperature, chosen on
 a part of the sample that the weights did not see, then calibrates the probabilities (Guo et al., 2017).
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, offsets_of, owners_of, pack, struct, unpack
 from tallyhouse.llm.cluster import ship_library
+from tallyhouse.llm.rows import distinct_rows
 from tallyhouse.llm.texts import chunks, decoded, text_udf
 
 UNDETERMINED = "und"
@@ -105,13 +106,13 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, *, text: str = "text", lang: str = "lang", max_examples: int = MAX_EXAMPLES, ftrl: Ftrl = Ftrl()
 ) -> LanguageModel:
-    """Learn from the rows with a language and a letter; equal texts enter the sample once.
+    """Learn from the rows with a language and a letter. Copies count once throughout, so a flood changes nothing.
 
     Without such rows the model calls every text undetermined.
     """
     ship_library(docs.sparkSession)
     known = docs.select(docs[text].alias("text"), docs[lang].cast("string").alias("lang"))
-    known = known.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    known = distinct_rows(known.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")))
     sizes = dict(sorted(map(tuple, known.groupBy("lang").count().collect())))
     frequencies = np.zeros(_BUCKETS)
     counted = known.select("text").mapInArrow(_document_frequencies, "bucket long, texts long")
@@ -141,7 +142,8 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text: str = "text",
     """Add a struct of each whole text's likeliest ``lang`` and its calibrated probability, the ``score``.
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that sorts first.
-    Repeated rows are judged alike. Other columns pass through, but for one named ``output``, which is replaced.
+    A long text is counted in segments, all of them. Repeated rows are judged alike, and no rows give none. Other
+    columns pass through, but for one named ``output``, which is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = text_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
@@ -224,7 +226,7 @@ def _sample(known: DataFrame, sizes: dict[str, int], max_examples: int) -> pa.Ta
 
     size = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair])[F.col("lang")]
     drawn = known.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63 * size)
-    chosen = drawn.where(F.col("draw") < max_examples / len(sizes)).dropDuplicates(["draw", "lang"])
+    chosen = drawn.where(F.col("draw") < max_examples / len(sizes))
     counts = text_udf(known.sparkSession, count, "struct<buckets: binary, counts: binary>")("text")
     counted = chosen.select("draw", "lang", counts.alias("ngrams")).select("draw", "lang", "ngrams.*")
     return counted.orderBy("draw", "lang").limit(max_examples).toArrow()
