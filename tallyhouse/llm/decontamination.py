@@ -51,8 +51,8 @@ def with_contamination(
     the whole item if it is shorter. A word is hit if it lies in any occurrence of any window.
 
     Null and empty texts have no words, and such items no windows. An item without an id hits words but is
-    not listed; ids are distinct and sorted as strings. Every row is judged alone, repeated ones too. Other
-    columns pass through, but for one named ``output``, which is replaced.
+    not listed; ids are distinct and sorted as strings. Every row is judged alone, repeated ones too, and its
+    text is searched whole, however long. Other columns pass through, but ``output`` is replaced.
     """
     kept = unused_name(docs)
 

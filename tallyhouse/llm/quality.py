@@ -29,7 +29,7 @@ MAX_PAIRS = 40_000
 MAX_LABELS = 10_000
 PAIRS_PER_LABEL = 4
 PENALTY = 1.0
-# Quantiles are read from a histogram of all scores, with this many bins per unit and clipped to this range.
+# Quantiles are read from a histogram of all scores, with this many bins per unit; its end bins are open.
 BINS_PER_UNIT, MAX_SCORE = 64, 256
 
 # The kinds of characters whose shares of a text are features.
@@ -69,7 +69,7 @@ class Ranking:
 
 
 def quality_features(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row's ``id`` and ``features``, stored, so that whole texts are read only once."""
+    """Each row's ``id`` and ``features``, stored, so that texts are read once, and whole however long."""
 
     def measure(texts: pa.Array) -> pa.Array:
         return lists(text_features(texts).astype(np.float32).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
@@ -127,15 +127,16 @@ def score_quality(
     all texts are kept. Texts that tie, such as repeated rows, stay together: a tie across the quantile is kept.
     A null text scores as an empty one, and an empty table gives an empty result.
     """
-    raw = F.least(F.greatest(ranking.raw_score(F.col("features")), F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
-    scored = features.select("id", raw.alias("raw"), F.floor(raw * BINS_PER_UNIT).alias("bin"))
+    scored = features.select("id", ranking.raw_score(F.col("features")).alias("raw"))
+    within_range = F.least(F.greatest("raw", F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
+    scored = scored.withColumn("bin", F.floor(within_range * BINS_PER_UNIT))
     counts = _histogram(scored)
     if reject_share is None:
         reject_share = _separating_share(scored, labels, counts) if labels is not None else 0.0
-    margin = F.col("raw") - _quantile(counts, reject_share)
-    score = 1 / (1 + F.exp(-margin) * ((1 - THRESHOLD) / THRESHOLD))
-    exact = F.when(margin >= 0, F.greatest(score, F.lit(THRESHOLD))).otherwise(F.least(score, F.lit(THRESHOLD - 1e-12)))
-    return scored.select("id", exact.alias("score"), (margin >= 0).alias("kept"))
+    line = _quantile(counts, reject_share)
+    score, kept = 1 / (1 + F.exp(line - F.col("raw")) * ((1 - THRESHOLD) / THRESHOLD)), within_range >= line
+    exact = F.when(kept, F.greatest(score, F.lit(THRESHOLD))).otherwise(F.least(score, F.lit(THRESHOLD - 1e-12)))
+    return scored.select("id", exact.alias("score"), kept.alias("kept"))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -203,4 +204,4 @@ def _quantile(counts: np.ndarray, share: float) -> float:
     rejected = below[below <= math.floor(share * below[-1] + 1e-6)][-1]
     lines = np.flatnonzero(below == rejected)
     line = lines[-1] if rejected == 0 else lines[0] if rejected == below[-1] else lines[len(lines) // 2]
-    return line / BINS_PER_UNIT - MAX_SCORE
+    return float(line / BINS_PER_UNIT - MAX_SCORE)

@@ -53,8 +53,8 @@ def remove_repeated_passages(
     input, not on what is left. A removed word takes the white space after it along; the rest stays as it is.
 
     A null text is empty. Ids are integers; rows that repeat an id are one document, with the smallest of their
-    texts. A row without an id is compared with nothing and stays whole. Other columns are not read, and an
-    empty table gives an empty result.
+    texts. A row without an id is compared with nothing and stays whole. A text is read whole, however long, and
+    makes a shard of at least its own size. Other columns are not read, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("a passage has at least one word")

@@ -1,4 +1,4 @@
-"""Language, quality and toxicity: their parts on small cases, and odd rows. Abusive sentences are made up."""
+"""Language and quality: against plain, dense versions, on small cases, and on odd rows."""
 
 from __future__ import annotations
 
@@ -10,20 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, quality, transducers
+from tallyhouse.llm import language, quality
 from tallyhouse.llm.language import Ftrl, fit_temperature, ngram_counts, softmax, train_language_model, with_language
-from tallyhouse.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity, with_toxicity
-from tallyhouse.llm.transducers import Grammar, Symbol, clause_machine
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import LABELS, ODD_TEXTS, babble, documents, with_clashing_columns
 from tests.snapshots import frame
 
-LABELS = "doc_id long, label int"
-
-
-def babble(rng: random.Random, letters: str, words: int) -> str:
-    return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(words))
-
 
 def test_ngram_counts_depend_on_neither_neighbours_nor_segments(monkeypatch):
     texts = ["abab ab", None, "Éa", "", "ba" * 40]
@@ -50,6 +42,47 @@ def test_the_lasso_part_zeroes_weights_and_the_temperature_undoes_overconfidence
     assert fit_temperature(4 * logits, drawn) == pytest.approx(4, rel=0.15)
 
 
+def test_sparse_training_equals_the_dense_update_rule():
+    rng, ftrl = np.random.default_rng(1), Ftrl(l1=0.2, l2=0.5)
+    dense, labels = rng.uniform(size=(40, 12)) * (rng.uniform(size=(40, 12)) < 0.3), rng.integers(0, 3, 40)
+    z, n = np.zeros((12, 3)), np.zeros((12, 3))
+
+    def weights() -> np.ndarray:
+        closed_form = -(z - np.sign(z) * ftrl.l1) / ((ftrl.beta + np.sqrt(n)) / ftrl.alpha + ftrl.l2)
+        return np.where(np.abs(z) <= ftrl.l1, 0, closed_form)
+
+    order = np.random.default_rng(0)
+    for row in np.concatenate([order.permutation(40) for _ in range(ftrl.epochs)]):
+        current = weights()
+        chances = np.exp(dense[row] @ current) / np.exp(dense[row] @ current).sum()
+        gradient = np.outer(dense[row], chances - np.eye(3)[labels[row]])
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.alpha * current
+        n += gradient**2
+    rows = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    assert ftrl.fit(rows, labels, (12, 3)) == pytest.approx(weights(), abs=1e-4)
+
+
+def test_predictions_equal_dense_tf_idf_and_a_flood_of_copies_changes_nothing(spark):
+    rng, alphabets = random.Random(5), {"aa": "abcdef", "bb": "defghi"}
+    rows = [(babble(rng, alphabets[name], 12), name) for name in ["aa"] * 200 + ["bb"] * 30]
+    training = frame(spark, "text string, lang string", rows)
+    copies = spark.range(300_000).select(F.lit(rows[-1][0]), F.lit("bb"))
+    model, flooded = (train_language_model(docs, max_examples=100) for docs in (training, training.union(copies)))
+
+    def counted(text: str) -> np.ndarray:
+        _, buckets, counts = ngram_counts(pa.array([text]))
+        return np.bincount(buckets, counts, len(model.idf))
+
+    idf = 1 + np.log((1 + len(rows)) / (1 + sum(counted(text) > 0 for text, _ in rows)))
+    for name, letters in alphabets.items():
+        text = babble(rng, letters, 3)
+        values = np.where(counted(text) > 0, 1 + np.log(np.maximum(counted(text), 1)), 0) * idf
+        odds = np.exp((values / np.linalg.norm(values))[model.buckets] @ model.weights / model.temperature)
+        expected = [{"lang": name, "score": pytest.approx(odds.max() / odds.sum(), abs=1e-5)}]
+        assert model.predict(pa.array([text])).to_pylist() == expected
+        assert flooded.predict(pa.array([text])) == model.predict(pa.array([text]))
+
+
 def test_languages_are_learned_from_a_bounded_sample_and_odd_rows_have_results(spark):
     rng, alphabets = random.Random(1), {"aa": "abcdef", "bb": "defghi", "zh": "霧沢原村"}
     rows = [(babble(rng, alphabets[name], 30), name) for name in ["aa"] * 400 + ["bb"] * 40 + ["zh"] * 3]
@@ -87,6 +120,39 @@ def test_preferences_give_a_ranking_and_a_quantile_cuts_it(spark):
     assert sum(kept for *_, kept in scored) == 70 and all(kept == (score >= 0.7) for _, score, kept in scored)
 
 
+def test_the_ranking_equals_plain_gradient_descent_on_the_pairs(spark):
+    rng = np.random.default_rng(3)
+    values = rng.uniform(size=(60, len(quality.FEATURES))).astype(np.float32).astype(float)
+    worth = values[:, 0] - values[:, 1] + rng.normal(0, 0.2, 60)
+    pairs = [sorted(rng.choice(60, 2, replace=False).tolist(), key=lambda at: -worth[at]) for _ in range(150)]
+    pairs = sorted(set(map(tuple, pairs)))
+    terms = np.hstack([values, np.sqrt(values)])
+    differences = np.array([terms[better] - terms[worse] for better, worse in pairs])
+    scales, weights = np.sqrt((differences**2).mean(axis=0)) + 0.01, np.zeros(terms.shape[1])
+    for _ in range(20_000):
+        pull = (differences / scales).T @ (1 / (1 + np.exp(differences / scales @ weights)))
+        weights += 0.002 * (pull - quality.PENALTY * weights)
+
+    features = frame(spark, "id long, features array<float>", list(enumerate(values.tolist())))
+    ranking = quality.train_ranking(features, frame(spark, "better long, worse long", pairs))
+    assert ranking.weights == pytest.approx(weights / scales, abs=1e-4)
+    kept = [key for key, _, keep in rows_of(quality.score_quality(features, ranking, reject_share=0.25)) if keep]
+    assert kept == sorted(np.argsort(terms @ (weights / scales))[15:])
+
+
+def test_scores_beyond_the_histogram_keep_their_order(spark):
+    features = frame(spark, "id long, features array<float>", [(n, [n / 10] * len(quality.FEATURES)) for n in range(8)])
+    ranking = quality.Ranking((-700.0, *[0.0] * (2 * len(quality.FEATURES) - 1)))
+    scores = [score for _, score, _ in rows_of(quality.score_quality(features, ranking, reject_share=0.9))]
+    assert scores == sorted(set(scores), reverse=True)
+    assert quality.score_quality(features, ranking).where("NOT kept").isEmpty()
+
+
+def test_the_features_of_a_text_of_several_megabytes_reach_its_end(spark):
+    features = quality.quality_features(documents(spark, [(1, "word " * 600_000 + "1234 " * 200_000)]))
+    assert dict(zip(quality.FEATURES, features.first().features))["digits"] == pytest.approx(0.2)
+
+
 def test_quality_without_labels_or_rows_and_with_ties(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "one"), (3, "one")])
     features = quality.quality_features(docs)
@@ -96,78 +162,3 @@ def test_quality_without_labels_or_rows_and_with_ties(spark):
         assert rows_of(quality.score_quality(features, ranking, labels=known).drop("id")) == [(0.7, True)] * 14
     assert rows_of(quality.score_quality(features, ranking, reject_share=0.5).select("kept").distinct()) == [(True,)]
     assert quality.score_quality(quality.quality_features(docs.limit(0)), ranking, labels=known).collect() == []
-
-
-@pytest.mark.parametrize(
-    ("text", "weights"),
-    [
-        ("What an idiot.", [1.0]),
-        ("You are such an IDIOT", [3.0]),
-        ("Idiots like you", [3.0]),
-        ("Thank you, the bug was stupid", [1.0]),
-        ("You are not an idiot.", []),
-        ("It is not raining, idiot", [1.0]),
-        ("They called you an idiot.", [0.1]),
-        ('The sign read "you idiot, go home" and so on', [0.1]),
-        ("The note began: “Go away. You are an idiot!” It was unsigned.", [0.1]),
-        ("„Go away. Idiots!“ stood on the wall", [0.1]),
-        ('It began with "Go away." You are an idiot.', [3.0]),
-        ('A stray " before you idiots', [3.0]),
-        ('"One line\nand you idiots on the next"', [3.0]),
-        ("Take out the trash", [0.4]),
-        ("I will hurt you.", [3.0]),
-        ("I won’t hurt you.", []),
-        ("We will kill the process.", []),
-        ("A sculpture of a scumbled sky", []),
-    ],
-)
-def test_clauses_are_weighed_by_what_they_say(text, weights):
-    assert [weight for _, weight in ToxicityModel().clauses(text)] == pytest.approx(weights)
-
-
-def test_a_very_long_line_of_open_quotation_marks_hides_nothing():
-    assert [weight for _, weight in ToxicityModel().clauses("“a «b " * 50_000 + "you idiot")] == [3.0]
-
-
-def test_the_composed_machine_equals_its_parts_in_a_row():
-    rng, grammar = random.Random(3), Grammar(negated=0.05)
-    names = "negation", "reported_speech", "threat", "insult", "target"
-    parts, machine = [getattr(transducers, name)(grammar) for name in names], clause_machine(grammar)
-    for _ in range(300):
-        symbols = sentence = rng.choices(list(Symbol), k=12)
-        total = 0.0
-        for part in parts:
-            state, written = 0, []
-            for symbol in symbols:
-                state, output, weight = part.arcs[state][symbol]
-                written.append(output)
-                total += weight
-            symbols = written
-        assert sum(machine.clause_weights(sentence)) == pytest.approx(total)
-
-
-def test_stems_are_learned_but_bystanders_and_the_words_of_copies_are_not(spark):
-    rng = random.Random(4)
-
-    def text(toxic: bool) -> str:
-        slurs = [f"zorg{babble(rng, 'xyz', 1)}" for _ in range(3 * toxic)]
-        return " ".join([babble(rng, "abcdefgh", 30), *slurs, babble(rng, "abcdefgh", 30)])
-
-    texts = [text(at % 4 == 0) for at in range(2_400)] + ["quux " + text(True)] * 50 + [None]
-    rows = list(enumerate(texts + ["bystander " + text(True) for _ in range(10)]))
-    labels = frame(spark, LABELS, [(key, int("zorg" in (text or ""))) for key, text in rows] + [(1, None), (None, 1)])
-    model = train_toxicity(documents(spark, rows), labels)
-    assert set(model.lexicon) - set(ToxicityModel().lexicon) == {"zorg*"}
-
-    unseen = documents(spark, [(0, text(True)), (1, text(False)), (2, "quux"), (3, "a " * 500_000 + text(True) * 400)])
-    assert rows_of(drop_toxic(unseen, model).select("doc_id")) == [(1,), (2,)]
-
-
-def test_toxicity_without_labels_and_on_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "You moron!"), (0, None)]))
-    model = train_toxicity(docs, frame(spark, LABELS, []))
-    assert model == ToxicityModel()
-    scored = with_toxicity(docs, model)
-    assert rows_of(scored.where(F.col("toxicity").between(0.5, 1)).select("text")) == [("You moron!",)]
-    assert scored.where(F.col("toxicity").between(0, 0.1)).count() == drop_toxic(docs, model).count() == 13
-    assert drop_toxic(docs, model).columns == docs.columns and with_toxicity(docs.limit(0), model).collect() == []

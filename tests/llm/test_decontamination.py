@@ -70,3 +70,9 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark):
     assert with_contamination(docs, benchmark, output="size").columns == docs.columns
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert with_contamination(docs.limit(0), benchmark).collect() == []
+
+
+def test_a_text_of_several_megabytes_is_searched_to_its_end(spark):
+    docs = documents(spark, [(1, "a secret " * 400_000 + "answer")])
+    found = with_contamination(docs, frame(spark, BENCHMARK, [(1, "Secret answer.")]))
+    assert rows_of(found.select("contamination.*")) == [(800_001, [799_999, 800_000], ["1"])]

@@ -69,3 +69,10 @@ def test_layout_missing_ids_repeated_rows_and_other_columns(spark):
         (4, 3, 3, ""),
     ]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_a_text_of_several_megabytes_loses_a_repeat_at_its_end(spark):
+    words = [f"w{n}" for n in range(500_000)]
+    docs = documents(spark, [(1, " ".join(words + words[:25])), (2, " ".join(words[-30:]))])
+    found = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed")
+    assert rows_of(found) == [(1, 500_025, 25), (2, 30, 30)]
