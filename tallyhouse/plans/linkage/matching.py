@@ -1,63 +1,49 @@
 """Recognise stored customers who come back under a new id, despite typing errors and changed details.
 
-The method is Fellegi and Sunter's. A pair is described by how closely each detail agrees. How often the
-same person shows each level of agreement is learned from the ids that both sides have, and how often two
-strangers do from random pairs. Their ratio weighs the evidence, and the share of new ids that belong to a
-known person is estimated from the data too, so the result is a probability.
-
-Every pair whose odds could reach the threshold is weighed, and no other is formed. A stored customer enters a
-block, such as "this town and this birth month", only if agreeing on that much could be enough. Evidence is weak
-exactly where a block is crowded, so the blocks that remain are small, without any limit on their size.
+``agreement`` gives the odds of a pair. The share of new ids that belong to a known person is estimated from the
+data too, so the result is a probability.
+
+Every pair whose odds could reach the threshold is weighed. A stored customer enters a block, such as "this town and
+this birth month", only if agreeing on that much could be enough and no wider block has them already. Evidence is
+weak exactly where a block is crowded, so the blocks that remain are small, without any limit on their size. A
+newcomer is looked up only in the kinds of block that some stored customer has entered.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import standard_spelling, stored_money
-from tallyhouse.model.feed import OTHER_GENDER
-from tallyhouse.model.schema import UNKNOWN_BIRTH_DATE
 from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import lookup_join
 from tallyhouse.parallel import run_steps
-from tallyhouse.plans.linkage.identities import without_character
+from tallyhouse.plans.linkage.agreement import PRIOR_RATES, Ratios, agreement_levels, profiles, side
 from tallyhouse.plans.loads.verification import accepted_customers
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import shuffle_partitions
 
-DETAILS = ("birth_date", "town", "gender", "balance")
-# Details for which agreeing on a rare value says more than agreeing on a common one.
-FREQUENCY_WEIGHTED = ("birth_date", "town", "balance")
 # The odds, before any detail is compared, that ids which differ only in case or spaces are one person's.
 SAME_ID_ODDS = 10_000.0
 # No more than this share of the new ids is taken to be returning customers.
 MAX_RETURNING_SHARE = 0.9
-# Per detail and level of agreement, its share among pairs of one person and among strangers before any data is
-# seen. These count as ``PRIOR_PAIRS`` pairs, so a level that was never seen rules no match in or out.
-PRIOR_RATES = {
-    "birth_date": {"equal": (0.9, 0.001), "mistyped": (0.08, 0.01), "different": (0.02, 0.989)},
-    "town": {"equal": (0.8, 0.05), "misspelt": (0.1, 0.005), "different": (0.1, 0.945)},
-    "gender": {"equal": (0.97, 0.5), "different": (0.03, 0.5)},
-    "balance": {
-        "equal": (0.1, 0.001),
-        "close": (0.4, 0.08),
-        "similar": (0.25, 0.16),
-        "comparable": (0.15, 0.2),
-        "different": (0.1, 0.559),
+# What a block can ask of each detail: some levels, and keys of which the pairs at those levels share one.
+BLOCK_KEYS = {
+    "birth_date": {
+        ("equal",): ["birth_date"],
+        ("mistyped", "akin"): [f"overlay(birth_date, '??', {at})" for at in (1, 3, 5)],
+        ("swapped",): ["sort_array(split(birth_date, ''))"],
     },
+    "town": {("equal",): ["town"], ("misspelt",): ["place"]},
+    "balance": {("equal", "whole"): ["whole_balance"]},
 }
-PRIOR_PAIRS = 5
-# The levels that a block can ask for. A block that asks nothing of a detail is there for its other levels.
-BLOCKED_LEVELS = {"birth_date": ("equal", "mistyped"), "town": ("equal", "misspelt"), "balance": ("equal",)}
-
-# Per detail and level of agreement, the share of pairs that show it.
-Rates = Mapping[tuple[str, str], float]
+# A kind of block names the levels that it asks of some details. It is there for all other levels of the rest.
+KINDS = [
+    {name: levels for name, levels in zip(BLOCK_KEYS, choice) if levels}
+    for choice in itertools.product(*[[None, *asked] for asked in BLOCK_KEYS.values()])
+]
 
 
 def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -69,16 +55,14 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold lies between 0 and 1")
-    spark = incoming.sparkSession
-    new, old = run_steps(spark, lambda: materialize(_profiles(incoming)), lambda: _stored_profiles(stored))
-    population = max(old.count(), 1)
+    new, old = profiles(incoming, stored)
     newcomers = new.join(old, "customer_id", "left_anti")
 
-    same_id = materialize(_side(new, "new").join(_side(old, "old"), "customer_id").select("new", "old"))
-    ratios = _Ratios(*_agreement_rates(same_id, new, old, population), population)
+    same_id = materialize(side(new, "new").join(side(old, "old"), "customer_id").select("new", "old"))
+    ratios = Ratios.learned(same_id, new, old)
     least_odds = threshold / (1 - threshold) * (1 - MAX_RETURNING_SHARE) / MAX_RETURNING_SHARE
     best, too_unlike = run_steps(
-        spark,
+        incoming.sparkSession,
         lambda: materialize(_best_partners(newcomers, old, ratios, least_odds)),
         lambda: _share_below(same_id, ratios, least_odds),
     )
@@ -108,193 +92,90 @@ def match_customers_fuzzy(spark: SparkSession, data_dir: str, threshold: float =
     return match_customers(accepted_customers(snapshot.feed), snapshot.customers, threshold)
 
 
-def _profiles(customers: DataFrame) -> DataFrame:
-    """The details to compare, with placeholders as nulls. Balances are whole, as people leave the fraction out."""
-    return customers.select(
-        "customer_id",
-        F.nullif("birth_date", F.lit(UNKNOWN_BIRTH_DATE)).alias("birth_date"),
-        F.nullif(standard_spelling("location"), F.lit("NAN")).alias("town"),
-        F.nullif("gender", F.lit(OTHER_GENDER)).alias("gender"),
-        F.nullif(stored_money("account_balance").cast("long").cast("double"), F.lit(0.0)).alias("balance"),
-    )
-
+def _with_kinds(stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFrame:
+    """Add ``kinds``, with a bit set for each of the ``KINDS`` of block that a stored profile enters."""
+    bounds = {}
+    for name, all_levels in PRIOR_RATES.items():
+        asked = BLOCK_KEYS.get(name, {})
+        rest = [level for level in [*all_levels, "unknown"] if not any(level in levels for levels in asked)]
+        bounds |= {f"{name}_{levels[-1]}": ratios.highest(name, levels) for levels in [*asked, rest]}
 
-def _stored_profiles(customers: DataFrame) -> DataFrame:
-    """Profiles with their ``number`` in a shuffled order, and how many share their birth date, town and balance."""
-    numbered = number_rows(_profiles(customers), [F.xxhash64("customer_id"), "customer_id"], "number", start=0)
-    counted = numbered
-    for name in FREQUENCY_WEIGHTED:
-        holders = numbered.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
-        counted = lookup_join(counted, holders, name, keys_from=numbered)
-    return materialize(counted)
+    def could_suffice(kind: Mapping[str, tuple[str, ...]]) -> str:
+        product = " * ".join(f"{name}_{kind.get(name, ['unknown'])[-1]}" for name in PRIOR_RATES)
+        return f"{product} >= {least_odds * ratios.population * (1 - 1e-9)}D"
 
+    def entered(kind: Mapping[str, tuple[str, ...]]) -> str:
+        wider = [f"NOT {could_suffice(other)}" for other in KINDS if other.items() < kind.items()]
+        return " AND ".join([could_suffice(kind), *wider, *[f"{name} IS NOT NULL" for name in kind]])
 
-def _side(profiles: DataFrame, name: str, key: str = "customer_id") -> DataFrame:
-    return profiles.select(F.col("customer_id").alias(key), F.struct("*").alias(name))
+    bits = " + ".join(f"if({entered(kind)}, {1 << number}L, 0L)" for number, kind in enumerate(KINDS))
+    return stored.withColumns(bounds).withColumn("kinds", F.expr(bits)).drop(*bounds)
 
 
-def _bare_id(customer_id: str) -> Column:
-    return F.upper(F.trim(customer_id))
+def _block_entries(newcomers: DataFrame, stored: DataFrame) -> list[DataFrame]:
+    """Both sides' ids, once for each ``block``. A profile with a null in a block's key does not enter it."""
+    used, salts = stored.agg(F.bit_or("kinds")).first()[0] or 0, shuffle_partitions(stored.sparkSession)
 
+    def entries(rows: DataFrame, key: str, without_details: str) -> DataFrame:
+        blocks = ["CAST(array() AS array<long>)"]
+        for number, kind in enumerate(KINDS):
+            if used >> number & 1:
+                keys = itertools.product(*[BLOCK_KEYS[name][levels] for name, levels in kind.items()])
+                hashes = ", ".join(f"xxhash64({number}, {', '.join(parts)})" for parts in keys)
+                applies = " AND ".join([f"getbit(kinds, {number}) = 1", *[f"{name} IS NOT NULL" for name in kind]])
+                blocks.append(f"if({applies}, {f'array({hashes})' if kind else without_details}, array())")
+        return rows.selectExpr(f"customer_id AS {key}", f"explode(concat({', '.join(blocks)})) AS block")
 
-def _town_slips(town: Column) -> Column:
-    """A town as it is, without each of its characters, and without its first word.
+    # In a tiny population, a stored customer could be anybody's partner. The newcomers are then spread over salts.
+    looking = newcomers.withColumn("kinds", F.lit(used).cast("long"))
+    return [
+        entries(looking, "customer_id", f"array(pmod(xxhash64(customer_id), {salts}))"),
+        entries(stored, "stored_customer_id", f"sequence(0L, {salts - 1}L)"),
+    ]
 
-    One of these is shared after any one typing error, or if a word such as "near" was put in front.
-    """
-    positions = F.sequence(F.lit(1), F.length(town) + 1)
-    shortened = F.transform(positions, lambda at: F.xxhash64(without_character(town, at)))
-    return F.array_distinct(F.array_append(shortened, F.xxhash64(_after_first_word(town))))
-
-
-def _after_first_word(town: Column) -> Column:
-    return F.substr(town, F.instr(town, " ") + 1)
-
-
-def _blocks(wanted: Callable[[Mapping[str, str]], Column] = lambda _: F.lit(True)) -> Column:
-    """A profile's blocks for each ``wanted`` combination of levels. Pairs that agree that closely share one."""
-    born = F.col("birth_date")
-    year, month, day = F.year(born), F.month(born), F.day(born)
-    unchanged = [(year, month), (year, day), (month, day), (year, F.least(month, day), F.greatest(month, day))]
-    keys = {(name, "equal"): F.array(F.xxhash64(name)) for name in BLOCKED_LEVELS} | {
-        ("birth_date", "mistyped"): F.array(*[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(unchanged)]),
-        ("town", "misspelt"): F.col("town_slips"),
-    }
-
-    def crossed(so_far: Column, more: Column) -> Column:
-        return F.flatten(F.transform(so_far, lambda one: F.transform(more, lambda other: F.xxhash64(one, other))))
-
-    blocks = []
-    for number, choice in enumerate(itertools.product(*[(*own, None) for own in BLOCKED_LEVELS.values()])):
-        levels = {name: level for name, level in zip(BLOCKED_LEVELS, choice) if level}
-        combined, known = F.array(F.lit(number).cast("long")), wanted(levels)
-        for name, level in levels.items():
-            combined, known = crossed(combined, keys[name, level]), known & F.isnotnull(name)
-        blocks.append(F.when(known, combined).otherwise(F.array()))
-    return F.concat(*blocks)
-
-
-class _Ratios:
-    """How much likelier each level of agreement is for one person than for strangers."""
-
-    def __init__(self, same_person: Rates, strangers: Rates, population: int):
-        self.same_person, self.strangers, self.population = same_person, strangers, population
-
-    def of(self, name: str, level: str, stored: str = "") -> Column:
-        rate = self.same_person[name, level]
-        if name in FREQUENCY_WEIGHTED and level == "equal":
-            return rate * self.population / F.col(f"{stored}{name}_holders")
-        return F.lit(rate / self.strangers[name, level])
-
-    def odds(self) -> Column:
-        """For a graded pair, the odds that a returning customer is this stored one. Unknown details do not count."""
-        ratios = [
-            F.coalesce(*[F.when(F.col(name) == level, self.of(name, level, "old.")) for level in levels], F.lit(1.0))
-            for name, levels in PRIOR_RATES.items()
-        ]
-        return math.prod(ratios, start=F.lit(1 / self.population))
-
-    def highest_odds(self, levels: Mapping[str, str]) -> Column:
-        """For a stored profile, the most that ``odds`` can be with these levels and no other that a block asks for."""
-        ratios = [self.of(name, level) for name, level in levels.items()]
-        for name in set(DETAILS) - set(levels):
-            looser = set(PRIOR_RATES[name]) - set(BLOCKED_LEVELS.get(name, ()))
-            ratios.append(F.lit(max(1, *[self.same_person[name, one] / self.strangers[name, one] for one in looser])))
-        return math.prod(ratios, start=F.lit((1 + 1e-9) / self.population))
-
-
-def _agreement_levels() -> dict[str, Column]:
-    """For a pair of profiles ``new`` and ``old``: how closely each detail agrees."""
-
-    def level(name: str, **closer: Column) -> Column:
-        new, old = F.col("new")[name], F.col("old")[name]
-        graded = F.when(new.isNull() | old.isNull(), "unknown").when(new == old, "equal")
-        for label, holds in closer.items():
-            graded = graded.when(holds, label)
-        return graded.otherwise("different")
-
-    def same(new_part, old_part) -> Column:
-        return new_part("new.birth_date") == old_part("old.birth_date")
-
-    one_part_changed = sum(same(part, part).cast("int") for part in (F.year, F.month, F.day)) == 2
-    swapped = same(F.year, F.year) & same(F.month, F.day) & same(F.day, F.month)
-    new_town, old_town = F.col("new.town"), F.col("old.town")
-    overlapping = F.arrays_overlap(_town_slips(new_town), _town_slips(old_town))
-    one_slip_apart = F.when(F.levenshtein(new_town, old_town, 2) >= 0, overlapping)
-    one_word_apart = (_after_first_word(new_town) == old_town) | (new_town == _after_first_word(old_town))
-    factor = F.exp(F.abs(F.log(F.try_divide("new.balance", "old.balance"))))
-    return {
-        "birth_date": level("birth_date", mistyped=one_part_changed | swapped),
-        "town": level("town", misspelt=one_word_apart | one_slip_apart),
-        "gender": level("gender"),
-        "balance": level("balance", close=factor <= 1.25, similar=factor <= 2, comparable=factor <= 4),
-    }
-
-
-def _agreement_rates(same_id: DataFrame, incoming: DataFrame, stored: DataFrame, population: int) -> list[Rates]:
-    """The rates among pairs with the same id, and among pairs of each incoming and a random stored customer."""
-    drawn_number = F.pmod(F.xxhash64(F.lit("partner"), "customer_id"), F.lit(population))
-    drawn = _side(incoming, "new").select("new", drawn_number.alias("number"))
-    drawn = drawn.join(_side(stored, "old").select("old", "old.number"), "number").drop("number")
-    pairs = same_id.withColumn("kind", F.lit(0)).unionByName(drawn.withColumn("kind", F.lit(1)))
-    graded = pairs.withColumns(_agreement_levels()).unpivot("kind", list(DETAILS), "detail", "level")
-    counts = {tuple(key): count for *key, count in graded.groupBy("kind", "detail", "level").count().collect()}
-
-    def rates(kind: int) -> Rates:
-        found = {}
-        for name, levels in PRIOR_RATES.items():
-            seen = {one: counts.get((kind, name, one), 0) + PRIOR_PAIRS * prior[kind] for one, prior in levels.items()}
-            found |= {(name, level): count / sum(seen.values()) for level, count in seen.items()}
-        return found
-
-    return [rates(0), rates(1)]
-
-
-def _share_below(same_id: DataFrame, ratios: _Ratios, least_odds: float) -> float:
-    """The share of known pairs whose details alone would not have made them a candidate."""
-    graded = same_id.withColumns(_agreement_levels())
-    below, pairs = graded.agg(F.count_if(ratios.odds() < least_odds), F.count("*")).first()
-    return below / (pairs + 1)
 
-
-def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: _Ratios, least_odds: float) -> DataFrame:
+def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFrame:
     """Pairs ``new`` and ``old`` that include all with ``least_odds`` or more.
 
     Stored customers with equal details are one profile, under their smallest id and with their number of ``twins``.
     """
-    details = [*DETAILS, *[f"{name}_holders" for name in FREQUENCY_WEIGHTED]]
-    profiles = stored.groupBy(*details).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("twins"))
-    profiles = materialize(profiles)
-
-    def entries(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
-        slips = rows.withColumn("town_slips", _town_slips(F.col("town")))
-        return slips.select(F.col("customer_id").alias(key), F.explode(blocks).alias("block"))
+    alike = stored.groupBy(*stored.drop("customer_id", "number").columns)
+    distinct = alike.agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("twins"))
+    distinct = materialize(_with_kinds(distinct, ratios, least_odds))
+    looking, entered = _block_entries(newcomers, distinct)
+    pairs = looking.join(entered, "block").drop("block").distinct().join(side(newcomers, "new"), "customer_id")
+    return pairs.join(side(distinct, "old", "stored_customer_id"), "stored_customer_id").select("new", "old")
 
-    promising = _blocks(lambda levels: ratios.highest_odds(levels) >= least_odds)
-    met = entries(newcomers, "customer_id", _blocks()).join(entries(profiles, "stored_customer_id", promising), "block")
-    pairs = met.drop("block").distinct().join(_side(newcomers, "new"), "customer_id")
-    return pairs.join(_side(profiles, "old", "stored_customer_id"), "stored_customer_id").select("new", "old")
 
-
-def _best_partners(newcomers: DataFrame, stored: DataFrame, ratios: _Ratios, least_odds: float) -> DataFrame:
+def _best_partners(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFrame:
     """Per newcomer with partners of ``least_odds`` or more: the ``best`` of them, and the sum of all their odds."""
+    levels, odds = agreement_levels(), ratios.odds()
 
     def weighed(pairs: DataFrame, before_details: float, twins: Column) -> DataFrame:
-        return pairs.withColumns(_agreement_levels()).select(
+        return pairs.withColumns(levels).select(
             "new.customer_id",
-            (ratios.odds() * before_details).alias("odds"),
+            (odds * before_details).alias("odds"),
             F.col("old.customer_id").alias("stored_customer_id"),
-            F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in DETAILS]).alias("evidence"),
+            F.concat_ws(", ", *[F.concat(F.lit(f"{name} "), name) for name in levels]).alias("evidence"),
             twins.alias("twins"),
         )
 
     by_details = weighed(_candidates(newcomers, stored, ratios, least_odds), 1, F.col("old.twins"))
-    but_for_case = _bare_id("new.customer_id") == _bare_id("old.customer_id")
-    same_id = _side(newcomers, "new").join(_side(stored, "old"), but_for_case)
+    but_for_case = F.upper(F.trim("new.customer_id")) == F.upper(F.trim("old.customer_id"))
+    same_id = side(newcomers, "new").join(side(stored, "old"), but_for_case)
     pairs = by_details.union(weighed(same_id, SAME_ID_ODDS * ratios.population, F.lit(1)))
-    best = F.min(F.struct((-F.col("odds")).alias("rank"), "stored_customer_id", "odds", "evidence"))
-    likely = pairs.where(F.col("odds") >= least_odds).groupBy("customer_id")
-    return likely.agg(best.alias("best"), F.sum(F.col("odds") * F.col("twins")).alias("all_odds"))
+    # As a filter, this test would be pushed into the join with a copy of every level's expression for each ratio.
+    likely = F.col("odds") >= least_odds
+    best = F.min(F.when(likely, F.struct((-F.col("odds")).alias("rank"), "stored_customer_id", "odds", "evidence")))
+    all_odds = F.sum(F.when(likely, F.col("odds") * F.col("twins")))
+    return pairs.groupBy("customer_id").agg(best.alias("best"), all_odds.alias("all_odds")).where(F.isnotnull("best"))
+
+
+def _share_below(same_id: DataFrame, ratios: Ratios, least_odds: float) -> float:
+    """The share of known pairs whose details alone would not have made them a candidate."""
+    graded = same_id.withColumns(agreement_levels())
+    below, pairs = graded.agg(F.count_if(ratios.odds() < least_odds), F.count("*")).first()
+    return below / (pairs + 1)
 
 
 def _returning_share(best: DataFrame, unweighed: float, newcomers: int, iterations: int = 100) -> float:

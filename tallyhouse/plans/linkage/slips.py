@@ -16,11 +16,12 @@ from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import apply_mapping
+from tallyhouse.plans.linkage.agreement import typed_birth_digits
 from tallyhouse.plans.linkage.matching import match_customers
 from tallyhouse.sources.scratch import materialize
 
-TYPED_DETAILS = ["birth_date", "gender", "location", "account_balance"]
-THRESHOLDS = (0.5, 0.7, 0.9, 0.99)
+TYPED_DETAILS = ["birth_date", "birth_digits", "gender", "location", "account_balance"]
+THRESHOLDS = (0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 # One card holder in so many is held out: the matcher sees their details but not their id.
 HELD_OUT_ONE_IN = 2
 
@@ -34,12 +35,12 @@ def identify_slips(
     reaches ``threshold``, or null. A card that is not stored is a new person's, with probability 0. The slips
     for which ``covered`` holds, a condition on ``card_id``, are treated as if they had no id.
     """
-    columns = {"slip_id": "slip_id", "card_id": "customerid"} | customer_columns()
+    columns = {"slip_id": "slip_id", "card_id": "customerid", "birth_digits": typed_birth_digits("customerdob")}
     unnamed = F.isnull("card_id") if covered is None else F.isnull("card_id") | covered
     # Slips with equal details are matched once, under a digest that is too long to be a customer's id.
     digest = F.sha2(F.to_json(F.struct(*TYPED_DETAILS)), 256)
     keyed = {"customer_id": F.when(unnamed, digest).otherwise(F.col("card_id")), "unnamed": unnamed}
-    typed = materialize(apply_mapping(slips, columns).withColumns(keyed))
+    typed = materialize(apply_mapping(slips, columns | customer_columns()).withColumns(keyed))
 
     # A card teaches by its first slip only, or the busiest customer's mistakes would pass for everyone's.
     people = materialize(keep_first(typed.drop("card_id"), ["customer_id"], ["slip_id"]))

@@ -8,9 +8,10 @@ import re
 from collections import Counter
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.linkage import matching
+from tallyhouse.plans.linkage import agreement, matching
 from tallyhouse.plans.linkage.identities import cluster_spellings, link_people
 from tallyhouse.plans.linkage.matching import match_customers
 from tallyhouse.plans.linkage.slips import identify_slips, matching_accuracy, slip_matching_accuracy
@@ -98,16 +99,16 @@ def test_the_record_that_agrees_on_everything_wins_over_nearer_balances(spark):
 
 
 def weighing(spark, incoming: list[tuple], stored: list[tuple]):
-    new = matching._profiles(frame(spark, CUSTOMER, incoming))
-    old = matching._stored_profiles(frame(spark, CUSTOMER, stored))
+    new, old = agreement.profiles(frame(spark, CUSTOMER, incoming), frame(spark, CUSTOMER, stored))
     rates = [
-        {(name, level): both[kind] for name, levels in matching.PRIOR_RATES.items() for level, both in levels.items()}
+        {(name, level): both[kind] for name, levels in agreement.PRIOR_RATES.items() for level, both in levels.items()}
         for kind in range(2)
     ]
-    return new, old, matching._Ratios(*rates, len(stored))
+    return new, old, agreement.Ratios(*rates, old)
 
 
-def test_the_best_partner_is_that_of_all_pairs_in_crowded_blocks(spark):
+@pytest.mark.parametrize("population", [20, 400])
+def test_the_best_partner_is_that_of_all_pairs_in_crowded_blocks(spark, population):
     rng = random.Random(2)
 
     def person(key: str) -> tuple:
@@ -117,9 +118,10 @@ def test_the_best_partner_is_that_of_all_pairs_in_crowded_blocks(spark):
         balance = rng.choice([None, 500.0, round(rng.lognormvariate(7, 1), -1), round(rng.lognormvariate(7, 1), 2)])
         return key, born, rng.choice(["Male", "Female", "Other"]), town, balance
 
-    new, old, ratios = weighing(spark, [person(f"N{n}") for n in range(150)], [person(f"C{n}") for n in range(400)])
-    everyone = matching._side(new, "new").crossJoin(matching._side(old, "old"))
-    everyone = everyone.withColumns(matching._agreement_levels())
+    incoming, stored = [person(f"N{n}") for n in range(150)], [person(f"C{n}") for n in range(population)]
+    new, old, ratios = weighing(spark, incoming, stored)
+    everyone = agreement.side(new, "new").crossJoin(agreement.side(old, "old"))
+    everyone = everyone.withColumns(agreement.agreement_levels())
     likely = everyone.select("new.customer_id", ratios.odds().alias("odds")).where("odds >= 0.1")
     expected = likely.groupBy("customer_id").agg(F.max("odds").alias("odds"), F.sum("odds").alias("all_odds"))
     assert expected.count() > 75
@@ -138,6 +140,26 @@ def test_a_large_town_gives_no_quadratic_join(spark):
     new, old, ratios = weighing(spark, people("N", 2_000), people("C", 10_000))
     in_town = matching._candidates(new, old, ratios, 0.1).where("new.town = 'NORTHWICK' AND old.town = 'NORTHWICK'")
     assert in_town.count() < 0.02 * 200 * 1_000
+    looking, _ = matching._block_entries(new, matching._with_kinds(old, ratios, 0.1))
+    assert looking.count() < 25 * 2_000 and looking.groupBy("block").count().agg(F.max("count")).first()[0] <= 200
+
+
+def test_each_kind_of_slip_has_its_level(spark):
+    typed = {
+        ("17/5/62", "NORTHWICK", 1000.75): ("equal", "equal", "equal"),
+        ("47/05/1962", "near Northwick", 1000.0): ("mistyped", "misspelt", "whole"),
+        ("5/17/62", "NROTHWICK", 1200.0): ("swapped", "misspelt", "close"),
+        ("17/5/26", "NROTHWIK", 700.0): ("swapped", "misspelt", "near"),
+        ("28/5/62", "SOUTHWICK", -1000.75): ("akin", "different", "different"),
+        ("soon", "nan", None): ("unknown", "unknown", "unknown"),
+    }
+    slips = frame(spark, "customer_id string, location string, account_balance double", list(typed))
+    stored = frame(spark, CUSTOMER, [("C1", date(1962, 5, 17), "Male", "NORTHWICK", 1000.75)])
+    incoming = slips.withColumn("birth_digits", agreement.typed_birth_digits("customer_id"))
+    new, old = agreement.profiles(incoming.unionByName(stored.limit(0), allowMissingColumns=True), stored)
+    graded = agreement.side(new, "new").crossJoin(agreement.side(old, "old")).withColumns(agreement.agreement_levels())
+    found = rows_of(graded.select("new.customer_id", "birth_date", "town", "balance"))
+    assert found == sorted((slip[0], *levels) for slip, levels in typed.items())
 
 
 def test_slips_go_to_their_card_or_else_to_the_customer_whom_they_describe(spark):
@@ -156,7 +178,7 @@ def test_slips_go_to_their_card_or_else_to_the_customer_whom_they_describe(spark
         (6, None, None, None),
     ]
     evidence = found.where("slip_id = 2").first().evidence
-    assert evidence == "birth_date equal, town misspelt, gender equal, balance equal"
+    assert evidence == "birth_date equal, town misspelt, gender equal, balance whole"
 
 
 def test_accuracy_counts_each_card_holder_once(spark):
@@ -173,4 +195,4 @@ def test_accuracy_counts_each_card_holder_once(spark):
 
 def test_sample_slips_are_matched_without_their_cards(spark, medium_dir):
     (measured,) = slip_matching_accuracy(spark, medium_dir, [0.5]).collect()
-    assert measured.precision >= 0.95 and measured.recall >= 0.75
+    assert measured.precision >= 0.95 and measured.recall >= 0.9
