@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.functions import read_dollars
 from tallyhouse.model.schema import CAMPAIGN
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.sources.store import TableStore, Version
 from tallyhouse.streaming.job import STATE_ON_DISK, StreamJob, arriving_files, open_store, replay
+from tallyhouse.streaming.retractions import CHAINED_UPDATES, latest_and_replaced
 
 FIGURES = ("contacts", "decided", "subscribed", "total_balance")
-# Neighbouring ids share one entry of Spark's state, 2^7 at most, which spares a Python call for each.
-IDS_PER_ENTRY_BITS = 7
 
 
 class CampaignConversion(StreamJob):
@@ -25,38 +22,35 @@ class CampaignConversion(StreamJob):
 
     Spark's state remembers what each id last contributed and by which change. Deleted ids stay in it, so an
     older change that arrives late has no effect. A batch touches only its own ids, and adds their differences
-    to the figures. The table that the log starts from enters as changes older than any in the log.
+    to the figures. The table that the log starts from enters the first batch as changes older than any in the log.
     """
 
     table = "conversion_by_job"
     start_table = "campaign_at_start"
-    settings = STATE_ON_DISK
+    output_mode = "update"
+    settings = STATE_ON_DISK | CHAINED_UPDATES
 
     def __init__(self, store: TableStore, campaign: DataFrame):
         """``campaign`` is the table that the log starts from; it is read only the first time."""
         super().__init__(store)
         if self.table not in store:
-            start = store.stage(self.start_table, _contributions(campaign, F.lit(False), F.lit(0), F.lit(False)))
-            figures = store.stage(self.table, _summed(store.read_version(start)))
+            start = store.stage(self.start_table, _contributions(campaign, F.lit(None), F.lit(False)))
+            figures = store.stage(self.table, _summed(store.read_version(start).select("version.*")))
             store.publish({self.start_table: start, self.table: figures})
 
     def transform(self, changes: DataFrame) -> DataFrame:
         start = self.store.version(self.start_table)
-        logged = _contributions(changes, F.lit(True), F.col("change_id"), F.col("is_delete"))
-        latest = logged.mapInPandas(_latest_per_id(), logged.schema)
-        rows = latest.unionByName(arriving_files(self.store.spark, start.folders[0], start.schema))
-        figures = ", ".join(f"{name} long" for name in FIGURES)
-        entries = rows.withColumn("entry", F.shiftright("id", IDS_PER_ENTRY_BITS)).groupBy("entry")
-        return entries.applyInPandasWithState(
-            _differences(FIGURES),
-            f"job string, {figures}",
-            f"known array<struct<id long, logged boolean, change_id long, job string, {figures}>>",
-            self.output_mode,
-            GroupStateTimeout.NoTimeout,
-        )
+        logged = _contributions(changes, F.col("change_id"), F.col("is_delete"))
+        versions = logged.union(arriving_files(self.store.spark, start.folders[0], start.schema))
+        signed = [
+            F.struct(f"{version}.job", *[(sign * F.col(version)[name]).alias(name) for name in FIGURES])
+            for version, sign in (("latest", 1), ("replaced", -1))
+        ]
+        return latest_and_replaced(versions, CAMPAIGN.key, "version").select(F.inline(F.array(*signed)))
 
     def stage(self, batch: DataFrame, batch_id: int) -> Mapping[str, Version]:
-        return {self.table: self.store.stage(self.table, _summed(self.result().unionByName(batch)))}
+        figures = self.result().unionByName(batch) if batch_id else batch
+        return {self.table: self.store.stage(self.table, _summed(figures))}
 
 
 def stream_campaign_conversion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -65,53 +59,13 @@ def stream_campaign_conversion(spark: SparkSession, data_dir: str, target: str |
     return replay(CampaignConversion(open_store(spark, target), snapshot.campaign), snapshot.campaign_changes)
 
 
-def _contributions(rows: DataFrame, logged: Column, change_id: Column, is_delete: Column) -> DataFrame:
-    """What each campaign row adds to its job's figures, after the columns that order an id's versions."""
+def _contributions(rows: DataFrame, change_id: Column, is_delete: Column) -> DataFrame:
+    """Each row's key and ``version``: its change, by which versions sort, and what it adds to its job's figures."""
     amounts = [F.lit(1), F.isnotnull("subscribed_deposit"), F.col("subscribed_deposit"), read_dollars("balance")]
     added = [F.coalesce(F.when(~is_delete, amount.cast("long")), F.lit(0)) for amount in amounts]
-    versions = rows.select(CAMPAIGN.key, logged, change_id.cast("long"), "job", *added)
-    return versions.toDF("id", "logged", "change_id", "job", *FIGURES)
-
-
-def _latest_per_id() -> Callable:
-    """Keeps each id's last change of every chunk of rows, so that a much changed id does not fill one task.
-
-    A stream cannot be aggregated ahead of a state function, so this stands in for Spark's partial aggregation.
-    """
-
-    def latest(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (chunk.sort_values("change_id").drop_duplicates("id", keep="last") for chunk in chunks)
-
-    return latest
-
-
-def _differences(figures: tuple[str, ...]) -> Callable:
-    """The state function. It refers to nothing of this library, so executors need not have it installed."""
-
-    def update(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {row[0]: tuple(row) for row in state.get[0]} if state.exists else {}
-        differences = {}
-
-        def count(version: tuple, sign: int) -> None:
-            sums = differences.get(version[3], [0] * len(figures))
-            differences[version[3]] = [total + sign * amount for total, amount in zip(sums, version[4:])]
-
-        for rows in arrivals:
-            for version in zip(*[rows[name].tolist() for name in ("id", "logged", "change_id", "job", *figures)]):
-                earlier = known.get(version[0])
-                # The starting rows are in the figures from the outset, also if they reach the state late.
-                if not version[1]:
-                    count(version, -1)
-                if earlier is None or version[1:3] > earlier[1:3]:
-                    known[version[0]] = version
-                    count(version, 1)
-                    if earlier:
-                        count(earlier, -1)
-        state.update((list(known.values()),))
-        if changed := [(job, *sums) for job, sums in differences.items() if any(sums)]:
-            yield pd.DataFrame(changed, columns=["job", *figures])
-
-    return update
+    named = [amount.alias(name) for name, amount in zip(FIGURES, added)]
+    version = F.struct(change_id.cast("long").alias("change_id"), "job", *named)
+    return rows.select(CAMPAIGN.key, version.alias("version"))
 
 
 def _summed(figures: DataFrame) -> DataFrame:

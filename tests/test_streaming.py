@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -156,6 +157,43 @@ def test_an_older_change_has_no_effect_even_after_a_delete(store, tmp_path):
     assert catch_up(job, changes) == [("carer", 2, 0, 0, 13)]
 
 
+def test_every_batch_takes_back_what_it_replaces_also_after_a_crash(store, tmp_path):
+    class Crashing(CampaignConversion):
+        def write_once(self, batch, batch_id):
+            super().write_once(batch, batch_id)
+            raise RuntimeError("the application is lost")
+
+    rng, latest = random.Random(1), {key: (-1, False, "clerk") for key in range(4)}
+    start = [{"loan_data_id": key, "job": "clerk", "balance": "$-1"} for key in latest]
+    start = snapshots.table_frame(store.spark, "marketing_campaign_deposit", start)
+    changes = Inbox(store.spark, tmp_path, "campaign_changes")
+    numbers = sorted(range(60), key=lambda n: rng.gauss(n, 15))
+    for batch in range(5):
+        drawn = [(n, rng.random() < 0.2, rng.randrange(7), rng.choice(["clerk", "carer"])) for n in numbers[:12]]
+        del numbers[:12]
+        columns = "change_id", "is_delete", "loan_data_id", "job"
+        changes.drop(*[dict(zip(columns, row), balance=f"${row[0]}") for row in drawn * 2])
+        for number, is_delete, key, job in drawn:
+            latest[key] = max(latest.get(key, ()), (number, is_delete, job))
+        if batch in (0, 3):
+            with pytest.raises(StreamingQueryException, match="the application is lost"):
+                catch_up(Crashing(store, start), changes)
+        kept = {job: [n for n, gone, own in latest.values() if own == job and not gone] for job in ("carer", "clerk")}
+        expected = [(job, len(own), 0, 0, sum(own)) for job, own in kept.items() if own]
+        assert catch_up(CampaignConversion(store, start), changes) == expected
+
+
+def test_campaign_changes_take_one_shuffle_and_no_python(store, tmp_path, capsys):
+    changes = Inbox(store.spark, tmp_path, "campaign_changes")
+    changes.drop({"change_id": 1, "is_delete": False, "loan_data_id": 1})
+    job = CampaignConversion(store, snapshots.table_frame(store.spark, "marketing_campaign_deposit", []))
+    query = job.start(changes.stream, availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "partial_max" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_the_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch):
     batches, session = 34, session_with(spark, {"spark.sql.shuffle.partitions": "1"})
     tables = "bank_feed", "customer_deletions", "campaign_changes"
