@@ -29,6 +29,7 @@ from tallyhouse.functions.numbers import (
     share,
     stored_money,
 )
+from tallyhouse.functions.pseudonyms import hmac_sha256
 from tallyhouse.functions.text import (
     cut_padding,
     empty_as_null,
@@ -50,6 +51,7 @@ __all__ = [
     "epoch_seconds",
     "exceeds",
     "floor_divide",
+    "hmac_sha256",
     "is_clock_time",
     "money_sum",
     "names_where",

@@ -28,6 +28,12 @@ CUSTOMER_DETAILS = ["birth_date", "gender", "location", "account_balance"]
 AS_MONEY = {"account_balance": stored_money, "transaction_amount": stored_money}
 
 
+def merged_rows(stored: DataFrame, batch: DataFrame, table: Table, load_time: datetime) -> DataFrame:
+    """A table's rows after a batch with one row per key, each with its ``action``."""
+    typed = batch.withColumns({name: F.col(name).cast(table.field(name).type) for name in batch.columns})
+    return upsert(stored, typed, table.key, load_time, AS_MONEY)
+
+
 def merge_into(
     warehouse: FolderWarehouse,
     table: Table,
@@ -41,10 +47,9 @@ def merge_into(
     The ``faulty`` rows that were kept out of the batch go to ``rejects``. Neither is published before both are
     written. The action stays in the written files as a record of this merge, but is no column of the table.
     """
-    typed = batch.withColumns({name: F.col(name).cast(table.field(name).type) for name in batch.columns})
     merged, set_aside = run_steps(
         warehouse.spark,
-        lambda: warehouse.write(table, upsert(warehouse.read(table), typed, table.key, load_time, AS_MONEY)),
+        lambda: warehouse.write(table, merged_rows(warehouse.read(table), batch, table, load_time)),
         lambda: rejects.stage(table.name, faulty),
     )
     with rejects.publishing({table.name: set_aside}):
