@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import posixpath
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +19,16 @@ from tallyhouse.sources.store import PARQUET, Layout
 class PlainTables:
     """Tables at ``<root>/<name>``. New rows are written beside them, under ``_work``, and then swapped in.
 
-    The swap is two renames per table, so a reader at that moment may have to try again, and a run that is
-    killed there is run again. Where readers must never wait, use a ``TableStore``.
+    Tables are swapped one at a time, by two renames each, so a reader at that moment may have to try again. Where
+    readers must never wait, use a ``TableStore``. A journal names all renames before the first is made, so a swap
+    that was killed can be finished or undone by a later run. One application publishes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = PARQUET):
         self.spark, self.layout = spark, layout
         self._files = Files(spark)
         self.root = self._files.qualified(root)
+        self._journal = f"{self.root}/_swaps/open.json"
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -36,28 +41,48 @@ class PlainTables:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Write all the tables, and only then swap them in. After a failure the earlier ones are in place.
 
-        Replaced tables that this run wrote are removed. Those of other runs are kept under ``_replaced``.
+        A swap that an earlier run left open is finished first. Replaced tables that this run wrote are removed.
+        Those of other runs are kept under ``_replaced``.
         """
         files = self._files
+        self.recover()
         staged = {name: files.new_folder(f"{self.root}/_work") for name in tables}
-        replaced = {name: files.new_folder(f"{self.root}/_replaced/{name}") for name in tables}
-        moves = [(self.location(name), replaced[name]) for name in tables if files.exists(self.location(name))]
-        moves += [(staged[name], self.location(name)) for name in tables]
-        done = []
+        writes = {name: posixpath.basename(folder) for name, folder in staged.items()}
         try:
             run_together(self.spark, lambda name: self.layout.write(tables[name], staged[name]), tables)
-            for source, target in moves:
-                files.move(source, target)
-                done.append((source, target))
+            files.create_text(self._journal, json.dumps(writes))
+            self.recover()
         except BaseException:
-            for source, target in reversed(done):
-                files.move(target, source)
-            for folder in staged.values():
+            self.recover(undo=True)
+            for folder in filter(files.is_own, staged.values()):
                 files.remove(folder)
             raise
-        for folder in filter(files.is_own, replaced.values()):
+        for folder in filter(files.is_own, (self._aside(*write) for write in writes.items())):
             files.remove(folder)
 
+    def recover(self, *, undo: bool = False) -> bool:
+        """Finish the swap that is open, or ``undo`` it, and tell whether there was one. Nothing is removed.
+
+        How far each table has come shows in which of its folders exist. So this may be stopped at any point too,
+        and then be run again in either direction.
+        """
+        files = self._files
+        if not files.exists(self._journal):
+            return False
+        for name, write in json.loads(files.read_text(self._journal)).items():
+            location, staged, aside = self.location(name), f"{self.root}/_work/{write}", self._aside(name, write)
+            if undo:
+                if not files.exists(staged):
+                    files.move(location, staged)
+                if files.exists(aside):
+                    files.move(aside, location)
+            elif files.exists(staged):
+                if files.exists(location):
+                    files.move(location, aside)
+                files.move(staged, location)
+        files.move(self._journal, f"{self.root}/_swaps/{'undone' if undo else 'done'}-{uuid.uuid4().hex}.json")
+        return True
+
     def register(self, name: str, database: str | None = None) -> None:
         """Make a table queryable by its name: as a view of this session, or as an external table of ``database``."""
         if database is None:
@@ -67,3 +92,6 @@ class PlainTables:
         if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, self.location(name), self.layout.format, **self.layout.options)
         self.spark.catalog.refreshTable(table)
+
+    def _aside(self, name: str, write: str) -> str:
+        return f"{self.root}/_replaced/{name}/{write}"
