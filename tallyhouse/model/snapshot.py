@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +48,10 @@ class Snapshot:
         """The sources that the given warehouse tables are mapped from."""
         return {name: self.feed if name == FEED else self.table(name) for name in {SOURCE_OF[t] for t in tables}}
 
-    def feed_as_files(self) -> str:
-        """Put the feed back into the CSV files in which it is delivered, and return their folder."""
+    def feed_as_files(self, last_delivery: date | None = None) -> str:
+        """Put the feed, or its part up to a day, back into the CSV files in which it came, and return their folder."""
         folder = temporary_folder(self.spark)
-        write_feed(self.feed, folder)
+        write_feed(self.feed.where(self.feed["delivery_date"] <= last_delivery) if last_delivery else self.feed, folder)
         return folder
 
     def feed_from_files(self) -> DataFrame:

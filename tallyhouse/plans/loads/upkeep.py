@@ -18,9 +18,8 @@ from tallyhouse.operators.audit import row_counts, side_by_side, stack
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.tables import Table
-from tallyhouse.plans.loads.warehouse import MONEY_COLUMNS, open_target, start_from
+from tallyhouse.plans.loads.warehouse import open_target, start_from, stored_figures
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Version
 
 log = logging.getLogger(__name__)
 
@@ -72,32 +71,39 @@ def delete_customers_cascade(spark: SparkSession, data_dir: str, target: str | N
     )
 
 
+def lingering_customers(warehouse: FolderWarehouse, requests: DataFrame) -> DataFrame:
+    """The ids named in ``requests`` that have gone from a table, but that one of its files still holds."""
+
+    def gone_from(table: Table) -> DataFrame:
+        in_files = warehouse.store.read_written(table.name, table.schema).select(CUSTOMERS.key).distinct()
+        current = warehouse.read(table).select(CUSTOMERS.key).distinct()
+        return in_files.join(requests, CUSTOMERS.key, "left_semi").join(current, CUSTOMERS.key, "left_anti")
+
+    return gone_from(CUSTOMERS).union(gone_from(TRANSACTIONS)).distinct()
+
+
 def purge_replaced_data(
     spark: SparkSession, data_dir: str, target: str | None = None, retention: timedelta = timedelta(0)
 ) -> DataFrame:
     """Delete the requested customers, purge the replaced files, and prove that none of them holds a trace.
 
-    A rewrite is left unpublished on purpose, to show that the leftovers of stopped runs go too.
+    A rewrite is left unpublished on purpose, to show that the leftovers of stopped runs go too. Traces are
+    counted from the files themselves, so those that an earlier run's deletion left behind are reported as well.
     """
     snapshot, tables = Snapshot(spark, data_dir), (CUSTOMERS, TRANSACTIONS)
     warehouse = _stored_copy(snapshot, target, *tables)
     before = materialize(row_counts({table.name: warehouse.read(table) for table in tables}, name="rows_before"))
-    requested = snapshot.deletion_requests.select(CUSTOMERS.key)
-    deleted = materialize(warehouse.read(CUSTOMERS).select(CUSTOMERS.key).join(requested, CUSTOMERS.key, "left_semi"))
-    warehouse.delete({CUSTOMERS: deleted})
+    warehouse.delete({CUSTOMERS: snapshot.deletion_requests})
     warehouse.store.stage_all({table.name: warehouse.read(table) for table in tables})
     if left := warehouse.store.purge(retention):
         log.warning("these folders of other runs are no longer needed, but were left: %s", ", ".join(left))
+    lingering = materialize(lingering_customers(warehouse, snapshot.deletion_requests).withColumn("trace", F.lit(True)))
 
     def figures(table: Table) -> list[DataFrame]:
-        name, money = F.lit(table.name).alias("table_name"), money_sum(stored_money(MONEY_COLUMNS[table]))
-        folders = warehouse.store.written_folders(table.name)
-        in_files = warehouse.store.read_version(Version(table.schema, tuple(folders)))
-        traced = lookup_join(in_files.select(CUSTOMERS.key), deleted.withColumn("trace", F.lit(True)), CUSTOMERS.key)
-        return [
-            warehouse.read(table).agg(name, F.count("*").alias("stored_rows"), money.alias("money_total")),
-            traced.agg(name, F.count("*").alias("file_rows"), F.count("trace").alias("trace_rows")),
-        ]
+        in_files = warehouse.store.read_written(table.name, table.schema).select(CUSTOMERS.key)
+        counts = F.count("*").alias("file_rows"), F.count("trace").alias("trace_rows")
+        traced = lookup_join(in_files, lingering, CUSTOMERS.key).agg(F.lit(table.name).alias("table_name"), *counts)
+        return [stored_figures(warehouse, table), traced]
 
     report = side_by_side([before, *[part for table in tables for part in figures(table)]], "table_name")
     deleted_rows = (F.col("rows_before") - F.col("stored_rows")).alias("deleted_rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +40,25 @@ def start_from(snapshot: Snapshot, warehouse: FolderWarehouse, *tables: Table) -
         warehouse.store.attach(snapshot.stored_paths(*missing))
 
 
+def delivered_sources(snapshot: Snapshot, last_delivery: date | None = None) -> dict[str, DataFrame]:
+    """The four sources, with the feed read from the CSV files that had arrived by a day, or from all of them."""
+    return read_sources(snapshot.spark, snapshot.folder, snapshot.feed_as_files(last_delivery), **LOSSLESS)
+
+
+def stored_figures(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One row with a table's name, its ``stored_rows`` and their ``money_total``."""
+    money = money_sum(stored_money(MONEY_COLUMNS[table]) if table in MONEY_COLUMNS else F.lit(0)).alias("money_total")
+    return warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("stored_rows"), money)
+
+
 def load_report(loads: Mapping[Table, Load], warehouse: Warehouse, rejects: TableStore) -> DataFrame:
     """Per table: its source rows, the rows and money read back from the warehouse, and its rejected rows."""
 
     def figures(table: Table) -> list[DataFrame]:
         name = F.lit(table.name).alias("table_name")
-        money = stored_money(MONEY_COLUMNS[table]) if table in MONEY_COLUMNS else F.lit(0)
         return [
             loads[table].mapped.agg(name, F.sum(SOURCE_ROWS).alias("source_rows")),
-            warehouse.read(table).agg(name, F.count("*").alias("stored_rows"), money_sum(money).alias("money_total")),
+            stored_figures(warehouse, table),
             rejects.read(table.name).agg(name, F.count("*").alias("rejected_rows")),
         ]
 
@@ -83,7 +93,7 @@ def refresh_warehouse(
     """Replace all five tables from the four sources, set faulty rows aside, and report rows and money."""
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS, TRANSACTIONS)
-    loads = refresh(_delivered_sources(snapshot), warehouse, rejects, load_time=load_time)
+    loads = refresh(delivered_sources(snapshot), warehouse, rejects, load_time=load_time)
     return load_report(loads, warehouse, rejects)
 
 
@@ -127,7 +137,7 @@ def restart_stopped_refresh(
     """Recovery drill: stop a refresh midway, run it again, clear what it left, and check keys and references."""
     snapshot, (warehouse, rejects) = Snapshot(spark, data_dir), open_target(spark, target)
     start_from(snapshot, warehouse, CUSTOMERS, TRANSACTIONS)
-    sources = _delivered_sources(snapshot)
+    sources = delivered_sources(snapshot)
     try:
         refresh(sources, _InterruptedWarehouse(spark, warehouse.store.root), rejects, load_time=load_time)
     except DrillInterruption as error:
@@ -183,7 +193,3 @@ def _load(
     warehouse, rejects = open_target(spark, target)
     refresh(sources, warehouse, rejects, tables, load_time=load_time)
     return warehouse.read(tables[-1])
-
-
-def _delivered_sources(snapshot: Snapshot) -> dict[str, DataFrame]:
-    return read_sources(snapshot.spark, snapshot.folder, snapshot.feed_as_files(), **LOSSLESS)

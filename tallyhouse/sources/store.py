@@ -210,6 +210,10 @@ class TableStore:
         parent = f"{self.root}/{name}"
         return [f"{parent}/{folder}" for folder in self._files.names_in(parent) if _WRITTEN_FOLDER.fullmatch(folder)]
 
+    def read_written(self, name: str, schema: StructType) -> DataFrame:
+        """The rows in all the ``written_folders`` of a Parquet table without partitions."""
+        return self.read_version(Version(schema, tuple(self.written_folders(name))))
+
     def retired_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
         """Replaced versions and the writes of stopped runs that no table has needed for ``retention``."""
         since, manifest, used = time.time() - retention.total_seconds(), self._manifest(), set()
