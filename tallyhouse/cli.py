@@ -9,7 +9,7 @@ import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import LATEST_YEAR
 from tallyhouse.jobs import all_jobs
@@ -17,13 +17,16 @@ from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, TABLES, TRANSACTIONS
 from tallyhouse.model.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
 from tallyhouse.plans.loads.publishing import publish_tables
 from tallyhouse.plans.loads.refresh import ConstraintViolation, read_sources, refresh
+from tallyhouse.plans.loads.schedule import RecordedRefresh
 from tallyhouse.plans.loads.verification import spot_checks
 from tallyhouse.plans.loads.warehouse import integrity_report, load_report
+from tallyhouse.plans.marts.masking import MIN_GROUP, publish_masked
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.plain import PlainTables
 from tallyhouse.sources.store import TableStore
 
 LOCATION_HELP = "a folder or a JDBC URL, with TALLYHOUSE_{0}_USER, _PASSWORD and _DRIVER in the environment"
+MASK_SECRET = "TALLYHOUSE_MASK_SECRET"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,10 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     spark = _session()
-    marketing = _database(options.marketing, "MARKETING") or options.marketing
-    sources = read_sources(
-        spark, marketing, options.feed, schema=options.schema, multiLine=str(options.multi_line).lower()
-    )
+    sources = _sources(spark, options)
     warehouse, rejects = _warehouse(spark, options, create_missing=True), TableStore(spark, options.rejects)
     try:
         loads = refresh(
@@ -55,6 +55,17 @@ def _refresh(options: argparse.Namespace) -> int:
     return 0
 
 
+def _scheduled(options: argparse.Namespace) -> int:
+    spark, settings = _session(), {"strict": options.strict, "latest_year": options.latest_year}
+    runs = RecordedRefresh(spark, options.target)
+    try:
+        number = runs.run(lambda: _sources(spark, options), options.load_time or datetime.now(), **settings)
+    except ConstraintViolation:
+        return 1
+    runs.history().where(f"run_no = {number}").show(truncate=False)
+    return 0
+
+
 def _verify(options: argparse.Namespace) -> int:
     warehouse = _warehouse(_session(), options, create_missing=False)
     report = integrity_report(warehouse).cache()
@@ -71,6 +82,21 @@ def _publish(options: argparse.Namespace) -> int:
     return 0
 
 
+def _mask(options: argparse.Namespace) -> int:
+    if not (secret := os.environ.get(MASK_SECRET)):
+        raise SystemExit(f"set {MASK_SECRET} to the secret from which the pseudonyms are made")
+    spark = _session()
+    customers, transactions = map(_warehouse(spark, options, create_missing=False).read, (CUSTOMERS, TRANSACTIONS))
+    publish_masked(customers, transactions, PlainTables(spark, options.to), secret, options.min_group)
+    return 0
+
+
+def _recover(options: argparse.Namespace) -> int:
+    was_open = PlainTables(_session(), options.published).recover(undo=options.undo)
+    print(f"the open swap was {'undone' if options.undo else 'finished'}" if was_open else "no swap was open")
+    return 0
+
+
 def _retired(options: argparse.Namespace) -> int:
     for folder in TableStore(_session(), options.store).retired_folders(timedelta(hours=options.retention_hours)):
         print(folder)
@@ -107,6 +133,12 @@ def _database(location: str, role: str) -> Database | None:
     return Database(location, {name: value for name, value in given.items() if value})
 
 
+def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    marketing = _database(options.marketing, "MARKETING") or options.marketing
+    multi_line = str(options.multi_line).lower()
+    return read_sources(spark, marketing, options.feed, schema=options.schema, multiLine=multi_line)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace, *, create_missing: bool) -> Warehouse:
     if database := _database(options.warehouse, "WAREHOUSE"):
         return DatabaseWarehouse(spark, database, schema=options.schema, create_missing=create_missing)
@@ -117,20 +149,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    stored = argparse.ArgumentParser(add_help=False)
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--schema", help="the schema of the database tables")
+    rules.add_argument("--latest-year", type=int, default=LATEST_YEAR, help="later years belong to the century before")
+    stored = argparse.ArgumentParser(add_help=False, parents=[rules])
     stored.add_argument("--warehouse", required=True, help=LOCATION_HELP.format("WAREHOUSE"))
-    stored.add_argument("--schema", help="the schema of the database tables")
-    stored.add_argument("--latest-year", type=int, default=LATEST_YEAR, help="later years belong to the century before")
-
-    command = commands.add_parser("refresh", parents=[stored], help="replace the five tables from the sources")
-    command.add_argument("--marketing", required=True, help=LOCATION_HELP.format("MARKETING"))
-    command.add_argument("--feed", required=True, help="a CSV file or a folder of them")
-    command.add_argument("--multi-line", action="store_true", help="quoted feed fields may hold line breaks")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("--marketing", required=True, help=LOCATION_HELP.format("MARKETING"))
+    loading.add_argument("--feed", required=True, help="a CSV file or a folder of them")
+    loading.add_argument("--multi-line", action="store_true", help="quoted feed fields may hold line breaks")
+    loading.add_argument("--strict", action="store_true", help="publish nothing if any row breaks a constraint")
+    loading.add_argument("--load-time", type=datetime.fromisoformat, help="the audit time of new rows; now by default")
+
+    command = commands.add_parser("refresh", parents=[stored, loading], help="replace the five tables from the sources")
     command.add_argument("--rejects", required=True, help="the folder for rows that break constraints")
-    command.add_argument("--strict", action="store_true", help="publish nothing if any row breaks a constraint")
-    command.add_argument("--load-time", type=datetime.fromisoformat, help="the audit time of new rows; now by default")
     command.set_defaults(command=_refresh)
 
+    command = commands.add_parser("scheduled", parents=[rules, loading], help="refresh, and add the run to a history")
+    command.add_argument("--target", required=True, help="the folder that holds warehouse, rejects and history")
+    command.set_defaults(command=_scheduled)
+
     command = commands.add_parser("verify", parents=[stored], help="check a warehouse's counts, keys and ranges")
     command.set_defaults(command=_verify)
 
@@ -139,6 +177,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database", help="a database of Spark's catalog in which to register the tables")
     command.set_defaults(command=_publish)
 
+    command = commands.add_parser("mask", parents=[stored], help=f"publish a masked copy, keyed by {MASK_SECRET}")
+    command.add_argument("--to", required=True, help="the folder that gets the two masked tables")
+    command.add_argument("--min-group", type=int, default=MIN_GROUP, help="details that fewer people share are hidden")
+    command.set_defaults(command=_mask)
+
+    command = commands.add_parser("recover", help="finish a publication that was killed while it swapped its tables")
+    command.add_argument("--published", required=True, help="the folder of the published tables")
+    command.add_argument("--undo", action="store_true", help="put the earlier tables back instead")
+    command.set_defaults(command=_recover)
+
     command = commands.add_parser("retired", help="list the folders of a store that no table needs any more")
     command.add_argument("--store", required=True, help="the folder of a warehouse, of rejected rows or of a stream")
     command.add_argument("--retention-hours", type=float, default=24, help="leave out what was needed this recently")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import os
+import subprocess
+import sys
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
@@ -10,6 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.plans.loads.files import export_transaction_extract
 from tallyhouse.plans.loads.publishing import publish_warehouse_tables
 from tallyhouse.plans.loads.upkeep import purge_replaced_data
@@ -62,6 +67,41 @@ def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path, monkeypatc
     assert [published.read(name).count() for name in "ab"] == [1, 2]
 
 
+@pytest.mark.parametrize("undo", [False, True])
+@pytest.mark.parametrize("renames", range(6))
+def test_a_swap_killed_after_any_rename_is_finished_or_undone(spark, tmp_path, monkeypatch, renames, undo):
+    published, move, calls = PlainTables(spark, str(tmp_path)), Files.move, itertools.count()
+    published.replace({"a": spark.range(1), "b": spark.range(2)})
+
+    def move_until_killed(files, source, target):
+        if next(calls) >= renames:
+            raise SystemExit("killed")
+        move(files, source, target)
+
+    def sizes() -> dict[str, int]:
+        return {path.name: len(plainly_read(path / "*.parquet")) for path in tmp_path.glob("[abc]")}
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "move", move_until_killed)
+        published.replace({"a": spark.range(5), "c": spark.range(6), "b": spark.range(7)})
+    assert "a" in sizes() or "b" in sizes()
+
+    # A new process has made no folder of its own.
+    monkeypatch.setattr("tallyhouse.sources.files._own_folders", set())
+    assert main(["recover", "--published", str(tmp_path), *["--undo"] * undo]) == 0
+    assert sizes() == ({"a": 1, "b": 2} if undo else {"a": 5, "b": 7, "c": 6})
+    assert not published.recover()
+
+
+def test_the_next_publication_finishes_an_open_swap(spark, tmp_path, monkeypatch):
+    published = PlainTables(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "move", lambda *_: sys.exit("killed"))
+        published.replace({"a": spark.range(1), "b": spark.range(2)})
+    published.replace({"b": spark.range(3)})
+    assert [published.read(name).count() for name in "ab"] == [1, 3]
+
+
 def test_a_table_of_another_run_is_replaced_but_not_removed(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "a"))
     published, database = PlainTables(spark, str(tmp_path)), f"published_{uuid.uuid4().hex}"
@@ -73,13 +113,28 @@ def test_a_table_of_another_run_is_replaced_but_not_removed(spark, tmp_path):
     assert plainly_read(tmp_path / "_replaced/a/*/*.parquet") == [(0,), (1,), (2,)]
 
 
-def test_after_a_purge_no_file_holds_a_deleted_customer(spark, tmp_path):
-    data_dir = snapshots.write(
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    return snapshots.write(
         tmp_path,
         dw_customers=[{"customer_id": "C1", "account_balance": 5.0}, {"customer_id": "C2", "account_balance": 1.005}],
         dw_transactions=[{"transaction_id": f"T{n}", "customer_id": f"C{n % 2 + 1}"} for n in range(5)],
         customer_deletions=[{"customer_id": "C1"}],
     )
+
+
+def test_a_second_process_reports_the_traces_that_the_first_one_left(spark, data_dir, tmp_path):
+    purge_replaced_data(spark, data_dir, f"{tmp_path}/store", retention=timedelta(hours=1))
+    arguments = ["--data-dir", data_dir, "--target", f"{tmp_path}/store", "--output", f"{tmp_path}/report"]
+    settings = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    command = [sys.executable, "-m", "tallyhouse", "run", "purge_replaced_data", *arguments]
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": settings}
+    subprocess.run(command, env=environment, cwd=Path(__file__).parent.parent, check=True, timeout=600)
+    found = plainly_read(tmp_path / "report/*.parquet", "table_name, deleted_rows, file_rows, trace_rows")
+    assert found == [("customers", 0, 5, 1), ("transactions", 0, 11, 3)]
+
+
+def test_after_a_purge_no_file_holds_a_deleted_customer(spark, data_dir, tmp_path):
     kept = purge_replaced_data(spark, data_dir, f"{tmp_path}/kept", retention=timedelta(hours=1))
     assert rows_of(kept.select("file_rows", "trace_rows")) == [(4, 1), (9, 3)]
     purged = purge_replaced_data(spark, data_dir, f"{tmp_path}/purged")
