@@ -1,12 +1,13 @@
 """Turn raw text and web pages into training data for language models, on Spark.
 
-Each operator has its own module and works on any DataFrame of texts:
+Each operator has its own module and works on any DataFrame:
 
-- ``html``: the main text of web pages.
+- ``urls`` and ``html``: which web pages to take, and their main text.
 - ``language``, ``quality`` and ``toxicity``: models that are trained on the corpus and score every text.
 - ``exact_dedup``, ``jaccard`` and ``substrings``: exact copies, near copies and repeated passages.
 - ``decontamination``: passages of benchmarks.
 - ``token_counts`` and ``packing``: tokens per section, and training windows of a set mixture.
+- ``phrases`` and ``clustering``: the collocations of a corpus, and the clusters of its embeddings.
 
 ``queries`` applies them to the tables of a snapshot. Nothing else in the library depends on this package.
 """

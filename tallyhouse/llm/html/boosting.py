@@ -13,8 +13,6 @@ import numpy as np
 from tallyhouse.llm.logistic import sigmoid
 
 BINS = 32
-# A tree chooses its splits on about this many rows, drawn in proportion to their errors and weighted to match.
-ROWS_PER_TREE = 8_000
 # All trees score this many rows before the next ones are touched.
 ROWS_IN_CACHE = 4_096
 
@@ -37,16 +35,27 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, *, trees: int = 90, depth: int = 6, rate: float = 0.3, penalty: float = 2.0
+    rows: np.ndarray,
+    labels: np.ndarray,
+    *,
+    trees: int = 90,
+    depth: int = 6,
+    rate: float = 0.3,
+    penalty: float = 2.0,
+    rows_per_tree: int = 8_000,
 ) -> BoostedTrees:
-    """Each tree takes a Newton step on the logistic loss, choosing its splits by their second-order gain."""
+    """Each tree takes a Newton step on the logistic loss, choosing its splits by their second-order gain.
+
+    The gains are estimated from about ``rows_per_tree`` rows, drawn in proportion to their errors and weighted to
+    match. The leaves are fitted on all rows.
+    """
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.column_stack([np.searchsorted(own, column).astype(np.uint8) for own, column in zip(edges, rows.T)])
     logits, fitted, draws = np.zeros(len(rows)), [], np.random.default_rng(0)
     for _ in range(trees):
         chances = sigmoid(logits)
         gradient, curvature = chances - labels, chances * (1 - chances)
-        rates = np.minimum(np.abs(gradient) * ROWS_PER_TREE / max(np.abs(gradient).sum(), 1e-300), 1)
+        rates = np.minimum(np.abs(gradient) * rows_per_tree / max(np.abs(gradient).sum(), 1e-300), 1)
         drawn = np.flatnonzero(draws.random(len(rows)) < rates)
         weighted = gradient[drawn] / rates[drawn], curvature[drawn] / rates[drawn]
         features, cuts = _splits(bins[drawn], *weighted, depth, penalty)
