@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import LATEST_YEAR, cut_padding, floor_divide, read_dollars
 from tallyhouse.model import feed as feed_model
 from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TRANSACTIONS
-from tallyhouse.operators.dedup import count_copies, keep_first
+from tallyhouse.operators.constraints import copies_and_conflicts
+from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.tables import Table, apply_mapping, cut_to_limits, require_columns
 
 FEED = "bank_feed"
@@ -27,6 +28,8 @@ SOURCE_OF = {
 
 # The number of source rows that a mapped row stands for.
 SOURCE_ROWS = "source_rows"
+# Whether the feed has a different transaction under the same id.
+CONFLICTING = "conflicting"
 DAYS_PER_YEAR = 365
 
 # Some marketing databases name these columns with SQL's reserved words; both spellings are accepted.
@@ -91,7 +94,7 @@ def map_table(
 ) -> DataFrame:
     """The candidate rows of a warehouse table, with ``source_rows``.
 
-    A transaction that the feed merely sent again counts once, unless ``keep_repeats``.
+    Unless ``keep_repeats``, a transaction that the feed merely sent again counts once, and may be ``conflicting``.
     """
     source = sources[SOURCE_OF[table]]
     if table == CUSTOMERS:
@@ -99,7 +102,7 @@ def map_table(
     if table == TRANSACTIONS:
         rows = map_transactions(source, latest_year)
         if not keep_repeats:
-            return count_copies(rows, SOURCE_ROWS)
+            return copies_and_conflicts(rows, table.key, SOURCE_ROWS, CONFLICTING)
     else:
         rows = map_campaign(source) if table == CAMPAIGN else map_lookup(source, table)
     return rows.withColumn(SOURCE_ROWS, F.lit(1).cast("long"))

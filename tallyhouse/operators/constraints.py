@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import exceeds, names_where
+from tallyhouse.operators.dedup import count_copies
+from tallyhouse.operators.groups import Groups, per_group
 from tallyhouse.operators.skew import lookup_join, measured
 from tallyhouse.operators.tables import Table, generations
 from tallyhouse.parallel import run_together
@@ -28,6 +30,20 @@ def repeated_values(rows: DataFrame, column: str, *aggregates: Column) -> DataFr
     return counted.where(F.col("row_count") > 1)
 
 
+def copies_and_conflicts(rows: DataFrame, key: str, copies: str, conflicting: str) -> DataFrame:
+    """Each different row once, with its number of ``copies`` and whether a different row has its non-null key too.
+
+    One shuffle by key answers both. Rows without a key are spread by their content, and hot keys are counted apart.
+    """
+
+    def counted(part: DataFrame, keys: Groups) -> DataFrame:
+        variants = keys.with_aggregates(count_copies(keys.gathered(part), copies), {conflicting: F.count(key)})
+        return variants.withColumn(conflicting, F.col(conflicting) > 1)
+
+    spread = rows.withColumn("_spread", F.when(F.isnull(key), F.xxhash64(*rows.columns)))
+    return per_group(spread, [key, "_spread"], counted).drop("_spread")
+
+
 def values_outside(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """The non-null values that are not in ``allowed``, with ``row_count``."""
     return rows.where(~F.col(column).isin(*allowed)).groupBy(column).agg(F.count("*").alias("row_count"))
@@ -59,17 +75,19 @@ def with_reasons(
     parents: Mapping[Table, DataFrame],
     *,
     first_value_wins: bool = True,
-    keys_are_distinct: bool = False,
+    key_is_repeated: Column | None = None,
 ) -> DataFrame:
     """Add ``reasons``: the names of the constraints that a row breaks, or empty text for a sound row.
 
     Every row of a repeated primary key is at fault. Of the rows that share a unique value, the one with
-    the smallest key passes if ``first_value_wins``. Say ``keys_are_distinct`` to skip the search for
-    repeated keys where the rows were just grouped by key.
+    the smallest key passes if ``first_value_wins``. Where the rows were just grouped by key, a condition
+    ``key_is_repeated`` spares the search for repeated keys.
     """
     checks = [_Check(f"null_{table.key}", F.isnull(table.key))]
-    if not keys_are_distinct:
+    if key_is_repeated is None:
         checks.append(_Check.among(f"repeated_{table.key}", repeated_values(rows, table.key)))
+    else:
+        checks.append(_Check(f"repeated_{table.key}", key_is_repeated))
     for field in table.fields:
         name = field.name
         if field.max_length:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import LATEST_YEAR
 from tallyhouse.model.feed import read_feed
-from tallyhouse.model.mappings import FEED, SOURCE_OF, SOURCE_ROWS, map_table
-from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TABLES
+from tallyhouse.model.mappings import CONFLICTING, FEED, SOURCE_OF, SOURCE_ROWS, map_table
+from tallyhouse.model.schema import CAMPAIGN, CUSTOMERS, EDUCATION, MARITAL, TABLES, TRANSACTIONS
 from tallyhouse.model.warehouse import Warehouse
 from tallyhouse.operators.audit import stack
 from tallyhouse.operators.constraints import REASONS, faulty_rows, sound_rows, with_reasons
@@ -41,11 +41,11 @@ class Load:
 
     @property
     def accepted(self) -> DataFrame:
-        return sound_rows(self.screened).drop(SOURCE_ROWS)
+        return sound_rows(self.screened).drop(SOURCE_ROWS, CONFLICTING)
 
     @property
     def rejected(self) -> DataFrame:
-        return faulty_rows(self.screened)
+        return faulty_rows(self.screened).drop(CONFLICTING)
 
 
 class ConstraintViolation(Exception):
@@ -112,9 +112,8 @@ def screen(
 
     def check(table: Table) -> Load:
         parents = {field.references: parent_rows(field.references) for field in table.foreign_keys}
-        screened = with_reasons(
-            mapped[table], table, parents, first_value_wins=not strict, keys_are_distinct=table == CUSTOMERS
-        )
+        repeated = {CUSTOMERS: F.lit(False), TRANSACTIONS: None if strict else F.col(CONFLICTING)}.get(table)
+        screened = with_reasons(mapped[table], table, parents, first_value_wins=not strict, key_is_repeated=repeated)
         return Load(mapped[table], screened)
 
     with _stage("check the constraints"):

@@ -16,7 +16,7 @@ from tallyhouse.plans.loads.refresh import screen
 
 def screened_customers(feed: DataFrame) -> DataFrame:
     """The feed's customers with their ``reasons``. Their checks need no other table, so nothing is staged."""
-    return with_reasons(map_customers(feed), CUSTOMERS, {}, keys_are_distinct=True)
+    return with_reasons(map_customers(feed), CUSTOMERS, {}, key_is_repeated=F.lit(False))
 
 
 def accepted_customers(feed: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.model.mappings import map_campaign, map_customers, map_transactions
+from tallyhouse.model.mappings import map_campaign, map_customers, map_table, map_transactions
+from tallyhouse.model.schema import CUSTOMERS, TRANSACTIONS
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.plans.changes.history import MONTH_ENDS, balances_at, customer_versions
 from tallyhouse.plans.changes.increments import touched_since
+from tallyhouse.plans.loads.refresh import screen
 from tallyhouse.plans.quality.audits import double_entries
 from tallyhouse.plans.reports.customers import top_spenders
 from tallyhouse.plans.reports.transactions import double_charges, outlying_amounts, running_spend
@@ -21,6 +23,7 @@ from tallyhouse.plans.reports.transactions import double_charges, outlying_amoun
 SHUFFLES = {
     "campaign mapping": (lambda data: map_campaign(data.campaign), 0),
     "transaction mapping": (lambda data: map_transactions(data.feed), 0),
+    "repeats and conflicts": (lambda data: map_table(TRANSACTIONS, data.sources(TRANSACTIONS)), 1),
     "customer mapping": (lambda data: map_customers(data.feed), 1),
     "customer versions": (lambda data: customer_versions(data.feed), 1),
     "month end balances": (lambda data: balances_at(data.feed, data.customers, MONTH_ENDS), 1),
@@ -56,6 +59,11 @@ def test_customers_are_reduced_before_their_shuffle_from_the_needed_columns(data
     assert "transactiondate" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_staged_transactions_are_not_grouped_by_their_id_again(data):
+    loads = screen(data.sources(TRANSACTIONS), [CUSTOMERS, TRANSACTIONS])
+    assert "hashpartitioning(transaction_id" not in plan_of(loads[TRANSACTIONS].accepted)
+
+
 def test_the_high_water_mark_reaches_the_scan(data):
     pushed = re.search("PushedFilters: .*", plan_of(touched_since(data.campaign, datetime(2024, 4, 1)), "formatted"))[0]
     assert "GreaterThan(created_at" in pushed and "GreaterThan(updated_at" in pushed
