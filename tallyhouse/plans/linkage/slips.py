@@ -21,7 +21,7 @@ from tallyhouse.plans.linkage.matching import match_customers
 from tallyhouse.sources.scratch import materialize
 
 TYPED_DETAILS = ["birth_date", "birth_digits", "gender", "location", "account_balance"]
-THRESHOLDS = (0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
+THRESHOLDS = (0.2, 0.5, 0.7, 0.9, 0.99)
 # One card holder in so many is held out: the matcher sees their details but not their id.
 HELD_OUT_ONE_IN = 2
 
