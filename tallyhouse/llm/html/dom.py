@@ -23,7 +23,7 @@ IMPLIED_ENDS = {
 } | dict.fromkeys([*HEADINGS, "p"], ({"h1"}, ()))
 
 _ANY_BLOCK = "*"
-_CODE, _ECHOED = int(Hint.CODE), int(Hint.ECHOED)
+_CODE, _ECHOED, _UNCLOSED = int(Hint.CODE), int(Hint.ECHOED), int(Hint.UNCLOSED)
 _LETTERS = re.compile("[a-z]+")
 
 
@@ -82,7 +82,8 @@ class Page:
         node = self._open[-1][1]
         if block or element.cue:
             in_code = bool(self._places.get("code") or self._places.get("pre"))
-            node, self._run = self._add(tag, element.hints | _CODE * in_code, element.cue), None
+            hints = element.hints | _CODE * in_code | _UNCLOSED
+            node, self._run = self._add(tag, hints, element.cue), None
             if element.words:
                 self._named.append((node, element.words))
             if element.mark is not None:
@@ -97,6 +98,8 @@ class Page:
         place = self._innermost(_kinds(tag)[:1])
         # The end tag of an inline element closes no block that was opened inside it.
         if place and (is_block(tag) or place > self._innermost([_ANY_BLOCK])):
+            if (node := self._open[place][1]) != self._open[place - 1][1]:
+                self.hints[node] &= ~_UNCLOSED
             self._close_from(place)
         elif tag == "p":
             self._end_block()

@@ -41,9 +41,7 @@ class Forest:
         self.levels = np.split(order, np.flatnonzero(np.diff(self.depths[order])) + 1)[1:]
         self.length, self.links = self.summed(self.own_length), self.summed(self.own_links)
 
-        # An element around most of the page and its headline is no furniture, whatever it is called.
-        wrappers = self.summed(_has(hints, Hint.HEADLINE | Hint.MAIN)) > 0
-        wrappers &= 2 * self.length > self.length[self.root_of]
+        wrappers = self._wrappers(hints)
         self.hints, self.cues = np.where(wrappers, hints & ~int(FURNITURE), hints), np.where(wrappers, 0, cues)
 
     def summed(self, values: np.ndarray) -> np.ndarray:
@@ -68,15 +66,27 @@ class Forest:
 
     def features(self) -> dict[str, np.ndarray]:
         """Every feature by its name, with a value per node."""
-        above = np.where(self.depths > 0, self.inherited(self.hints)[self.parents], 0)
-        own = {hint.name.lower(): _has(self.hints, hint) for hint in ~(FURNITURE | _OF_THE_CUED)}
-        around = Hint.ARTICLE | Hint.MAIN | Hint.CONTENT | Hint.HEADER
-        inside = {f"inside_{hint.name.lower()}": _has(above, hint) for hint in around}
+        own = {hint.name.lower(): _has(self.hints, hint) for hint in ~(FURNITURE | _OF_THE_CUED | Hint.UNCLOSED)}
+        inherited, around = self.inherited(self.hints), Hint.ARTICLE | Hint.MAIN | Hint.CONTENT | Hint.HEADER
+        inside = {f"inside_{hint.name.lower()}": _has(inherited, hint) for hint in around}
         return self._of_subtrees() | self._of_siblings() | self._of_headlines() | self._of_cues() | own | inside
 
     def feature_rows(self) -> np.ndarray:
         return np.stack(list(self.features().values()), axis=1, dtype=np.float32)
 
+    def _wrappers(self, hints: np.ndarray) -> np.ndarray:
+        """Marks the elements that are no furniture whatever they are called, since the article seems to be in them."""
+
+        def holds(wanted: Hint) -> np.ndarray:
+            return self.summed(_has(hints, wanted)) > _has(hints, wanted)
+
+        share, unclosed = _share(self.length, self.length[self.root_of]), _has(hints, Hint.UNCLOSED)
+        return (
+            (share > 0.5) & (holds(Hint.HEADLINE | Hint.MAIN) | _has(hints, Hint.MAIN))
+            | ((share == 1) | unclosed) & holds(Hint.ARTICLE | Hint.CONTENT)
+            | unclosed & _has(hints, Hint.INLINE) & holds(Hint.PARAGRAPH)
+        )
+
     def _of_subtrees(self) -> dict[str, np.ndarray]:
         count, length, roots = self.summed(np.ones(len(self.nodes))), self.length, self.root_of
         is_prose = (self.own_length >= PROSE_LENGTH) & (self.own_links * 3 < self.own_length)
@@ -99,10 +109,16 @@ class Forest:
             "mark_density": _share(self.summed(self.own_marks), length),
             "prose_share": _share(self.summed(self.own_length * is_prose), length),
             "furniture_share": _share(self.summed(self.own_length * self.furnished), length),
-            "page_has_article": self.summed(_has(self.hints, Hint.ARTICLE) & ~self.furnished)[roots] > 0,
-            "page_has_main": self.summed(_has(self.hints, Hint.MAIN))[roots] > 0,
+            "beside_article": self._beside(Hint.ARTICLE),
+            "beside_main": self._beside(Hint.MAIN),
         }
 
+    def _beside(self, hint: Hint) -> np.ndarray:
+        """1 for a node that neither holds such an element nor lies in one, else 0; on a page without any, -1."""
+        marked = _has(self.hints, hint) & ~self.furnished
+        holding = self.summed(marked) > 0
+        return np.where(holding[self.root_of], ~holding & ~self.inherited(marked), -1)
+
     def _of_siblings(self) -> dict[str, np.ndarray]:
         parents, length, links, below_root = self.parents, self.length, self.links, self.depths > 0
         children = self._among_children(below_root).astype(np.int64)
@@ -123,6 +139,7 @@ class Forest:
             "previous_link_density": np.where(place > 0, _share(links, length)[previous], -1),
             "sibling_paragraphs": _share(self._among_children(paragraphs), children)[parents],
             "parent_is_paragraph": paragraphs[parents],
+            "parent_is_heading": _has(self.hints, Hint.HEADLINE | Hint.HEADING)[parents],
         }
 
     def _of_headlines(self) -> dict[str, np.ndarray]:

@@ -35,6 +35,8 @@ class Hint(IntFlag):
     SECTION = auto()
     CODE = auto()
     INLINE = auto()
+    # The element has no end tag of its own, so it may hold more than was meant.
+    UNCLOSED = auto()
     # The cue is in the id, which is often made from a heading; and the element's first text has that name's words.
     BY_ID = auto()
     ECHOED = auto()
@@ -75,18 +77,18 @@ NAME_HINTS = {
     Hint.CONTENT: "article body content entry main post prose story text",
     Hint.MENU: "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination share sharing skip"
     " social tags toolbar",
-    Hint.HEADER: "banner head header masthead top topbar",
+    Hint.HEADER: "head header masthead top topbar",
     Hint.FOOTER: "bottom colophon contentinfo copyright foot footer legal",
     Hint.SIDEBAR: "aside complementary popular rail recommended related side sidebar teaser trending widget",
     Hint.NOTICE: "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    Hint.ADVERT: "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
+    Hint.ADVERT: "ad ads adsbygoogle advert advertisement advertising adverts banner promo promoted sponsor sponsored",
     Hint.FORM: "form login newsletter search signup subscribe",
     Hint.COMMENTS: "comment comments discussion disqus replies reply respond responses",
 }
 # Those of the words above that articles are about as well.
 EVERYDAY_WORDS = frozenset(
-    "advertising alert bottom complementary consent cookie cookies copyright dialog discussion foot form legal links"
-    " login menu modal navigation notice overlay popular promoted rail recommended related replies reply respond"
+    "advertising alert banner bottom complementary consent cookie cookies copyright dialog discussion foot form legal"
+    " links login menu modal navigation notice overlay popular promoted rail recommended related replies reply respond"
     " responses search share sharing side skip social sponsor tags trending".split()
 )
 # Words that say nothing themselves, but go with those above in the names of a page's parts.

@@ -48,11 +48,14 @@ class Layout:
     def _bare_page(self) -> str:
         """Text straight in the body, or in nameless wrappers. What little furniture it has says what it is."""
         rate = self.random.choice([0, 0, 0.5])
-        parts = [part(sure=True) * self._chance(rate) for part in (self._menu, self._advert, self._footer)]
+        *top, bottom = [part(sure=True) * self._chance(rate) for part in (self._menu, self._advert, self._footer)]
         paragraphs = "".join(self._paragraph() for _ in range(self.random.randint(1, 4)))
         plain = self._words(1, self.random.choice([6, 60, 400]))
         text = self.random.choice([self._article(rate > 0), paragraphs, paragraphs, plain, plain * (not rate)])
-        return f"<body data-main>{parts[0]}{parts[1]}{self._nested(text)}{parts[2]}"
+        tag = self.random.choice(["", "", "", "main", "article"])
+        inner = self.random.choice(["p", "div", "h1" if tag else "p"])
+        top.insert(0, f'<header data-main="no"><{inner}>{self._words(1, 20)}</{inner}></header>' * self._chance(rate))
+        return f"<body data-main>{''.join(top)}{f'<{tag}>{text}</{tag}>' if tag else self._nested(text)}{bottom}"
 
     def _article(self, with_furniture: bool) -> str:
         tag = "h1" if self._chance(0.85) else "h2"
@@ -76,16 +79,18 @@ class Layout:
             return f"<{tag}>{self._heading('h2', 6) * self._chance(0.6)}{content}</{tag}>"
         if tag == "section" and self._chance(0.25):
             word = self.random.choice(_EVERYDAY)
-            return f'<section id="{word}"><h2>{word}</h2>{content}</section>'
-        if self._chance(0.3):
+            title = word if self._chance(0.7) else self._words(1, 5)
+            return f'<section id="{word}"><h2>{title}</h2>{content}</section>'
+        if self._chance(0.45):
             words = self._topic(_FURNITURE_WORDS)
-            return f'<{tag} id="{"-".join(words)}"><h2>{" ".join(words)}</h2>{content}</{tag}>'
+            title = " ".join(words) if tag == "div" or self._chance(0.4) else self._words(0, 5)
+            return f'<{tag} id="{"-".join(words)}"><h2>{title}</h2>{content}</{tag}>'
         heading = self._heading("h2", 6) * self._chance(0.5)
         return f"<{tag} {self._topical_name()}>{heading}{content}</{tag}>"
 
     def _heading(self, tag: str, longest: int) -> str:
         if not self._chance(self.misleading):
-            return f"<{tag}>{self._words(1, longest)}</{tag}>"
+            return f"<{tag}>{self._link(longest) if self._chance(0.12) else self._words(1, longest)}</{tag}>"
         words = self._topic(_FURNITURE_WORDS)[: self.random.choice([1, 3, 3])]
         text, name = " ".join(words) if self._chance(0.7) else self._words(1, longest), f'id="{"-".join(words)}"'
         return f"<{tag} {name}>{text}</{tag}>" if self._chance(0.8) else f"<{tag}><span {name}>{text}</span></{tag}>"
@@ -94,7 +99,8 @@ class Layout:
         def items(tag: str, longest: int, links: float = 0) -> str:
             count = self.random.randint(2, 4)
             texts = [self._words(1, longest) + f" {self._link(5)}" * self._chance(links) for _ in range(count)]
-            return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+            column = self.random.choice(_EVERYDAY) * (tag != "li") * self._chance(self.misleading)
+            return "".join(f'<{tag} class="{column * self._chance(0.5)}">{text}</{tag}>' for text in texts)
 
         name = self._topical_name() * self._chance(self.misleading)
         rare = [
@@ -108,6 +114,8 @@ class Layout:
             lambda: f"<p {name}>{self._words(10, 90)}</p>",
             lambda: self._words(10, 90) + "<hr>",
             self._code,
+            lambda: f"<p>{self._link(9)}</p>{self._paragraph()}",
+            lambda: f"<ul><li>{'<li>'.join(self._link(10) for _ in range(3))}</ul>{self._paragraph()}",
         ]
         return self.random.choice(rare)() if self._chance(0.45) else self._paragraph()
 
@@ -191,7 +199,9 @@ class Layout:
         name = self._name(hint, vague=links or not sure) if self._chance(self.names) or sure and not semantic else ""
         if self._chance(titled):
             content = f"<h3>{name.replace('-', ' ') * self._chance(0.5)} {self._words(1, 2)}</h3>{content}"
-        return f'<{tag} {"id" if self._chance(0.3) else "class"}="{name}" {mark}>{content}</{tag}>'
+        # The id of a section is an anchor, unless it names a part of the page and nothing else.
+        by_id = self._chance(0.3) and not (sure and tag == "section" and (OTHER_WORD in name or name in EVERYDAY_WORDS))
+        return f'<{tag} {"id" if by_id else "class"}="{name}" {mark}>{content}</{tag}>'
 
     def _name(self, hint: Hint, vague: bool = False) -> str:
         word = self.random.choice(NAME_HINTS.get(hint, NAME_HINTS[Hint.CONTENT]).split())

@@ -52,6 +52,8 @@ MISLEADING = [
     (f'<section id="legal-history"><h2>In court</h2><p>{REMARK}</section>', f"In court\n{REMARK}"),
     (f'<section id="discussion"><h2>Discussion</h2><p>{REMARK}</section>', f"Discussion\n{REMARK}"),
     (f'<div id="comments-in-code"><h2>Comments in code</h2><p>{REMARK}</div>', f"Comments in code\n{REMARK}"),
+    (f'<section id="ad-hoc-dams"><h2>Sandbags</h2><p>{REMARK}</section>', f"Sandbags\n{REMARK}"),
+    ('<h2><a href="#next">What next</a></h2><p><a href=/r>The full report</a>', "What next\nThe full report"),
     (f'<div class="market-share"><p>{REMARK}</div>', REMARK),
     ('<h2 id="related-work">Related work</h2>', "Related work"),
     ('<h3 id="comments">Comments</h3>', "Comments"),
@@ -120,6 +122,12 @@ def test_the_text_around_a_fault_is_kept(model, fault):
     assert main_texts(pa.array([f'{article}<footer><ul class="small">{LINKS}</ul></footer>']), model) == [ARTICLE]
 
 
+@pytest.mark.parametrize("opening", [f"<nav><ul>{LINKS}</ul>", f"<form><div class=menu><ul>{LINKS}</ul></div>"])
+def test_furniture_that_is_left_open_does_not_swallow_the_article(model, opening):
+    page = f"{opening}<article><h2>Flood in the valley</h2><p>{FIRST}</p><button><p>{SECOND}</p></article>"
+    assert main_texts(pa.array([page]), model) == [ARTICLE]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FUZZ), max_size=25).map("".join), min_size=1, max_size=8))
 def test_fuzzed_markup_raises_nothing_and_keeps_the_text_around_it(model, noises):
