@@ -21,27 +21,31 @@ SEED_WORDS = {
     " jackass loser losers moron moronic morons scum scumbag stupid",
     Symbol.SLIGHT: "clown disgusting dumb filth fool garbage jerk pathetic trash ugly useless vile worthless",
     Symbol.VIOLENCE: "behead choke hurt kill lynch maim murder punch rape shoot slaughter stab strangle torture",
-    Symbol.FORCE: "beat break burn crush cut destroy kick slit smash",
-    Symbol.DEATH: "dead die dies hanged killed lynched murdered shot stabbed",
-    Symbol.INTENT: "'ll going gonna intend plan shall swear wanna want will",
+    Symbol.FORCE: "bash beat break burn crush cut destroy kick slit smash snap wring",
+    Symbol.DEATH: "death die dies",
+    Symbol.SLAIN: "dead hanged killed lynched murdered shot stabbed",
+    Symbol.INTENT: "'d 'll going gonna intend must need plan shall wanna want will would",
     Symbol.WISH: "deserve deserves hope let's ought should wish",
     Symbol.SPEAKER: "i we",
-    Symbol.TARGET: "ya you yourself yourselves",
-    Symbol.THIRD_PARTY: "anybody anyone everybody everyone he her him people she them they",
-    Symbol.OWNER: "his their your",
-    Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head husband kids"
-    " legs mother neck parents sister skull son teeth throat wife",
+    Symbol.TARGET: "u ya you yourself yourselves",
+    Symbol.THIRD_PARTY: "anybody anyone boss boy cop cops everybody everyone girl guy guys he her him man men neighbor"
+    " neighbour people person president she teacher them they woman women",
+    Symbol.OWNER: "his my our their your",
+    Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head house husband"
+    " kids legs mother neck parents sister skull son teeth throat wife",
     Symbol.ARTICLE: "a an some",
-    Symbol.LINK: "'d 'm 're 's 've again all already also always am and are be both completely damn each entire every"
-    " fucking go have is just last like little now of off one please really single so such the these those to totally"
+    Symbol.LINK: "'m 're 's 've again all already also always am and are both damn each entire every fucking go have"
+    " hell is just last like little lot me now of off one out please rest single so such that the these this those to"
     " up very whole",
-    Symbol.PASSIVE: "been being get gets got was were",
+    Symbol.PASSIVE: "be been being get gets got was were",
     Symbol.BREAK: "although because but however unless",
     Symbol.NEGATION: "ain't aren't can't cannot couldn't didn't doesn't don't hardly isn't never nobody not shouldn't"
     " wasn't weren't won't wouldn't",
-    Symbol.REPORT: "accused alleged called calling claimed quoted reported said says screamed shouted threatened told"
-    " wrote yelled",
+    Symbol.REPORT: "accused alleged asked called calling calls claimed claims quoted reported said says screamed"
+    " shouted tells thinks threatened told writes wrote yelled",
 }
+# An unlisted word with this ending is taken for an adverb, which is a link.
+ADVERB_ENDING = "ly"
 
 # A learned entry is a word, or a stem of these lengths that more letters follow, written with a star.
 STEM_LENGTHS = range(3, 9)

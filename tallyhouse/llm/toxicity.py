@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.jaccard import SHINGLE_WORDS, shingle_sets
-from tallyhouse.llm.lexicon import STEM_LENGTHS, WORD, entries_for, folded, learn_lexicon, seed_lexicon
+from tallyhouse.llm.lexicon import ADVERB_ENDING, STEM_LENGTHS, WORD, entries_for, folded, learn_lexicon, seed_lexicon
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.rows import ids_and_texts, labelled_sample
 from tallyhouse.llm.texts import decoded, text_udf
@@ -103,7 +103,8 @@ class ToxicityModel:
         if token in _BREAKS:
             return Symbol.BREAK
         entries = entries_for(token) if token[: STEM_LENGTHS[0]] in self._stem_starts else [token]
-        return next(filter(None, map(self.lexicon.get, entries)), Symbol.OTHER)
+        unlisted = Symbol.LINK if token.endswith(ADVERB_ENDING) else Symbol.OTHER
+        return next(filter(None, map(self.lexicon.get, entries)), unlisted)
 
     @cached_property
     def _stem_starts(self) -> set[str]:

@@ -28,6 +28,8 @@ class Symbol(IntEnum):
     # A verb of violence that is also said of rivals and things.
     FORCE = auto()
     DEATH = auto()
+    # A participle that means death only in the passive.
+    SLAIN = auto()
     INTENT = auto()
     WISH = auto()
     SPEAKER = auto()
@@ -46,7 +48,7 @@ class Symbol(IntEnum):
 
 
 ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
-HARMFUL = (*ABUSIVE, Symbol.VIOLENCE, Symbol.FORCE, Symbol.DEATH)
+HARMFUL = (*ABUSIVE, Symbol.VIOLENCE, Symbol.FORCE, Symbol.DEATH, Symbol.SLAIN)
 Arc = tuple[Hashable, Symbol, float]
 
 
@@ -209,6 +211,7 @@ def _violence(grammar: Grammar) -> Transducer:
 
     It is a threat if the speaker intends it, wishes it or opens a clause with it as an order. Any other object
     ends the match, as in "kill your battery", and a second one takes it back, as in "shoot you an email".
+    Mere force against a third party needs more: "beat them" is sport, and "beat him to death" is not.
     """
     idle, willed = _Threat("idle"), _Threat("willed", grammar.intent_reach)
 
@@ -223,9 +226,9 @@ def _violence(grammar: Grammar) -> Transducer:
         if step in ("violence", "force"):
             if symbol is Symbol.TARGET or symbol is Symbol.THIRD_PARTY and step == "violence":
                 return _Threat("struck", 0, weight), symbol, weight
-            if symbol is Symbol.OWNER:
-                return _Threat("owned", grammar.victim_reach, weight), symbol, 0.0
-        if step == "owned" and symbol is Symbol.DEAR:
+            if symbol in (Symbol.OWNER, Symbol.THIRD_PARTY):
+                return _Threat(symbol.name.lower(), grammar.victim_reach, weight), symbol, 0.0
+        if (step, symbol) in (("owner", Symbol.DEAR), ("owner", Symbol.THIRD_PARTY), ("third_party", Symbol.DEATH)):
             return idle, symbol, weight
         if step == "struck" and symbol is Symbol.ARTICLE:
             return idle, symbol, -weight
@@ -243,17 +246,18 @@ def _violence(grammar: Grammar) -> Transducer:
 def _death_wish(grammar: Grammar) -> Transducer:
     """Weighs a word of death straight after a wish and a person: "I hope you die", "they should be shot"."""
 
-    def rule(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-        wished, named = state
+    def rule(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+        wished, named, passive = state
         if symbol is Symbol.WISH:
-            return (True, named), symbol, 0.0
+            return (True, named, False), symbol, 0.0
         if symbol in (Symbol.TARGET, Symbol.THIRD_PARTY, Symbol.DEAR):
-            return (wished, True), symbol, 0.0
+            return (wished, True, False), symbol, 0.0
         if symbol in (Symbol.LINK, Symbol.PASSIVE, Symbol.INTENT, Symbol.OWNER, *ABUSIVE):
-            return state, symbol, 0.0
-        return (False, False), symbol, grammar.threat if symbol is Symbol.DEATH and wished and named else 0.0
+            return (wished, named, symbol is Symbol.PASSIVE), symbol, 0.0
+        deadly = symbol is Symbol.DEATH or symbol is Symbol.SLAIN and passive
+        return (False, False, False), symbol, grammar.threat if wished and named and deadly else 0.0
 
-    return Transducer.from_rule((False, False), rule)
+    return Transducer.from_rule((False, False, False), rule)
 
 
 def _count_down(reach: int, symbol: Symbol) -> int:

@@ -31,7 +31,10 @@ TOXIC = [
     "They deserve to be shot.",
     'I already told you, "you are a moron".',
     "He said it was fine but you are useless.",
-    "Nobody asked you loser",
+    "Nobody likes you loser",
+    "I will beat him to death.",
+    "I would gladly strangle my neighbour.",
+    "I honestly said you are a moron.",
 ]
 HARMLESS = [
     "We will beat your price.",
@@ -45,6 +48,8 @@ HARMLESS = [
     "He shouted I will kill you.",
     "I don't think you're stupid.",
     "I would never hurt your family.",
+    "Please don't call me stupid.",
+    "You should have shot the scene at dawn.",
     "I hope your battery does not die.",
     "Can you wipe the filth off the floor?",
     "Er kennt die Stadt und die Leute.",
