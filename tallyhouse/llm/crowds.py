@@ -12,10 +12,11 @@ the cell is ``past``, and the number of tokens that it has ``missed`` up to ther
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.cluster import settle
@@ -27,60 +28,89 @@ LAST_BAND = 1 << 40
 # A cell is split if its sets would be sent to more tiles than this, and if that leaves at most this share of its cost.
 MAX_PARTNER_TILES, MAX_COST_SHARE = 2, 0.9
 
+_MEMBER = ["cell", "id", "label", "weight", "size", "past", "missed"]
 
-def split_crowded(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """The ``cell``, ``id``, ``label`` and ``weight`` of the members of the final cells, with each cell's ``total``.
 
-    ``sets`` gives each id its ``bands``: a ``band`` and the set's tokens before its ``start``. Cells whose members
-    all have one label are connected already, and are left out.
-    """
+@dataclass(frozen=True)
+class Crowds:
+    """``sets`` gives each id its ``bands``: a ``band``, and as its ``start`` the number of tokens before it.
 
-    def members_of(chosen: DataFrame) -> DataFrame:
-        return lookup_join(members.select("cell", "id", "label", "weight"), chosen["cell", "total"], "cell", "inner")
+    Both methods return members with their cell's ``total`` weight. They leave out the cells whose members all have
+    one label, since those are connected already.
+    """
 
-    cells = settle(_open_cells(members, tile_shingles))
-    final, stored = [], [cells]
-    while not (costly := cells.where(F.col("cost") > MAX_PARTNER_TILES * F.col("total"))).isEmpty():
-        children = _children(lookup_join(members, costly["cell", "smallest"], "cell", "inner"), sets, threshold)
-        parts = settle(_open_cells(children, tile_shingles, "parent"))
+    sets: DataFrame
+    threshold: Fraction
+    tile_shingles: int
+
+    def separated(self, members: DataFrame) -> DataFrame:
+        """Take apart the neighbourhoods that are crowded only because one leader has several unrelated bands.
+
+        A member's tokens in its neighbourhood lie from place ``missed`` to place ``reach`` among its own.
+        """
+
+        def own(one: Column, at: Column) -> Column:
+            return (one["start"] <= F.col("reach")) & (F.get("bands", at + 1)["start"] > F.col("missed"))
+
+        cells = settle(self._open_cells(members))
+        whole, children, parts = self._step(members, cells, F.filter("bands", own))
+        result = settle(_members_of(members, whole).union(_members_of(children, parts)))
+        release(cells, children)
+        return result
+
+    def split(self, members: DataFrame) -> DataFrame:
+        """Split cells by the bands after their own, for as long as that pays."""
+        ahead = F.filter("bands", lambda one: (one["band"] > F.col("past")) | (one["band"] == LAST_BAND))
+        cells, final, stored = settle(self._open_cells(members)), [], []
+        while not cells.where("costly").isEmpty():
+            whole, children, cells = self._step(members, cells, ahead)
+            final.append(_members_of(members, whole))
+            stored.append(members := children)
+        result = settle(reduce(DataFrame.union, final, _members_of(members, cells)))
+        release(*stored)
+        return result
+
+    def _step(self, members: DataFrame, cells: DataFrame, bands: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Try to split the costly cells by some ``bands``: those that stay whole, new members, and the new cells."""
+        costly = cells.where("costly")
+        children = self._children(lookup_join(members, costly["cell", "smallest"], "cell", "inner"), bands)
+        parts = settle(self._open_cells(children, "parent"))
         after = parts.groupBy(F.col("parent").alias("cell")).agg(F.sum("cost").alias("after"))
         pays = F.coalesce("after", F.lit(0.0)) <= MAX_COST_SHARE * F.col("cost")
         split = settle(costly.join(after, "cell", "left").where(pays).select("cell"))
-        final.append(members_of(cells.join(split, "cell", "left_anti")))
-        members, cells = children.drop("parent"), parts.join(split.toDF("parent"), "parent", "left_semi")
-        stored += [children, parts, split]
-    result = settle(reduce(DataFrame.union, final, members_of(cells)))
-    release(*stored)
-    return result
-
-
-def _open_cells(members: DataFrame, tile_shingles: int, *kept: str) -> DataFrame:
-    """Each cell with several labels. Its ``cost`` is the weight that comparing its tiles in pairs would move."""
-    groups = members.groupBy(*kept, "cell", "label").agg(F.sum("weight").alias("weight"), F.min("size").alias("size"))
-    total, main = F.sum("weight"), F.max("weight")
-    cost = F.greatest(total.cast("double"), (total - main) / tile_shingles * (total + main))
-    figures = total.alias("total"), main.alias("main"), cost.alias("cost"), F.min("size").alias("smallest")
-    return groups.groupBy(*kept, "cell").agg(*figures).where(F.col("total") > F.col("main"))
-
-
-def _children(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of the cells one step down, each with its ``parent``."""
-    ahead = F.filter("bands", lambda one: (one["band"] > F.col("past")) | (one["band"] == LAST_BAND))
-    waiting = members.join(sets.select("id", "bands"), "id").withColumn("bands", ahead)
-    waiting = waiting.withColumn("granted", F.col("bands")[0]["start"] - F.col("missed"))
-    entries = waiting.select("cell", "id", "label", "weight", "size", "smallest", "granted", F.inline("bands"))
-    entries = entries.withColumn("missed", F.col("start") - F.col("granted"))
-    overlap = F.col("size") - F.col("missed")
-    union = F.col("missed") + F.greatest("smallest", overlap)
-    possible = overlap * threshold.denominator >= union * threshold.numerator
-    entries = settle(entries.where(possible).drop("smallest", "granted", "start"))
-
-    # Bands with about the same holders have the same least and greatest hash of them, and make one cell.
-    holders = F.xxhash64("cell", F.min(F.xxhash64("id")), F.max(F.xxhash64("id"))).alias("child")
-    bands = entries.groupBy("cell", "band").agg(holders)
-    bands = settle(bands.withColumn("past", F.max("band").over(Window.partitionBy("child"))))
-    placed = lookup_join(entries, bands, ["cell", "band"], "inner").withColumnRenamed("cell", "parent")
-    member = "parent", F.col("child").alias("cell"), "id", "label", "weight", "size", "past"
-    children = settle(placed.groupBy(*member).agg(F.min("missed").alias("missed")))
-    release(entries, bands)
-    return children
+        return cells.join(split, "cell", "left_anti"), children, parts.join(split.toDF("parent"), "parent", "left_semi")
+
+    def _open_cells(self, members: DataFrame, *kept: str) -> DataFrame:
+        """Each cell with several labels. Its ``cost`` is the weight that comparing its tiles in pairs would move."""
+        by_label = members.groupBy(*kept, "cell", "label")
+        groups = by_label.agg(F.sum("weight").alias("weight"), F.min("size").alias("size"))
+        total, main = F.sum("weight"), F.max("weight")
+        cost = F.greatest(total.cast("double"), (total - main) / self.tile_shingles * (total + main))
+        figures = total.alias("total"), main.alias("main"), cost.alias("cost"), F.min("size").alias("smallest")
+        cells = groups.groupBy(*kept, "cell").agg(*figures, (cost > MAX_PARTNER_TILES * total).alias("costly"))
+        return cells.where(F.col("total") > F.col("main"))
+
+    def _children(self, members: DataFrame, considered: Column) -> DataFrame:
+        """The members of the cells one step down, each with its ``parent``."""
+        waiting = members.join(self.sets.select("id", "bands"), "id").withColumn("bands", considered)
+        waiting = waiting.withColumn("granted", F.greatest(F.col("bands")[0]["start"] - F.col("missed"), F.lit(0)))
+        entries = waiting.select("cell", "id", "label", "weight", "size", "smallest", "granted", F.inline("bands"))
+        entries = entries.withColumn("missed", F.col("start") - F.col("granted"))
+        overlap = F.col("size") - F.col("missed")
+        union = F.col("missed") + F.greatest("smallest", overlap)
+        possible = overlap * self.threshold.denominator >= union * self.threshold.numerator
+        entries = settle(entries.where(possible).drop("smallest", "granted", "start"))
+
+        # Bands with about the same holders have the same least and greatest hash of them, and make one cell.
+        holders = F.xxhash64("cell", F.min(F.xxhash64("id")), F.max(F.xxhash64("id"))).alias("child")
+        bands = entries.groupBy("cell", "band").agg(holders)
+        bands = settle(bands.withColumn("past", F.max("band").over(Window.partitionBy("child"))))
+        placed = lookup_join(entries, bands, ["cell", "band"], "inner").withColumnRenamed("cell", "parent")
+        member = "parent", F.col("child").alias("cell"), "id", "label", "weight", "size", "past"
+        children = settle(placed.groupBy(*member).agg(F.min("missed").alias("missed")))
+        release(entries, bands)
+        return children
+
+
+def _members_of(members: DataFrame, cells: DataFrame) -> DataFrame:
+    return lookup_join(members.select(_MEMBER), cells["cell", "total"], "cell", "inner")

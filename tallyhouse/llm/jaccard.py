@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import batches_of, changes, lists, offsets_of, pack, rows_in, sort_each, sums_of, unpack
 from tallyhouse.llm.cluster import settle
-from tallyhouse.llm.crowds import LAST_BAND, split_crowded
+from tallyhouse.llm.crowds import LAST_BAND, Crowds
 from tallyhouse.llm.fingerprints import CountsOf, in_shards, one_row_per_id, shard_count, with_corpus_counts
 from tallyhouse.llm.rows import ids_and_texts, without_ids
 from tallyhouse.llm.signature_tiles import tile_pairs
@@ -149,6 +149,8 @@ def _shingle_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) ->
             starts = np.flatnonzero(changes(rising))
             bands.append([rising[starts], starts + size - shared[row]])
             short_bands[row], band_counts[row] = rising[max(short_sizes[row] - 1, 0)], len(starts)
+            # Taking in the rest of the band gives all tokens of a passage the same leader.
+            short_sizes[row] = np.searchsorted(rising, short_bands[row], "right") * (short_sizes[row] > 0)
             least_tokens[row] = rarest_first.view(np.int64).min()
         listed_bands = pa.StructArray.from_arrays(list(np.hstack(bands)), ["band", "start"])
         return pa.table(
@@ -182,7 +184,7 @@ def _copies(candidates: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each set's ``id`` and ``weight`` once per ``leader`` of its prefix tokens, with the first one's ``place``."""
+    """Each set's ``id`` and ``weight`` once per ``leader`` of its prefix tokens, with their first and last place."""
     entries = sets.select("id", "weight", "short_prefix", F.posexplode("prefix").alias("place", "token"))
     entries = settle(entries.withColumn("leads", F.col("place") < F.col("short_prefix")).drop("short_prefix"))
     leaders = entries.groupBy("token").agg(
@@ -190,55 +192,51 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     )
     leaders = settle(leaders.where(F.isnotnull("leader") & (F.col("holders") > 1)).drop("holders"))
     led = lookup_join(entries, leaders, "token", "inner")
-    members = settle(led.groupBy("leader", "id", "weight").agg(F.min("place").alias("place")))
+    places = F.min("place").alias("first"), F.max("place").alias("last")
+    members = settle(led.groupBy("leader", "id", "weight").agg(*places))
     release(entries, leaders)
     return members
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Each linked ``node`` with its ``root``, the smallest id that it is connected with."""
-    crowded = members.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
-    crowded = settle(crowded.where(F.col("tiles") > 1))
-    # A set of a crowded neighbourhood goes to two tiles, which ties the tiles' groups together.
-    two_tiles = [F.pmod(F.xxhash64("id", F.lit(draw)), F.coalesce("tiles", F.lit(1))) for draw in range(2)]
-    cell = F.explode(F.array_distinct(F.array(*[F.xxhash64("leader", tile) for tile in two_tiles])))
-    tiled = lookup_join(members, crowded, "leader").select(cell.alias("cell"), "id", F.col("id").alias("label"))
-    components = connected_components(settle(_links(tiled, sets, threshold)))
+    # A task can hold a pair of tiles, and so a cell of that size.
+    fits, crowds = F.col("total") <= 2 * tile_shingles, Crowds(sets, threshold, tile_shingles)
+    crowded = settle(members.groupBy("leader").agg(F.sum("weight").alias("total")).where(~fits).select("leader"))
+    small = lookup_join(members, crowded, "leader", "left_anti").selectExpr("leader AS cell", "id", "id AS label")
     if crowded.isEmpty():
-        return components
+        return connected_components(settle(_links(small, sets, threshold)))
+
+    cells = crowds.separated(settle(_as_cells(members, crowded, sets)))
+    # A set of a crowded cell goes to two tiles, which ties the tiles' groups together.
+    tiles = F.when(fits, 1).otherwise(F.ceil(F.col("total") / tile_shingles))
+    two_tiles = [F.xxhash64("cell", F.pmod(F.xxhash64("id", F.lit(draw)), tiles)) for draw in range(2)]
+    tiled = cells.select(F.explode(F.array_distinct(F.array(*two_tiles))), "id", "label")
+    components = connected_components(settle(_links(small.union(tiled), sets, threshold)))
 
-    crowds = settle(_as_cells(lookup_join(members, crowded, "leader", "left_semi"), crowded, components, sets))
-    cells = split_crowded(crowds, sets, threshold, tile_shingles)
+    rooted = cells.where(~fits).join(components.toDF("id", "root"), "id", "left")
+    cells = crowds.split(settle(rooted.withColumn("label", F.coalesce("root", "id")).drop("root", "total")))
     if cells.isEmpty():
         return components
-    # A task that can hold a pair of tiles can hold a cell of that size.
-    fits = F.col("total") <= 2 * tile_shingles
     joined = cells.where(fits).select("cell", "id", "label")
     if not cells.where(~fits).isEmpty():
         joined = joined.union(tile_pairs(cells.where(~fits), sets, threshold, tile_shingles))
     links = settle(_links(joined, sets, threshold))
-    release(crowds, cells)
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
-def _as_cells(members: DataFrame, crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Neighbourhoods as the cells of ``crowds``.
+def _as_cells(members: DataFrame, leaders: DataFrame, sets: DataFrame) -> DataFrame:
+    """The neighbourhoods of some ``leaders`` as the cells of ``crowds``.
 
     A pair needs finding only in the neighbourhood of its first common token, so the tokens before a member's
     first one there count as missed. The tokens of a neighbourhood all lie in its leader's short prefix.
     """
-    ends = crowded.join(sets.selectExpr("id AS leader", "short_band AS past"), "leader").drop("tiles")
+    ends = leaders.join(sets.selectExpr("id AS leader", "short_band AS past"), "leader")
     described = lookup_join(members, ends, "leader", "inner").join(sets.select("id", "size"), "id")
     unshared = F.col("size") - (F.col("weight") - SET_OVERHEAD)
-    return described.join(components.toDF("id", "label"), "id", "left").select(
-        F.col("leader").alias("cell"),
-        "id",
-        F.coalesce("label", "id").alias("label"),
-        "weight",
-        "size",
-        "past",
-        (unshared + F.col("place")).alias("missed"),
-    )
+    places = (unshared + F.col("first")).alias("missed"), (unshared + F.col("last")).alias("reach")
+    names = F.col("leader").alias("cell"), "id", F.col("id").alias("label")
+    return described.select(*names, "weight", "size", "past", *places)
 
 
 def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

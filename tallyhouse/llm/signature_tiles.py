@@ -31,7 +31,7 @@ _NODE = "cell long, node long, bitmap binary, smallest long, largest long, hidde
 
 def tile_pairs(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Each ``id`` and ``label``, with a new ``cell`` for every pair of tiles that it is in and that could link."""
-    tiled = settle(_in_tiles(members, sets, tile_shingles))
+    tiled = settle(_in_tiles(members.select("cell", "id", "label", "weight"), sets, tile_shingles))
     filled = tiled.join(sets.select("id", "size", "tokens"), "id")
     levels = [settle(filled.groupBy("cell", "node").applyInArrow(_tile_signature, _NODE))]
     last_tile = levels[0].agg(F.max("node")).first()[0] or 0
