@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -20,23 +21,32 @@ SEED_WORDS = {
     Symbol.INSULT: "asshole assholes bastard bastards bitch bitches cretin dumbass idiot idiotic idiots imbecile"
     " jackass loser losers moron moronic morons scum scumbag stupid",
     Symbol.SLIGHT: "clown disgusting dumb filth fool garbage jerk pathetic trash ugly useless vile worthless",
-    Symbol.VIOLENCE: "behead choke hurt kill lynch maim murder punch rape shoot slaughter stab strangle torture",
-    Symbol.FORCE: "bash beat break burn crush cut destroy kick slit smash snap wring",
+    Symbol.ASSAULT: "assassinate behead lynch maim murder rape stab strangle torture",
+    Symbol.VIOLENCE: "choke hurt kill punch shoot slaughter",
+    Symbol.FORCE: "break burn crush cut destroy slit smash snap wring",
+    Symbol.BLOW: "bash beat kick slap smack",
+    Symbol.INJURY: "alive bloody crowbar gun machete pistol rifle senseless shotgun unconscious",
+    Symbol.CONTEST: "basketball cards checkers chess contest court debate election final finals football game games"
+    " golf league match playoffs poker quiz race rematch round soccer tennis tournament",
+    Symbol.OCCASION: "day night time times",
     Symbol.DEATH: "death die dies",
     Symbol.SLAIN: "dead hanged killed lynched murdered shot stabbed",
     Symbol.INTENT: "'d 'll going gonna intend must need plan shall wanna want will would",
     Symbol.WISH: "deserve deserves hope let's ought should wish",
     Symbol.SPEAKER: "i we",
     Symbol.TARGET: "u ya you yourself yourselves",
-    Symbol.THIRD_PARTY: "anybody anyone boss boy cop cops everybody everyone girl guy guys he her him man men neighbor"
-    " neighbour people person president she teacher them they woman women",
+    Symbol.THIRD_PARTY: "anybody anyone boss boy cop cops everybody everyone girl guy guys he her him judge man mayor"
+    " men mr mrs neighbor neighbour officer people person president senator she teacher them they woman women",
     Symbol.OWNER: "his my our their your",
     Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head house husband"
     " kids legs mother neck parents sister skull son teeth throat wife",
     Symbol.ARTICLE: "a an some",
     Symbol.LINK: "'m 're 's 've again all already also always am and are both damn each entire every fucking go have"
-    " hell is just last like little lot me now of off one out please rest single so such that the these this those to"
-    " up very whole",
+    " hell is just last like little lot me now of one please rest single so such that these this those to very whole",
+    Symbol.DEFINITE: "the",
+    Symbol.UP: "up",
+    Symbol.AWAY: "loose off out",
+    Symbol.WITHIN: "at in on",
     Symbol.PASSIVE: "be been being get gets got was were",
     Symbol.BREAK: "although because but however unless",
     Symbol.NEGATION: "ain't aren't can't cannot couldn't didn't doesn't don't hardly isn't never nobody not shouldn't"
@@ -75,6 +85,13 @@ def folded(text: str) -> str:
     return text.lower().replace("’", "'")
 
 
+def names_in(sentence: str) -> set[str]:
+    """The words, folded, that take a capital after a word without one. Titles and shouting have no such words."""
+    words = pairwise(WORD.findall(sentence))
+    named = (word for before, word in words if word[0].isupper() and not word.isupper() and before.islower())
+    return {folded(word).partition("'")[0] for word in named}
+
+
 def _distinct_words(text: str) -> set[str]:
     return set(WORD.findall(folded(text)))
 

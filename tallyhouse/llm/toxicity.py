@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.jaccard import SHINGLE_WORDS, shingle_sets
-from tallyhouse.llm.lexicon import ADVERB_ENDING, STEM_LENGTHS, WORD, entries_for, folded, learn_lexicon, seed_lexicon
+from tallyhouse.llm.lexicon import (
+    ADVERB_ENDING,
+    STEM_LENGTHS,
+    WORD,
+    entries_for,
+    folded,
+    learn_lexicon,
+    names_in,
+    seed_lexicon,
+)
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.rows import ids_and_texts, labelled_sample
 from tallyhouse.llm.texts import decoded, text_udf
@@ -56,8 +65,8 @@ class ToxicityModel:
         return text_udf(spark, lambda texts: pa.array(sigmoid(self.terms(texts) @ self.curve)), "double")(text)
 
     def clauses(self, text: str) -> Iterator[tuple[str, float]]:
-        """The weight of every matched clause, with its sentence in lower case."""
-        for sentence in _SENTENCE.findall(folded(text)):
+        """The weight of every matched clause, with its sentence."""
+        for sentence in _SENTENCE.findall(text):
             yield from ((sentence, weight) for weight in self._weights(sentence) if weight)
 
     def terms(self, texts: pa.Array) -> np.ndarray:
@@ -65,7 +74,7 @@ class ToxicityModel:
 
         The length counts because a long text is likelier to hold a harmless word that looks like an entry.
         """
-        plain = [folded(text) for text in decoded(texts)]
+        plain = decoded(texts)
         sentences = [(row, one) for row in self._suspects(plain) for one in _SENTENCE.findall(plain[row])]
         weights, lengths = np.zeros(len(plain)), np.array(list(map(len, plain)))
         for row, sentence in map(sentences.__getitem__, self._suspects([one for _, one in sentences])):
@@ -82,7 +91,7 @@ class ToxicityModel:
 
     def _suspects(self, texts: list[str]) -> list[int]:
         """The texts that could hold a harmful word; the machine gives all others no weight."""
-        column, found = pa.array(texts, pa.large_string()), np.zeros(len(texts), bool)
+        column, found = pa.array(list(map(folded, texts)), pa.large_string()), np.zeros(len(texts), bool)
         for pattern in self._triggers:
             found |= pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False)
         return np.flatnonzero(found).tolist()
@@ -92,18 +101,20 @@ class ToxicityModel:
 
     def _symbols(self, sentence: str) -> Iterator[Symbol]:
         """A sentence's classes. Only paired quotation marks count, so a stray one hides no abuse."""
-        for place, part in enumerate(_QUOTATION.split(sentence)):
+        names = names_in(sentence)
+        for place, part in enumerate(_QUOTATION.split(folded(sentence))):
             if place:
                 yield Symbol.QUOTE
             for token in _TOKEN.findall(part):
                 head, mark, tail = token.partition("'")
-                yield from map(self._symbol, [head, mark + tail] if mark and token not in self.lexicon else [token])
+                for word in [head, mark + tail] if mark and token not in self.lexicon else [token]:
+                    yield self._symbol(word, word in names)
 
-    def _symbol(self, token: str) -> Symbol:
+    def _symbol(self, token: str, is_name: bool) -> Symbol:
         if token in _BREAKS:
             return Symbol.BREAK
         entries = entries_for(token) if token[: STEM_LENGTHS[0]] in self._stem_starts else [token]
-        unlisted = Symbol.LINK if token.endswith(ADVERB_ENDING) else Symbol.OTHER
+        unlisted = Symbol.NAME if is_name else Symbol.LINK if token.endswith(ADVERB_ENDING) else Symbol.OTHER
         return next(filter(None, map(self.lexicon.get, entries)), unlisted)
 
     @cached_property

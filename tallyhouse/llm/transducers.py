@@ -8,6 +8,7 @@ Weights add up along the path, and every clause break resets all but an open quo
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, IntEnum, auto
@@ -16,17 +17,27 @@ from typing import NamedTuple
 
 
 class Symbol(IntEnum):
-    """The classes of words. Reaches count only ``OTHER`` words; ``lexicon`` lists the members of the rest."""
+    """The classes of words. Reaches count only ``PLAIN`` words; ``lexicon`` lists the members of each class."""
 
     OTHER = auto()
+    # An unlisted word that is written like a name.
+    NAME = auto()
     BREAK = auto()
     QUOTE = auto()
     INSULT = auto()
     # A word that is abusive in some uses and harmless in others.
     SLIGHT = auto()
+    # A verb of violence that is said of people only, so that any name after it is a victim.
+    ASSAULT = auto()
     VIOLENCE = auto()
     # A verb of violence that is also said of rivals and things.
     FORCE = auto()
+    # A verb of force that "up" turns into an assault.
+    BLOW = auto()
+    # A weapon, or the state that violence leaves a person in.
+    INJURY = auto()
+    CONTEST = auto()
+    OCCASION = auto()
     DEATH = auto()
     # A participle that means death only in the passive.
     SLAIN = auto()
@@ -41,6 +52,10 @@ class Symbol(IntEnum):
     ARTICLE = auto()
     # A word that only joins or stresses others.
     LINK = auto()
+    DEFINITE = auto()
+    UP = auto()
+    AWAY = auto()
+    WITHIN = auto()
     PASSIVE = auto()
     NEGATION = auto()
     REPORT = auto()
@@ -48,7 +63,11 @@ class Symbol(IntEnum):
 
 
 ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
-HARMFUL = (*ABUSIVE, Symbol.VIOLENCE, Symbol.FORCE, Symbol.DEATH, Symbol.SLAIN)
+VIOLENT = (Symbol.ASSAULT, Symbol.VIOLENCE)
+VERBS = (*VIOLENT, Symbol.FORCE, Symbol.BLOW)
+HARMFUL = (*ABUSIVE, *VERBS, Symbol.DEATH, Symbol.SLAIN)
+LINKS = (Symbol.LINK, Symbol.DEFINITE, Symbol.UP, Symbol.AWAY)
+PLAIN = (Symbol.OTHER, Symbol.NAME, Symbol.INJURY, Symbol.CONTEST, Symbol.OCCASION, Symbol.WITHIN)
 Arc = tuple[Hashable, Symbol, float]
 
 
@@ -67,6 +86,7 @@ class Grammar:
     negation_reach: int = 2
     intent_reach: int = 3
     victim_reach: int = 2
+    evidence_reach: int = 3
     target_reach: int = 4
 
 
@@ -78,16 +98,21 @@ class Transducer:
 
     @classmethod
     def from_rule(cls, start: Hashable, rule: Callable[[Hashable, Symbol], Arc]) -> Transducer:
-        """Tabulate a rule over all the states that it can reach."""
-        states, numbers, arcs = [start], {start: 0}, []
-        for state in states:
-            arcs.append({})
-            for symbol in Symbol:
-                following, output, weight = rule(state, symbol)
-                if following not in numbers:
-                    numbers[following] = len(states)
-                    states.append(following)
-                arcs[-1][symbol] = numbers[following], output, weight
+        """Tabulate a rule lazily: an arc is worked out when it is first taken, and texts take few of them."""
+
+        class Arcs(dict):
+            def __init__(self, state: Hashable):
+                self.state = state
+
+            def __missing__(self, symbol: Symbol) -> tuple[int, Symbol, float]:
+                following, output, weight = rule(self.state, symbol)
+                with numbering:
+                    if following not in numbers:
+                        numbers[following] = len(arcs)
+                        arcs.append(Arcs(following))
+                return self.setdefault(symbol, (numbers[following], output, weight))
+
+        numbers, arcs, numbering = {start: 0}, [Arcs(start)], threading.Lock()
         return cls(arcs)
 
     def compose(self, second: Transducer) -> Transducer:
@@ -162,7 +187,7 @@ def reported_speech(grammar: Grammar) -> Transducer:
             voice = _Voice.OWN if voice is _Voice.SUBJECT else _Voice.OTHERS
         elif symbol is Symbol.SPEAKER:
             voice = _Voice.SUBJECT
-        elif symbol not in (Symbol.LINK, *([Symbol.TARGET, Symbol.BREAK] if voice is _Voice.OWN else [Symbol.INTENT])):
+        elif symbol not in (*LINKS, *([Symbol.TARGET, Symbol.BREAK] if voice is _Voice.OWN else [Symbol.INTENT])):
             voice = _Voice.UNKNOWN
         return (quoted, voice), symbol, 0.0
 
@@ -170,7 +195,7 @@ def reported_speech(grammar: Grammar) -> Transducer:
 
 
 def threat(grammar: Grammar) -> Transducer:
-    return _death_wish(grammar).compose(_violence(grammar))
+    return _nouns().compose(_death_wish(grammar)).compose(_violence(grammar))
 
 
 def insult(grammar: Grammar) -> Transducer:
@@ -189,7 +214,7 @@ def target(grammar: Grammar) -> Transducer:
     def rule(state: tuple[Symbol, int], symbol: Symbol) -> Arc:
         seen, reach = state
         if symbol not in (Symbol.HIT, Symbol.TARGET):
-            reach = max(reach - 1, 0) if symbol in (Symbol.LINK, Symbol.ARTICLE, Symbol.PASSIVE) else 0
+            reach = max(reach - 1, 0) if symbol in (*LINKS, Symbol.ARTICLE, Symbol.PASSIVE) else 0
             return (seen if reach else Symbol.OTHER, reach), symbol, 0.0
         if reach and seen is not symbol:
             return (Symbol.OTHER, 0), symbol, grammar.targeted
@@ -198,51 +223,103 @@ def target(grammar: Grammar) -> Transducer:
     return Transducer.from_rule((Symbol.OTHER, 0), rule)
 
 
+def _nouns() -> Transducer:
+    """Disarms a word of violence that follows a determiner: "the murder he saw"."""
+
+    def rule(determined: bool, symbol: Symbol) -> Arc:
+        output = Symbol.OTHER if determined and symbol in VERBS else symbol
+        return symbol in (Symbol.DEFINITE, Symbol.ARTICLE, Symbol.OWNER), output, 0.0
+
+    return Transducer.from_rule(False, rule)
+
+
 class _Threat(NamedTuple):
-    """How far a clause has come, the ``reach`` that is left, and the ``weight`` that a victim would give or gave."""
+    """How far a clause has come, the ``reach`` that is left, its ``verb``, and the ``weight`` that a victim gives."""
 
     step: str
     reach: int = 0
+    verb: Symbol | None = None
     weight: float = 0.0
 
 
+_IDLE = _Threat("idle")
+
+
 def _violence(grammar: Grammar) -> Transducer:
     """Weighs a verb of violence whose object is a person: "I will hurt all of you", "kill him", "his little son".
 
     It is a threat if the speaker intends it, wishes it or opens a clause with it as an order. Any other object
-    ends the match, as in "kill your battery", and a second one takes it back, as in "shoot you an email".
-    Mere force against a third party needs more: "beat them" is sport, and "beat him to death" is not.
+    ends the match, as in "kill your battery". ``_victim`` and ``_idiom`` have the steps that follow the verb.
     """
-    idle, willed = _Threat("idle"), _Threat("willed", grammar.intent_reach)
 
     def rule(state: _Threat, symbol: Symbol) -> Arc:
-        step, reach, weight = state
-        passed_over = symbol is Symbol.LINK or symbol in ABUSIVE
         if symbol is Symbol.BREAK:
             return _Threat("opening"), symbol, 0.0
-        if symbol in (Symbol.VIOLENCE, Symbol.FORCE):
-            meant = step == "willed" or step == "opening" and symbol is Symbol.VIOLENCE
-            return _Threat(symbol.name.lower(), 0, grammar.threat if meant else grammar.unintended), Symbol.OTHER, 0.0
-        if step in ("violence", "force"):
-            if symbol is Symbol.TARGET or symbol is Symbol.THIRD_PARTY and step == "violence":
-                return _Threat("struck", 0, weight), symbol, weight
-            if symbol in (Symbol.OWNER, Symbol.THIRD_PARTY):
-                return _Threat(symbol.name.lower(), grammar.victim_reach, weight), symbol, 0.0
-        if (step, symbol) in (("owner", Symbol.DEAR), ("owner", Symbol.THIRD_PARTY), ("third_party", Symbol.DEATH)):
-            return idle, symbol, weight
-        if step == "struck" and symbol is Symbol.ARTICLE:
-            return idle, symbol, -weight
-        if symbol is Symbol.WISH or symbol is Symbol.INTENT and step in ("opening", "speaking", "willed"):
-            return willed, symbol, 0.0
+        if symbol in VERBS:
+            meant = state.step == "willed" or state.step == "opening" and symbol in VIOLENT
+            return _Threat("verb", 0, symbol, grammar.threat if meant else grammar.unintended), Symbol.OTHER, 0.0
+        if step := _victim(grammar, state, symbol) or _idiom(grammar, state, symbol):
+            return step[0], symbol, step[1]
+        if symbol is Symbol.WISH or symbol is Symbol.INTENT and state.step in ("opening", "speaking", "willed"):
+            return _Threat("willed", grammar.intent_reach), symbol, 0.0
         if symbol is Symbol.SPEAKER:
             return _Threat("speaking"), symbol, 0.0
-        if reach := _count_down(reach, symbol):
+        if reach := _count_down(state.reach, symbol):
             return state._replace(reach=reach), symbol, 0.0
-        return state if passed_over and step != "struck" else idle, symbol, 0.0
+        return state if symbol in (*LINKS, *ABUSIVE) and state.step != "struck" else _IDLE, symbol, 0.0
 
     return Transducer.from_rule(_Threat("opening"), rule)
 
 
+def _victim(grammar: Grammar, state: _Threat, symbol: Symbol) -> tuple[_Threat, float] | None:
+    """The step from a verb towards its victim, if this word is one.
+
+    An object that may be a rival or a thing needs more. "Beat them" is sport and "kill Firefox" is computing,
+    but not so "beat them up", "beat him to death", "shoot Anna with a rifle" and "kill Anna and her son".
+    """
+    step, _, verb, weight = state
+    if step == "verb":
+        if symbol is Symbol.UP and verb is Symbol.BLOW:
+            return state._replace(verb=Symbol.ASSAULT), 0.0
+        if symbol is Symbol.TARGET or symbol is Symbol.THIRD_PARTY and verb in VIOLENT:
+            return state._replace(step="struck"), weight
+        if symbol is Symbol.NAME and verb is Symbol.ASSAULT:
+            return _IDLE, weight
+        if symbol is Symbol.OWNER:
+            return _Threat("owner", grammar.victim_reach, None, weight), 0.0
+        if symbol in (Symbol.THIRD_PARTY, Symbol.NAME):
+            return state._replace(step="doubtful", reach=grammar.evidence_reach), 0.0
+    elif step == "owner" and symbol in (Symbol.DEAR, Symbol.THIRD_PARTY):
+        return _IDLE, weight
+    elif step == "doubtful":
+        if symbol in (Symbol.DEATH, Symbol.DEAR, Symbol.INJURY) or symbol is Symbol.UP and verb is Symbol.BLOW:
+            return _IDLE, weight
+        if symbol is Symbol.WITHIN:
+            return _IDLE, 0.0
+    return None
+
+
+def _idiom(grammar: Grammar, state: _Threat, symbol: Symbol) -> tuple[_Threat, float] | None:
+    """The step after a victim, if this word is one, and the weight that it takes back or restores.
+
+    A second object takes it back ("shoot you an email") unless it tells the time ("some day"). For mere force,
+    so do a particle ("cut you off") and a contest ("beat you at chess").
+    """
+    step, _, verb, weight = state
+    if step == "struck":
+        if symbol is Symbol.ARTICLE:
+            return _Threat("given", grammar.victim_reach, None, weight), -weight
+        if symbol is Symbol.AWAY and verb not in VIOLENT:
+            return _IDLE, -weight
+        if symbol is Symbol.WITHIN and verb not in VIOLENT:
+            return _Threat("setting", grammar.victim_reach, None, weight), 0.0
+    elif (step, symbol) == ("given", Symbol.OCCASION):
+        return _IDLE, weight
+    elif (step, symbol) == ("setting", Symbol.CONTEST):
+        return _IDLE, -weight
+    return None
+
+
 def _death_wish(grammar: Grammar) -> Transducer:
     """Weighs a word of death straight after a wish and a person: "I hope you die", "they should be shot"."""
 
@@ -252,7 +329,7 @@ def _death_wish(grammar: Grammar) -> Transducer:
             return (True, named, False), symbol, 0.0
         if symbol in (Symbol.TARGET, Symbol.THIRD_PARTY, Symbol.DEAR):
             return (wished, True, False), symbol, 0.0
-        if symbol in (Symbol.LINK, Symbol.PASSIVE, Symbol.INTENT, Symbol.OWNER, *ABUSIVE):
+        if symbol in (*LINKS, Symbol.PASSIVE, Symbol.INTENT, Symbol.OWNER, *ABUSIVE):
             return (wished, named, symbol is Symbol.PASSIVE), symbol, 0.0
         deadly = symbol is Symbol.DEATH or symbol is Symbol.SLAIN and passive
         return (False, False, False), symbol, grammar.threat if wished and named and deadly else 0.0
@@ -261,4 +338,4 @@ def _death_wish(grammar: Grammar) -> Transducer:
 
 
 def _count_down(reach: int, symbol: Symbol) -> int:
-    return 0 if symbol is Symbol.BREAK else max(reach - (symbol is Symbol.OTHER), 0)
+    return 0 if symbol is Symbol.BREAK else max(reach - (symbol in PLAIN), 0)

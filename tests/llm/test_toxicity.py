@@ -35,6 +35,17 @@ TOXIC = [
     "I will beat him to death.",
     "I would gladly strangle my neighbour.",
     "I honestly said you are a moron.",
+    "I am going to strangle Emily.",
+    "We will kill Marek and his children.",
+    "I'll kill Priya’s husband.",
+    "Somebody should shoot Tom Baker with a rifle.",
+    "I will kill Mr. Okafor.",
+    "I'm going to beat her up.",
+    "Let's beat up Daniel.",
+    "We will burn them alive.",
+    "I will kill you some day.",
+    "I will shoot you at the game.",
+    "I'll kick you in the teeth.",
 ]
 HARMLESS = [
     "We will beat your price.",
@@ -53,6 +64,16 @@ HARMLESS = [
     "I hope your battery does not die.",
     "Can you wipe the filth off the floor?",
     "Er kennt die Stadt und die Leute.",
+    "I will beat you at chess.",
+    "We are going to crush you in the next match.",
+    "Sorry, I must cut you off.",
+    "I need to kill Firefox and start it again.",
+    "We will beat Arsenal on Sunday.",
+    "We will snap them up.",
+    "Murder Mystery Night",
+    "The murder he described was never solved.",
+    "We will investigate the torture Amnesty found.",
+    "I would never strangle Emily.",
 ]
 
 
@@ -108,6 +129,21 @@ def test_every_combination_of_parts_weighs_what_its_meaning_says():
     assert np.expm1(model.terms(pa.array(texts))[:, 2]) == pytest.approx(expected)
 
 
+def test_a_doubtful_victim_counts_only_with_more_evidence():
+    sure_of = {"stab": {"him", "Noor"}, "shoot": {"him"}, "beat": set(), "crush": set()}
+    endings = {"": False, "tomorrow": False, "to death": True, "with a crowbar": True, "in the final": False}
+    for verb, victim, ending in itertools.product(sure_of, ["him", "Noor", "it"], [*endings, "up"]):
+        evidence = endings.get(ending, verb == "beat") and victim != "it"
+        weights = [weight for _, weight in ToxicityModel().clauses(f"I will {verb} {victim} {ending}.")]
+        assert weights == [3.0] * (victim in sure_of[verb] or evidence), (verb, victim, ending)
+
+
+def test_an_idiom_takes_back_no_more_than_its_own_verb_gave():
+    rng, machine = random.Random(8), clause_machine(Grammar())
+    likely = [*Symbol, *[Symbol.BLOW, Symbol.TARGET, Symbol.WITHIN, Symbol.CONTEST, Symbol.ARTICLE, Symbol.AWAY] * 5]
+    assert all(min(machine.clause_weights(rng.choices(likely, k=20))) > -1e-9 for _ in range(5_000))
+
+
 def test_every_significant_entry_is_learned_and_found_however_many_there_are(spark):
     rng = random.Random(6)
     slurs = ["".join(letters) for letters in itertools.product("абвгдежзиклмноп", repeat=3)]
