@@ -82,7 +82,7 @@ def lookup_join(
 
     salts = _salt_counts(hot, F.xxhash64(*keys), shuffle_partitions(facts.sparkSession))
     # A task that runs again gives a row the same salt. The partition is what tells identical rows apart.
-    scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    scatter = F.xxhash64(F.spark_partition_id(), "*")
     salted = facts.withColumn("_salt", F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0))
     # Equal values of different types hash differently, and both sides must agree on what is hot.
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})

@@ -41,6 +41,12 @@ def test_a_salted_join_equals_a_plain_one(skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_passes_columns_of_any_name_through(skewed):
+    facts = skewed.toDF("key", "a.b", "left right", "back`tick")
+    lookup = frame(skewed.sparkSession, "key string, label int", [("hot", 1)])
+    assert rows_of(lookup_join(facts, lookup, "key")) == rows_of(facts.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize("identical_rows", [False, True])
 def test_a_hot_key_is_joined_evenly_by_all_tasks(spark, identical_rows):
     session = session_with(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "8"})
