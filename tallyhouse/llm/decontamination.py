@@ -5,13 +5,16 @@ its window, a block. A shift table says how far the window may jump before a pat
 it says zero, the block's hash selects a bucket of patterns, and comparing the words confirms an occurrence.
 See Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching" (1994).
 
-The corpus is never shuffled. The tables are broadcast, a bounded part of the benchmark at a time.
+The tables are broadcast, a bounded part of the benchmark at a time, and the corpus is read once for each part.
+With one part nothing is shuffled or stored. With more, the passes store only their hits, under the SHA-256 of the
+text, and only the rows that may have any are joined with them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, ranges, struct
-from tallyhouse.llm.cluster import settle
+from tallyhouse.llm.bloom import split_by_keys
 from tallyhouse.llm.rows import unused_name
 from tallyhouse.llm.texts import NOT_ALPHANUMERIC, Words, hashes_at, text_udf
-from tallyhouse.sources.scratch import release
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.scratch import materialize, release
 
 WINDOW_WORDS = 10
 # So much benchmark text is searched for in one pass. Its tables take about eight times as much memory.
@@ -31,6 +35,7 @@ MAX_PASS_BYTES = 8 << 20
 LANE_WORDS = 256
 
 _FINDINGS = "struct<n_words: long, hit_words: array<long>, item_ids: array<string>>"
+_LISTS = "hit_words", "item_ids"
 _AS_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 _HALF = np.uint64(32)
 
@@ -54,14 +59,20 @@ def with_contamination(
     not listed; ids are distinct and sorted as strings. Every row is judged alone, repeated ones too, and its
     text is searched whole, however long. Other columns pass through, but ``output`` is replaced.
     """
-    kept = unused_name(docs)
-
-    def add_findings(rows: DataFrame, search: Callable[[Column], Column]) -> DataFrame:
-        found = search(rows[text])
-        return rows.withColumn(kept, _merged(rows[kept], found) if kept in rows.columns else found)
-
-    searched = _in_passes(docs, benchmark, window, max_pass_bytes, add_findings)
-    return searched.withColumn(output, searched[kept]).drop(kept)
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    spark, passes, tables, search = docs.sparkSession, [], None, None
+    for item_ids, texts in _parts(benchmark, max_pass_bytes):
+        if tables is not None:
+            passes.append(materialize(_hits_by_digest(docs, docs[text], search)))
+            tables.destroy()
+        tables = spark.sparkContext.broadcast(BenchmarkSearch(item_ids, texts, window))
+        search = text_udf(spark, lambda chunk, tables=tables: tables.value.search(chunk), _FINDINGS)
+    if not passes:
+        return docs.withColumn(output, search(docs[text]))
+    joined, earlier = _with_earlier_hits(docs, text, passes)
+    merged = joined.withColumn(earlier, _merged(search(joined[text]), joined[earlier]))
+    return merged if earlier == output else merged.withColumn(output, merged[earlier]).drop(earlier)
 
 
 def drop_contaminated(
@@ -73,11 +84,11 @@ def drop_contaminated(
     max_pass_bytes: int = MAX_PASS_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``with_contamination`` hits no word."""
-
-    def keep_clean(rows: DataFrame, search: Callable[[Column], Column]) -> DataFrame:
-        return rows.where(F.size(search(rows[text])["hit_words"]) == 0)
-
-    return _in_passes(docs, benchmark, window, max_pass_bytes, keep_clean)
+    found = unused_name(docs)
+    searched = with_contamination(
+        docs, benchmark, text=text, output=found, window=window, max_pass_bytes=max_pass_bytes
+    )
+    return searched.where(F.size(searched[found]["hit_words"]) == 0).drop(found)
 
 
 class PatternTable:
@@ -170,26 +181,29 @@ def _spelled(words: Words, first: int, length: int) -> bytes:
     return b" ".join(words.span(first, length).translate(_AS_SPACES).split())
 
 
-def _in_passes(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int,
-    max_pass_bytes: int,
-    apply: Callable[[DataFrame, Callable[[Column], Column]], DataFrame],
-) -> DataFrame:
-    """Apply one search per part of the benchmark. Each pass is stored before the next part is broadcast."""
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    spark, stored, tables = docs.sparkSession, [], None
-    for item_ids, texts in _parts(benchmark, max_pass_bytes):
-        if tables is not None:
-            docs = settle(docs)
-            release(*stored)
-            tables.destroy()
-            stored = [docs]
-        tables = spark.sparkContext.broadcast(BenchmarkSearch(item_ids, texts, window))
-        docs = apply(docs, text_udf(spark, lambda chunk, tables=tables: tables.value.search(chunk), _FINDINGS))
-    return docs
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _hits_by_digest(docs: DataFrame, text: Column, search: Callable[[Column], Column]) -> DataFrame:
+    """One row for each distinct text that is hit. Copies are reduced to one before the shuffle."""
+    # Filtering on the findings instead would make Spark search twice.
+    hit = F.explode(F.filter(F.array(search(text)), lambda found: F.size(found["hit_words"]) > 0))
+    hits = docs.select(text.alias("text"), hit.alias("found"))
+    return hits.select(_digest(F.col("text")).alias("digest"), *[f"found.{name}" for name in _LISTS]).distinct()
+
+
+def _with_earlier_hits(docs: DataFrame, text: str, passes: list[DataFrame]) -> tuple[DataFrame, str]:
+    """The rows with one more column, of their text's hits in the ``passes`` or null; and that column's name."""
+    united = F.struct(*[F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS])
+    hits = materialize(reduce(DataFrame.union, passes).groupBy("digest").agg(united.alias("found")))
+    release(*passes)
+    key = unused_name(docs)
+    keyed = docs.withColumn(key, _digest(docs[text]))
+    earlier = unused_name(keyed)
+    suspects, others = split_by_keys(keyed, key, hits.select("digest"))
+    joined = lookup_join(suspects, hits.toDF(key, earlier), key).drop(key)
+    return joined.union(others.drop(key).withColumn(earlier, F.lit(None))), earlier
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | None], list[bytes]]]:
@@ -206,6 +220,6 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | No
     yield item_ids, texts
 
 
-def _merged(one: Column, other: Column) -> Column:
-    united = [F.array_sort(F.array_union(one[name], other[name])).alias(name) for name in ("hit_words", "item_ids")]
-    return F.struct(one["n_words"].alias("n_words"), *united)
+def _merged(found: Column, earlier: Column) -> Column:
+    united = [F.array_sort(F.array_union(found[name], F.coalesce(earlier[name], F.array()))) for name in _LISTS]
+    return F.struct(found["n_words"].alias("n_words"), *[one.alias(name) for one, name in zip(united, _LISTS)])

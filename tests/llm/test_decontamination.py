@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import BenchmarkSearch, drop_contaminated, with_contamination
 from tallyhouse.llm.texts import NOT_ALPHANUMERIC, Words
+from tallyhouse.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns
 from tests.snapshots import frame
@@ -72,6 +74,25 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark):
     assert with_contamination(docs.limit(0), benchmark).collect() == []
 
 
+def test_passes_store_the_hits_of_distinct_texts_and_no_text(spark_at_scale, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        result = materialize(rows)
+        stored.append([row[1:] for row in rows_of(result)])
+        return result
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    rows = [(at, "one two, three four") for at in range(300)] + [(None, "five six"), (1, None), (1, None), (None, "ok")]
+    docs = with_clashing_columns(documents(spark_at_scale, rows))
+    benchmark = frame(spark_at_scale, BENCHMARK, [(1, "one two"), (2, "two three"), (3, "five six")])
+    kept = drop_contaminated(docs, benchmark, max_pass_bytes=1)
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id", "text")) == [(None, "ok"), (1, None), (1, None)]
+    assert stored[:2] == [[([0, 1], ["1"])], [([1, 2], ["2"])]] and list(map(len, stored[2:])) == [1]
+    assert with_contamination(docs.limit(0), benchmark, max_pass_bytes=1).collect() == []
+
+
 def test_a_text_of_several_megabytes_is_searched_to_its_end(spark):
     docs = documents(spark, [(1, "a secret " * 400_000 + "answer")])
     found = with_contamination(docs, frame(spark, BENCHMARK, [(1, "Secret answer.")]))
