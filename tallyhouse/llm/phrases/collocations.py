@@ -41,9 +41,9 @@ def collocations(
     out if a longer frequent one contains it and has ``absorbing_share`` of its count. With ``top``, only so many
     per group are returned, with their ``rank`` by score, then count, then the phrase's bytes.
 
-    A null group is ``und``, and a null or empty text has no words. A text is read whole, however long, and takes
-    about forty times its size in one task's memory. Repeated rows count each time. Other columns are not read,
-    and an empty table gives an empty result.
+    A null group is ``und``, and a null or empty text has no words. A text is read whole, however long; its task
+    holds it and works through it a few megabytes at a time. Repeated rows count each time. Other columns are not
+    read, and an empty table gives an empty result.
     """
     if max_words < 2 or min(min_count, bucket_suffixes) < 1:
         raise ValueError("a phrase has at least two words and occurs at least once")

@@ -10,8 +10,10 @@ text, with its count as a weight. Which prefixes are common is estimated beforeh
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ COMMON_SLOTS = 1 << 22
 _MESSAGES = "bucket long, group string, routed_by int, words binary, weights binary"
 _PHRASES = "group string, phrase binary, length int, count long"
 _SPACE = ord(" ")
+_SEPARATOR, _WORD = (re.compile(pattern % re.escape(WHITE_SPACE + BREAKS)) for pattern in (b"[%s]", b"[^%s]+"))
 _IS_BREAK = bytes(byte in BREAKS for byte in range(256))
 
 
@@ -88,18 +91,22 @@ def count_phrases(
 
 
 class _Shard:
-    """The suffixes of a few megabytes of text. The one that starts at word ``i`` has ``reach[i]`` words."""
+    """The suffixes of a few megabytes of text. The one that starts at word ``i`` has ``reach[i]`` words.
 
-    def __init__(self, rows: pa.RecordBatch, max_words: int):
+    The last ``borrowed`` words only complete the suffixes before them. Their own belong to the next shard.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, max_words: int, borrowed: int = 0):
         self.max_words = max_words
         self.words = words = Words(rows["text"], WHITE_SPACE + BREAKS, lower=True)
         self.groups = rows["group"].dictionary_encode(null_encoding="encode")
-        self.group_of = np.repeat(self.groups.indices.to_numpy(), words.counts)
+        own = slice(len(words.starts) - borrowed)
+        self.group_of = np.repeat(self.groups.indices.to_numpy(), words.counts)[own]
         self.seeds = np.zeros(len(self.groups.dictionary), np.uint64)
         self.seeds[self.groups.indices.to_numpy()] = rows["seed"].to_numpy().view(np.uint64)
         piece_ends = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data.translate(_IS_BREAK), bool)))
         to_end = np.repeat(piece_ends, np.diff(piece_ends, prepend=0)) - np.arange(len(words.starts))
-        self.reach = np.minimum(to_end, max_words).astype(np.int32)
+        self.reach = np.minimum(to_end[own], max_words).astype(np.int32)
 
     def keys(self, starts: np.ndarray, length: int) -> np.ndarray:
         """The hash of the group and the leading words of suffixes."""
@@ -134,7 +141,7 @@ class _Shard:
 
     def _routes(self, numbers: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """What is sent, level by level: first words, lengths, weights, numbers of routing words, and their hashes."""
-        starts, prefixes = np.arange(len(numbers), dtype=np.int32), self.group_of.astype(np.int64)
+        starts, prefixes = np.arange(len(self.reach), dtype=np.int32), self.group_of.astype(np.int64)
         for length in range(1, self.max_words + 1):
             keys = self.keys(starts, length)
             crowded = common[keys % np.uint64(COMMON_SLOTS)] | (length == self.max_words)
@@ -163,7 +170,22 @@ def _numbered(words: Words) -> tuple[np.ndarray, pa.Array]:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[_Shard]:
-    return (_Shard(batch[part], max_words) for batch in batches for part in chunks(batch["text"], SHARD_BYTES))
+    for rows in (batch[part] for batch in batches for part in chunks(batch["text"], SHARD_BYTES)):
+        if len(rows) > 1:
+            yield _Shard(rows, max_words)
+            continue
+        for stretch, borrowed in _stretches(rows["text"].cast(pa.binary())[0].as_py() or b"", max_words - 1):
+            yield _Shard(rows.drop_columns("text").append_column("text", pa.array([stretch])), max_words, borrowed)
+
+
+def _stretches(text: bytes, overlap: int) -> Iterator[tuple[bytes, int]]:
+    """Cut a text between words into shards. Each borrows up to ``overlap`` words of the next, and says how many."""
+    start = 0
+    while gap := _SEPARATOR.search(text, start + SHARD_BYTES):
+        ends = [word.end() for word in islice(_WORD.finditer(text, gap.end()), overlap)]
+        yield text[start : max(ends, default=gap.end())], len(ends)
+        start = gap.end()
+    yield text[start:], 0
 
 
 def _sightings(batches: Iterator[pa.RecordBatch], max_words: int, stride: int) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,22 @@ def test_common_leading_words_are_spread_over_the_buckets():
     assert max(sent.values()) < 1.3 * 15_000 / 30
 
 
+@pytest.mark.parametrize("shard_bytes", [1, 7, 200])
+def test_cutting_texts_into_shards_changes_no_count(rows, monkeypatch, shard_bytes):
+    texts = [text for _, text in rows[:8] + rows[-len(ODD_TEXTS) - 1 :] if len(text or "") < 2_000]
+    batch = pa.record_batch({"group": ["en"] * len(texts), "seed": [1] * len(texts), "text": texts})
+    expected = Counter()
+    for piece in re.split(r"[.,;:!?\x0A-\x0D]", ".".join(map(ascii_lower, texts))):
+        words = re.findall(r"[^\x20\x09]+", piece)
+        expected.update(" ".join(words[at : at + size]) for size in (1, 2, 3) for at in range(len(words) - size + 1))
+
+    monkeypatch.setattr(routing, "SHARD_BYTES", shard_bytes)
+    shards, common = list(routing._shards([batch], 3)), np.arange(routing.COMMON_SLOTS) % 2 == 0
+    found = routing._count_bucket(pa.Table.from_batches([shard.messages(common, 1) for shard in shards]), 3, 1)
+    assert {row["phrase"].decode(): row["count"] for row in found.to_pylist()} == expected
+    assert max(len(shard.reach) for shard in shards) <= shard_bytes // 2 + 1
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right = 10**14 + 1, 10**14 + 2, 3 * 10**14 + 7
     listed = [("en", "a b", 2, count), ("en", "a", 1, left), ("en", "b", 1, right)]
