@@ -169,12 +169,19 @@ class Forest:
         for level in self.levels:
             cued[level] = np.where(cues[level] >= cues[cued[parents[level]]], level, cued[parents[level]])
         alike = np.unique(parents * (self.tags.max(initial=0) + 1) + self.tags, return_inverse=True)[1]
+        named = cues >= Cue.EVERYDAY_WORD_AS_NAME
+        inner_cues = self.summed(named) - named
+        # The id of a section of plain text is likely an anchor made from its topic.
+        anchored = _has(self.hints, Hint.BY_ID) & _has(self.hints, Hint.SECTION | Hint.ECHOED) & (cues < Cue.WHOLE_NAME)
+        running_text = _has(self.hints, _TEXT_ELEMENTS) & (cues == Cue.NONE)
         measured = {
             "cue": cues,
+            "cued_anchor": anchored & (inner_cues == 0) & (self.links * 3 < self.length),
+            "cued_text_elements_beside": self._among_children(running_text)[parents],
             "cued_length": self.length,
             "cued_link_density": _share(self.links, self.length),
-            "cued_inner_cues": self.summed(cues >= Cue.EVERYDAY_WORD_AS_NAME) - (cues >= Cue.EVERYDAY_WORD_AS_NAME),
-            "cued_plain_siblings_alike": np.bincount(alike, cues < Cue.EVERYDAY_WORD_AS_NAME)[alike],
+            "cued_inner_cues": inner_cues,
+            "cued_plain_siblings_alike": np.bincount(alike, ~named)[alike],
             "cued_text_beside": self._among_children(self.own_length)[parents],
             "cued_heading": _has(self.hints, Hint.HEADLINE | Hint.HEADING),
             "cued_text_element": _has(self.hints, _TEXT_ELEMENTS),

@@ -97,6 +97,8 @@ LAYOUT_WORDS = (
     " items left link list module outer page panel posts primary reader right row secondary section site slot stories"
     " thread title tools unit user wrap wrapper"
 )
+# The classes by which documentation generators mark a section without its tag.
+SECTION_CLASSES = frozenset("chapter sect1 sect2 sect3 section subsection".split())
 
 _FURNITURE = int(FURNITURE)
 _BY_TAG = {tag: int(hint) for hint, tags in TAG_HINTS.items() for tag in tags.split()}
@@ -140,6 +142,7 @@ def described(tag: str, written: str) -> Element:
         if own_cue > cue:
             cue, words, by_id = own_cue, own_words, place >= len(classes)
     hints |= int(Hint.BY_ID) * by_id | int(Hint.INLINE) * (not is_block(tag))
+    hints |= int(Hint.SECTION) * (not SECTION_CLASSES.isdisjoint(classes))
     return Element(hints, int(cue), frozenset(words), tag == "a" and "href" in given, given.get("data-main"))
 
 

@@ -66,10 +66,14 @@ class Layout:
         if self._chance(0.3 + self.misleading):
             tag, size = self.random.choice(["section", "section", "div"]), self.random.randint(1, 3)
             blocks = [self._section(tag, "".join(blocks[at : at + size])) for at in range(0, len(blocks), size)]
+        elif self._chance(1.5 * self.misleading):
+            anchored = self._anchored(self.random.choice(["section", "div"]), self._paragraph())
+            blocks.insert(self.random.randint(0, len(blocks)), anchored)
         if with_furniture:
             inserts = (self._advert, self._menu, self._sidebar, self._form, self._notice, self._hidden, self._promo)
             for insert in self.random.sample(inserts, self.random.choice([0, 0, 1, 2, 3])):
                 blocks.insert(self.random.randint(0, len(blocks)), insert(sure=True))
+            blocks += [self._appendix()] * self._chance(0.12)
             blocks += [closing(sure=True) for closing in (self._footer, self._comments) if self._chance(0.15)]
         body = self._paragraph() * self._chance(0.9) + "".join(blocks)
         return headline + (self._wrap(Hint.CONTENT, body) if self._chance(0.4) else body)
@@ -77,10 +81,8 @@ class Layout:
     def _section(self, tag: str, content: str) -> str:
         if not self._chance(1.5 * self.misleading):
             return f"<{tag}>{self._heading('h2', 6) * self._chance(0.6)}{content}</{tag}>"
-        if tag == "section" and self._chance(0.25):
-            word = self.random.choice(_EVERYDAY)
-            title = word if self._chance(0.7) else self._words(1, 5)
-            return f'<section id="{word}"><h2>{title}</h2>{content}</section>'
+        if self._chance(0.25):
+            return self._anchored(tag, content)
         if self._chance(0.45):
             words = self._topic(_FURNITURE_WORDS)
             title = " ".join(words) if tag == "div" or self._chance(0.4) else self._words(0, 5)
@@ -88,6 +90,20 @@ class Layout:
         heading = self._heading("h2", 6) * self._chance(0.5)
         return f"<{tag} {self._topical_name()}>{heading}{content}</{tag}>"
 
+    def _anchored(self, tag: str, content: str, mark: str = "") -> str:
+        """A section whose whole id is an everyday word. A mere ``div`` repeats it, or has the class of a section."""
+        word, echoed = self.random.choice(_EVERYDAY), self._chance(0.4)
+        heading = f"<h2>{word if echoed else self._words(1, 5)}</h2>" * (echoed or self._chance(0.7))
+        name = "section" * (tag == "div" and not (echoed and self._chance(0.7)))
+        return f'<{tag} class="{name}" id="{word}" {mark}>{heading}{content}</{tag}>'
+
+    def _appendix(self) -> str:
+        """Furniture that is named like a section of the text. Only its links or its named parts give it away."""
+        name = self.random.choice(["comment", self._name(Hint.COMMENTS), self._name(Hint.SIDEBAR)])
+        parts = [f'<div class="{name}">{self._words(0, 3)}<p>{self._words(3, 60)}</p></div>' for _ in range(4)]
+        content = self._links(8) if self._chance(0.5) else "".join(parts[: self.random.randint(2, 4)])
+        return self._anchored(self.random.choice(["section", "div"]), content, 'data-main="no"')
+
     def _heading(self, tag: str, longest: int) -> str:
         if not self._chance(self.misleading):
             return f"<{tag}>{self._link(longest) if self._chance(0.12) else self._words(1, longest)}</{tag}>"
@@ -143,7 +159,8 @@ class Layout:
     def _menu(self, sure: bool = False) -> str:
         if sure and self._chance(0.2):
             return f'<div><a href=x class="{self._name(Hint.MENU)}" data-main="no">{self._words(1, 4)}</a></div>'
-        return self._furniture(Hint.MENU, self._words(1, 3) * self._chance(0.2) + self._links(3), sure, links=True)
+        content = self._words(1, 3) * self._chance(0.2) + self._links(3)
+        return self._furniture(Hint.MENU, content, sure, titled=0.4 * sure, links=True)
 
     def _advert(self, sure: bool = False) -> str:
         forms = [self._words(2, 25), self._link(10), f"<p>{self._words(5, 40)}</p>{self._link(3)}"]

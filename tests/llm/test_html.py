@@ -15,6 +15,7 @@ from tallyhouse.llm.html.dom import Page
 from tallyhouse.llm.html.examples import node_labels
 from tallyhouse.llm.html.extraction import decode_tree, main_texts, train_extractor, with_main_text
 from tallyhouse.llm.html.features import Forest
+from tallyhouse.llm.html.hints import EVERYDAY_WORDS
 from tallyhouse.llm.html.layouts import Layout
 from tests.compare import rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -111,6 +112,21 @@ def test_a_misleading_name_costs_no_text(model, around, part, text):
     assert main_texts(pa.array(pages), model) == [f"Flood in the valley\n{FIRST}\n{text}\n{SECOND}"] * 2
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("section", ['<section id="{}">{}</section>', '<div class="section" id="{}">{}</div>'])
+def test_a_section_named_by_an_everyday_word_is_judged_by_what_it_holds(model, around, section):
+    contents = {
+        f"<h2>What came next</h2><p>{REMARK}": f"\nWhat came next\n{REMARK}",
+        f"<p>{REMARK}": f"\n{REMARK}",
+        f"<h2>More from us</h2><ul>{LINKS}</ul>": "",
+        "<h2>Three thoughts</h2>" + f"<div class=comment><b>Ann</b><p>{REMARK}</div>" * 3: "",
+    }
+    for content, text in contents.items():
+        start = f"<h1>Flood in the valley</h1><p>{FIRST}</p><p>{SECOND}</p>"
+        pages = [around.format(start + section.format(word, content)) for word in sorted(EVERYDAY_WORDS)]
+        assert set(main_texts(pa.array(pages), model)) == {ARTICLE + text}
+
+
 def test_a_page_without_furniture_is_all_main_text(model):
     pages = [f"<p>{FIRST}</p><p>{SECOND}</p>", f"<html><body><div><p>{FIRST}</div>", f"{FIRST}\n\n{SECOND}", "Closed."]
     assert main_texts(pa.array(pages), model) == [f"{FIRST}\n{SECOND}", FIRST, f"{FIRST} {SECOND}", "Closed."]
