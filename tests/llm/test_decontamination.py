@@ -74,6 +74,13 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark):
     assert with_contamination(docs.limit(0), benchmark).collect() == []
 
 
+def test_one_pass_searches_each_text_once_and_shuffles_nothing(spark, capsys):
+    docs = materialize(documents(spark, [(1, "a secret answer")]))
+    drop_contaminated(docs, frame(spark, BENCHMARK, [(1, "Secret answer.")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_passes_store_the_hits_of_distinct_texts_and_no_text(spark_at_scale, monkeypatch):
     stored = []
 
