@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from tallyhouse.llm.html.hints import Hint, described, is_block
+from tallyhouse.llm.html.hints import Cue, Hint, described, is_block
 from tallyhouse.llm.html.markup import START, TEXT, VOID, tokens
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -74,6 +74,8 @@ class Page:
             self._end_block()
         elif tag == "body" and element.mark is not None:
             self.marked[0] = element.mark != "no"
+        elif element.is_field and (holder := self._open[-1][1]):
+            self.cues[holder] = self.cues[holder] or int(Cue.HOLDS_FIELD)
         if tag in VOID or tag in ("html", "head", "body"):
             return
         if block:

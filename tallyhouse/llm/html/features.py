@@ -11,6 +11,8 @@ from tallyhouse.llm.html.hints import FURNITURE, Cue, Hint
 
 # A run of text counts as prose from this many characters on, unless a third of it is links.
 PROSE_LENGTH = 80
+# The text that asks a reader to fill in a field is rarely longer than this.
+PROMPT_LENGTH = 280
 
 _TEXT_ELEMENTS = Hint.HEADLINE | Hint.HEADING | Hint.PARAGRAPH | Hint.TABLE
 _OF_THE_CUED = Hint.BY_ID | Hint.ECHOED | Hint.INLINE | Hint.CODE | Hint.SECTION | Hint.ADVERT | Hint.COMMENTS
@@ -41,7 +43,7 @@ class Forest:
         self.levels = np.split(order, np.flatnonzero(np.diff(self.depths[order])) + 1)[1:]
         self.length, self.links = self.summed(self.own_length), self.summed(self.own_links)
 
-        wrappers = self._wrappers(hints)
+        wrappers = self._wrappers(hints) | self._last_resorts(hints, cues)
         self.hints, self.cues = np.where(wrappers, hints & ~int(FURNITURE), hints), np.where(wrappers, 0, cues)
 
     def summed(self, values: np.ndarray) -> np.ndarray:
@@ -61,8 +63,11 @@ class Forest:
     @cached_property
     def furnished(self) -> np.ndarray:
         """Marks all that lies in an element which is declared furniture, or is a container named as nothing else."""
-        container = ~_has(self.hints, _TEXT_ELEMENTS | Hint.INLINE | Hint.CODE)
-        return self.inherited((self.cues == Cue.DECLARED) | (self.cues == Cue.WHOLE_NAME) & container)
+        return self.inherited((self.cues == Cue.DECLARED) | (self.cues == Cue.WHOLE_NAME) & self._containers)
+
+    @cached_property
+    def _containers(self) -> np.ndarray:
+        return ~_has(self.hints, _TEXT_ELEMENTS | Hint.INLINE | Hint.CODE)
 
     def features(self) -> dict[str, np.ndarray]:
         """Every feature by its name, with a value per node."""
@@ -87,6 +92,35 @@ class Forest:
             | unclosed & _has(hints, Hint.INLINE) & holds(Hint.PARAGRAPH)
         )
 
+    def _last_resorts(self, hints: np.ndarray, cues: np.ndarray) -> np.ndarray:
+        """Marks the likely wrappers on a page that would have no article if all its names were believed.
+
+        Site builders call every part a widget, and some frameworks make the whole page a form. Such an element has
+        prose, and either names a part of itself as content or frames a heading together with other furniture. The
+        headline may have a wrapper of its own.
+        """
+        roots, text_hints = self.root_of, Hint.ARTICLE | Hint.CONTENT
+        never = _has(hints, Hint.COMMENTS | Hint.HIDDEN | Hint.NOTICE | Hint.FOOTER)
+        possible = ~self.inherited(never | (cues == Cue.DECLARED) & ~_has(hints, Hint.FORM))
+        titles = self.inherited(_has(hints, Hint.HEADLINE | Hint.HEADING | Hint.HEADER))
+        text = (self.own_length - self.own_links) * ~titles
+        unnamed = text * ~self.inherited(cues > 0)
+        declared = unnamed * self.inherited(_has(hints, text_hints | Hint.MAIN))
+        has_article = (self.summed(unnamed) >= PROSE_LENGTH) | (self.summed(declared) > 0)
+
+        prose = self.summed(text * possible)
+        dominant = 2 * prose > prose[roots]
+        claims = self.summed(_has(hints, text_hints) & (prose >= PROSE_LENGTH)) > 0
+        parts = _has(hints, Hint.MENU | Hint.FOOTER | Hint.SIDEBAR) & ~dominant
+        frames = (self.summed(parts) > 0) & (self.summed(titles) > 0) & (self.length > 0.9 * self.length[roots])
+        headline = self.summed(self.own_length * self.inherited(_has(hints, Hint.HEADLINE))) == self.length
+        vague = (cues < Cue.EVERYDAY_WORD_AS_NAME) & possible
+        likely = dominant & (prose >= PROSE_LENGTH) & (claims | frames) | vague & (claims | headline)
+        wrappers = likely & (cues > 0) & ~has_article[roots]
+        for level in self.levels:
+            wrappers[level] |= wrappers[self.parents[level]] & (self.length[level] == self.length[self.parents[level]])
+        return wrappers
+
     def _of_subtrees(self) -> dict[str, np.ndarray]:
         count, length, roots = self.summed(np.ones(len(self.nodes))), self.length, self.root_of
         is_prose = (self.own_length >= PROSE_LENGTH) & (self.own_links * 3 < self.own_length)
@@ -127,6 +161,8 @@ class Forest:
         by_parent = np.argsort(np.where(below_root, parents, -1), kind="stable")[len(self.roots) :]
         place[by_parent] = np.arange(len(by_parent)) - (np.cumsum(children) - children)[parents[by_parent]]
         previous[by_parent[1:]] = np.where(place[by_parent[1:]] > 0, by_parent[:-1], by_parent[1:])
+        next_link_density = np.full(len(parents), -1.0)
+        next_link_density[previous[place > 0]] = _share(links, length)[place > 0]
         paragraphs = _has(self.hints, Hint.PARAGRAPH | Hint.CODE)
         return {
             "children": children,
@@ -137,6 +173,7 @@ class Forest:
             "like_previous": (place > 0) & (self.tags == self.tags[previous]),
             "previous_length": np.where(place > 0, length[previous], -1),
             "previous_link_density": np.where(place > 0, _share(links, length)[previous], -1),
+            "next_link_density": next_link_density,
             "sibling_paragraphs": _share(self._among_children(paragraphs), children)[parents],
             "parent_is_paragraph": paragraphs[parents],
             "parent_is_heading": _has(self.hints, Hint.HEADLINE | Hint.HEADING)[parents],
@@ -174,12 +211,18 @@ class Forest:
         # The id of a section of plain text is likely an anchor made from its topic.
         anchored = _has(self.hints, Hint.BY_ID) & _has(self.hints, Hint.SECTION | Hint.ECHOED) & (cues < Cue.WHOLE_NAME)
         running_text = _has(self.hints, _TEXT_ELEMENTS) & (cues == Cue.NONE)
+        field_box = (cues == Cue.HOLDS_FIELD) & self._containers & ~_has(self.hints, Hint.LIST)
+        # A title takes up much of a short menu, so what it heads is measured without it.
+        untitled = ~self.inherited(_has(self.hints, Hint.HEADING))
+        body_length, body_links = self.summed(self.own_length * untitled), self.summed(self.own_links * untitled)
         measured = {
             "cue": cues,
             "cued_anchor": anchored & (inner_cues == 0) & (self.links * 3 < self.length),
             "cued_text_elements_beside": self._among_children(running_text)[parents],
+            "cued_prompt": field_box & (inner_cues > 0) & (self.length < PROMPT_LENGTH),
             "cued_length": self.length,
             "cued_link_density": _share(self.links, self.length),
+            "cued_only_links": body_links > 0.8 * body_length,
             "cued_inner_cues": inner_cues,
             "cued_plain_siblings_alike": np.bincount(alike, ~named)[alike],
             "cued_text_beside": self._among_children(self.own_length)[parents],

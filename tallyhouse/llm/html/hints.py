@@ -46,6 +46,8 @@ class Cue(IntEnum):
     """How a hint of furniture was given, from the least telling way to the most."""
 
     NONE = 0
+    # Nothing names the element, but it has a field to type in, as a form does.
+    HOLDS_FIELD = auto()
     EVERYDAY_WORD_IN_NAME = auto()
     TERM_IN_NAME = auto()
     EVERYDAY_WORD_AS_NAME = auto()
@@ -85,6 +87,16 @@ NAME_HINTS = {
     Hint.FORM: "form login newsletter search signup subscribe",
     Hint.COMMENTS: "comment comments discussion disqus replies reply respond responses",
 }
+# The same terms as French, German and Spanish sites write them, and the ARIA roles that are none of the words above.
+FURTHER_TERMS = {
+    Hint.MENU: "menubar navegacion tablist",
+    Hint.FOOTER: "fusszeile",
+    Hint.SIDEBAR: "seitenleiste",
+    Hint.NOTICE: "alertdialog",
+    Hint.ADVERT: "publicidad publicite werbung",
+    Hint.FORM: "formulaire formular formulario",
+    Hint.COMMENTS: "comentarios commentaires kommentare",
+}
 # Those of the words above that articles are about as well.
 EVERYDAY_WORDS = frozenset(
     "advertising alert banner bottom complementary consent cookie cookies copyright dialog discussion foot form legal"
@@ -99,11 +111,19 @@ LAYOUT_WORDS = (
 )
 # The classes by which documentation generators mark a section without its tag.
 SECTION_CLASSES = frozenset("chapter sect1 sect2 sect3 section subsection".split())
+# The classes by which common style sheets show a text to screen readers only.
+OFF_SCREEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
+# The attributes that name an element. Sites with generated classes keep the telling names in the data attributes.
+NAMING_ATTRIBUTES = "class itemprop data-component data-module data-qa data-role data-test-id data-testid".split()
+# The types of input that a reader types in. A check box is left out, as it also marks the items of a task list.
+FIELD_TYPES = frozenset("email password search tel text url".split())
+# The attributes by which advert servers find their slots.
+ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 
 _FURNITURE = int(FURNITURE)
 _BY_TAG = {tag: int(hint) for hint, tags in TAG_HINTS.items() for tag in tags.split()}
 _BY_WORD = dict.fromkeys(LAYOUT_WORDS.split(), 0)
-_BY_WORD |= {word: int(hint) for hint, words in NAME_HINTS.items() for word in words.split()}
+_BY_WORD |= {word: int(hint) for hint, words in [*NAME_HINTS.items(), *FURTHER_TERMS.items()] for word in words.split()}
 # Two known words may be run together, as in "cookiebar".
 _HALVES = {first + last: (first, last) for first in _BY_WORD for last in _BY_WORD if first + last not in _BY_WORD}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -118,6 +138,7 @@ class Element(NamedTuple):
     # The words of the name that gave the cue.
     words: frozenset[str]
     is_link: bool
+    is_field: bool
     # The ``data-main`` attribute of a labelled page.
     mark: str | None
 
@@ -131,19 +152,35 @@ def is_block(tag: str) -> bool:
 def described(tag: str, written: str) -> Element:
     """The element that a start tag opens, from its attributes as they are written."""
     given = attributes(written)
+    classes = _classes(tag, given)
     hints = _BY_TAG.get(tag, 0) | _BY_WORD.get(given.get("role", "").lower(), 0)
-    if "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")):
+    if "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")) or OFF_SCREEN_CLASSES.intersection(classes):
         hints |= int(Hint.HIDDEN)
     cue, words, by_id = Cue.DECLARED if hints & _FURNITURE else Cue.NONE, (), False
-    classes = f"{given.get('class', '')} {given.get('itemprop', '')} {tag if '-' in tag else ''}".split()
-    for place, name in enumerate([*classes, *given.get("id", "").split()]):
+    for place, name in enumerate([*classes, *_ids(tag, given)]):
         own_hints, own_cue, own_words = _read_name(name)
         hints |= own_hints
         if own_cue > cue:
             cue, words, by_id = own_cue, own_words, place >= len(classes)
     hints |= int(Hint.BY_ID) * by_id | int(Hint.INLINE) * (not is_block(tag))
     hints |= int(Hint.SECTION) * (not SECTION_CLASSES.isdisjoint(classes))
-    return Element(hints, int(cue), frozenset(words), tag == "a" and "href" in given, given.get("data-main"))
+    is_link = tag == "a" and "href" in given
+    is_field = tag == "input" and given.get("type", "text").lower() in FIELD_TYPES
+    return Element(hints, int(cue), frozenset(words), is_link, is_field, given.get("data-main"))
+
+
+def _classes(tag: str, given: dict[str, str]) -> list[str]:
+    """The names that say what kind of part an element is. A custom tag and a microdata type are such names too."""
+    names = [name for attribute in NAMING_ATTRIBUTES for name in given.get(attribute, "").split()]
+    names += [address.rpartition("/")[2] for address in given.get("itemtype", "").split()]
+    return names + [tag] * ("-" in tag) + ["advert"] * (not ADVERT_ATTRIBUTES.isdisjoint(given))
+
+
+def _ids(tag: str, given: dict[str, str]) -> list[str]:
+    """The names that may as well say what it is about. A label is prose, so it counts only if all its words tell."""
+    label = given.get("aria-label", "").lower().split()
+    telling = label and is_block(tag) and all(word in _BY_WORD for word in label)
+    return given.get("id", "").split() + (["-".join(label)] if telling else [])
 
 
 def _read_name(name: str) -> tuple[int, Cue, list[str]]:

@@ -47,8 +47,9 @@ class Layout:
 
     def _bare_page(self) -> str:
         """Text straight in the body, or in nameless wrappers. What little furniture it has says what it is."""
-        rate = self.random.choice([0, 0, 0.5])
-        *top, bottom = [part(sure=True) * self._chance(rate) for part in (self._menu, self._advert, self._footer)]
+        rate = self.random.choice([0, 0.5])
+        top = [part(sure=True) * self._chance(rate) for part in (self._menu, self._advert)]
+        bottom = "".join(part(sure=True) * self._chance(rate) for part in (self._sidebar, self._footer))
         paragraphs = "".join(self._paragraph() for _ in range(self.random.randint(1, 4)))
         plain = self._words(1, self.random.choice([6, 60, 400]))
         text = self.random.choice([self._article(rate > 0), paragraphs, paragraphs, plain, plain * (not rate)])
@@ -76,6 +77,9 @@ class Layout:
             blocks += [self._appendix()] * self._chance(0.12)
             blocks += [closing(sure=True) for closing in (self._footer, self._comments) if self._chance(0.15)]
         body = self._paragraph() * self._chance(0.9) + "".join(blocks)
+        if self._chance(0.1):
+            # Site builders box the headline and the text separately.
+            return "".join(f"<div><div>{part}</div></div>" for part in (headline, body))
         return headline + (self._wrap(Hint.CONTENT, body) if self._chance(0.4) else body)
 
     def _section(self, tag: str, content: str) -> str:
@@ -130,6 +134,7 @@ class Layout:
             lambda: f"<p {name}>{self._words(10, 90)}</p>",
             lambda: self._words(10, 90) + "<hr>",
             self._code,
+            self._exercise,
             lambda: f"<p>{self._link(9)}</p>{self._paragraph()}",
             lambda: f"<ul><li>{'<li>'.join(self._link(10) for _ in range(3))}</ul>{self._paragraph()}",
         ]
@@ -140,6 +145,14 @@ class Layout:
         lines = [f'{self._words(0, 6)} <span class="{name}">{self._words(1, 9)}</span>\n' for _ in range(3)]
         return f"<pre><code>{''.join(lines[: self.random.randint(1, 3)])}</code></pre>"
 
+    def _exercise(self) -> str:
+        """Text with a field in it that is no form: a gap in a sentence, or a place to try out what was explained."""
+        gap = self.random.choice(["<p>{}</p>", "<p>{}</p>", "<ol><li>{}</ol>", "<table><tr><td>{}</table>"])
+        gap = gap.format(f"{self._words(1, 20)} <input> {self._words(0, 20)}")
+        explained = f"<p>{self._words(60, 120)}</p>" * self.random.randint(1, 3)
+        button = f'<button data-main="no">{self._words(1, 2)}</button>' * self._chance(0.5)
+        return self.random.choice([gap, f"<div>{explained}<input>{button}</div>", f"{explained}<input>{button}"])
+
     def _paragraph(self) -> str:
         text = self._words(1, self.random.choice([4, 30, 80, 80, 200]))
         if self._chance(self.misleading):
@@ -159,6 +172,9 @@ class Layout:
     def _menu(self, sure: bool = False) -> str:
         if sure and self._chance(0.2):
             return f'<div><a href=x class="{self._name(Hint.MENU)}" data-main="no">{self._words(1, 4)}</a></div>'
+        if sure and self._chance(0.25):
+            name = "-".join(self._topic(_EVERYDAY))
+            return f'<div class="{name}" data-main="no"><h3>{self._words(1, 4)}</h3>{self._links(6)}</div>'
         content = self._words(1, 3) * self._chance(0.2) + self._links(3)
         return self._furniture(Hint.MENU, content, sure, titled=0.4 * sure, links=True)
 
@@ -171,8 +187,13 @@ class Layout:
         return self._furniture(Hint.NOTICE, self.random.choice([text, f"<p>{text}</p>"]) + button, sure)
 
     def _form(self, sure: bool = False) -> str:
-        fields = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._furniture(Hint.FORM, f"<p>{self._words(3, 25)}</p>" * self._chance(0.6) + fields, sure)
+        """Its field and button give a form away, so even a sure one may go without a name."""
+        title, label = f"<h3>{self._words(1, 4)}</h3>", f"<label>{self._words(1, 3)}</label>"
+        prompt = title * self._chance(0.3) + f"<p>{self._words(3, 25)}</p>" * self._chance(0.7)
+        content = f"{prompt}{label * self._chance(0.5)}<input><button>{self._words(1, 2)}</button>"
+        if self._chance(0.4):
+            return f'<div data-main="no">{content}</div>'
+        return self._furniture(Hint.FORM, content, sure)
 
     def _sidebar(self, sure: bool = False) -> str:
         about = f"<p>{self._words(8, 70)}</p>" * self.random.choice([0, 0, 1, 2])
@@ -238,7 +259,7 @@ class Layout:
             disguised = "<h1" in content
             name = self.random.choice(["", "", "", "content", "sidebar-layout" * disguised]) if self.names else ""
             tag = "form" if self._chance(0.05 * disguised) else "div"
-            content = f'<{tag} class="{name}">{content}</{tag}>'
+            content = f'<{tag} class="{name}">{"<input>" * self._chance(0.1)}{content}</{tag}>'
         return content
 
     def _links(self, longest: int) -> str:

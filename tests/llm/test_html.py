@@ -61,6 +61,35 @@ MISLEADING = [
     ('<pre><code>x = 1 <span class="hljs-comment"># the level</span></code></pre>', "x = 1 # the level"),
     ('<pre><span class="token comment">// metres</span>\nlet x</pre>', "// metres let x"),
     ('<p>See <a class="related-link" href=/r>our report</a> for the figures.', "See our report for the figures."),
+    (f'<section aria-label="Side effects"><p>{REMARK}</section>', REMARK),
+    (f'<section aria-label="Discussion"><h2>Discussion</h2><p>{REMARK}</section>', f"Discussion\n{REMARK}"),
+    (f'<div data-component="text-block" data-testid="paragraph-3"><p>{REMARK}</div>', REMARK),
+    ("<p>The river rose by <input> metres.", "The river rose by metres."),
+    ("<ul><li><input type=checkbox> Fill sandbags<li><input type=checkbox> Leave</ul>", "Fill sandbags\nLeave"),
+    (f"<div><p>{' '.join([REMARK] * 5)}</p><input><button>Try it</button></div>", " ".join([REMARK] * 5)),
+]
+# Furniture inside an article that neither its tag nor a plain English class gives away.
+DISGUISED = [
+    '<div aria-label="Advertisement"><p>Buy boots today.</div>',
+    '<div class="x1f9" data-ad-slot="12"><p>Buy boots today.</div>',
+    f'<section aria-label="Comments"><h2>Two thoughts</h2><p>{REMARK}<p>{REMARK}</section>',
+    f'<div class="css-1k2" data-testid="newsletter-signup"><p>{REMARK}</div>',
+    f'<div itemscope itemtype="https://schema.org/Comment"><b>Ann</b><p>{REMARK}</div>',
+    f'<div role="alertdialog"><p>{REMARK}</div>',
+    f'<div class="kommentare"><h2>Kommentare</h2><p>{REMARK}</div>',
+    f'<div id="publicidad"><p>{REMARK}</div>',
+    '<a class="sr-only" href="#end">Skip the map</a>',
+    "<div><p>Get our letter every week.</p><input type=email><button>Send</button></div>",
+    f'<div class="plugin-sharing-enabled"><h3>Pass it on:</h3><ul>{LINKS}</ul></div>',
+]
+# Pages whose article lies in an element that is named like furniture, with places for its title and its text.
+WRAPPED = [
+    f"<form><div id=menu><ul>{LINKS}</ul></div><div><h2>{{}}</h2>{{}}</div><div id=footer>{REMARK}</div></form>",
+    f"<div class='layout layout--sidebar'><div><h2>{{}}</h2>{{}}</div><aside><ul>{LINKS}</ul></aside></div>",
+    f"<div class=content-sidebar-wrap><div class=content><h2>{{}}</h2>{{}}</div><div class=sidebar><p>{REMARK}",
+    f"<div class=page-ad-margins><nav><ul>{LINKS}</ul></nav><article><h2>{{}}</h2>{{}}</article></div><footer>Imprint",
+    f"<div class=widget><div class=post><h3>{{}}</h3>{{}}</div></div><div class=widget><ul>{LINKS}</ul></div>",
+    "<div class=builder-widget><h1>{}</h1></div><div class=builder-widget-text><div class=builder-widget-box>{}",
 ]
 # Deliberately corrupted markup.
 FAULTS = [
@@ -127,6 +156,35 @@ def test_a_section_named_by_an_everyday_word_is_judged_by_what_it_holds(model, a
         assert set(main_texts(pa.array(pages), model)) == {ARTICLE + text}
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("part", DISGUISED)
+def test_furniture_is_known_by_its_labels_fields_and_links(model, around, part):
+    bodies = [f"<p>{FIRST}</p>{part}<p>{SECOND}</p>", f"<p>{FIRST}</p><p>{SECOND}</p>{part}"]
+    pages = [f"<nav><ul>{LINKS}</ul></nav>" + around.format(f"<h1>Flood in the valley</h1>{body}") for body in bodies]
+    assert main_texts(pa.array(pages), model) == [ARTICLE] * 2
+
+
+@pytest.mark.parametrize("page", WRAPPED)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(model, page):
+    assert main_texts(pa.array([page.format("Flood in the valley", f"<p>{FIRST}<p>{SECOND}</p>")]), model) == [ARTICLE]
+
+
+def test_furniture_does_not_stand_in_for_a_missing_or_short_article(model):
+    about = f"<div class=sidebar><h3>About us</h3><p>{REMARK}</p><ul class=menu>{LINKS}</ul></div>"
+    teaser = f"<div class=sidebar><article><h3>Also today</h3><p>{FIRST}<p>{SECOND}</article></div>"
+    thread = f"<div id=comments><article class=content><h3>Ann</h3><p>{REMARK}</article></div>"
+    short = "<article><h1>Notice</h1><p>Closed today.</article>"
+    pages = [f"<nav><ul>{LINKS}</ul></nav>{one}<footer>Imprint" for one in (about, thread, short + teaser + thread)]
+    assert main_texts(pa.array(pages), model) == ["", "", "Notice\nClosed today."]
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_search_field_does_not_make_a_form_of_the_whole_page(model, heading):
+    article = f"<{heading}>Flood in the valley</{heading}><p>{FIRST}</p><p>{SECOND}</p>"
+    pages = [f"<div><input type=search>{article}</div>", f"<div><ul>{LINKS}</ul><input><div>{article}</div></div>"]
+    assert main_texts(pa.array(pages), model) == [ARTICLE] * 2
+
+
 def test_a_page_without_furniture_is_all_main_text(model):
     pages = [f"<p>{FIRST}</p><p>{SECOND}</p>", f"<html><body><div><p>{FIRST}</div>", f"{FIRST}\n\n{SECOND}", "Closed."]
     assert main_texts(pa.array(pages), model) == [f"{FIRST}\n{SECOND}", FIRST, f"{FIRST} {SECOND}", "Closed."]
@@ -157,11 +215,11 @@ def test_a_flood_of_one_fault_takes_linear_time(unit):
     assert all_text("before" + unit * 100_000).startswith("before")
 
 
-def test_unseen_kinds_of_site_lose_no_text_and_are_mostly_exact(model):
+def test_unseen_kinds_of_site_lose_no_text_and_keep_no_furniture(model):
     markup, wanted = zip(*UNSEEN_PAGES.values())
     found = [text.split("\n") for text in main_texts(pa.array(markup), model)]
     assert all(set(lines) <= set(own) for lines, own in zip(wanted, found))
-    assert sum(lines != own for lines, own in zip(wanted, found)) <= 1
+    assert found == list(wanted)
 
 
 def test_unseen_layouts_are_mostly_extracted_exactly(model):
