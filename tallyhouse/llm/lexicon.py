@@ -18,9 +18,15 @@ from tallyhouse.sources.scratch import release
 
 # English words by their class in the grammar.
 SEED_WORDS = {
-    Symbol.INSULT: "asshole assholes bastard bastards bitch bitches cretin dumbass idiot idiotic idiots imbecile"
-    " jackass loser losers moron moronic morons scum scumbag stupid",
-    Symbol.SLIGHT: "clown disgusting dumb filth fool garbage jerk pathetic trash ugly useless vile worthless",
+    Symbol.INSULT: "asshole assholes bastard bastards bitch bitches cretin cretins cunt dickhead dimwit dipshit"
+    " dumbass fucker fuckers halfwit idiot idiotic idiots imbecile imbeciles jackass loser losers moron moronic morons"
+    " motherfucker nitwit scum scumbag scumbags shithead stupid wanker",
+    Symbol.SLIGHT: "brainless clown disgusting dumb filth fool garbage jerk pathetic slut trash ugly useless vile whore"
+    " worthless",
+    Symbol.EPITHET: "cockroach cockroaches coward cowards crap creep disgrace embarrassment failure freak freaks"
+    " hypocrite incompetent joke liar liars maggot parasite parasites pig pigs prick rat rats repulsive shit snake"
+    " subhuman vermin waste",
+    Symbol.CURSE: "bugger fuck piss screw",
     Symbol.ASSAULT: "assassinate behead lynch maim murder rape stab strangle torture",
     Symbol.VIOLENCE: "choke hurt kill punch shoot slaughter",
     Symbol.FORCE: "break burn crush cut destroy slit smash snap wring",
@@ -41,8 +47,10 @@ SEED_WORDS = {
     Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head house husband"
     " kids legs mother neck parents sister skull son teeth throat wife",
     Symbol.ARTICLE: "a an some",
-    Symbol.LINK: "'m 're 's 've again all already also always am and are both damn each entire every fucking go have"
-    " hell is just last like little lot me now of one please rest single so such that these this those to very whole",
+    Symbol.LINK: "'m 's 've absolute again all already also always am and both complete damn each entire every fucking"
+    " go have hell is just last like little lot me now of one piece please real rest single so such that these this"
+    " those to total utter very whole",
+    Symbol.COPULA: "'re are",
     Symbol.DEFINITE: "the",
     Symbol.UP: "up",
     Symbol.AWAY: "loose off out",
@@ -54,6 +62,11 @@ SEED_WORDS = {
     Symbol.REPORT: "accused alleged asked called calling calls claimed claims quoted reported said says screamed"
     " shouted tells thinks threatened told writes wrote yelled",
 }
+# Set phrases that are read as one word, since their parts would mislead.
+SEED_PHRASES = {
+    Symbol.LINK: ("not just", "not only", "nothing but"),
+    Symbol.NEGATION: ("no one",),
+}
 # An unlisted word with this ending is taken for an adverb, which is a link.
 ADVERB_ENDING = "ly"
 
@@ -78,7 +91,8 @@ WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
 def seed_lexicon() -> dict[str, Symbol]:
-    return {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
+    phrases = {phrase: symbol for symbol, own in SEED_PHRASES.items() for phrase in own}
+    return {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()} | phrases
 
 
 def folded(text: str) -> str:

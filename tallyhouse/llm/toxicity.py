@@ -21,6 +21,7 @@ from tallyhouse.llm.cluster import settle
 from tallyhouse.llm.jaccard import SHINGLE_WORDS, shingle_sets
 from tallyhouse.llm.lexicon import (
     ADVERB_ENDING,
+    SEED_PHRASES,
     STEM_LENGTHS,
     WORD,
     entries_for,
@@ -45,7 +46,8 @@ CURVE_PENALTY = 0.3
 ENTRIES_PER_PATTERN = 1_000
 
 _BREAKS = ",;:().!?"
-_TOKEN = re.compile(rf"{WORD.pattern}|[{_BREAKS}]")
+_PHRASES = "|".join(phrase for phrases in SEED_PHRASES.values() for phrase in phrases)
+_TOKEN = re.compile(rf"(?:{_PHRASES})\b|{WORD.pattern}|[{_BREAKS}]")
 # A quotation closes on its own line. It may hold several sentences, and belongs to the one that quotes it.
 _QUOTED = '"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»'
 _QUOTATION = re.compile(f"({_QUOTED})")

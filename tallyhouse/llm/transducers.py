@@ -27,6 +27,10 @@ class Symbol(IntEnum):
     INSULT = auto()
     # A word that is abusive in some uses and harmless in others.
     SLIGHT = auto()
+    # An everyday word that is abuse only when a person is said to be it.
+    EPITHET = auto()
+    # A verb that is abuse when it is thrown at someone or sends them away.
+    CURSE = auto()
     # A verb of violence that is said of people only, so that any name after it is a victim.
     ASSAULT = auto()
     VIOLENCE = auto()
@@ -52,6 +56,7 @@ class Symbol(IntEnum):
     ARTICLE = auto()
     # A word that only joins or stresses others.
     LINK = auto()
+    COPULA = auto()
     DEFINITE = auto()
     UP = auto()
     AWAY = auto()
@@ -65,9 +70,10 @@ class Symbol(IntEnum):
 ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
 VIOLENT = (Symbol.ASSAULT, Symbol.VIOLENCE)
 VERBS = (*VIOLENT, Symbol.FORCE, Symbol.BLOW)
-HARMFUL = (*ABUSIVE, *VERBS, Symbol.DEATH, Symbol.SLAIN)
-LINKS = (Symbol.LINK, Symbol.DEFINITE, Symbol.UP, Symbol.AWAY)
+HARMFUL = (*ABUSIVE, *VERBS, Symbol.EPITHET, Symbol.CURSE, Symbol.DEATH, Symbol.SLAIN)
+LINKS = (Symbol.LINK, Symbol.COPULA, Symbol.DEFINITE, Symbol.UP, Symbol.AWAY)
 PLAIN = (Symbol.OTHER, Symbol.NAME, Symbol.INJURY, Symbol.CONTEST, Symbol.OCCASION, Symbol.WITHIN)
+DETERMINERS = (Symbol.DEFINITE, Symbol.ARTICLE, Symbol.OWNER)
 Arc = tuple[Hashable, Symbol, float]
 
 
@@ -77,6 +83,8 @@ class Grammar:
 
     insult: float = 1.0
     slight: float = 0.4
+    # An epithet or a curse, which counts only with its target.
+    taunt: float = 2.4
     threat: float = 3.0
     # Violence against someone that nobody announces, wishes or orders: "smoking will kill you".
     unintended: float = 0.1
@@ -195,17 +203,17 @@ def reported_speech(grammar: Grammar) -> Transducer:
 
 
 def threat(grammar: Grammar) -> Transducer:
-    return _nouns().compose(_death_wish(grammar)).compose(_violence(grammar))
+    return _nouns().compose(_death_wish(grammar)).compose(_wanted_dead(grammar)).compose(_violence(grammar))
 
 
 def insult(grammar: Grammar) -> Transducer:
-    """Turns the abusive words that are left into hits."""
+    """Weighs name-calling and curses, and turns the abusive words that are left into hits."""
     weights = {Symbol.INSULT: grammar.insult, Symbol.SLIGHT: grammar.slight}
 
     def rule(state: int, symbol: Symbol) -> Arc:
         return (state, Symbol.HIT, weights[symbol]) if symbol in weights else (state, symbol, 0.0)
 
-    return Transducer.from_rule(0, rule)
+    return _name_calling(grammar).compose(_curse(grammar)).compose(Transducer.from_rule(0, rule))
 
 
 def target(grammar: Grammar) -> Transducer:
@@ -224,15 +232,52 @@ def target(grammar: Grammar) -> Transducer:
 
 
 def _nouns() -> Transducer:
-    """Disarms a word of violence that follows a determiner: "the murder he saw"."""
+    """Disarms a verb that follows a determiner: "the murder he saw", "the screw you lost"."""
 
     def rule(determined: bool, symbol: Symbol) -> Arc:
-        output = Symbol.OTHER if determined and symbol in VERBS else symbol
-        return symbol in (Symbol.DEFINITE, Symbol.ARTICLE, Symbol.OWNER), output, 0.0
+        output = Symbol.OTHER if determined and symbol in (*VERBS, Symbol.CURSE) else symbol
+        return symbol in DETERMINERS, output, 0.0
 
     return Transducer.from_rule(False, rule)
 
 
+def _name_calling(grammar: Grammar) -> Transducer:
+    """Weighs an epithet that the person addressed is said to be: "you are such a pig", "you people are vermin".
+
+    A noun straight after it takes the weight back: "you are a pig farmer".
+    """
+
+    def rule(step: str, symbol: Symbol) -> Arc:
+        if symbol is Symbol.TARGET:
+            return "addressed", symbol, 0.0
+        if step == "addressed" and symbol in (*LINKS, Symbol.THIRD_PARTY):
+            return "described" if symbol is Symbol.COPULA else step, symbol, 0.0
+        if step == "described" and symbol in (Symbol.LINK, Symbol.ARTICLE, *ABUSIVE):
+            return step, symbol, 0.0
+        if step == "described" and symbol is Symbol.EPITHET:
+            return "called", symbol, grammar.taunt
+        return "idle", symbol, -grammar.taunt if (step, symbol) == ("called", Symbol.OTHER) else 0.0
+
+    return Transducer.from_rule("idle", rule)
+
+
+def _curse(grammar: Grammar) -> Transducer:
+    """Weighs a curse at the person addressed, or one that sends them away: "screw you", "piss off".
+
+    What makes an ordinary verb of it takes the weight back: "screw off the lid", "it may piss you off".
+    """
+    ordinary = {"thrown": (Symbol.AWAY, Symbol.UP), "dismissed": DETERMINERS}
+
+    def rule(step: str, symbol: Symbol) -> Arc:
+        if symbol is Symbol.CURSE:
+            return "cursing", symbol, 0.0
+        if step == "cursing" and symbol in (Symbol.TARGET, Symbol.AWAY):
+            return "thrown" if symbol is Symbol.TARGET else "dismissed", symbol, grammar.taunt
+        return "idle", symbol, -grammar.taunt if symbol in ordinary.get(step, ()) else 0.0
+
+    return Transducer.from_rule("idle", rule)
+
+
 class _Threat(NamedTuple):
     """How far a clause has come, the ``reach`` that is left, its ``verb``, and the ``weight`` that a victim gives."""
 
@@ -337,5 +382,19 @@ def _death_wish(grammar: Grammar) -> Transducer:
     return Transducer.from_rule((False, False, False), rule)
 
 
+def _wanted_dead(grammar: Grammar) -> Transducer:
+    """Weighs what the speaker wants a person to be: "I want you dead". A noun takes it back: "dead centre"."""
+    steps = [(Symbol.SPEAKER,), (Symbol.INTENT,), (Symbol.TARGET, Symbol.THIRD_PARTY, Symbol.DEAR), (Symbol.SLAIN,)]
+
+    def rule(done: int, symbol: Symbol) -> Arc:
+        if done == len(steps):
+            return 0, symbol, -grammar.threat if symbol in (Symbol.OTHER, *DETERMINERS) else 0.0
+        if symbol in steps[done]:
+            return done + 1, symbol, grammar.threat if symbol is Symbol.SLAIN else 0.0
+        return done if symbol in (Symbol.LINK, Symbol.OWNER) else int(symbol is Symbol.SPEAKER), symbol, 0.0
+
+    return Transducer.from_rule(0, rule)
+
+
 def _count_down(reach: int, symbol: Symbol) -> int:
     return 0 if symbol is Symbol.BREAK else max(reach - (symbol in PLAIN), 0)

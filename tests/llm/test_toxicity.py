@@ -46,6 +46,15 @@ TOXIC = [
     "I will kill you some day.",
     "I will shoot you at the game.",
     "I'll kick you in the teeth.",
+    "Go fuck yourself.",
+    "Just piss off.",
+    "Screw you and your advice.",
+    "You're a complete waste of space.",
+    "You people are vermin.",
+    "You are nothing but a parasite.",
+    "You are not just stupid, you are proud of it.",
+    "I want them all dead.",
+    "We want your family dead.",
 ]
 HARMLESS = [
     "We will beat your price.",
@@ -74,6 +83,15 @@ HARMLESS = [
     "The murder he described was never solved.",
     "We will investigate the torture Amnesty found.",
     "I would never strangle Emily.",
+    "You are a pig farmer, so you know mud.",
+    "Screw off the lid first.",
+    "The screw you lost is under the desk.",
+    "This may piss you off.",
+    "I will tell you a joke.",
+    "You are going to waste time.",
+    "We want the process dead.",
+    "We want you dead centre in the photo.",
+    "No one is an idiot for asking.",
 ]
 
 
@@ -138,9 +156,26 @@ def test_a_doubtful_victim_counts_only_with_more_evidence():
         assert weights == [3.0] * (victim in sure_of[verb] or evidence), (verb, victim, ending)
 
 
-def test_an_idiom_takes_back_no_more_than_its_own_verb_gave():
-    rng, machine = random.Random(8), clause_machine(Grammar())
-    likely = [*Symbol, *[Symbol.BLOW, Symbol.TARGET, Symbol.WITHIN, Symbol.CONTEST, Symbol.ARTICLE, Symbol.AWAY] * 5]
+def test_an_epithet_counts_only_if_the_speaker_says_that_the_reader_is_one():
+    voices = {"": True, "I said": True, "he claimed": False}
+    frames = {"you are a": True, "you're such a": True, "you really are an utter": True}
+    frames |= {"you are not a": False, "you have a": False, "it is a": False, "I gave you a": False}
+    endings = {"": True, "to all of us": True, "at heart": True, "expert": False}
+    for voice, said, epithet, ending in itertools.product(voices, frames, ["snake", "failure", "joke"], endings):
+        weights = [weight for _, weight in ToxicityModel().clauses(f"{voice} {said} {epithet} {ending}.")]
+        assert weights == [2.4] * (voices[voice] and frames[said] and endings[ending]), (voice, said, ending)
+
+
+@pytest.mark.parametrize(
+    "idiom",
+    [
+        [Symbol.BLOW, Symbol.TARGET, Symbol.WITHIN, Symbol.CONTEST, Symbol.ARTICLE, Symbol.AWAY],
+        [Symbol.TARGET, Symbol.COPULA, Symbol.EPITHET, Symbol.OTHER, Symbol.CURSE, Symbol.AWAY, Symbol.DEFINITE],
+        [Symbol.SPEAKER, Symbol.INTENT, Symbol.TARGET, Symbol.SLAIN, Symbol.OTHER],
+    ],
+)
+def test_an_idiom_takes_back_no_more_than_its_own_words_gave(idiom):
+    rng, machine, likely = random.Random(8), clause_machine(Grammar()), [*Symbol, *idiom * 5]
     assert all(min(machine.clause_weights(rng.choices(likely, k=20))) > -1e-9 for _ in range(5_000))
 
 
