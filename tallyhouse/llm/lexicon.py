@@ -37,15 +37,17 @@ SEED_WORDS = {
     Symbol.OCCASION: "day night time times",
     Symbol.DEATH: "death die dies",
     Symbol.SLAIN: "dead hanged killed lynched murdered shot stabbed",
-    Symbol.INTENT: "'d 'll going gonna intend must need plan shall wanna want will would",
+    Symbol.INTENT: "'d 'll going gonna intend must need plan promise shall swear vow wanna want will would",
     Symbol.WISH: "deserve deserves hope let's ought should wish",
     Symbol.SPEAKER: "i we",
     Symbol.TARGET: "u ya you yourself yourselves",
     Symbol.THIRD_PARTY: "anybody anyone boss boy cop cops everybody everyone girl guy guys he her him judge man mayor"
     " men mr mrs neighbor neighbour officer people person president senator she teacher them they woman women",
-    Symbol.OWNER: "his my our their your",
-    Symbol.DEAR: "arms baby bones brother children daughter dog face families family father friends head house husband"
-    " kids legs mother neck parents sister skull son teeth throat wife",
+    Symbol.OWNER: "his their your",
+    Symbol.OWN: "my our",
+    Symbol.DEAR: "baby brother children daughter dog families family father friends house husband kids mother parents"
+    " sister son wife",
+    Symbol.BODY: "arm arms bones face fingers head jaw knees leg legs neck nose ribs skull spine teeth throat",
     Symbol.ARTICLE: "a an some",
     Symbol.LINK: "'m 's 've absolute again all already also always am and both complete damn each entire every fucking"
     " go have hell is just last like little lot me now of one piece please real rest single so such that these this"
@@ -64,6 +66,7 @@ SEED_WORDS = {
 }
 # Set phrases that are read as one word, since their parts would mislead.
 SEED_PHRASES = {
+    Symbol.INTENT: ("about to", "can't wait", "cannot wait", "coming to", "not hesitate", "won't hesitate"),
     Symbol.LINK: ("not just", "not only", "nothing but"),
     Symbol.NEGATION: ("no one",),
 }

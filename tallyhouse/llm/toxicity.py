@@ -74,13 +74,20 @@ class ToxicityModel:
     def terms(self, texts: pa.Array) -> np.ndarray:
         """What the curve weighs: 1, whether a clause matched, their total weight, and then the text's length.
 
-        The length counts because a long text is likelier to hold a harmless word that looks like an entry.
+        The length counts because a long text is likelier to hold a harmless word that looks like an entry. A doubtful
+        word that keeps returning is the text's topic, as in a manual on garbage collection. So sentences that weigh
+        less than an insult count once for the same words and weight.
         """
         plain = decoded(texts)
         sentences = [(row, one) for row in self._suspects(plain) for one in _SENTENCE.findall(plain[row])]
-        weights, lengths = np.zeros(len(plain)), np.array(list(map(len, plain)))
+        weights, lengths, doubtful = np.zeros(len(plain)), np.array(list(map(len, plain))), set()
         for row, sentence in map(sentences.__getitem__, self._suspects([one for _, one in sentences])):
-            weights[row] += sum(self._weights(sentence))
+            if 0 < (weight := sum(self._weights(sentence))) < self.grammar.insult:
+                doubtful.add((row, weight, self._harmful_words(sentence)))
+            else:
+                weights[row] += weight
+        for row, weight, _ in sorted(doubtful):
+            weights[row] += weight
         matched = np.minimum(weights, 1), np.log1p(weights), np.log1p(lengths / 1000) * (weights > 0)
         return np.column_stack([np.ones(len(plain)), *matched])
 
@@ -98,6 +105,9 @@ class ToxicityModel:
             found |= pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False)
         return np.flatnonzero(found).tolist()
 
+    def _harmful_words(self, sentence: str) -> tuple[str, ...]:
+        return tuple(sorted({word for word in WORD.findall(folded(sentence)) if self._symbol(word, False) in HARMFUL}))
+
     def _weights(self, sentence: str) -> Iterator[float]:
         return clause_machine(self.grammar).clause_weights(self._symbols(sentence))
 

@@ -51,8 +51,10 @@ class Symbol(IntEnum):
     TARGET = auto()
     THIRD_PARTY = auto()
     OWNER = auto()
-    # A relative or a part of the body, which stands for its owner.
+    OWN = auto()
+    # A relative and a part of the body both stand for their owner.
     DEAR = auto()
+    BODY = auto()
     ARTICLE = auto()
     # A word that only joins or stresses others.
     LINK = auto()
@@ -203,7 +205,8 @@ def reported_speech(grammar: Grammar) -> Transducer:
 
 
 def threat(grammar: Grammar) -> Transducer:
-    return _nouns().compose(_death_wish(grammar)).compose(_wanted_dead(grammar)).compose(_violence(grammar))
+    parts = _own_body(), _nouns(), _death_wish(grammar), _wanted_dead(grammar), _violence(grammar)
+    return reduce(Transducer.compose, parts)
 
 
 def insult(grammar: Grammar) -> Transducer:
@@ -231,6 +234,16 @@ def target(grammar: Grammar) -> Transducer:
     return Transducer.from_rule((Symbol.OTHER, 0), rule)
 
 
+def _own_body() -> Transducer:
+    """Rules the speaker's own body out as a victim: "I will break my neck". After it, all owners are alike."""
+    alike = {Symbol.OWN: Symbol.OWNER, Symbol.BODY: Symbol.DEAR}
+
+    def rule(own: bool, symbol: Symbol) -> Arc:
+        return symbol is Symbol.OWN, Symbol.OTHER if own and symbol is Symbol.BODY else alike.get(symbol, symbol), 0.0
+
+    return Transducer.from_rule(False, rule)
+
+
 def _nouns() -> Transducer:
     """Disarms a verb that follows a determiner: "the murder he saw", "the screw you lost"."""
 
@@ -305,8 +318,11 @@ def _violence(grammar: Grammar) -> Transducer:
             return _Threat("verb", 0, symbol, grammar.threat if meant else grammar.unintended), Symbol.OTHER, 0.0
         if step := _victim(grammar, state, symbol) or _idiom(grammar, state, symbol):
             return step[0], symbol, step[1]
-        if symbol is Symbol.WISH or symbol is Symbol.INTENT and state.step in ("opening", "speaking", "willed"):
+        if symbol is Symbol.WISH or symbol is Symbol.INTENT and state.step in ("speaking", "willed"):
             return _Threat("willed", grammar.intent_reach), symbol, 0.0
+        # "Gonna hurt you" leaves the speaker out, but a subject after the intent makes a question: "will it hurt you".
+        if symbol is Symbol.INTENT and state.step == "opening":
+            return _Threat("willed"), symbol, 0.0
         if symbol is Symbol.SPEAKER:
             return _Threat("speaking"), symbol, 0.0
         if reach := _count_down(state.reach, symbol):

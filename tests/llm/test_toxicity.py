@@ -55,6 +55,10 @@ TOXIC = [
     "You are not just stupid, you are proud of it.",
     "I want them all dead.",
     "We want your family dead.",
+    "I won't hesitate to kill you.",
+    "I'm about to stab you.",
+    "Gonna break your jaw.",
+    "I will beat my wife.",
 ]
 HARMLESS = [
     "We will beat your price.",
@@ -92,6 +96,9 @@ HARMLESS = [
     "We want the process dead.",
     "We want you dead centre in the photo.",
     "No one is an idiot for asking.",
+    "Will it hurt you?",
+    "I will break my neck on these stairs.",
+    "The collector frees the garbage. " * 40,
 ]
 
 
