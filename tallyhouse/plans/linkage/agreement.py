@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import standard_spelling, stored_money
@@ -78,23 +78,45 @@ def profiles(incoming: DataFrame, stored: DataFrame) -> list[DataFrame]:
 
     Stored profiles also have a ``number`` in a shuffled order, and the holders of each of their ``COUNTED`` values.
     """
-    new, old = _details(incoming), _details(stored)
-    places = materialize(_places(new, old))
+    spark, shuffled = incoming.sparkSession, [F.xxhash64("customer_id"), "customer_id"]
+    new, old = run_steps(
+        spark,
+        lambda: materialize(_details(incoming)),
+        lambda: number_rows(_details(stored), shuffled, "number", start=0),
+    )
+
+    def holders(name: str, *coarser: str) -> DataFrame:
+        return old.groupBy(name, *coarser).agg(F.count("*").alias(f"{name}_holders")).dropna(subset=name)
 
+    def summed(counts: DataFrame, name: str, coarser: str) -> DataFrame:
+        total = F.sum(f"{name}_holders").over(Window.partitionBy(coarser))
+        return materialize(counts.withColumn(f"{coarser}_holders", total))
+
+    towns, balances, births, bands = run_steps(
+        spark,
+        lambda: summed(_places(new, old), "town", "place"),
+        lambda: summed(holders("balance", "whole_balance"), "balance", "whole_balance").drop("whole_balance"),
+        lambda: summed(holders("birth_date", "birth_year"), "birth_date", "birth_year").drop("birth_year"),
+        lambda: materialize(holders("balance_band")),
+    )
+
+    # Towns and balances grow in number with the customers. Birth dates and bands do not, and may be broadcast.
     def counted() -> DataFrame:
-        placed, shuffled = lookup_join(old, places, "town"), [F.xxhash64("customer_id"), "customer_id"]
-        rows = numbered = number_rows(placed, shuffled, "number", start=0)
-        for name in COUNTED:
-            holders = numbered.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
-            rows = lookup_join(rows, holders, name, keys_from=numbered)
-        return materialize(rows)
+        rows = lookup_join(old, towns, "town", may_broadcast=False)
+        rows = lookup_join(rows, balances, "balance", keys_from=old, may_broadcast=False)
+        rows = lookup_join(rows, births, "birth_date", keys_from=old)
+        return materialize(lookup_join(rows, bands, "balance_band", keys_from=old))
 
-    return run_steps(incoming.sparkSession, lambda: materialize(lookup_join(new, places, "town")), counted)
+    places = towns.select("town", "place")
+    return run_steps(spark, lambda: materialize(lookup_join(new, places, "town", may_broadcast=False)), counted)
 
 
 def side(rows: DataFrame, name: str, key: str = "customer_id") -> DataFrame:
-    """Profiles as one side of pairs: a key to join on, and the whole profile as a struct."""
-    return rows.select(F.col("customer_id").alias(key), F.struct("*").alias(name))
+    """Profiles as one side of pairs: a key to join on, and the whole profile as a struct.
+
+    A side is never broadcast. The planner goes by the size of its files, a small part of what it takes in memory.
+    """
+    return rows.select(F.col("customer_id").alias(key), F.struct("*").alias(name)).hint("merge")
 
 
 def agreement_levels() -> dict[str, Column]:
@@ -202,19 +224,21 @@ def _details(customers: DataFrame) -> DataFrame:
 
 
 def _places(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Each ``town`` with its ``place``: the commonest stored spelling that two slips in a row lead to.
+    """Each ``town`` with its holders and its ``place``: the commonest stored spelling that two slips in a row lead to.
 
     Spellings that are one slip apart are equal once a character is left out of either or both. A word in front,
     such as "near", counts as a slip too.
     """
     mentions = old.select("town", F.lit(1).alias("stored")).union(new.select("town", F.lit(0))).dropna()
-    towns = mentions.groupBy("town").agg(F.struct(F.sum("stored").alias("holders"), "town").alias("best"))
+    towns = mentions.groupBy("town").agg(F.sum("stored").alias("town_holders"))
+    towns = towns.withColumn("best", F.struct("town_holders", "town"))
     town = F.col("town")
     slips = F.transform(F.sequence(F.lit(1), F.length(town) + 1), lambda at: F.xxhash64(without_character(town, at)))
     asked = F.array_append(slips, F.xxhash64(F.substr(town, F.instr(town, " ") + 1)))
     for _ in range(2):
         towns = materialize(towns)
         offers = towns.select(F.explode(slips).alias("key"), "best").groupBy("key").agg(F.max("best").alias("best"))
-        met = lookup_join(towns.select("town", F.explode(asked).alias("key")), offers, "key", "inner")
-        towns = met.groupBy("town").agg(F.max("best").alias("best"))
-    return towns.select("town", F.col("best.town").alias("place"))
+        asking = towns.select("town", "town_holders", F.explode(asked).alias("key"))
+        met = lookup_join(asking, offers, "key", "inner", may_broadcast=False)
+        towns = met.groupBy("town", "town_holders").agg(F.max("best").alias("best"))
+    return towns.select("town", "town_holders", F.col("best.town").alias("place"))

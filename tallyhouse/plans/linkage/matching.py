@@ -22,7 +22,7 @@ from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.parallel import run_steps
 from tallyhouse.plans.linkage.agreement import PRIOR_RATES, Ratios, agreement_levels, profiles, side
 from tallyhouse.plans.loads.verification import accepted_customers
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_split
 from tallyhouse.sources.sizes import shuffle_partitions
 
 # The odds, before any detail is compared, that ids which differ only in case or spaces are one person's.
@@ -56,9 +56,10 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     if not 0 < threshold < 1:
         raise ValueError("the threshold lies between 0 and 1")
     new, old = profiles(incoming, stored)
-    newcomers = new.join(old, "customer_id", "left_anti")
+    by_id = side(new, "new").join(side(old, "old"), "customer_id", "left").select("new", "old")
+    same_id, alone = materialize_split(by_id, F.isnotnull("old"))
+    newcomers = alone.select("new.*")
 
-    same_id = materialize(side(new, "new").join(side(old, "old"), "customer_id").select("new", "old"))
     ratios = Ratios.learned(same_id, new, old)
     least_odds = threshold / (1 - threshold) * (1 - MAX_RETURNING_SHARE) / MAX_RETURNING_SHARE
     best, too_unlike = run_steps(
@@ -70,14 +71,14 @@ def match_customers(incoming: DataFrame, stored: DataFrame, threshold: float = 0
     # The odds of all the pairs that were not formed add up, on average, to the share of true pairs among them.
     prior = _returning_share(best, too_unlike, newcomers.count())
     probability = prior * F.col("best.odds") / (1 - prior + prior * (F.col("all_odds") + too_unlike))
-    guessed = newcomers.join(best, "customer_id", "left").select(
+    guessed = newcomers.join(best.hint("merge"), "customer_id", "left").select(
         "customer_id",
         "best.stored_customer_id",
         F.coalesce(probability, F.lit(0.0)).alias("match_probability"),
         F.when(probability >= threshold, "details").alias("matched_by"),
         "best.evidence",
     )
-    known = new.join(old, "customer_id", "left_semi").select(
+    known = new.join(old.hint("merge"), "customer_id", "left_semi").select(
         "customer_id",
         F.col("customer_id").alias("stored_customer_id"),
         F.lit(1.0).alias("match_probability"),
@@ -143,7 +144,8 @@ def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_o
     distinct = alike.agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("twins"))
     distinct = materialize(_with_kinds(distinct, ratios, least_odds))
     looking, entered = _block_entries(newcomers, distinct)
-    pairs = looking.join(entered, "block").drop("block").distinct().join(side(newcomers, "new"), "customer_id")
+    pairs = looking.join(entered.hint("merge"), "block").drop("block").distinct()
+    pairs = pairs.join(side(newcomers, "new"), "customer_id")
     return pairs.join(side(distinct, "old", "stored_customer_id"), "stored_customer_id").select("new", "old")
 
 

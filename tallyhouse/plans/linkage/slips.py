@@ -44,9 +44,10 @@ def identify_slips(
 
     # A card teaches by its first slip only, or the busiest customer's mistakes would pass for everyone's.
     people = materialize(keep_first(typed.drop("card_id"), ["customer_id"], ["slip_id"]))
-    known = people.where(~F.col("unnamed")).join(stored, "customer_id", "left_semi")
+    known = people.where(~F.col("unnamed")).join(stored.hint("merge"), "customer_id", "left_semi")
     matches = materialize(match_customers(people.where("unnamed").unionByName(known), stored, threshold))
-    return lookup_join(typed.select("slip_id", "card_id", "customer_id"), matches, "customer_id").select(
+    visits = typed.select("slip_id", "card_id", "customer_id")
+    return lookup_join(visits, matches, "customer_id", may_broadcast=False).select(
         "slip_id",
         "card_id",
         "stored_customer_id",
@@ -62,7 +63,7 @@ def matching_accuracy(guessed: DataFrame, stored: DataFrame, thresholds: Sequenc
     Every card holder counts once, by their first slip. A share of nobody is null, and no slips give no rows.
     """
     firsts = keep_first(guessed.where(F.isnotnull("card_id")).drop("evidence"), ["card_id"], ["slip_id"])
-    cards = stored.select(F.col("customer_id").alias("card_id"), F.lit(True).alias("is_stored"))
+    cards = stored.select(F.col("customer_id").alias("card_id"), F.lit(True).alias("is_stored")).hint("merge")
     trials = firsts.join(cards, "card_id", "left").withColumn("threshold", F.explode(F.lit(list(thresholds))))
     matched = F.col("match_probability") >= F.col("threshold")
     counted = trials.groupBy("threshold").agg(

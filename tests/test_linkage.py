@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.linkage import agreement, matching
@@ -181,6 +182,24 @@ def test_slips_go_to_their_card_or_else_to_the_customer_whom_they_describe(spark
     assert evidence == "birth_date equal, town misspelt, gender equal, balance whole"
 
 
+def test_nothing_that_grows_with_the_customers_is_broadcast(spark, tmp_path, monkeypatch):
+    steps, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, folder: str) -> None:
+        steps.append(writer._df)
+        write(writer, folder)
+
+    data_dir = snapshots.write(
+        tmp_path,
+        dw_customers=[{"customer_id": f"C{n}", "location": f"{n}WICK", "account_balance": 9.5 * n} for n in range(30)],
+        counter_slips=[{"slip_id": n, "customerid": f"C{n}", "custlocation": f"{n}WIK"} for n in range(40)],
+    )
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    steps.append(slip_matching_accuracy(spark, data_dir))
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plans)) == {"birth_date", "balance_band"}
+
+
 def test_accuracy_counts_each_card_holder_once(spark):
     guesses = [("C1", "C1", 0.95), ("C1", "C2", 0.99), ("C2", "C1", 0.6), ("C3", None, 0.0), ("NEW", "C3", 0.5)]
     schema = "slip_id long, card_id string, stored_customer_id string, match_probability double"
