@@ -8,6 +8,7 @@ weighs the evidence, so agreeing on something rare says more than agreeing on so
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,6 +120,17 @@ def side(rows: DataFrame, name: str, key: str = "customer_id") -> DataFrame:
     return rows.select(F.col("customer_id").alias(key), F.struct("*").alias(name)).hint("merge")
 
 
+def sketch(name: str) -> dict[str, Column]:
+    """A profile's details as a few numbers, for ``Ratios.odds_at_most``. An unknown detail is 0.
+
+    Each digit of the birth date has four bits, below a leading 1. Texts are short hashes, so others may share one.
+    """
+    hashes = {text: F.when(F.isnotnull(text), F.pmod(F.hash(text), 0xFFFF) + 1) for text in ("town", "place", "gender")}
+    digits = F.conv(F.concat(F.lit("1"), "birth_date"), 16, 10).cast("int")
+    numbers = {"birth_date": digits, **hashes, "balance": F.col("balance")}
+    return {f"{name}_{detail}": F.coalesce(number, F.lit(0)) for detail, number in numbers.items()}
+
+
 def agreement_levels() -> dict[str, Column]:
     """For a pair of profiles ``new`` and ``old``: how closely each detail agrees."""
 
@@ -187,6 +199,41 @@ class Ratios:
         ]
         return math.prod(ratios, start=F.lit(1 / self.population))
 
+    def odds_at_most(self) -> Column:
+        """A tight and cheap upper bound of ``odds``, from both sketches and the stored side's holders."""
+
+        def same(name: str) -> Column:
+            return F.col(f"new_{name}") == F.col(f"old_{name}")
+
+        def one_differs(width: int) -> Column:
+            """Whether the birth dates differ only within one group of so many digits."""
+            masks = [~((16**width - 1) << 4 * at) for at in range(0, 6, width)]
+            return F.least(*[F.expr(f"(new_birth_date ^ old_birth_date) & {mask}") for mask in masks]) == 0
+
+        born = F.when(same("birth_date"), self._of("birth_date", "equal"))
+        born = born.when(one_differs(1), self._of("birth_date", "mistyped"))
+        born = born.when(F.col("new_birth_date").isin(*map(_reordered, DIGIT_SWAPS)), self._of("birth_date", "swapped"))
+        born = born.when(one_differs(2), self._of("birth_date", "akin"))
+
+        town = F.when(same("town"), self.highest("town", ["equal", "misspelt"]))
+        town = town.when(same("place"), self._of("town", "misspelt"))
+
+        # Rounding may put a balance on either side of a limit, so each level counts as the best from there on.
+        near, quotient, levels = [], F.col("new_balance") / F.col("old_balance"), list(BALANCE_FACTORS)
+        for at, most in enumerate(factor * (1 + 1e-9) for factor in BALANCE_FACTORS.values()):
+            best = max(self.same_person["balance", level] / self.strangers["balance", level] for level in levels[at:])
+            near.append(F.when((quotient >= 1 / most) & (quotient <= most), best))
+        balance = F.when(same("balance"), self._of("balance", "equal"))
+        balance = balance.when(F.expr("bigint(new_balance) = bigint(old_balance)"), self._of("balance", "whole"))
+        balance = balance.otherwise(F.coalesce(*near) * self._rarity("balance"))
+
+        gender = F.when(same("gender"), self._of("gender", "equal"))
+        bound = F.lit((1 + 1e-9) / self.population)
+        for name, ratio in {"birth_date": born, "town": town, "gender": gender, "balance": balance}.items():
+            unknown = (F.col(f"new_{name}") == 0) | (F.col(f"old_{name}") == 0)
+            bound *= F.when(unknown, 1.0).otherwise(F.greatest(ratio, self._of(name, "different")))
+        return bound
+
     def highest(self, name: str, levels: Collection[str]) -> Column:
         """For a stored profile, the greatest ratio that a detail has at any of these levels."""
         return F.greatest(F.lit(0.0), *[self._of(name, level) for level in levels])
@@ -201,10 +248,20 @@ class Ratios:
         if counted := SHARED_VALUES.get((name, level)):
             return rate * self.population / F.col(f"{stored}{counted}_holders")
         ratio = F.lit(rate / self.strangers[name, level])
-        if level != "different" and (counted := SURROUNDINGS.get(name)):
-            rarity = F.lit(self._usual_holders[counted]) / F.col(f"{stored}{counted}_holders")
-            return ratio * F.least(rarity, F.lit(MAX_RARITY))
-        return ratio
+        return ratio * self._rarity(name, stored) if level != "different" and name in SURROUNDINGS else ratio
+
+    def _rarity(self, name: str, stored: str = "") -> Column:
+        counted = SURROUNDINGS[name]
+        return F.least(F.lit(self._usual_holders[counted]) / F.col(f"{stored}{counted}_holders"), F.lit(MAX_RARITY))
+
+
+def _reordered(order: str) -> Column:
+    """The stored sketch's birth date with its digits in another order. Digits that move equally far move together."""
+    masks = Counter({0: 1 << 24})
+    for place, digit in enumerate(map(int, order), 1):
+        masks[4 * (digit - place)] += 0xF << 4 * (6 - digit)
+    moves = [f"((old_birth_date & {mask}) {'<<' if by >= 0 else '>>'} {abs(by)})" for by, mask in masks.items()]
+    return F.expr(" | ".join(moves))
 
 
 def _details(customers: DataFrame) -> DataFrame:

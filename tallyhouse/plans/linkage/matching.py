@@ -7,6 +7,9 @@ Every pair whose odds could reach the threshold is weighed. A stored customer en
 this birth month", only if agreeing on that much could be enough and no wider block has them already. Evidence is
 weak exactly where a block is crowded, so the blocks that remain are small, without any limit on their size. A
 newcomer is looked up only in the kinds of block that some stored customer has entered.
+
+Blocks still fill up as the population grows, and nearly all of their pairs are strangers. Both sides therefore bring
+a sketch of their details along, by which those pairs are dropped where they meet instead of being shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.parallel import run_steps
-from tallyhouse.plans.linkage.agreement import PRIOR_RATES, Ratios, agreement_levels, profiles, side
+from tallyhouse.plans.linkage.agreement import COUNTED, PRIOR_RATES, Ratios, agreement_levels, profiles, side, sketch
 from tallyhouse.plans.loads.verification import accepted_customers
 from tallyhouse.sources.scratch import materialize, materialize_split
 from tallyhouse.sources.sizes import shuffle_partitions
@@ -114,29 +117,35 @@ def _with_kinds(stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFra
 
 
 def _block_entries(newcomers: DataFrame, stored: DataFrame) -> list[DataFrame]:
-    """Both sides' ids, once for each ``block``. A profile with a null in a block's key does not enter it."""
+    """Both sides' sketches, once for each ``block``. A profile with a null in a block's key does not enter it."""
     used, salts = stored.agg(F.bit_or("kinds")).first()[0] or 0, shuffle_partitions(stored.sparkSession)
 
-    def entries(rows: DataFrame, key: str, without_details: str) -> DataFrame:
+    def entries(rows: DataFrame, name: str, without_details: str, *kept: str) -> DataFrame:
         blocks = ["CAST(array() AS array<long>)"]
         for number, kind in enumerate(KINDS):
             if used >> number & 1:
-                keys = itertools.product(*[BLOCK_KEYS[name][levels] for name, levels in kind.items()])
+                keys = itertools.product(*[BLOCK_KEYS[detail][levels] for detail, levels in kind.items()])
                 hashes = ", ".join(f"xxhash64({number}, {', '.join(parts)})" for parts in keys)
-                applies = " AND ".join([f"getbit(kinds, {number}) = 1", *[f"{name} IS NOT NULL" for name in kind]])
+                applies = " AND ".join([f"getbit(kinds, {number}) = 1", *[f"{detail} IS NOT NULL" for detail in kind]])
                 blocks.append(f"if({applies}, {f'array({hashes})' if kind else without_details}, array())")
-        return rows.selectExpr(f"customer_id AS {key}", f"explode(concat({', '.join(blocks)})) AS block")
+        carried = {f"{name}_id": _hashed_id("customer_id"), **sketch(name)}
+        return rows.withColumns(carried).selectExpr(*carried, *kept, f"explode(concat({', '.join(blocks)})) AS block")
 
     # In a tiny population, a stored customer could be anybody's partner. The newcomers are then spread over salts.
     looking = newcomers.withColumn("kinds", F.lit(used).cast("long"))
     return [
-        entries(looking, "customer_id", f"array(pmod(xxhash64(customer_id), {salts}))"),
-        entries(stored, "stored_customer_id", f"sequence(0L, {salts - 1}L)"),
+        entries(looking, "new", f"array(pmod(xxhash64(customer_id), {salts}))"),
+        entries(stored, "old", f"sequence(0L, {salts - 1}L)", *[f"{name}_holders" for name in COUNTED]),
     ]
 
 
+def _hashed_id(column: str) -> Column:
+    """A short stand-in for an id. Ids that share one only bring up more candidates."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
+
+
 def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFrame:
-    """Pairs ``new`` and ``old`` that include all with ``least_odds`` or more.
+    """Pairs ``new`` and ``old`` that include all with ``least_odds`` or more, and hardly any others.
 
     Stored customers with equal details are one profile, under their smallest id and with their number of ``twins``.
     """
@@ -144,9 +153,11 @@ def _candidates(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_o
     distinct = alike.agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("twins"))
     distinct = materialize(_with_kinds(distinct, ratios, least_odds))
     looking, entered = _block_entries(newcomers, distinct)
-    pairs = looking.join(entered.hint("merge"), "block").drop("block").distinct()
-    pairs = pairs.join(side(newcomers, "new"), "customer_id")
-    return pairs.join(side(distinct, "old", "stored_customer_id"), "stored_customer_id").select("new", "old")
+    met = looking.join(entered.hint("merge"), "block").where(ratios.odds_at_most() >= least_odds)
+    pairs = met.select("new_id", "old_id").distinct()
+    for name, rows in {"old": distinct, "new": newcomers}.items():
+        pairs = pairs.join(side(rows, name), F.col(f"{name}_id") == _hashed_id(f"{name}.customer_id"))
+    return pairs.select("new", "old")
 
 
 def _best_partners(newcomers: DataFrame, stored: DataFrame, ratios: Ratios, least_odds: float) -> DataFrame:

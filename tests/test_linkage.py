@@ -145,6 +145,32 @@ def test_a_large_town_gives_no_quadratic_join(spark):
     assert looking.count() < 25 * 2_000 and looking.groupBy("block").count().agg(F.max("count")).first()[0] <= 200
 
 
+def test_only_likely_pairs_leave_their_blocks(spark):
+    rng = random.Random(5)
+    births = [None, *[date(year, month, day) for year in (1912, 1921) for month in (1, 2, 10) for day in range(1, 22)]]
+    towns = [None, "NORTHWICK", "NORTHWIK", *[f"TOWN{n**5}" for n in range(10, 25)]]
+    # Some of these are exactly as far apart as a level allows.
+    balances = [None, -100.0, -125.0, 0.25, -0.25, 100.0, 100.5, 125.0, 160.0, 220.0, 400.0]
+
+    def person(key: str) -> tuple:
+        balance = rng.choice([rng.choice(balances), round(rng.lognormvariate(7, 2), 2)])
+        return key, rng.choice(births), rng.choice(["Male", "Female", "Other"]), rng.choice(towns), balance
+
+    new, old, ratios = weighing(spark, [person(f"N{n}") for n in range(150)], [person(f"C{n}") for n in range(400)])
+    everyone = agreement.side(new, "new").crossJoin(agreement.side(old, "old"))
+    graded = everyone.withColumns(agreement.agreement_levels())
+    weighed = graded.select("new.customer_id", "old.customer_id", ratios.odds()).collect()
+    odds = {(one, other): value for one, other, value in weighed}
+    likely = {pair for pair in odds if odds[pair] >= 0.1}
+    found = set(rows_of(matching._candidates(new, old, ratios, 0.1).select("new.customer_id", "old.customer_id")))
+    assert len(likely) > 75 and likely <= found and len(found) <= 1.05 * len(likely)
+
+    looking = new.withColumns({"new_id": F.col("customer_id"), **agreement.sketch("new")})
+    sketched = looking.select("new_id", *agreement.sketch("new")).crossJoin(old.withColumns(agreement.sketch("old")))
+    bounds = sketched.select("new_id", "customer_id", ratios.odds_at_most()).collect()
+    assert len(bounds) == len(odds) and all(bound >= odds[one, other] for one, other, bound in bounds)
+
+
 def test_each_kind_of_slip_has_its_level(spark):
     typed = {
         ("17/5/62", "NORTHWICK", 1000.75): ("equal", "equal", "equal"),
