Parse each date once in read_dates_by_format

Symptom: read_dates_by_format spent 3,305 CPU seconds a GB on a job that only scans, parses two dates a row and writes.
Evidence: its one stage took 103 s of JVM CPU for 1.5 million rows. The chain of formats was copied into every use of the result, inside branches and generators where Spark shares no work, and each copy ran a regex match and two regex replacements.
Fix: compute the date and the format's name side by side in a plain projection, and cut fields out at their separators after one match. Formats without separators, such as yyyyMMdd, take them from the regex.
Effect: at 1 GB of input CPU 1349 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 118 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7418 -> 544 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 282 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1349 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 122 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -63,17 +63,21 @@ def parse_by_format(text: ColumnOrName, date_format: str) -> Column:
     pattern = "^" + "".join(FORMAT_FIELDS.get(part) or f"\\x{{{ord(part):x}}}" for part in parts) + r"\z"
     if any(pattern.count(f"<{field}>") != 1 for field in ("year", "month", "day")):
         raise ValueError(f"the format {date_format!r} must have one year, one month and one day")
-    ordered = F.regexp_replace(F.trim(text), pattern, "${month}-${day}/${year}")
-    iso = F.concat_ws("-", _year_text(ordered), F.substring_index(ordered, "/", 1))
-    return F.when(F.trim(text).rlike(pattern), iso.try_cast("date"))
+    bare = F.trim(text)
+    year, month, day = (_field_text(bare, parts, pattern, field) for field in ("year", "month", "day"))
+    iso = F.concat_ws("-", _year_text(year), month, day)
+    return F.when(bare.rlike(pattern), iso.try_cast("date"))
 
 
 def read_date_by_formats(text: ColumnOrName, formats: Sequence[str], latest_year: int = LATEST_YEAR) -> Column:
     """A struct of the ``date`` by the first format that fits, moved back as in ``read_date``, and that ``format``."""
-    readings = [F.struct(parse_by_format(text, one).alias("date"), F.lit(one).alias("format")) for one in formats]
-    nothing = F.lit(None).cast("struct<date: date, format: string>")
-    first = F.coalesce(*[F.when(reading["date"].isNotNull(), reading) for reading in readings], nothing)
-    return first.withField("date", roll_back_century(first["date"], latest_year))
+    days = [parse_by_format(text, one) for one in formats]
+    no_date, no_format = F.lit(None).cast("date"), F.lit(None).cast("string")
+    day = roll_back_century(F.coalesce(*days, no_date), latest_year)
+    fitting = F.coalesce(*[F.when(read.isNotNull(), one) for read, one in zip(days, formats)], no_format)
+    # Spark shares repeated work only outside conditional branches, so the struct is built first and blanked after.
+    reading = F.struct(day.alias("date"), fitting.alias("format"))
+    return F.nullif(reading, F.struct(no_date.alias("date"), no_format.alias("format")))
 
 
 def clock_time(packed: ColumnOrName) -> Column:
@@ -117,6 +121,16 @@ def completed_years(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.year(end) - F.year(start) - before_anniversary.cast("int")
 
 
+def _field_text(text: Column, parts: Sequence[str], pattern: str, field: str) -> Column:
+    """A field's digits in a text that fits a format. Between separators they are cut out without a second match."""
+    at = next(at for at, part in enumerate(parts) if f"<{field}>" in FORMAT_FIELDS.get(part, ""))
+    before, after = parts[:at], parts[at + 1 :]
+    if any(neighbour in FORMAT_FIELDS or neighbour.isdigit() for neighbour in [*before[-1:], *after[:1]]):
+        return F.regexp_extract(text, pattern, re.findall(r"<(\w+)>", pattern).index(field) + 1)
+    up_to_field = F.substring_index(text, after[0], before.count(after[0]) + 1) if after else text
+    return F.substring_index(up_to_field, before[-1], -1) if before else up_to_field
+
+
 def _year_text(text: ColumnOrName) -> Column:
     return F.lpad(F.substring_index(F.rtrim(text), "/", -1), 4, "20")
 

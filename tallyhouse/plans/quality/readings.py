@@ -106,11 +106,12 @@ def _texts(rows: DataFrame, *columns: str) -> DataFrame:
 
 def read_dates_by_format(spark: SparkSession, data_dir: str, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Read every feed row's two dates by the first of several formats that fits, and name that format."""
-    read = Snapshot(spark, data_dir).feed.select(
+    birth, transaction = (read_date_by_formats(text, formats) for text in ("customerdob", "transactiondate"))
+    return Snapshot(spark, data_dir).feed.select(
         F.col("transactionid").alias("transaction_id"),
         F.col("customerid").alias("customer_id"),
-        F.inline(F.array(read_date_by_formats("customerdob", formats))).alias("birth_date", "birth_format"),
-        "transactiondate",
+        birth["date"].alias("birth_date"),
+        birth["format"].alias("birth_format"),
+        transaction["date"].alias("transaction_date"),
+        transaction["format"].alias("transaction_format"),
     )
-    dated = F.inline(F.array(read_date_by_formats("transactiondate", formats)))
-    return read.select("*", dated.alias("transaction_date", "transaction_format")).drop("transactiondate")

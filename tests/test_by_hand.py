@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from tallyhouse.functions import parse_by_format, read_date_by_formats
 from tallyhouse.plans.changes.history import customer_history, month_end_balances
 from tallyhouse.plans.learning.forecast import forecast_daily_volume
 from tallyhouse.plans.quality.feed import feed_drift_report
-from tallyhouse.plans.quality.readings import DATE_FORMATS
+from tallyhouse.plans.quality.readings import DATE_FORMATS, read_dates_by_format
 from tallyhouse.plans.reports.campaign import campaign_balance_deciles
 from tallyhouse.plans.reports.customers import cohort_retention, spend_by_age_and_gender
 from tallyhouse.plans.reports.transactions import (
@@ -172,6 +173,11 @@ def test_a_forecast_uses_old_days_and_is_not_diluted_by_a_stray_date(run):
         ("2/8/2024 23:59", DATE_FORMATS, (date(2024, 8, 2), "d/M/yy H:mm")),
         ("20240802", ["yyyyMMdd"], (date(2024, 8, 2), "yyyyMMdd")),
         ("2.8.24 ($)", ["d.M.yy ($)"], (date(2024, 8, 2), "d.M.yy ($)")),
+        ("9:05 2:8:65", ["H:mm d:M:yy"], (date(1965, 8, 2), "H:mm d:M:yy")),
+        ("2024年8月2日", ["yyyy年M月d日"], (date(2024, 8, 2), "yyyy年M月d日")),
+        ("1112024", ["dMyy"], (date(2024, 1, 11), "dMyy")),
+        ("10010/0065", ["d0M/yy"], (date(65, 10, 10), "d0M/yy")),
+        ("31/2/24", DATE_FORMATS, None),
         *[(text, DATE_FORMATS, None) for text in ("2/8/24 24:00", "0000-01-01", "2024-8-02", "2/8/24\n", "", None)],
         ("2x8x24", ["d.M.yy"], None),
         ("2/8/24", [], None),
@@ -181,6 +187,15 @@ def test_the_first_format_that_fits_reads_a_date(spark, text, formats, expected)
     assert frame(spark, "text string", [(text,)]).select(read_date_by_formats("text", formats)).first()[0] == expected
 
 
+def test_every_feed_row_gets_its_dates_also_if_it_is_repeated_or_blank(run):
+    dated = feed_row("T1", "C1", customerdob="21-6-65", transactiondate="8/23/24")
+    blank = feed_row(None, "", customerdob="", transactiondate=None)
+    columns = "transaction_id", "customer_id", "birth_date", "birth_format", "transaction_date", "transaction_format"
+    found = run(read_dates_by_format, *columns, bank_feed=[dated, blank, dated])
+    read = ("T1", "C1", date(1965, 6, 21), "d-M-yy", date(2024, 8, 23), "M/d/yy")
+    assert Counter(found) == {read: 2, (None,) * 6: 1}
+
+
 def test_a_format_names_a_whole_date(spark):
     with pytest.raises(ValueError, match="one year, one month and one day"):
         parse_by_format("text", "MM/yyyy")

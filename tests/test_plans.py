@@ -16,6 +16,7 @@ from tallyhouse.plans.changes.history import MONTH_ENDS, balances_at, customer_v
 from tallyhouse.plans.changes.increments import touched_since
 from tallyhouse.plans.loads.refresh import screen
 from tallyhouse.plans.quality.audits import double_entries
+from tallyhouse.plans.quality.readings import DATE_FORMATS, read_dates_by_format
 from tallyhouse.plans.reports.customers import top_spenders
 from tallyhouse.plans.reports.transactions import double_charges, outlying_amounts, running_spend
 
@@ -75,3 +76,11 @@ def test_a_large_location_is_cut_to_its_leaders_before_the_shuffle(data):
 
 def test_a_moment_is_parsed_once_although_it_is_filtered_on(data):
     assert plan_of(balances_at(data.feed, data.customers, MONTH_ENDS), "formatted").count("(?!0000)") == 1
+
+
+def test_dates_in_several_formats_are_read_in_compiled_code_with_few_matches(spark, small_dir):
+    code = plan_of(read_dates_by_format(spark, small_dir), "codegen")
+    # Each of the two columns tries a format at most once for the date and once for the format's name.
+    assert 0 < code.count(".matcher(") <= 2 * 2 * len(DATE_FORMATS)
+    # The JVM leaves longer methods to its interpreter.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
