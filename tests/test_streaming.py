@@ -142,6 +142,19 @@ def test_a_request_matches_whichever_side_arrives_first(store, inbox, tmp_path):
     assert catch_up(job, inbox, requests) == [("C1", week_before, "T1", moment), ("C2", week_before, "T2", moment)]
 
 
+def test_matching_requests_reserves_no_disk_in_advance(store, inbox, tmp_path):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+
+    class Observed(ActivityAfterDeletion):
+        def stage(self, batch, batch_id):
+            seen.append(batch.sparkSession.conf.get(setting, None))
+            return super().stage(batch, batch_id)
+
+    inbox.drop(feed_row("T1", "C1"))
+    catch_up(Observed(store), inbox, Inbox(store.spark, tmp_path, "customer_deletions"))
+    assert seen == ["false"] and store.spark.conf.get(setting, None) is None
+
+
 def test_an_older_change_has_no_effect_even_after_a_delete(store, tmp_path):
     def change(number: int, key: int, job: str | None = None) -> dict:
         return {"change_id": number, "is_delete": job is None, "loan_data_id": key, "job": job, "balance": f"${number}"}
