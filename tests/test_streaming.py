@@ -155,6 +155,21 @@ def test_matching_requests_reserves_no_disk_in_advance(store, inbox, tmp_path):
     assert seen == ["false"] and store.spark.conf.get(setting, None) is None
 
 
+def test_activity_is_parsed_once_and_incomplete_rows_match_nothing(store, inbox, tmp_path, capsys):
+    requests, job = Inbox(store.spark, tmp_path, "customer_deletions"), ActivityAfterDeletion(store)
+    requested = datetime(2024, 8, 1)
+    unreadable = [feed_row("T2", "C1", transactiondate="31/2/24"), feed_row("T3", "C1", transactiontime=None)]
+    unnamed = [feed_row(None, "C1"), feed_row("", "C1"), feed_row("T4", None), feed_row("T5", "")]
+    inbox.drop(feed_row("T1", "C1"), feed_row("T1", "C1"), *unreadable, *unnamed)
+    named = [{"customer_id": customer, "requested_at": requested} for customer in ("C1", "C1", "", None)]
+    requests.drop(*named, {"customer_id": "C1", "requested_at": None})
+    query = job.start(inbox.stream, requests.stream, availableNow=True)
+    query.awaitTermination()
+    assert rows_of(job.result()) == [("C1", requested, "T1", datetime(2024, 8, 2, 14, 11, 3))]
+    query.explain()
+    assert capsys.readouterr().out.count("(?!0000)") == 1
+
+
 def test_an_older_change_has_no_effect_even_after_a_delete(store, tmp_path):
     def change(number: int, key: int, job: str | None = None) -> dict:
         return {"change_id": number, "is_delete": job is None, "loan_data_id": key, "job": job, "balance": f"${number}"}
