Share one scan for the history counts in run_scheduled_refreshes

Symptom: run_scheduled_refreshes scanned every stored table twice after each run to record its history.
Evidence: stored_rows and file_rows each read the same files; the history plan for one stored table had 2 Parquet scans.
Fix: list the table's folders and take both counts from one scan if only the current ones are left. Otherwise count the files separately, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1390 -> 1436 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 7.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6810 -> 5066 s, shuffle 13.45 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 46.28 -> 46.28 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2078 -> 1181 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 7.45 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -13,6 +13,7 @@ from tallyhouse.functions import timestamp_literal
 from tallyhouse.model.schema import CUSTOMERS, TABLES, TRANSACTIONS
 from tallyhouse.model.snapshot import SNAPSHOT_LOAD_TIME, Snapshot
 from tallyhouse.operators.audit import row_counts, side_by_side
+from tallyhouse.operators.tables import Table
 from tallyhouse.plans.loads.refresh import refresh
 from tallyhouse.plans.loads.warehouse import delivered_sources, open_target, start_from, stored_figures
 from tallyhouse.sources.scratch import output_folder, release
@@ -62,11 +63,9 @@ class RecordedRefresh:
         if left := store.purge() + self.rejects.purge():
             log.warning("these folders of earlier applications are no longer needed: %s", ", ".join(left))
         rejected = {name: store.spark.range(0) if error else self.rejects.read(name) for name in replaced}
-        in_files = {table.name: store.read_written(table.name, table.schema) for table in TABLES}
         parts = [
-            *[stored_figures(self.warehouse, table) for table in TABLES],
+            *[part for table in TABLES for part in self._storage_figures(table)],
             row_counts(rejected, name="rejected_rows"),
-            row_counts(in_files, name="file_rows"),
         ]
         rows_before = F.create_map(*[F.lit(part) for pair in replaced.items() for part in pair])[F.col("table_name")]
         figures = side_by_side(parts, "table_name").withColumn("replaced_rows", rows_before.cast("long"))
@@ -81,6 +80,14 @@ class RecordedRefresh:
         self._history.publish({RUNS: self._history.stage_append(RUNS, record)}, {RUNS: number})
         return number
 
+    def _storage_figures(self, table: Table) -> list[DataFrame]:
+        """A table's ``stored_figures`` and ``file_rows``. One scan gives both if storage has just its current files."""
+        store, stored = self.warehouse.store, stored_figures(self.warehouse, table)
+        current = store.version(table.name).folders if table.name in store else ()
+        if sorted(store.written_folders(table.name)) == sorted(current):
+            return [stored.withColumn("file_rows", F.col("stored_rows"))]
+        return [stored, row_counts({table.name: store.read_written(table.name, table.schema)}, name="file_rows")]
+
 
 def run_scheduled_refreshes(
     spark: SparkSession,

@@ -11,6 +11,7 @@ from tallyhouse.model.schema import CUSTOMERS, TABLES, TRANSACTIONS
 from tallyhouse.model.snapshot import SNAPSHOT_LOAD_TIME, Snapshot
 from tallyhouse.model.warehouse import FolderWarehouse
 from tallyhouse.plans.loads.schedule import LAST_DELIVERIES, RecordedRefresh, run_scheduled_refreshes
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sql_specs import sql_spec
 from tests.compare import connect, rows_of
 
@@ -52,3 +53,26 @@ def test_failed_runs_and_the_files_of_earlier_applications_are_recorded(spark, o
         (2, "failed", "OSError: the disk is full", 0, 1, 1),
         (3, "succeeded", None, 1, 1, 2),
     ]
+
+
+def test_current_files_are_scanned_once_and_null_and_repeated_rows_count(spark, tmp_path, monkeypatch, capsys):
+    runs, stage_append = RecordedRefresh(spark, str(tmp_path)), TableStore.stage_append
+    blank = spark.range(0, 2, 1, 1).selectExpr(
+        *[f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in CUSTOMERS.schema]
+    )
+    runs.warehouse.store.replace({CUSTOMERS.name: blank})
+
+    def explained(store, name, rows):
+        rows.explain()
+        return stage_append(store, name, rows)
+
+    def unreadable():
+        raise OSError("the feed is missing")
+
+    monkeypatch.setattr(TableStore, "stage_append", explained)
+    with pytest.raises(OSError, match="the feed is missing"):
+        runs.run(unreadable, SNAPSHOT_LOAD_TIME)
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    empty = [(table.name, 0, 0) for table in TABLES if table != CUSTOMERS]
+    counts = runs.history().select("table_name", "stored_rows", "file_rows")
+    assert rows_of(counts) == sorted([(CUSTOMERS.name, 2, 2), *empty])
